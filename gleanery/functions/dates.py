@@ -27,16 +27,18 @@ def _shape(form: str) -> str:
     return "".join(FIELD_SHAPES.get(part, re.escape(part)) for part in parts)
 
 
+def _parse(text: Column, form: str) -> Column:
+    parsed = text.try_cast("date") if form == ISO_DATE else F.try_to_date(text, form)
+    return F.when(text.rlike(rf"^{_shape(form)}\z"), parsed)
+
+
 def to_date(text: ColumnOrName, *forms: str, strict: bool = False) -> Column:
     """Read `text` in the first of `forms` that fits, by default M/D/YYYY or YYYY-MM-DD.
 
     Anything else is null, or fails the job if `strict`.
     """
     text = as_column(text)
-    attempts = [
-        F.when(text.rlike(rf"^{_shape(form)}\z"), F.try_to_date(text, form))
-        for form in forms or (US_DATE, ISO_DATE)
-    ]
+    attempts = [_parse(text, form) for form in forms or (US_DATE, ISO_DATE)]
     if strict:
         complaint = F.raise_error(render_template("not a date: {text}", text=text))
         attempts.append(F.when(text.isNotNull(), complaint))

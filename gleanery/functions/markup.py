@@ -11,7 +11,7 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.columns import ColumnOrName, let
+from gleanery.functions.columns import ColumnOrName, as_column, let
 from gleanery.functions.dates import ISO_DATE, leading_date
 from gleanery.functions.strings import squeeze
 
@@ -26,7 +26,7 @@ HIDDEN = (
 )
 # Declarations, stray end tags, and a tag that the end of the page cuts off.
 OTHER_MARKUP = r"<[a-z/!?][^>]*+(?:>|\Z)"
-ANY_TAG = rf"</?[a-z]{ATTRIBUTES}>|{OTHER_MARKUP}"
+MARKUP = rf"{HIDDEN}|</?[a-z]{ATTRIBUTES}>|{OTHER_MARKUP}"
 
 ENTITY = r"^&(#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+(?!=));?"
 NAMED_ENTITIES = {**name2codepoint, "apos": ord("'")}
@@ -81,7 +81,16 @@ def decode_entities(text: Column) -> Column:
 
 def plain_text(content: ColumnOrName) -> Column:
     """The text of a piece of markup, on one line; null if there is none."""
-    return let(decode_entities(F.regexp_replace(content, f"(?i){ANY_TAG}", "")), squeeze)
+    return let(decode_entities(F.regexp_replace(content, f"(?is){MARKUP}", "")), squeeze)
+
+
+def _start_tag(tag: str) -> str:
+    return f"<{tag}{NAME_END}{ATTRIBUTES}>"
+
+
+def _up_to(stop: str) -> str:
+    """A pattern for text and whole pieces of markup, up to where `stop` matches."""
+    return f"(?:[^<]++|(?!{stop})(?:{MARKUP}|<))*+"
 
 
 def elements(page: ColumnOrName, tag: str, closed_by: str | None = None) -> Column:
@@ -90,15 +99,13 @@ def elements(page: ColumnOrName, tag: str, closed_by: str | None = None) -> Colu
     The content runs to the next start or end tag whose name matches the pattern `closed_by`, by
     default the element's own, so missing end tags do no harm.
     """
-    start = f"<{tag}{NAME_END}({ATTRIBUTES})>"
-    content = f"(?:[^<]++|(?!</?(?:{closed_by or tag}){NAME_END})(?:{ANY_TAG}|<))*+"
-    visible = F.regexp_replace(page, f"(?is){HIDDEN}", "")
-    found = F.regexp_extract_all(visible, F.lit(f"(?i)({start}{content})|{ANY_TAG}"), 1)
+    start = _start_tag(tag)
+    content = _up_to(f"</?(?:{closed_by or tag}){NAME_END}")
     return F.transform(
-        F.array_remove(found, ""),
+        F.regexp_extract_all(page, F.lit(rf"(?is)\G{_up_to(start)}({start}{content})"), 1),
         lambda element: F.struct(
-            F.regexp_extract(element, f"(?i)^{start}", 1).alias("attributes"),
-            F.regexp_replace(element, f"(?i)^{start}", "").alias("content"),
+            F.regexp_extract(element, f"(?i)^<{tag}({ATTRIBUTES})>", 1).alias("attributes"),
+            F.regexp_extract(element, f"(?is)^{start}(.*)", 1).alias("content"),
         ),
     )
 
@@ -135,11 +142,11 @@ def select_options(page: ColumnOrName, element_id: str) -> Column:
 
 def page_date(page: ColumnOrName) -> Column:
     """The publication date that the page's first `time` element gives; null without one."""
-    first = F.get(elements(page, "time", closed_by="[a-z]++"), 0)
-    return let(attribute(first["attributes"], "datetime"), lambda at: leading_date(at, ISO_DATE))
+    first = F.regexp_extract(page, f"(?is)^{_up_to(_start_tag('time'))}<time({ATTRIBUTES})>", 1)
+    return let(attribute(first, "datetime"), lambda stamp: leading_date(stamp, ISO_DATE))
 
 
-def table_count(page: ColumnOrName) -> Column:
-    """How many tables a page opens, without reading their cells."""
-    pattern = f"(?is){HIDDEN}|(<table){NAME_END}{ATTRIBUTES}>|{ANY_TAG}"
-    return F.array_size(F.array_remove(F.regexp_extract_all(page, F.lit(pattern), 1), ""))
+def has_table(page: ColumnOrName, table_no: int) -> Column:
+    """Whether a page has a table with this number, counted from 0, without reading its cells."""
+    start = _start_tag("table")
+    return as_column(page).rlike(f"(?is)^(?:{_up_to(start)}{start}){{{table_no + 1}}}")

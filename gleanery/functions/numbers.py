@@ -8,6 +8,8 @@ from gleanery.functions.strings import trim
 
 # Stricter than a cast, which also takes `1d`, `NaN` and `inf`.
 NUMBER = r"(?U)^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+# The usual case, which needs no trimming and cannot overflow.
+PLAIN_NUMBER = r"^-?+[0-9]{1,18}+(?:\.[0-9]++)?+\z"
 
 
 def finite(number: ColumnOrName) -> Column:
@@ -17,7 +19,10 @@ def finite(number: ColumnOrName) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """The decimal number in `text`, such as `+.25`, `7.` or `1e3`; null for anything else."""
-    return F.when(as_column(text).rlike(NUMBER), finite(trim(text).try_cast("double")))
+    text = as_column(text)
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double")).when(
+        text.rlike(NUMBER), finite(trim(text).try_cast("double"))
+    )
 
 
 def without_commas(text: ColumnOrName) -> Column:

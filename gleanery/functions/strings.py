@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.columns import ColumnOrName, as_column
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
-    "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
-
 
 def trim(text: ColumnOrName) -> Column:
     """Remove all Unicode white space from both ends; Spark's own `trim` takes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0)
 
 
 def trim_to_null(text: ColumnOrName) -> Column:

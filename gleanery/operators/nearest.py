@@ -19,7 +19,7 @@ AXES = "xyz"
 # Level 0 has a western and an eastern cell; each level cuts both sides of a cell in eight.
 BITS_PER_LEVEL, FINEST_LEVEL = 3, 10
 FINEST_CELLS = 2 ** (BITS_PER_LEVEL * FINEST_LEVEL)
-TARGETS_PER_CELL = 64
+TARGETS_PER_CELL = 32
 # About 6 mm on the unit sphere: more than any rounding, so no tie is ever pruned.
 SLACK = 1e-9
 
@@ -76,7 +76,7 @@ def _cell_tree(targets: DataFrame) -> tuple[DataFrame, int]:
 
 def _chord(difference: str) -> Column:
     """The length of a vector, given as a SQL template for its component along `{0}`."""
-    squares = [f"pow({difference.format(axis)}, 2)" for axis in AXES]
+    squares = [f"({difference}) * ({difference})".format(axis) for axis in AXES]
     return F.expr(f"sqrt({' + '.join(squares)})")
 
 

@@ -38,12 +38,11 @@ def side_by_side(stored: DataFrame) -> DataFrame:
     )
 
 
-def rank_latest(observed: DataFrame) -> DataFrame:
+def rank_latest(stored: DataFrame) -> DataFrame:
     """Each series' latest price, and how many of its region's prices have ever been lower."""
-    latest = observed.groupBy(*SERIES).agg(
-        F.max("price_date").alias("price_date"), F.max_by("price", "price_date").alias("price")
-    )
-    ranks = value_ranks(observed, PEER_GROUP, ["price"])
+    dated = prices.usable(stored).select(*SERIES, "price_date", "price")
+    latest = latest_per_key(dated, SERIES, ["price_date", "price"])
+    ranks = value_ranks(observations(stored), PEER_GROUP, ["price"])
     return join_on(latest, ranks, [*PEER_GROUP, "price"]).selectExpr(
         *latest.columns,
         "n_rows AS n_peers",
@@ -100,7 +99,7 @@ def fuel_tax_and_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_latest_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how dear each series' latest price is against all prices recorded for its region."""
-    return rank_latest(observations(read_history(spark, data_dir)))
+    return rank_latest(read_history(spark, data_dir))
 
 
 def fuel_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from gleanery.plans.fuel.prices import (
     WEEKLY,
     observations,
     read_history,
+    usable,
 )
+from gleanery.workspace import materialize
 
 MIN_PEERS = 5
 MISPRINT_FACTOR = 2
@@ -28,29 +30,43 @@ def reconcile_months(observed: DataFrame) -> DataFrame:
     def price_if(frequency: str) -> Column:
         return F.when(F.col("frequency") == frequency, F.col("price"))
 
-    published = F.struct("price_date", F.col("price").alias("monthly_price"))
-    # A month has at most 31 dates, which bounds the list.
-    months = observed.groupBy(*MARKET, "report", F.trunc("price_date", "month")).agg(
-        F.collect_list(F.when(F.col("frequency") == MONTHLY, published)).alias("published"),
+    month = [*MARKET, "report", "month"]
+    dated = observed.withColumn("month", F.trunc("price_date", "month"))
+    finer = dated.where(F.col("frequency").isin(DAILY, WEEKLY))
+    means = finer.groupBy(*month).agg(
         F.count(price_if(DAILY)).alias("n_daily"),
         F.avg(price_if(DAILY)).alias("daily_mean"),
         F.count(price_if(WEEKLY)).alias("n_weekly"),
         F.avg(price_if(WEEKLY)).alias("weekly_mean"),
     )
-    return months.select(
-        *MARKET, "report", F.inline("published"), "n_daily", "daily_mean", "n_weekly", "weekly_mean"
-    ).withColumn("ratio", F.try_divide("monthly_price", F.coalesce("daily_mean", "weekly_mean")))
+    return (
+        dated.where(F.col("frequency") == MONTHLY)
+        .selectExpr(*month, "price_date", "price AS monthly_price")
+        .transform(join_on, means, month, "left")
+        .fillna({"n_daily": 0, "n_weekly": 0})
+        .withColumn("ratio", F.try_divide("monthly_price", F.coalesce("daily_mean", "weekly_mean")))
+        .drop("month")
+    )
 
 
-def find_outliers(observed: DataFrame) -> DataFrame:
-    """The prices far from the median of all sites' prices for their region and month."""
+def find_outliers(stored: DataFrame) -> DataFrame:
+    """The prices far from the median of all sites' prices for their region and month.
+
+    A median lies between the least and the greatest price, so only groups in which those two are
+    far apart can hold an outlier. Finding these few first spares sorting all the others.
+    """
     peers = ["region", "product", "report", "month"]
-    dated = observed.withColumn("month", F.trunc("price_date", "month"))
-    medians = exact_medians(dated, peers, "price").where(F.col("n_rows") >= MIN_PEERS)
+    month = F.trunc("price_date", "month")
+    dated = usable(stored).withColumn("month", month)
+    is_wide = F.max("price") > F.min("price") * MISPRINT_FACTOR
+    wide = materialize(dated.groupBy(*peers).agg(is_wide.alias("is_wide")).where("is_wide"))
+    suspects = observations(join_on(dated, wide, peers, "left_semi"))
+    suspects = materialize(suspects.withColumn("month", month))
+    medians = exact_medians(suspects, peers, "price").where(F.col("n_rows") >= MIN_PEERS)
     return (
-        join_on(dated, medians, peers)
+        join_on(suspects, medians, peers)
         .where(f"price > median * {MISPRINT_FACTOR} OR price < median / {MISPRINT_FACTOR}")
-        .selectExpr(*observed.columns, "median AS median_price", "n_rows AS n_peers")
+        .selectExpr(*SERIES_DAY, "price", "median AS median_price", "n_rows AS n_peers")
     )
 
 
@@ -103,7 +119,7 @@ def fuel_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch misprints: prices over twice or under half the median of their region and month."""
-    return find_outliers(observations(read_history(spark, data_dir)))
+    return find_outliers(read_history(spark, data_dir))
 
 
 def stored_report_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

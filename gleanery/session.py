@@ -1,20 +1,57 @@
-"""A Spark session for one machine. On a cluster, pass the jobs your own session instead."""
+"""Sessions and their settings. On a cluster, pass the jobs a session of your own."""
+
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark gives a task at least a few megabytes, which here can be millions of well-packed rows.
+SMALL_TASKS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
-    """Start, or reuse, a local session that spreads small inputs over all its cores."""
-    settings = {
+    """Start, or reuse, a session on this machine."""
+    defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": memory,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Recording the Python call site of every expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("gleanery")
-    return builder.config(map=settings).getOrCreate()
+    return builder.config(map=defaults).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def allow_small_tasks(spark: SparkSession) -> None:
+    """Let a local session use all its cores on small files, unless it has sizes of its own."""
+    if is_local(spark):
+        for key, value in SMALL_TASKS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

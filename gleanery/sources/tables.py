@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.session import allow_small_tasks
+
 FETCH = "fetch_id bigint, site_id bigint, url string, fetched_at timestamp_ntz, http_status int"
 FUEL_REPORT = "report_year int, product string, report string, frequency string"
 FUEL_PRICES = (
@@ -46,4 +48,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
+    allow_small_tasks(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

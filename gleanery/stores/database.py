@@ -13,8 +13,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from gleanery.session import is_local
 from gleanery.stores.base import Store
-from gleanery.workspace import cached, is_local
+from gleanery.workspace import cached
 
 URL_SETTING = "spark.gleanery.jdbcUrl"
 STAGING_ATTEMPTS = 3

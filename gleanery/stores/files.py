@@ -8,7 +8,7 @@ object stores. Replaced loads stay on disk for readers that are still using them
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -17,10 +17,9 @@ from pyspark.sql.types import StructType
 
 from gleanery.folder import Folder
 from gleanery.stores.base import Store
-from gleanery.workspace import cached
 
 COMMITS = "_commits"
-APPEND, REPLACE, MERGE = "append", "replace", "merge"
+APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
 
 
 class _Load(NamedTuple):
@@ -32,7 +31,7 @@ class _Load(NamedTuple):
     @classmethod
     def named(cls, name: str) -> "_Load | None":
         parts = name.split("-", 3)
-        is_load = len(parts) > 2 and parts[0].isdigit() and parts[1] in (APPEND, REPLACE, MERGE)
+        is_load = len(parts) > 2 and parts[0].isdigit() and parts[1] in (APPEND, REPLACE, REWRITE)
         return cls(*parts) if is_load else None
 
     @property
@@ -159,43 +158,61 @@ class CsvStore(ParquetStore):
 
 
 class KeyedStore(ParquetStore):
-    """A store with one row per key, which merges rewrite only where they touch it.
+    """A store with one row per key, where the cost of a merge follows the size of the change.
 
+    `resolve` reduces any rows to one per key, and must not care how they were grouped before.
     `partition` is an integer SQL expression over the key with few values, such as a year.
+
+    A merge writes only the changed keys, as a new piece of each partition that they fall in.
+    Reading resolves the partitions that are in several pieces, and a partition that exceeds
+    `most_pieces` is rewritten as one. Partitions that no merge touches are never shuffled.
     """
 
     PART = "part"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        resolve: Callable[[DataFrame], DataFrame],
+        partition: str,
+        most_pieces: int = 8,
+    ):
         super().__init__(spark, path, schema)
-        self.partition = F.expr(f"coalesce(CAST({partition} AS INT), -1)").alias(self.PART)
+        self.resolve = resolve
+        self.partition = partition
+        self.most_pieces = most_pieces
 
-    def merge(
-        self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], tag: str = ""
-    ) -> int:
-        """Insert and update: `resolve` reduces stored rows and changes to one row per key.
+    def merge(self, changes: DataFrame, tag: str = "") -> int:
+        """Insert new keys and update stored ones; returns the number of keys in `changes`.
 
         Of several merges with the same non-empty `tag`, only the first counts.
         """
-        if self._has_tag(tag):
-            return 0
-        changes = self._conform(changes)
-        if not self.exists():
-            return self._commit(resolve(changes), MERGE, tag)
-        with cached(changes):
-            touched = changes.agg(F.collect_set(self.partition)).first()[0]
-            stored = self._scan(self._paths({f"{self.PART}={value}" for value in touched}))
-            return self._commit(resolve(changes.union(stored)), MERGE, tag) if touched else 0
-
-    def _paths(self, wanted: Collection[str] | None = None) -> list[str]:
+        merged = super().append(self.resolve(self._conform(changes)), tag)
+        if crowded := self._paths(lambda pieces: pieces > self.most_pieces):
+            self._commit(self.resolve(self._scan(crowded)), REWRITE)
+        return merged
+
+    append = merge
+
+    def read_written(self) -> DataFrame:
+        settled = self._scan(self._paths(lambda pieces: pieces == 1))
+        if pending := self._paths(lambda pieces: pieces > 1):
+            return settled.unionByName(self.resolve(self._scan(pending)))
+        return settled
+
+    def _paths(self, wanted: Callable[[int], bool] = bool) -> list[str]:
+        """The live pieces of the partitions whose number of pieces is `wanted`."""
         partitions: dict[str, list[str]] = {}
         for load in self._live_loads():
             folder = self.folder / load.name
             for name in folder.names():
-                if name.startswith(f"{self.PART}=") and (wanted is None or name in wanted):
-                    earlier = [] if load.kind == MERGE else partitions.get(name, [])
+                if name.startswith(f"{self.PART}="):
+                    earlier = [] if load.kind == REWRITE else partitions.get(name, [])
                     partitions[name] = [*earlier, f"{folder.path}/{name}"]
-        return [path for paths in partitions.values() for path in paths]
+        return [path for pieces in partitions.values() if wanted(len(pieces)) for path in pieces]
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.select("*", self.partition).write.partitionBy(self.PART).parquet(path)
+        placed = rows.withColumn(self.PART, F.expr(self.partition).cast("int"))
+        placed.write.partitionBy(self.PART).parquet(path)

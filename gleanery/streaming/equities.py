@@ -22,7 +22,7 @@ BARS = (
 
 
 def bar_store(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, BARS, partition="year(week_start)")
+    return KeyedStore(spark, path, BARS, _combine_bars, partition="year(week_start)")
 
 
 def read_bars(store: KeyedStore) -> DataFrame:
@@ -60,6 +60,4 @@ def weekly_bars(quotes: DataFrame) -> DataFrame:
 
 def follow_quotes(quotes: DataFrame, store: KeyedStore, checkpoint: str) -> None:
     """Insert or update the bars that each delivery touches; a correction counts however late."""
-    process_available(
-        quotes, checkpoint, lambda rows, tag: store.merge(weekly_bars(rows), _combine_bars, tag)
-    )
+    process_available(quotes, checkpoint, lambda rows, tag: store.merge(weekly_bars(rows), tag))

@@ -41,11 +41,6 @@ def follow_batches(batches: DataFrame, store: ParquetStore, checkpoint: str, log
     process_available(batches, checkpoint, append_unseen)
 
 
-def seen_price_store(spark: SparkSession, path: str) -> KeyedStore:
-    """A table of distinct price rows with when they were seen, rewritten by the report year."""
-    return KeyedStore(spark, path, SEEN_PRICES, partition="report_year")
-
-
 def _combine_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*PRICE_COLUMNS).agg(
         F.min("first_seen_at").alias("first_seen_at"),
@@ -54,6 +49,11 @@ def _combine_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
+def seen_price_store(spark: SparkSession, path: str) -> KeyedStore:
+    """A table of distinct price rows, with when and how often each was seen."""
+    return KeyedStore(spark, path, SEEN_PRICES, _combine_sightings, partition="report_year")
+
+
 def follow_reports(
     fetches: DataFrame, store: KeyedStore, rejects: ParquetStore, checkpoint: str
 ) -> None:
@@ -62,9 +62,9 @@ def follow_reports(
     def merge_reports(delivery: DataFrame, tag: str) -> None:
         with cached(read_reports(fetch_log.good(delivery))) as reports:
             rejects.append(fetch_log.rejects(reports), tag)
-            sightings = price_rows(reports).distinct().selectExpr(
-                "*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at", "1 AS n_fetches"
-            )
-            store.merge(sightings, _combine_sightings, tag)
+            # Grids are far smaller than their rows, so shuffling them spares `distinct` a shuffle.
+            rows = price_rows(reports.repartition("fetch_id")).distinct()
+            seen = ["fetched_at AS first_seen_at", "fetched_at AS last_seen_at", "1 AS n_fetches"]
+            store.merge(rows.selectExpr("*", *seen), tag)
 
     process_available(fetches, checkpoint, merge_reports)

@@ -10,6 +10,7 @@ from gleanery.sources import fetch_log
 from gleanery.stores import Store
 from gleanery.streaming.runner import process_available
 
+STATE_PARTITIONS = 4
 HEALTH = (
     "source string, window_start date, attempts bigint, successes bigint, no_answers bigint, "
     "success_rate double"
@@ -41,5 +42,10 @@ def follow_health(logs: Mapping[str, DataFrame], table: Store, checkpoint: str)
     The state is one row per log and calendar day whatever the traffic, so it needs no watermark,
     and a fetch counts however late it arrives.
     """
-    windows = weekly_health(logs)
-    process_available(windows, checkpoint, lambda rows, _: table.replace(rows), "complete")
+    process_available(
+        weekly_health(logs),
+        checkpoint,
+        lambda windows, _: table.replace(windows),
+        output_mode="complete",
+        state_partitions=STATE_PARTITIONS,
+    )

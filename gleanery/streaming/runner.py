@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.session import settings
 from gleanery.sources.tables import SCHEMAS
 
 # Set by Spark for each delivery; it stays the same across restarts from one checkpoint.
@@ -25,11 +26,15 @@ def process_available(
     checkpoint: str,
     handle: Callable[[DataFrame, str], None],
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Call `handle(rows, tag)` for each delivery since the last run from `checkpoint`, then stop.
 
     After a crash, Spark hands over the unfinished delivery again with the same tag. Stores ignore
     a write whose tag they have seen, so every delivery takes effect exactly once.
+
+    Each partition of a streaming state costs files in every delivery, so a stream whose state is
+    known to be small should ask for few `state_partitions`.
     """
 
     def handle_delivery(rows: DataFrame, number: int) -> None:
@@ -37,7 +42,9 @@ def process_available(
         handle(rows, f"{stream_id}-{number}")
 
     writer = stream.writeStream.foreachBatch(handle_delivery).outputMode(output_mode)
-    query = writer.trigger(availableNow=True).start(checkpointLocation=str(checkpoint))
+    changes = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with settings(stream.sparkSession, changes):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=str(checkpoint))
     try:
         query.awaitTermination()
     finally:

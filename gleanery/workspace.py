@@ -4,7 +4,6 @@ Everything written here lies under `spark.checkpoint.dir`, which all executors s
 an executor never loses an intermediate result.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.folder import Folder
+from gleanery.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.gleanery.maxGroupRows"
@@ -20,11 +20,6 @@ DEFAULT_GROUP_LIMIT = 200_000
 SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own process."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -1,26 +1,19 @@
 import os
-from pathlib import Path
+from functools import cache, partial
 
 import pytest
 
-from gleanery.session import local_session
+from gleanery.session import local_session, settings
+from gleanery.sources.tables import read_table
 from gleanery.stores import RunLog
 from gleanery.workspace import GROUP_LIMIT_SETTING
-from tests.helpers import settings
+from tests import awkward
+from tests.builders import data_folder
 
-
-def pytest_addoption(parser):
-    parser.addoption(
-        "--data-sets",
-        default="sf0.01,odd",
-        help="folders under TEST_DATA_DIR on which whole queries are checked",
-    )
-
-
-def pytest_generate_tests(metafunc):
-    if "sample_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--data-sets", "sf0.01,odd").split(",")
-        metafunc.parametrize("sample_dir", names, indirect=True, scope="session")
+# Whole queries are checked on each of these. Names that are not built here are folders under
+# TEST_DATA_DIR, so TEST_DATA_SETS=sf0.1 checks them at a larger scale.
+DATA_SETS = os.environ.get("TEST_DATA_SETS", "awkward,empty,sf0.01").split(",")
+BUILT_DATA_SETS = {"awkward": awkward.tables, "empty": dict}
 
 
 @pytest.fixture(scope="session")
@@ -31,11 +24,27 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir(request):
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("the optional data set with extra nulls and repeats is not installed")
-    return str(folder)
+def data_set(tmp_path_factory):
+    """Gives the folder of a data set by name."""
+
+    @cache
+    def folder(name):
+        if name in BUILT_DATA_SETS:
+            return data_folder(tmp_path_factory.mktemp(name), **BUILT_DATA_SETS[name]())
+        return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+    return folder
+
+
+@pytest.fixture(scope="session", params=DATA_SETS)
+def sample_dir(request, data_set):
+    return data_set(request.param)
+
+
+@pytest.fixture(scope="session")
+def awkward_table(spark, data_set):
+    """Reads one table of the awkward data set by name."""
+    return partial(read_table, spark, data_set("awkward"))
 
 
 @pytest.fixture

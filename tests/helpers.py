@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -52,18 +51,3 @@ def run_sql(statement, folder):
             database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(statement)
         return result.columns, result.fetchall()
-
-
-@contextmanager
-def settings(spark, changes):
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
