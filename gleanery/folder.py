@@ -20,9 +20,12 @@ class Folder:
         """The full address, with the scheme and host that Spark assumes for a bare path."""
         return self._system.makeQualified(self._location).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._system.exists(self._location):
+        if not self.exists():
             return []
         entries = self._system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)

@@ -38,11 +38,6 @@ def distinct_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*map(quoted, names)).distinct()
 
 
-def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in `others`; repeats stay."""
-    return join_on(rows, distinct_values(others, keys), keys, "left_semi")
-
-
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`; repeats stay."""
     return join_on(rows, distinct_values(others, keys), keys, "left_anti")

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import join_on
+
 
 def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> list[float]:
     """One coefficient per feature column, fitted over all complete rows in a single pass.
@@ -20,14 +22,19 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> list
 
 
 def fit_lines(points: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """For each key with two different `x`: `n_points`, `slope`, `intercept` and `rmse`."""
-    moments = points.groupBy(*keys).agg(
+    """For each key with two different `x`: `n_points`, `slope`, `intercept` and `rmse`.
+
+    Residuals take a second pass, since deriving them from sums loses the digits of a close fit.
+    """
+    lines = points.groupBy(*keys).agg(
         F.regr_count(y, x).alias("n_points"),
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"),
-        F.regr_syy(y, x).alias("total"),
-        F.regr_sxy(y, x).alias("shared"),
         (F.min(x) < F.max(x)).alias("varies"),
     )
-    rmse = F.expr("sqrt(greatest(total - slope * shared, 0D) / n_points) AS rmse")
-    return moments.where("varies").select(*keys, "n_points", "slope", "intercept", rmse)
+    residual = F.col(y) - F.col("intercept") - F.col("slope") * F.col(x)
+    return (
+        join_on(points, lines.where("varies"), keys)
+        .groupBy(*keys, "n_points", "slope", "intercept")
+        .agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
+    )

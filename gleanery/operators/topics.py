@@ -1,26 +1,126 @@
-"""Themes of a collection of texts, by latent Dirichlet allocation."""
+"""Themes of a collection of texts: a topic model fitted by expectation-maximisation.
 
-from collections.abc import Sequence
+From a random start, such models often merge two themes and split a third. This one starts from
+anchor words instead (Arora et al., "A Practical Algorithm for Topic Modeling with Provable
+Guarantees", 2013), which makes it repeatable and lets it settle in few passes over the texts.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.prose import STOP_WORDS, tokens
 from gleanery.operators.rows import explode_numbered
 from gleanery.operators.terms import document_frequencies
-from gleanery.workspace import cached, materialize
+from gleanery.workspace import materialize
 
-# The model is a matrix of topics by words that every task holds, so its vocabulary is bounded.
+# The model is a matrix of words by topics that every task holds, so its vocabulary is bounded.
 VOCABULARY_SIZE = 20_000
 MIN_DOCUMENTS = 2
-PASSES = 20
+ANCHOR_CANDIDATES = 256
+PASSES, STEPS_PER_TEXT = 5, 25
+TOPIC_PRIOR, WORD_PRIOR = 0.05, 0.01
+TEXTS_PER_CHUNK = 1000
 TOP_TERMS = 10
 
 
+def _vocabulary(rows: DataFrame, text: str, stop_words: Sequence[str]) -> list[str]:
+    """The terms that texts share, the most widespread first."""
+    terms = document_frequencies(rows, text, (), stop_words)
+    shared = terms.where(F.col("n_documents") >= MIN_DOCUMENTS)
+    commonest = shared.orderBy(F.desc("n_documents"), "term").limit(VOCABULARY_SIZE)
+    return commonest.toArrow()["term"].to_pylist()
+
+
+def _word_numbers(text: str, vocabulary: list[str]) -> Column:
+    """The positions in `vocabulary` of a text's words, leaving out other words."""
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        numbers = pc.index_in(texts.values, pa.array(vocabulary, texts.type.value_type))
+        return pa.ListArray.from_arrays(texts.offsets, numbers)
+
+    return F.array_compact(F.arrow_udf(look_up, "array<int>")(tokens(text)))
+
+
+def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, word and count of each word that a text uses."""
+    uses = pc.list_parent_indices(texts).to_numpy() * VOCABULARY_SIZE + texts.flatten().to_numpy()
+    distinct, counts = np.unique(uses, return_counts=True)
+    return *np.divmod(distinct, VOCABULARY_SIZE), counts
+
+
+def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts[i : i + TEXTS_PER_CHUNK] for i in range(0, len(texts), TEXTS_PER_CHUNK))
+
+
+def _sum_over_texts(texts: DataFrame, measure: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """Add up a matrix of fixed size over all `words`, in each task and then in a tree; flattened."""
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (chunk for batch in batches for chunk in _chunks(batch["words"]))
+        yield pa.record_batch({"total": [sum(map(measure, chunks), np.zeros(1)).tobytes()]})
+
+    totals = texts.select("words").mapInArrow(task_total, "total binary")
+    return totals.rdd.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add)
+
+
+def _co_occurrence(size: int, texts: pa.Array) -> np.ndarray:
+    """How often each two of the first `size` words share a text, longer texts weighing less."""
+    text, word, count = _word_counts(texts)
+    counts, is_wanted = np.zeros((len(texts), size)), word < size
+    counts[text[is_wanted], word[is_wanted]] = count[is_wanted]
+    weighted = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return weighted.T @ counts - np.diag(weighted.sum(axis=0))
+
+
+def _starting_weights(texts: DataFrame, n_words: int, n_topics: int) -> np.ndarray:
+    """Start each topic as the company kept by a word whose company is most unlike the others'."""
+    size = min(n_words, ANCHOR_CANDIDATES)
+    together = _sum_over_texts(texts, partial(_co_occurrence, size)).reshape(size, size)
+    company = together / np.maximum(together.sum(axis=1, keepdims=True), 1)
+    weights, unexplained = np.zeros((n_words, n_topics)), company.copy()
+    for topic in range(n_topics):
+        lengths = np.linalg.norm(unexplained, axis=1)
+        anchor = lengths.argmax()
+        weights[:size, topic] = company[anchor] * together.sum() / n_topics
+        direction = unexplained[anchor] / (lengths[anchor] or 1)
+        unexplained -= np.outer(unexplained @ direction, direction)
+    return weights
+
+
+def _add_up(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([np.bincount(index, column, size) for column in rows.T], axis=1)
+
+
+def _infer(weights: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's mix of topics, and how many uses of each word that gives to each topic."""
+    text, word, count = _word_counts(texts)
+    chances = (weights[word] + WORD_PRIOR) / (weights + WORD_PRIOR).sum(axis=0)
+    mixes = np.ones((len(texts), weights.shape[1]))
+    for _ in range(STEPS_PER_TEXT):
+        uses = chances * mixes[text]
+        uses *= (count / uses.sum(axis=1))[:, None]
+        mixes = _add_up(text, uses, len(texts)) + TOPIC_PRIOR
+    return mixes / mixes.sum(axis=1, keepdims=True), _add_up(word, uses, len(weights))
+
+
+def _fit(texts: DataFrame, n_words: int, n_topics: int) -> np.ndarray:
+    """The uses of each word by each topic, the largest topic first."""
+
+    def word_uses(weights: np.ndarray, chunk: pa.Array) -> np.ndarray:
+        return _infer(weights, chunk)[1]
+
+    weights = _starting_weights(texts, n_words, n_topics)
+    for _ in range(PASSES):
+        weights = _sum_over_texts(texts, partial(word_uses, weights)).reshape(weights.shape)
+    return weights[:, np.argsort(-weights.sum(axis=0))]
+
+
 def topic_mix(
     rows: DataFrame, text: str, n_topics: int, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
@@ -31,25 +131,20 @@ def topic_mix(
     """
     rows = materialize(rows.where(F.col(text).isNotNull()))
     kept = [name for name in rows.columns if name != text]
-    shared = document_frequencies(rows, text, (), stop_words).where(f"n_documents >= {MIN_DOCUMENTS}")
-    commonest = shared.orderBy(F.desc("n_documents"), "term").select("term")
-    vocabulary = [row.term for row in commonest.take(VOCABULARY_SIZE)]
-    if not vocabulary:
+    if not (vocabulary := _vocabulary(rows, text, stop_words)):
         nothing = ["int(NULL) topic", "double(NULL) share", "array(string(NULL)) top_terms"]
         return rows.selectExpr(*kept, *nothing).where("false")
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counts = counter.transform(rows.select(*kept, tokens(text).alias("words"))).drop("words")
-    # Every pass sees all texts, so it can take a long step.
-    learner = LDA(k=n_topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1)
-    with cached(counts):
-        model = learner.fit(counts)
-    weights = model.topicsMatrix().toArray()
-    by_size = np.argsort(-weights.sum(axis=0)).tolist()
-    top_terms = [[vocabulary[i] for i in np.argsort(-weights[:, t])[:TOP_TERMS]] for t in by_size]
-
-    mixed = model.transform(counts).select(*kept, vector_to_array("topicDistribution").alias("mix"))
-    shares = F.when(F.array_max("mix") > 0, F.array(*[F.get("mix", topic) for topic in by_size]))
-    return explode_numbered(mixed, shares, "topic", "share", start=1).select(
+    texts = materialize(rows.select(*kept, _word_numbers(text, vocabulary).alias("words")))
+    texts = texts.where(F.size("words") > 0)
+    weights = _fit(texts, len(vocabulary), n_topics)
+    top_terms = [[vocabulary[i] for i in np.argsort(-uses)[:TOP_TERMS]] for uses in weights.T]
+
+    def mixes(batch: pa.Array) -> pa.Array:
+        found = [mix for chunk in _chunks(batch) for mix in _infer(weights, chunk)[0]]
+        return pa.array(found, pa.list_(pa.float64()))
+
+    shares = F.arrow_udf(mixes, "array<double>")("words")
+    return explode_numbered(texts, shares, "topic", "share", start=1).select(
         *kept, "topic", "share", F.element_at(F.lit(top_terms), F.col("topic")).alias("top_terms")
     )

@@ -93,12 +93,15 @@ def _column_labels() -> Column:
 
 
 def wide_table(files: DataFrame) -> DataFrame:
-    """The records of usable `files` with the union of their columns, matched by name."""
+    """The records of usable `files` with the union of their columns, matched by name.
+
+    With more different headers than a table can sensibly have, the fields come in long form.
+    """
     labelled = compute_once(fetch_log.accepted(files), labels=_column_labels())
     places = labelled.select(F.posexplode("labels")).groupBy("col").agg(F.avg("pos").alias("place"))
     labels = [row.col for row in places.orderBy("place", "col").take(MOST_WIDE_COLUMNS + 1)]
     if len(labels) > MOST_WIDE_COLUMNS:
-        raise ValueError(f"over {MOST_WIDE_COLUMNS} different headers; use assay_fields instead")
+        return assay_fields(files).select(*RECORD, "column_name", "field_text")
     fields = F.map_from_entries(F.arrays_zip("labels", "cells"))
     records = compute_once(grids.explode_rows(labelled), fields=fields, record_no=F.col("row_no") + 1)
     # Spark does not tell column names apart by case, but headers are compared exactly.

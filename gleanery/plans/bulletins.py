@@ -17,7 +17,7 @@ from gleanery.functions.markup import page_date
 from gleanery.functions.numbers import page_number
 from gleanery.functions.strings import strip_symbols
 from gleanery.operators import grids
-from gleanery.operators.joins import matched, unmatched
+from gleanery.operators.joins import join_on, unmatched
 from gleanery.operators.rows import compute_once, explode_numbered
 from gleanery.plans.runs import RUN_DATE, RUN_DATES, Outputs
 from gleanery.sources import fetch_log
@@ -25,7 +25,7 @@ from gleanery.sources.fetch_log import ADDRESS
 from gleanery.sources.html_tables import html_table
 from gleanery.sources.tables import read_table
 from gleanery.stores import RunLog, Store
-from gleanery.workspace import cached, spread
+from gleanery.workspace import cached, materialize, spread
 
 BULLETIN_PRICES = (
     "site_id bigint, label string, price double, units string, implied_value double, "
@@ -75,7 +75,9 @@ def due_pages(
     requested = _by_requested_day(seen.select(*ADDRESS), schedule, run_date)
     stored_days = stored.withColumnRenamed("bulletin_date", "day")
     due = unmatched(unmatched(requested, stored_days, ["site_id", "day"]), stored, ADDRESS)
-    return fetch_log.current_or_failed(matched(seen, due, ADDRESS))
+    # Once Spark knows that few addresses are due, it picks them out without shuffling the log.
+    addresses = materialize(due.select(*ADDRESS).distinct())
+    return fetch_log.current_or_failed(join_on(seen, addresses, ADDRESS, "left_semi"))
 
 
 def read_bulletins(pages: DataFrame) -> DataFrame:

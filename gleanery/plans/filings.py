@@ -17,10 +17,11 @@ from gleanery.sources.fetch import DEFAULT_PAUSE, ReplaySource, Source, fetch
 from gleanery.sources.pdf import simple_pdf_text
 from gleanery.sources.tables import read_table
 from gleanery.stores import RunLog, Store
-from gleanery.workspace import cached, materialize, spread
+from gleanery.workspace import materialize, spread
 
 FIRST_QUARTER = date(2010, 1, 1)
-QUARTERLY_NAME = "{year}_MDA_q{quarter}.pdf"
+QUARTERLY_NAME = "{report_year}_MDA_q{report_quarter}.pdf"
+QUARTERLY_PATH = "/quarterly-result/{report_year}/{file_name}"
 LETTER_MARK = "LetterofComment"
 
 FILE = ("site_id", "file_name")
@@ -40,20 +41,24 @@ def archive_fetches(fetches: DataFrame, archive: Store) -> int:
     return archive.append(fetch_log.latest(missing, per=FILE).withColumnRenamed("body", "content"))
 
 
-def archive_quarterlies(filings: DataFrame, archive: Store, run_date: date, log: RunLog) -> DataFrame:
-    """Archive each quarter's report up to `run_date`, and return the state of every quarter."""
-    quarters = F.transform(
-        calendars.quarters(FIRST_QUARTER, run_date),
-        lambda day: F.struct(
-            F.year(day).alias("report_year"),
-            F.quarter(day).alias("report_quarter"),
-            render_template(QUARTERLY_NAME, year=F.year(day), quarter=F.quarter(day)).alias(
-                "file_name"
-            ),
-        ),
+def expected_quarters(sites: DataFrame, run_date: date) -> DataFrame:
+    """The `file_name` of each site's report for each quarter up to the unfinished one."""
+    quarters = F.explode(calendars.quarters(FIRST_QUARTER, run_date))
+    return (
+        sites.select("site_id")
+        .distinct()
+        .withColumn("start", quarters)
+        .selectExpr("site_id", "year(start) AS report_year", "quarter(start) AS report_quarter")
+        .withColumn("file_name", render_template(QUARTERLY_NAME))
     )
+
+
+def archive_quarterlies(
+    filings: DataFrame, archive: Store, run_date: date, log: RunLog
+) -> DataFrame:
+    """Archive each quarter's report up to `run_date`, and return the state of every quarter."""
     fetches = named(filings, "quarterly")
-    expected = fetches.select("site_id").distinct().select("site_id", F.inline(quarters))
+    expected = expected_quarters(fetches, run_date)
     wanted = join_on(fetches, expected.select(*FILE), FILE, "left_semi")
     log.record("quarterlies", files_added=archive_fetches(wanted, archive))
     held = archive.read_or_empty().selectExpr(
@@ -97,7 +102,7 @@ def download_letters(
     )
 
 
-def export_letters(filings: DataFrame, folder: str, shards: int = 64) -> int:
+def export_letters(filings: DataFrame, folder: str, shards: int = 1024) -> int:
     """Write the latest good copy of each letter to `folder/SHARD/SITE/NAME`.
 
     Shards keep the folders even when one site has most of the letters; use at least one per core.
@@ -159,6 +164,15 @@ def quarterly_archive(
     return archive_quarterlies(read_table(spark, data_dir, "filings"), archive, run_date, outputs.log)
 
 
+def quarterly_work_list(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """List the addresses of the quarterly reports still to fetch, on the host each site uses."""
+    fetches = named(read_table(spark, data_dir, "filings"), "quarterly")
+    newest = fetch_log.latest(fetches.select("site_id", "url", *fetch_log.FETCH_ORDER), ["site_id"])
+    missing = unmatched(expected_quarters(fetches, run_date), fetch_log.good(fetches), FILE)
+    address = F.concat(urls.origin("url"), render_template(QUARTERLY_PATH))
+    return join_on(missing, newest, ["site_id"]).select(*missing.columns, address.alias("url"))
+
+
 def letter_download(
     spark: SparkSession,
     data_dir: str,

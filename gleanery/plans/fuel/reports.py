@@ -15,7 +15,7 @@ from gleanery.functions.numbers import to_number, without_commas
 from gleanery.functions.strings import decode_text, render_template
 from gleanery.operators import grids
 from gleanery.operators.incremental import new_rows
-from gleanery.operators.joins import flag_matched
+from gleanery.operators.joins import flag_matched, join_on
 from gleanery.operators.rows import compute_once, parameter_grid
 from gleanery.plans.fuel import prices
 from gleanery.plans.fuel.prices import DAILY, MONTHLY, PRICE_COLUMNS, WHOLESALE
@@ -25,7 +25,7 @@ from gleanery.sources.html_tables import html_table
 from gleanery.sources.tables import FUEL_PRICES, read_table
 from gleanery.sources.workbooks import sheet_grid
 from gleanery.stores import RunLog, Store
-from gleanery.workspace import cached, spread
+from gleanery.workspace import cached, materialize, spread
 
 # How the reports have been published over the years.
 FIRST_YEAR = 2000
@@ -148,17 +148,23 @@ def backfill_prices(fetches: DataFrame, target: Store, log: RunLog) -> None:
 def update_prices(fetches: DataFrame, store: Store, run_date: date, log: RunLog) -> None:
     """Append what is new: this year's unseen rows, or all years for a site with nothing stored.
 
-    Reports of other years are left unparsed, and only this year of the store is compared.
+    Reports of other years are neither shuffled nor parsed, and only this year of the store is
+    compared.
     """
     stored = store.read_or_empty()
+    sites = materialize(stored.groupBy("site_id").agg(F.count("*").alias("n_stored")))
     is_this_year = F.col("report_year") == run_date.year
-    landed = flag_matched(fetch_log.current_or_failed(fetches), stored, ["site_id"], "is_stored")
-    with cached(read_reports(landed.where(is_this_year | ~F.col("is_stored")))) as reports:
+    is_due = is_this_year | F.col("n_stored").isNull()
+    due = fetch_log.current_where(join_on(fetches, sites, ["site_id"], "left"), is_due)
+    with cached(read_reports(due)) as reports:
         log.write_list("rejects", fetch_log.rejects(reports))
         scraped = price_rows(reports)
-        counts = {"rows_scraped": scraped.count(), "rows_stored": stored.count()}
-        added = store.append(new_rows(scraped, stored.where(is_this_year)))
-    log.record("update", **counts, rows_added=added)
+        log.record(
+            "update",
+            rows_scraped=scraped.count(),
+            rows_stored=sites.agg(F.zeroifnull(F.sum("n_stored"))).first()[0],
+            rows_added=store.append(new_rows(scraped, stored.where(is_this_year))),
+        )
 
 
 def fuel_prices_backfill(

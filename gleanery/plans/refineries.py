@@ -43,6 +43,7 @@ PROCESSES = (
 )
 UNITS = ("Mb/d", "km³/d")
 MEASURES = {f"{process} ({unit})": (process, unit) for process in PROCESSES for unit in UNITS}
+HEADERS = (*IDENTITY.values(), *MEASURES)
 CANADIAN_DISTILLATION = {
     "country": "Canada",
     "facility_type": "Refinery",
@@ -56,14 +57,18 @@ CAPACITIES = (
 )
 
 
+def read_sheets(fetches: DataFrame) -> DataFrame:
+    """Replace each `body` by the `grid` of its sheet, or by the `reason` why it has none."""
+    sheets = compute_once(spread(fetches), sheet=sheet_grid("body", SHEET))
+    reason = F.coalesce(fetch_log.request_failure(), "sheet.reason")
+    return sheets.withColumns({"grid": F.col("sheet.grid"), "reason": reason}).drop("body", "sheet")
+
+
 def read_books(books: DataFrame) -> DataFrame:
     """The `header` and `rows` of each current workbook, with a `reason` if it is unusable."""
-    current = spread(fetch_log.current_or_failed(books))
-    sheets = compute_once(current, sheet=sheet_grid("body", SHEET))
-    tables = grids.split_header(sheets.withColumn("grid", F.col("sheet.grid")))
-    incomplete = F.when(~grids.has_columns([*IDENTITY.values(), *MEASURES]), "missing_column")
-    reason = F.coalesce(fetch_log.request_failure(), "sheet.reason", incomplete)
-    return tables.withColumn("reason", reason).drop("body", "sheet")
+    tables = grids.split_header(read_sheets(fetch_log.current_or_failed(books)))
+    incomplete = F.when(~grids.has_columns(HEADERS), "missing_column")
+    return tables.withColumn("reason", F.coalesce("reason", incomplete))
 
 
 def facility_rows(parsed: DataFrame) -> DataFrame:

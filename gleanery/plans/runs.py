@@ -24,6 +24,10 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def checkpoint(self, name: str) -> str:
+        """Where the stream that fills the table `name` saves its progress."""
+        return self.path(f"progress/{name}")
+
     def parquet(self, name: str, schema: str, origin: DataFrame | None = None) -> ParquetStore:
         return ParquetStore(self.spark, self.path(name), schema, origin)
 

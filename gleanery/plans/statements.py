@@ -8,13 +8,16 @@ from importlib.resources import files
 
 
 def _read(package: str, name: str) -> str:
-    folder = files(package) / "sql"
-    return "\n".join((folder / f"{part}.sql").read_text("utf-8") for part in ("shared", name))
+    return (files(package) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
+FUEL_VIEWS = _read("gleanery.plans.fuel", "shared")
+EQUITY_VIEWS = _read("gleanery.plans", "shared")
 
 
 def fuel_statement(name: str) -> str:
-    return _read("gleanery.plans.fuel", name)
+    return FUEL_VIEWS + _read("gleanery.plans.fuel", name)
 
 
-def statement(name: str) -> str:
-    return _read("gleanery.plans", name)
+def equity_statement(name: str) -> str:
+    return EQUITY_VIEWS + _read("gleanery.plans", name)

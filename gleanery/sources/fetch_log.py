@@ -67,6 +67,15 @@ def current_or_failed(log: DataFrame, per: Sequence[str] = ADDRESS) -> DataFrame
     return latest_per_key(judged, per, ["_good", *FETCH_ORDER]).drop("_good")
 
 
+def current_where(log: DataFrame, is_wanted: Column) -> DataFrame:
+    """The rows of `current_or_failed` that are wanted.
+
+    An unwanted fetch may still supersede a wanted one, so it takes part, but without its body.
+    """
+    body = F.when(is_wanted, F.col("body")).otherwise(F.substring("body", 1, 0))
+    return current_or_failed(log.withColumn("body", body)).where(is_wanted)
+
+
 def rejects(parsed: DataFrame) -> DataFrame:
     """The fetches to which a reader gave a `reason`, in the shape that every job lists them."""
     return parsed.where(F.col("reason").isNotNull()).select("fetch_id", *ADDRESS, "reason")

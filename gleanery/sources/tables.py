@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.session import allow_small_tasks
+from gleanery.stores.files import ParquetStore, holds_store
 
 FETCH = "fetch_id bigint, site_id bigint, url string, fetched_at timestamp_ntz, http_status int"
 FUEL_REPORT = "report_year int, product string, report string, frequency string"
@@ -24,6 +25,8 @@ FETCH_LOGS = {
     "listing_pages": f"{FETCH}, kind string, body string",
     "filings": f"{FETCH}, kind string, body binary",
 }
+# The logs in which an address names one document. In the other two, a form chooses among several.
+ADDRESSED_LOGS = tuple(name for name in FETCH_LOGS if name not in ("futures_pages", "export_pages"))
 
 SCHEMAS = {
     **FETCH_LOGS,
@@ -47,6 +50,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema."""
+    """Read one table of a data folder, plain Parquet or a store, with its declared schema."""
     allow_small_tasks(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if holds_store(spark, path):
+        return ParquetStore(spark, path, SCHEMAS[name]).read()
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

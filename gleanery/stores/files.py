@@ -8,6 +8,7 @@ object stores. Replaced loads stay on disk for readers that are still using them
 """
 
 import uuid
+from abc import abstractmethod
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -39,7 +40,12 @@ class _Load(NamedTuple):
         return "-".join(filter(None, self))
 
 
-class ParquetStore(Store):
+def holds_store(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a store, and not a plain file or folder of files."""
+    return (Folder(spark, path) / COMMITS).exists()
+
+
+class FileStore(Store):
     """A store in a folder. A missing one reads as an empty table.
 
     With `origin`, the store is a writable copy of those rows that costs nothing to make: they are
@@ -125,6 +131,18 @@ class ParquetStore(Store):
             target.remove()
         return count
 
+    @abstractmethod
+    def _open(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        """Read folders that `_save` has written."""
+
+    @abstractmethod
+    def _save(self, rows: DataFrame, path: str) -> None:
+        """Write rows to a new folder."""
+
+
+class ParquetStore(FileStore):
+    """A store of Parquet files."""
+
     def _open(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         return reader.parquet(*paths)
 
@@ -132,12 +150,13 @@ class ParquetStore(Store):
         rows.write.parquet(path)
 
 
-class CsvStore(ParquetStore):
+class CsvStore(FileStore):
     """A store of CSV files with headers, from which every value comes back as it was written."""
 
     OPTIONS = {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

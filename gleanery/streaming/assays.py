@@ -1,12 +1,13 @@
 """Loading each assay file once, as files keep landing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import unmatched
 from gleanery.plans.assays import FILE, assay_fields, landed_assays, read_assay_files
+from gleanery.plans.runs import Outputs
 from gleanery.stores import ParquetStore
-from gleanery.streaming.runner import process_available
+from gleanery.streaming.runner import process_available, read_landing
 from gleanery.workspace import cached
 
 LANDED_FILE = "site_id bigint, file_name string, fetch_id bigint"
@@ -39,3 +40,15 @@ def follow_assay_files(
     process_available(
         csv_files, checkpoint, lambda fetches, tag: load_delivery(fetches, records, ledger, tag)
     )
+
+
+def stream_landed_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the assay files that have landed since the last run, and return the ledger of files."""
+    outputs = Outputs(spark, out_dir)
+    records = outputs.parquet("assay_records", RECORDS)
+    ledger = outputs.parquet("assay_ledger", LEDGER)
+    files = read_landing(spark, data_dir, "csv_files")
+    follow_assay_files(files, records, ledger, outputs.checkpoint("assay_ledger"))
+    return ledger.read().drop("reason")

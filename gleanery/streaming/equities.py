@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.dates import week_start
 from gleanery.functions.numbers import finite
 from gleanery.plans.equities import PRECEDENCE, PRICES, SHARE
+from gleanery.plans.runs import Outputs
 from gleanery.stores import KeyedStore
-from gleanery.streaming.runner import process_available
+from gleanery.streaming.runner import process_available, read_landing
 
 DAYS_PER_WEEK = 7
 QUOTE = (
@@ -61,3 +62,12 @@ def weekly_bars(quotes: DataFrame) -> DataFrame:
 def follow_quotes(quotes: DataFrame, store: KeyedStore, checkpoint: str) -> None:
     """Insert or update the bars that each delivery touches; a correction counts however late."""
     process_available(quotes, checkpoint, lambda rows, tag: store.merge(weekly_bars(rows), tag))
+
+
+def stream_weekly_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring each share's weekly price bars up to date with newly landed quotes."""
+    outputs = Outputs(spark, out_dir)
+    store = bar_store(spark, outputs.path("weekly_bars"))
+    quotes = read_landing(spark, data_dir, "equity_quotes")
+    follow_quotes(quotes, store, outputs.checkpoint("weekly_bars"))
+    return read_bars(store)

@@ -7,10 +7,11 @@ from gleanery.operators.incremental import first_arrivals, new_rows
 from gleanery.plans.fuel.batches import typed
 from gleanery.plans.fuel.prices import PRICE_COLUMNS
 from gleanery.plans.fuel.reports import price_rows, read_reports
+from gleanery.plans.runs import Outputs
 from gleanery.sources import fetch_log
-from gleanery.sources.tables import FUEL_PRICES
+from gleanery.sources.tables import FUEL_PRICES, read_table
 from gleanery.stores import KeyedStore, ParquetStore, RunLog
-from gleanery.streaming.runner import process_available
+from gleanery.streaming.runner import process_available, read_landing
 from gleanery.workspace import cached
 
 BATCH_PRICES = f"batch_id bigint, {FUEL_PRICES}"
@@ -68,3 +69,27 @@ def follow_reports(
             store.merge(rows.selectExpr("*", *seen), tag)
 
     process_available(fetches, checkpoint, merge_reports)
+
+
+def stream_new_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, history_dir: str | None = None
+) -> DataFrame:
+    """Add the unseen rows of newly landed batches to a copy of the history; return all added."""
+    outputs = Outputs(spark, out_dir)
+    history = read_table(spark, history_dir or data_dir, "fuel_history")
+    store = batch_price_store(spark, outputs.path("streamed_fuel_prices"), history)
+    batches = read_landing(spark, data_dir, "fuel_batches")
+    follow_batches(batches, store, outputs.checkpoint("streamed_fuel_prices"), outputs.log)
+    return store.read_written()
+
+
+def stream_fuel_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Parse newly landed fuel reports, and return every price row with when it was seen."""
+    outputs = Outputs(spark, out_dir)
+    store = seen_price_store(spark, outputs.path("seen_fuel_prices"))
+    rejects = outputs.parquet("unreadable_fuel_reports", REJECTS)
+    fetches = read_landing(spark, data_dir, "fuel_reports")
+    follow_reports(fetches, store, rejects, outputs.checkpoint("seen_fuel_prices"))
+    return store.read()

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.rows import union_sources
+from gleanery.plans.runs import Outputs
 from gleanery.sources import fetch_log
+from gleanery.sources.tables import FETCH_LOGS
 from gleanery.stores import Store
-from gleanery.streaming.runner import process_available
+from gleanery.streaming.runner import process_available, read_landing
 
 STATE_PARTITIONS = 4
 HEALTH = (
@@ -49,3 +51,14 @@ def follow_health(logs: Mapping[str, DataFrame], table: Store, checkpoint: str)
         output_mode="complete",
         state_partitions=STATE_PARTITIONS,
     )
+
+
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Count newly logged fetches into each scraper's sliding weeks, and return all weeks."""
+    outputs = Outputs(spark, out_dir)
+    table = outputs.parquet("fetch_health", HEALTH)
+    logs = {name: read_landing(spark, data_dir, name) for name in FETCH_LOGS}
+    follow_health(logs, table, outputs.checkpoint("fetch_health"))
+    return table.read()

@@ -4,21 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.session import settings
-from gleanery.sources.tables import SCHEMAS
+from gleanery.session import allow_small_tasks, settings
+from gleanery.sources.tables import SCHEMAS, table_path
 
 # Set by Spark for each delivery; it stays the same across restarts from one checkpoint.
 STREAM_ID = "sql.streaming.queryId"
 
 
 def read_landing(
-    spark: SparkSession, folder: str, table: str, files_per_delivery: int | None = None
+    spark: SparkSession, data_dir: str, table: str, files_per_delivery: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land under `folder`, as a stream with the schema of `table`."""
+    """A table of a data folder as a stream of the Parquet files that land in it."""
+    allow_small_tasks(spark)
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(str(folder))
+    # As a pattern, the path may also name a table that is a single file or does not exist yet.
+    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
 def process_available(

@@ -86,6 +86,15 @@ def quarterly_archive(folder):
             yield site, year, quarter, name, *state
 
 
+def quarterly_work_list(folder):
+    fetches = [fetch for fetch in f.table(folder, "filings") if fetch.kind == "quarterly"]
+    newest = f.latest(fetches, lambda fetch: fetch.site_id)
+    for site, year, quarter, name, outcome, *_ in quarterly_archive(folder):
+        if outcome != "archived":
+            address = f"{f.origin(newest[site].url)}/quarterly-result/{year}/{name}"
+            yield site, year, quarter, name, address
+
+
 def letter_files(folder):
     for key, fetch in by_file_name(f.good(folder, "filings", kind="letter")).items():
         if key[1]:

@@ -177,13 +177,18 @@ def index_members_scan(folder):
                 yield fetch.fetch_id, number, fetch.site_id, symbol, company, symbol and symbol + ".TO"
 
 
-def quotes_in_range(folder):
+def standing_quotes(folder):
     def precedence(q):
         values = q.close_price, q.adj_close, q.open_price, q.high_price, q.low_price, q.volume
         return q.received_at, *[(value is not None, value or 0) for value in values]
 
+    quotes = sorted(f.table(folder, "equity_quotes"), key=precedence)
+    return {(q.site_id, q.ticker, q.quote_date): q for q in quotes}.values()
+
+
+def quotes_in_range(folder):
     shares = {}
-    for q in sorted(f.table(folder, "equity_quotes"), key=precedence):
+    for q in standing_quotes(folder):
         if date(2015, 1, 1) <= q.quote_date <= f.TODAY:
             values = q.open_price, q.high_price, q.low_price, q.close_price, q.adj_close, q.volume
             shares.setdefault((q.site_id, q.ticker), {})[q.quote_date] = values

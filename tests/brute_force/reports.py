@@ -187,6 +187,16 @@ def futures_final_upsert(folder):
     return list(held.values())
 
 
+def futures_revisions(folder):
+    first = {}
+    for fetch in reversed(f.good(folder, "futures_pages")):
+        first.update({(*row[:3], row[4]): row[10] for row in settlement_rows(fetch)})
+    for row in futures_final_upsert(folder):
+        old, new = first[*row[:3], row[4]], row[10]
+        if old != new:
+            yield *row[:3], row[4], old, new, row[3], None if None in (old, new) else new - old
+
+
 def futures_forward_curve(folder):
     points = []
     for row in futures_final_upsert(folder):

@@ -1,6 +1,7 @@
 import os
 from functools import cache, partial
 
+import hypothesis
 import pytest
 
 from gleanery.session import local_session, settings
@@ -15,6 +16,17 @@ from tests.builders import data_folder
 DATA_SETS = os.environ.get("TEST_DATA_SETS", "awkward,empty,sf0.01").split(",")
 BUILT_DATA_SETS = {"awkward": awkward.tables, "empty": dict}
 
+# Each example costs a Spark job, so there are few of them and each holds many cases.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
 
@@ -38,10 +39,22 @@ def assert_same_rows(actual, expected):
         assert is_same, f"got {got}, wanted {wanted}"
 
 
-def evaluate(spark, function, values, data_type="string"):
-    """Apply a column function to each of `values`, in order."""
-    rows = spark.createDataFrame(list(enumerate(values)), f"n int, value {data_type}")
-    return [result for _, result in sorted(rows.select("n", function(rows.value)).collect())]
+def assert_maps(spark, function, cases, data_type="string"):
+    """A column function turns each key of `cases` into its value."""
+    rows = spark.createDataFrame(list(enumerate(cases)), f"n int, value {data_type}")
+    results = dict(rows.select("n", function(rows.value)).collect())
+    assert {value: results[n] for n, value in enumerate(cases)} == cases
+
+
+def texts_of(*pieces):
+    """A strategy for short texts made of the given troublesome pieces."""
+    return st.lists(st.sampled_from(pieces), max_size=12).map("".join)
+
+
+def executed_plan(result):
+    """Run a query, and return the physical plan that it ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(statement, folder):
