@@ -11,10 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery import plans, streaming
+from gleanery.sources.fetch import DEFAULT_PAUSE, download
+from gleanery.sources.tables import FETCH_LOGS
 
 # How an option is read, by the annotation of the query's parameter.
 OPTION_FORMS = {
     int: {"type": int},
+    str: {"type": str},
     str | None: {"type": str},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"type": str, "nargs": "*"},
@@ -38,12 +41,23 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gleanery", description="Run a query on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in find_queries().items():
+
+    def add_command(name: str, query: Callable[..., DataFrame]) -> argparse.ArgumentParser:
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", help="write the result to this new folder, as Parquet")
+        return command
+
+    command = add_command("download", download)
+    command.add_argument("work_list")
+    command.add_argument("data_dir")
+    command.add_argument("log_name", choices=FETCH_LOGS)
+    command.add_argument("--pause", type=float, default=DEFAULT_PAUSE, help="seconds, per host")
+
+    for name, query in find_queries().items():
+        command = add_command(name, query)
+        command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in inspect.signature(query).parameters.values():
             if form := OPTION_FORMS.get(parameter.annotation):
                 flag = "--" + parameter.name.replace("_", "-")

@@ -56,7 +56,7 @@ def _nearest_centre(centres: np.ndarray) -> Column:
     def distance(centre: list[float]) -> str:
         return " + ".join(f"pow(_point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))
 
-    choices = [f"struct({distance(c)} AS gap, {i} AS number)" for i, c in enumerate(centres.tolist())]
+    choices = [f"struct({distance(c)} gap, {i} number)" for i, c in enumerate(centres.tolist())]
     return F.expr(f"array_min(array({', '.join(choices)})).number")
 
 

@@ -123,7 +123,8 @@ def _components_by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
         least = least_neighbours(edges)
         lesser = linking(join_on(edges, least, node).where("target != least"), "target", "least")
         edges = materialize(lesser.union(linking(least, "source", "least")).distinct())
-        degrees = both_ways(edges).groupBy(*node).agg(F.expr("min(target) least"), F.expr("count(*) n"))
+        by_node = both_ways(edges).groupBy(*node)
+        degrees = by_node.agg(F.min("target").alias("least"), F.count("*").alias("n"))
         if degrees.where("least < source AND n > 1").isEmpty():
             centres = linking(edges, "target", "target").distinct()
             return edges.union(centres).toDF(*group, "node", "component")

@@ -9,7 +9,9 @@ from gleanery.functions.columns import quoted
 from gleanery.operators.rows import require_columns
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on like-named `keys`, keeping the left side's copy of them.
 
     Put the large side on the left. Spark broadcasts the right side if its measured size allows,

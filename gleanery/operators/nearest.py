@@ -97,7 +97,8 @@ def nearest(points: DataFrame, targets: DataFrame, labels: Sequence[str]) -> Dat
     to_sample = _chord("_at.{0} - _sample.{0}")
     to_box = _chord("greatest(_low.{0} - _at.{0}, _at.{0} - _high.{0}, 0D)")
     in_reach = to_box <= F.col("_reach") + SLACK
-    start = {"_at": _unit_vector(), "_reach": F.lit(2.0), "_cell": F.explode(F.expr("array(0L, 1L)"))}
+    hemispheres = F.explode(F.expr("array(0L, 1L)"))
+    start = {"_at": _unit_vector(), "_reach": F.lit(2.0), "_cell": hemispheres}
     search = spread(points.distinct()).withColumns(start)
     for level in range(1, depth + 1):
         children = tree.where(F.col("_level") == level)

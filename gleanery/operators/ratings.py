@@ -66,7 +66,7 @@ def _solve_by_joins(pairings: DataFrame, group: Sequence[str]) -> DataFrame:
     sweeps converge, and no strength is further from the solution than the largest residual.
     """
     team = [*group, "team"]
-    totals = pairings.groupBy(*team).agg(F.sum("games").alias("games"), F.sum("margin").alias("margin"))
+    totals = pairings.groupBy(*team).agg(*[F.sum(name).alias(name) for name in ("games", "margin")])
     state = materialize(totals.withColumn("trail", F.array(F.lit(0.0))))
     newest = F.element_at("trail", -1)
     while True:

@@ -73,7 +73,8 @@ def phrases(
     rows: DataFrame, text: str, min_score: float, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """Neighbouring terms that go together more than by chance, with count `n` and `score`."""
-    words = explode_numbered(compute_once(rows, words=tokens(text)), "words", "number", "first_term")
+    texts = compute_once(rows, words=tokens(text))
+    words = explode_numbered(texts, "words", "number", "first_term")
     pairs = materialize(
         words.withColumn("second_term", F.get("words", F.col("number") + 1))
         .where(is_term("first_term", stop_words) & is_term("second_term", stop_words))

@@ -59,7 +59,7 @@ def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def _sum_over_texts(texts: DataFrame, measure: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """Add up a matrix of fixed size over all `words`, in each task and then in a tree; flattened."""
+    """Add up a matrix of fixed size over all `words`, per task and then in a tree; flattened."""
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (chunk for batch in batches for chunk in _chunks(batch["words"]))

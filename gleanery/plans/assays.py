@@ -31,6 +31,7 @@ FILE = ("site_id", "file_name")
 GRADE = ("site_id", "acronym")
 GRADE_TABLES = f"site_id bigint, tables array<{GRID}>"
 RECORD = ("site_id", "acronym", "record_no")
+FIELD = ("column_name", "field_text")
 MOST_WIDE_COLUMNS = 2000
 
 
@@ -87,7 +88,8 @@ def _column_labels() -> Column:
 
     def label(name: Column, number: Column) -> Column:
         is_first = F.array_position("header", name) == number + 1
-        return F.when(is_first, name).otherwise(F.concat_ws(" ", name, F.concat(F.lit("#"), number)))
+        numbered = F.concat_ws(" ", name, F.concat(F.lit("#"), number))
+        return F.when(is_first, name).otherwise(numbered)
 
     return F.transform("header", label)
 
@@ -101,9 +103,10 @@ def wide_table(files: DataFrame) -> DataFrame:
     places = labelled.select(F.posexplode("labels")).groupBy("col").agg(F.avg("pos").alias("place"))
     labels = [row.col for row in places.orderBy("place", "col").take(MOST_WIDE_COLUMNS + 1)]
     if len(labels) > MOST_WIDE_COLUMNS:
-        return assay_fields(files).select(*RECORD, "column_name", "field_text")
+        return assay_fields(files).select(*RECORD, *FIELD)
     fields = F.map_from_entries(F.arrays_zip("labels", "cells"))
-    records = compute_once(grids.explode_rows(labelled), fields=fields, record_no=F.col("row_no") + 1)
+    numbered = grids.explode_rows(labelled).withColumn("record_no", F.col("row_no") + 1)
+    records = compute_once(numbered, fields=fields)
     # Spark does not tell column names apart by case, but headers are compared exactly.
     names = list(RECORD)
     for label in labels:
@@ -122,7 +125,8 @@ def combine_assays(
         table = wide_table(files.where(F.col("grade_class") == grade_class))
         store = CsvStore(files.sparkSession, f"{folder}/{grade_class}s", table.schema)
         log.record("assays", grade_class=grade_class, rows_written=store.overwrite(table))
-    return assay_fields(files.select("site_id", "grade_class", "acronym", "header", "rows", "reason"))
+    fields = assay_fields(files)
+    return fields.select("site_id", "grade_class", "acronym", "record_no", *FIELD)
 
 
 def profile_grades(files: DataFrame) -> DataFrame:

@@ -84,4 +84,5 @@ def comment_topics(spark: SparkSession, data_dir: str, n_topics: int = TOPICS) -
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of a document collection by language, and the documents that use them."""
-    return terms.document_frequencies(spread(read_table(spark, data_dir, "documents")), "text", ["lang"])
+    documents = spread(read_table(spark, data_dir, "documents"))
+    return terms.document_frequencies(documents, "text", ["lang"])

@@ -143,7 +143,7 @@ def scan_letters(
 
 
 def document_texts(files: DataFrame, extractor: Extractor = simple_pdf_text) -> DataFrame:
-    """Each archived file with its `document_text`, or with the `error` that the extractor raised."""
+    """Each archived file with its `document_text`, or with the extractor's `error`."""
     read = compute_once(spread(files), extracted=documents.extract_text("content", extractor))
     return read.selectExpr(
         *FILE,
@@ -161,15 +161,18 @@ def quarterly_archive(
     """Archive one management report per quarter, and show which quarters failed or are missing."""
     outputs = Outputs(spark, out_dir)
     archive = outputs.parquet("quarterly_reports", ARCHIVE)
-    return archive_quarterlies(read_table(spark, data_dir, "filings"), archive, run_date, outputs.log)
+    filings = read_table(spark, data_dir, "filings")
+    return archive_quarterlies(filings, archive, run_date, outputs.log)
 
 
-def quarterly_work_list(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def quarterly_work_list(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, path: str = QUARTERLY_PATH
+) -> DataFrame:
     """List the addresses of the quarterly reports still to fetch, on the host each site uses."""
     fetches = named(read_table(spark, data_dir, "filings"), "quarterly")
     newest = fetch_log.latest(fetches.select("site_id", "url", *fetch_log.FETCH_ORDER), ["site_id"])
     missing = unmatched(expected_quarters(fetches, run_date), fetch_log.good(fetches), FILE)
-    address = F.concat(urls.origin("url"), render_template(QUARTERLY_PATH))
+    address = F.concat(urls.origin("url"), render_template(path))
     return join_on(missing, newest, ["site_id"]).select(*missing.columns, address.alias("url"))
 
 
@@ -195,7 +198,8 @@ def pdf_text_extract(
 ) -> DataFrame:
     """Extract the text of every quarterly report with `extractor`, listing the files that fail."""
     outputs = Outputs(spark, out_dir)
-    reports = fetch_log.current(named(read_table(spark, data_dir, "filings"), "quarterly"), per=FILE)
+    fetches = named(read_table(spark, data_dir, "filings"), "quarterly")
+    reports = fetch_log.current(fetches, per=FILE)
     files = reports.withColumnRenamed("body", "content")
     texts = outputs.publish("document_texts", document_texts(files, extractor))
     outputs.log.write_list("failed_files", texts.where("error IS NOT NULL").select(*FILE, "error"))

@@ -115,7 +115,8 @@ def fuel_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_crude_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each daily wholesale price against the latest crude benchmark of the bulletins."""
-    return crude_spread(read_history(spark, data_dir), bulletins.daily_bulletin_load(spark, data_dir))
+    bulletin_rows = bulletins.daily_bulletin_load(spark, data_dir)
+    return crude_spread(read_history(spark, data_dir), bulletin_rows)
 
 
 def fuel_prices_geocoded(

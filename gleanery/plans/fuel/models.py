@@ -99,7 +99,10 @@ def fuel_passthrough_model(
 
 
 def fuel_price_nowcast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    training_end: date = TRAINING_END,
 ) -> DataFrame:
     """Learn to estimate a week's pump price before it is reported, and score the later weeks."""
     outputs = Outputs(spark, out_dir)

@@ -101,7 +101,7 @@ def standings(counted: DataFrame) -> DataFrame:
 
 
 def ratings(counted: DataFrame) -> DataFrame:
-    """Each team's goal difference per game, adjusted for its opponents, around an average of 100."""
+    """Each team's goal difference per game, adjusted for its opponents; 100 is average."""
     results = counted.selectExpr(
         "site_id", "team", "opponent", "bigint(goals_for) - goals_against AS margin"
     )

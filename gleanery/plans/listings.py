@@ -21,7 +21,8 @@ WANTED, VERSIONED = "csv", "_v"
 def anchors(pages: DataFrame) -> DataFrame:
     """One row per anchor of each `body`, in page order: `anchor_no`, raw `anchor` and `href`."""
     found = explode_numbered(spread(pages), markup.elements("body", "a"), "anchor_no", "anchor")
-    return compute_once(found.drop("body"), href=markup.attribute(F.col("anchor.attributes"), "href"))
+    href = markup.attribute(F.col("anchor.attributes"), "href")
+    return compute_once(found.drop("body"), href=href)
 
 
 def download_links(
@@ -36,7 +37,8 @@ def download_links(
     values = markup.attribute_values(F.col("anchor.attributes"))
     texts = F.array_append(values, markup.plain_text("anchor.content"))
     links = compute_once(anchors(listings).where("href IS NOT NULL"), texts=texts)
-    address = render_template(DOWNLOAD_URL, origin=urls.origin("url"), folder=urls.last_segment("url"))
+    origin, folder = urls.origin("url"), urls.last_segment("url")
+    address = render_template(DOWNLOAD_URL, origin=origin, folder=folder)
     return links.where(mentions(wanted) & ~mentions(unwanted)).select(
         "site_id", F.col("url").alias("page_url"), "anchor_no", address.alias("download_url")
     )

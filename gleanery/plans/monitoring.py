@@ -24,8 +24,9 @@ EXPECTED_HEADERS = {
 def read_attempts(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
     """The fetches of several logs without their bodies; `failure` is null for the good ones."""
     columns = [*ADDRESS, *FETCH_ORDER, "http_status", fetch_log.request_failure().alias("failure")]
-    logs = union_sources({name: read_table(spark, data_dir, name).select(*columns) for name in names})
-    return logs.withColumn("landed_at", F.when(F.col("failure").isNull(), F.col("fetched_at")))
+    logs = {name: read_table(spark, data_dir, name).select(*columns) for name in names}
+    landed_at = F.when(F.col("failure").isNull(), F.col("fetched_at"))
+    return union_sources(logs).withColumn("landed_at", landed_at)
 
 
 def failing_addresses(attempts: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def freshness(attempts: DataFrame, run_date: date) -> DataFrame:
 
 
 def layouts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each site's distinct `header` rows, when they were seen, and how they differ from expected."""
+    """Each site's distinct `header` rows, when they were seen, and what they lack or add."""
 
     def summarise(source: str) -> DataFrame:
         expected = F.lit(list(EXPECTED_HEADERS[source]))

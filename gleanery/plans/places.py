@@ -105,7 +105,8 @@ def request_list(responses: DataFrame, names: Sequence[str] = NAME_SEARCHES) ->
 
     by_province = F.flatten(F.transform(F.array_compact("records.code"), requests_for))
     requests = F.concat(F.array_distinct(by_province), F.lit([f"q={name}" for name in names]))
-    listed = explode_numbered(read_province_lists(responses), requests, "position", "request", start=1)
+    sites = read_province_lists(responses)
+    listed = explode_numbered(sites, requests, "position", "request", start=1)
     fetched = fetch_log.good(fetch_log.of_kind(responses, "places"))
     return flag_matched(
         listed.select("site_id", "position", "request"),
@@ -130,7 +131,8 @@ def place_request_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_page_cap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the items of every place response, and flag those that may have been cut off."""
-    landed = fetch_log.good(fetch_log.of_kind(read_table(spark, data_dir, "api_responses"), "places"))
+    responses = read_table(spark, data_dir, "api_responses")
+    landed = fetch_log.good(fetch_log.of_kind(responses, "places"))
     counted = compute_once(spread(landed), n_items=F.array_size(json_array("body", "items")))
     possibly_cut = (F.col("n_items") >= PAGE_CAP).alias("possibly_cut")
     return counted.select("fetch_id", *fetch_log.ADDRESS, "n_items", possibly_cut)

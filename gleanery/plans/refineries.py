@@ -72,7 +72,7 @@ def read_books(books: DataFrame) -> DataFrame:
 
 
 def facility_rows(parsed: DataFrame) -> DataFrame:
-    """One row per facility of the usable workbooks, its capacities still text under their headers."""
+    """One row per facility of the usable workbooks; capacities are text, named by header."""
     tables = grids.drop_blank_rows(fetch_log.accepted(parsed))
     picked = grids.pick_columns(tables, **IDENTITY, **{header: header for header in MEASURES})
     return picked.withColumns({name: to_number(name) for name in ("latitude", "longitude")})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.stores import CsvStore, ParquetStore, RunLog
 from gleanery.workspace import scratch_folder
 
-# No job reads the clock, so that any run can be repeated. These dates apply unless others are given.
+# Run dates are arguments, never the clock, so that any run can be repeated. These are the defaults.
 PREVIOUS_RUN_DATE = date(2019, 4, 1)
 RUN_DATE = date(2019, 6, 15)
 RUN_DATES = (PREVIOUS_RUN_DATE, RUN_DATE)

@@ -12,5 +12,7 @@ reached AS (
 SELECT site_id, ticker, min(member) AS group_ticker, count(*) AS group_size,
     coalesce(any_value(degree), 0) AS n_links
 FROM reached
-LEFT JOIN (SELECT site_id, ticker, count(*) AS degree FROM links GROUP BY ALL) USING (site_id, ticker)
+LEFT JOIN (
+    SELECT site_id, ticker, count(*) AS degree FROM links GROUP BY ALL
+) USING (site_id, ticker)
 GROUP BY site_id, ticker

@@ -18,7 +18,7 @@ WITH RECURSIVE standing_quotes AS (
 ),
 share_prices AS (
     SELECT site_id, ticker, quote_date, adj_close AS price,
-        adj_close / lag(adj_close) OVER (PARTITION BY site_id, ticker ORDER BY quote_date) - 1 AS gain
+        price / lag(adj_close) OVER (PARTITION BY site_id, ticker ORDER BY quote_date) - 1 AS gain
     FROM standing_quotes
     WHERE adj_close > 0
 ),

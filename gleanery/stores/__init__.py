@@ -2,7 +2,15 @@
 
 from gleanery.stores.base import Store
 from gleanery.stores.database import DatabaseTable
-from gleanery.stores.files import CsvStore, KeyedStore, ParquetStore
+from gleanery.stores.files import CsvStore, FileStore, KeyedStore, ParquetStore
 from gleanery.stores.run_log import RunLog
 
-__all__ = ["CsvStore", "DatabaseTable", "KeyedStore", "ParquetStore", "RunLog", "Store"]
+__all__ = [
+    "CsvStore",
+    "DatabaseTable",
+    "FileStore",
+    "KeyedStore",
+    "ParquetStore",
+    "RunLog",
+    "Store",
+]

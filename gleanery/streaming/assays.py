@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.joins import unmatched
 from gleanery.plans.assays import FILE, assay_fields, landed_assays, read_assay_files
 from gleanery.plans.runs import Outputs
-from gleanery.stores import ParquetStore
+from gleanery.stores import FileStore
 from gleanery.streaming.runner import process_available, read_landing
 from gleanery.workspace import cached
 
@@ -15,7 +15,7 @@ RECORDS = f"{LANDED_FILE}, record_no int, column_name string, field_text string"
 LEDGER = f"{LANDED_FILE}, outcome string, n_columns int, n_records bigint, reason string"
 
 
-def load_delivery(fetches: DataFrame, records: ParquetStore, ledger: ParquetStore, tag: str) -> None:
+def load_delivery(fetches: DataFrame, records: FileStore, ledger: FileStore, tag: str) -> None:
     """Load the first copy of each file that the ledger does not know, and enter it there."""
     unseen = unmatched(landed_assays(fetches), ledger.read(), FILE)
     first_copies = unseen.groupBy(*FILE).agg(
@@ -34,7 +34,7 @@ def load_delivery(fetches: DataFrame, records: ParquetStore, ledger: ParquetStor
 
 
 def follow_assay_files(
-    csv_files: DataFrame, records: ParquetStore, ledger: ParquetStore, checkpoint: str
+    csv_files: DataFrame, records: FileStore, ledger: FileStore, checkpoint: str
 ) -> None:
     """Append the records of each new file of a stream; later copies of a file are skipped."""
     process_available(

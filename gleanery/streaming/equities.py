@@ -41,7 +41,7 @@ def _summarise(weeks: DataFrame) -> DataFrame:
         "array_max(closed.high_price) AS high_price",
         "array_min(closed.low_price) AS low_price",
         "try_element_at(closed, -1).close_price AS close_price",
-        "aggregate(closed.volume, bigint(NULL), (sum, day) -> coalesce(sum + day, sum, day)) volume",
+        "aggregate(closed.volume, bigint(NULL), (a, b) -> coalesce(a + b, a, b)) AS volume",
         "days",
     )
 
@@ -54,7 +54,8 @@ def _combine_bars(bars: DataFrame) -> DataFrame:
 def weekly_bars(quotes: DataFrame) -> DataFrame:
     """One bar per share and week of `quotes`, with the standing quotes that it was made from."""
     quote = F.struct(*[finite(name).alias(name) if name in PRICES else name for name in PRECEDENCE])
-    standing = [F.max(F.when(F.weekday("quote_date") == day, quote)) for day in range(DAYS_PER_WEEK)]
+    weekday = F.weekday("quote_date")
+    standing = [F.max(F.when(weekday == day, quote)) for day in range(DAYS_PER_WEEK)]
     weeks = quotes.groupBy(*SHARE, week_start("quote_date").alias("week_start"))
     return _summarise(weeks.agg(F.array(*standing).alias("days")))
 

@@ -90,7 +90,7 @@ def fuel_history():
         *(price("A", day, 90.0 + n % 5, frequency="Weekly") for n, day in enumerate(weeks)),
         *(price("B", day, 90.1, frequency="Weekly", site_id=2) for day in weeks),
         *(
-            price(region, day, 1000.0 if n == 9 else 99.0 + n % 4, "Retail excl tax", "Weekly", site)
+            price(region, day, 1e3 if n == 9 else 99.0 + n % 4, "Retail excl tax", "Weekly", site)
             for n, day in enumerate(weeks)
             for region, site in (("A", 1), ("B", 2))
         ),
@@ -149,8 +149,10 @@ def bulletin_pages():
     ]
 
     def page(path, stamp=None, at=MARCH, **columns):
-        body = f'<time {f"datetime={stamp}" if stamp else ""}><time datetime=2019-01-30>' + html(rows)
-        return {"url": f"https://b.example/report/{path}/", "fetched_at": at, "body": body, **columns}
+        first = f"<time datetime={stamp}>" if stamp else "<time>"
+        body = first + "<time datetime=2019-01-30>" + html(rows)
+        url = f"https://b.example/report/{path}/"
+        return {"url": url, "fetched_at": at, "body": body, **columns}
 
     return [
         page("2019/1/2", "2019-01-03T07:00"),
@@ -163,7 +165,7 @@ def bulletin_pages():
         page("2019/1/9/report/2019/1/10", "2019-01-09"),
         page("2019/4/1", "2019-04-01"),
         page("2019/4/2", "2019-04-02", datetime(2019, 6, 15)),
-        *(page(path, "2019-01-20") for path in ("2019/01/11", "2019/1/5", "2019/2/18", "2019/2/30")),
+        *(page(day, "2019-01-20") for day in ("2019/01/11", "2019/1/5", "2019/2/18", "2019/2/30")),
         page("latest", site_id=2),
         *failures(**page("2019/6/14"))[:3],
     ]
@@ -171,7 +173,8 @@ def bulletin_pages():
 
 def export_pages():
     def page(report, asked, *rows, at=MARCH, **columns):
-        offers = drop_down("ddlFrom", "Apr-2019", "Apr-2019", "APR-2018", "Dec-1989", "Jan-2019", "")
+        labels = "Apr-2019", "Apr-2019", "APR-2018", "Dec-1989", "Jan-2019", ""
+        offers = drop_down("ddlFrom", *labels)
         body = offers + html(NAVIGATION, [["Units: m³", "East", "Total", None], *rows])
         form = {"report": report, "product": "Butane", "from_value": asked, "to_value": asked}
         return {**form, "fetched_at": at, "body": body, **columns}
@@ -208,7 +211,7 @@ def csv_files():
         file("DDD.CSV", "Batch,Salt (ptb),Salt (ptb)\n1,<0.1,<0.1\n"),
         file("CRW.CSV", "\n\n"),
         file("CFT.CSV", "only,a,header"),
-        file("m.csv", members + "Zed,AA\nAlpha,AA\n,NA\nLong,L,1,2\nShort\nPad, BB\nB,BB", "members"),
+        file("m.csv", members + "Z,AA\nAlpha,AA\n,NA\nLong,L,1,2\nShort\nPad, BB\nB,BB", "members"),
         file("n.csv", "a\nb\nc\nSymbol\nAA", "members"),
         file("o.csv", "a\nb", "members"),
         *failures(**file("SLD.CSV", "a\n1")),
@@ -244,7 +247,8 @@ def refinery_books():
 
 def api_responses():
     def response(kind, body, **columns):
-        return {"kind": kind, "body": body if isinstance(body, str) else json.dumps(body), **columns}
+        text = body if isinstance(body, str) else json.dumps(body)
+        return {"kind": kind, "body": text, **columns}
 
     def place(name, latitude, longitude, kind="CITY", province="10"):
         codes = {"concise": {"code": kind}, "province": {"code": province}, "extra": [1]}
@@ -282,7 +286,7 @@ def api_responses():
         response("provinces", {"definitions": codes}),
         response("provinces", {"definitions": []}, site_id=2),
         response("provinces", "{", site_id=3),
-        response("places", {"items": places}, url="https://p.example/?province=12&num=1000&theme=985"),
+        response("places", {"items": places}, url="places?province=12&num=1000&theme=985"),
         response("places", {"items": [place("B", 1.0, 1.0, "TOWN")] * 1000}, site_id=2),
         response("places", {"items": [place("B", 2.0, 2.0, "MUN1")]}, site_id=3),
         response("places", ' {"items": []}\n'),
@@ -327,7 +331,8 @@ def filings():
         return {"kind": "letter", "url": f"https://l.example/x/{name}", "body": body, **columns}
 
     def quarterly(name, body, **columns):
-        return {"kind": "quarterly", "url": f"https://q.example/{name}.pdf", "body": body, **columns}
+        url = f"https://q.example/{name}.pdf"
+        return {"kind": "quarterly", "url": url, "body": body, **columns}
 
     words = "THE Car's cars' 'tis ''s x's's 2019 ١٢ a1 É_é it’s ΟΔΟΣ é " + "fuel tax, " * 40
     names = ["", ".", "..", "_a", ".a", "a b+c%20:*?=", "a.gz", "é" * 300, "A", "a"]
@@ -377,7 +382,7 @@ def tables():
         *(fuel_reports, fuel_history, fuel_batches, futures_pages, bulletin_pages, export_pages),
         *(csv_files, refinery_books, api_responses, listing_pages, filings, equity_quotes),
     ]
-    texts = [("fr", "Été été l'été"), ("fr", "ÉTÉ 7"), (None, "the été's"), ("en", None), ("en", "")]
+    texts = zip(["fr", "fr", None, "en", "en"], ["Été été l'été", "ÉTÉ 7", "the été's", None, ""])
     return {
         **{make.__name__: make() for make in makers},
         "documents": [{"doc_id": n, "lang": a, "text": b} for n, (a, b) in enumerate(texts)],

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date
 from hashlib import sha256
 from itertools import groupby, pairwise
 
@@ -220,7 +221,8 @@ def html_table_cells(folder):
     for source in ("futures_pages", "bulletin_pages", "export_pages"):
         for fetch in f.good(folder, source):
             for number, grid in enumerate(f.page(fetch.body).tables):
-                for r, row in enumerate(grid[2 if (source, number) == ("futures_pages", 2) else 1 :]):
+                header_rows = 2 if (source, number) == ("futures_pages", 2) else 1
+                for r, row in enumerate(grid[header_rows:]):
                     for c, cell in enumerate(row):
                         yield source, fetch.fetch_id, number, r, c, grid[0][c], row[0], cell
 
@@ -230,5 +232,5 @@ def workbook_cells(folder):
         for fetch in f.good(folder, source):
             for name, cells in (f.workbook(fetch.body) or {}).items():
                 for position, value in cells.items():
-                    typed = [value if type(value) is kind else None for kind in (str, float, f.date)]
+                    typed = [value if type(value) is t else None for t in (str, float, date)]
                     yield source, fetch.fetch_id, name, *position, *typed

@@ -27,7 +27,8 @@ def grades(folder):
     for site, fetch in pages.items():
         grid = f.page(fetch.body).table(0)
         if grid and "Acronym" in grid[0]:
-            listed = dict.fromkeys(filter(None, (row[grid[0].index("Acronym")] for row in grid[1:])))
+            column = grid[0].index("Acronym")
+            listed = dict.fromkeys(row[column] for row in grid[1:] if row[column])
             for position, acronym in enumerate([*listed, *CONDENSATES], start=1):
                 yield site, position, acronym, "condensate" if acronym in CONDENSATES else "crude"
 
@@ -114,7 +115,8 @@ def nearest_refinery(folder):
         return {row for row in rows if None not in row and abs(row[2]) <= 90 and abs(row[3]) <= 180}
 
     towns = valid((p[0], p[1], p[6], p[7]) for p in place_names_load(folder))
-    plants = [(r[0], r[4], r[2], r[3]) for r in refinery_capacity_load(folder) if r[7] == "Refinery"]
+    rows = refinery_capacity_load(folder)
+    plants = [(r[0], r[4], r[2], r[3]) for r in rows if r[7] == "Refinery"]
     return nearest_of(towns, valid(plants))
 
 
@@ -174,7 +176,8 @@ def index_members_scan(folder):
             if {"Symbol", "Constituent Name"} <= set(header) and len(record) <= len(header):
                 fields = record + [None] * len(header)
                 symbol, company = (fields[header.index(h)] for h in ("Symbol", "Constituent Name"))
-                yield fetch.fetch_id, number, fetch.site_id, symbol, company, symbol and symbol + ".TO"
+                ticker = symbol and symbol + ".TO"
+                yield fetch.fetch_id, number, fetch.site_id, symbol, company, ticker
 
 
 def standing_quotes(folder):
@@ -215,10 +218,12 @@ def equity_fetch_report(folder):
 def game_records(folder):
     names = "gameId team opponent venue goalsFor goalsAgainst shotsFor wins points".split()
     for fetch in f.in_order(f.current(folder, "api_responses", kind="games")):
-        games = [g for g in f.json_array(fetch.body, "data") or [] if field(g, "gameDate") is not None]
+        elements = f.json_array(fetch.body, "data") or []
+        games = [game for game in elements if field(game, "gameDate") is not None]
         times = [f.clock_time(game["gameDate"]) for game in games]
         for game, time in zip(games, times) if all(times) else []:
-            if game.get("gameTypeId") == 2 and date(2018, 10, 4) <= time.date() <= date(2019, 5, 16):
+            in_season = date(2018, 10, 4) <= time.date() <= date(2019, 5, 16)
+            if in_season and game.get("gameTypeId") == 2:
                 yield fetch.site_id, time, *map(game.get, names)
 
 

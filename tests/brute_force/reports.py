@@ -58,7 +58,7 @@ def fuel_prices_incremental(folder):
     stored = set(history(folder))
     sites = {row[0] for row in stored}
     incoming = fuel_prices_backfill(folder)
-    return [row for row in incoming if row[0] not in sites or (row[4] == 2019 and row not in stored)]
+    return [r for r in incoming if r[0] not in sites or (r[4] == 2019 and r not in stored)]
 
 
 def fuel_report_work_list(folder):
@@ -103,7 +103,7 @@ def fuel_crude_spread(folder):
         if row[1] == "Benchmark Crude" and row[2] is not None and row[5]
     ]
     crude = {d: median(r[2] for r in rows) for d, rows in f.grouped(quotes, lambda r: r[5]).items()}
-    daily = [row for row in history(folder) if row[6:8] == ("Wholesale", "Daily") and None not in row]
+    daily = [r for r in history(folder) if r[6:8] == ("Wholesale", "Daily") and None not in r]
     for key, rows in f.grouped(daily, lambda row: (row[0], row[1], row[5], row[2])).items():
         price = max(row[3] for row in rows)
         day = max(crude.keys() & f.days(key[3] - timedelta(7), key[3]), default=None)
@@ -146,7 +146,8 @@ def daily_bulletin_load(folder):
 
 def bulletin_missing_days(folder):
     for site, fetches in f.grouped(f.table(folder, "bulletin_pages"), lambda r: r.site_id).items():
-        tries = {d: [r for r in fetches if bulletin_path(d) in r.url] for d in business_days(f.TODAY)}
+        days = business_days(f.TODAY)
+        tries = {day: [r for r in fetches if bulletin_path(day) in r.url] for day in days}
         missing = [day for day, made in tries.items() if not any(map(f.is_good, made))]
         for day in missing:
             yield site, day, bulletin_path(day), len(tries[day]), day in missing[-5:]
@@ -168,7 +169,8 @@ def settlement_rows(fetch):
         cells = dict(reversed(list(zip(grid[0], row))))
         month = cells.get("Month") and re.sub("^JLY", "JUL", cells["Month"]).replace(" ", "_")
         figures = [f.number(cells.get(name), True) for name in names]
-        rows.append((fetch.site_id, fetch.contract, *trade_label(fetch.trade_label), month, *figures))
+        tags = fetch.site_id, fetch.contract, *trade_label(fetch.trade_label)
+        rows.append((*tags, month, *figures))
     return rows
 
 
@@ -249,7 +251,8 @@ def export_months_due(folder):
     earlier = f.good(folder, "export_pages", before=f.LAST_RUN, report="transport")
     fetches = f.good(folder, "export_pages", report="transport")
     for (site, gas), fetch in f.latest(fetches, lambda r: (r.site_id, r.product)).items():
-        mark = max(filter(None, (form_month(r) for r in earlier if r.site_id == site)), default=None)
+        loaded = [form_month(r) for r in earlier if r.site_id == site]
+        mark = max(filter(None, loaded), default=None)
         for month in {f.day(label, "month") for label in f.page(fetch.body).options("ddlFrom")}:
             if month and month.year >= 1990 and (mark is None or month > mark):
                 mode = "append" if mark else "replace"

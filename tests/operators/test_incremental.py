@@ -25,7 +25,8 @@ def test_new_rows_keep_repeats_and_match_nulls(spark):
 
 
 def test_new_rows_align_types_and_carry_extra_columns(spark):
-    incoming = spark.createDataFrame([(7, "1.0", "b"), (8, "2", "b")], "n int, value string, name string")
+    rows = [(7, "1.0", "b"), (8, "2", "b")]
+    incoming = spark.createDataFrame(rows, "n int, value string, name string")
     assert_same_rows(new_rows(incoming, spark.createDataFrame([("b", 1.0)], PAIR)), [(8, 2.0, "b")])
 
 
@@ -45,7 +46,10 @@ def test_pruning_reaches_the_scan_and_keeps_null_years(spark, tmp_path):
     assert_same_rows(fresh, [(2020,)])
 
 
-@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["a", "", None]), st.none() | st.just(1.0))))
+NAMES, VALUES = st.sampled_from(["a", "", None]), st.sampled_from([1.0, None])
+
+
+@given(st.lists(st.tuples(st.integers(1, 4), NAMES, VALUES), min_size=10))
 def test_first_arrivals_equal_loading_one_by_one(spark, rows):
     batches = grouped(sorted(rows, key=lambda row: row[0]), lambda row: row[0]).values()
     table = spark.createDataFrame(rows, f"batch int, {PAIR}")

@@ -39,7 +39,8 @@ def test_ordered_groups_equal_a_plain_walk(spark):
     table = spark.createDataFrame(rows, "key string, n int, value int")
     ordered = OrderedGroups.of(table, ["key"], ["n"]).with_next("next", "n")
     result = ordered.with_total_before("total", "value").with_versions("value", "n").rows()
-    assert_same_rows(result.selectExpr("n", "previous.n a", "next.n b", "total", "version_no"), expected)
+    found = result.selectExpr("n", "previous.n AS a", "next.n AS b", "total", "version_no")
+    assert_same_rows(found, expected)
 
 
 def test_no_block_holds_much_of_an_oversized_group(spark, tiny_groups):
@@ -85,5 +86,5 @@ def test_strengths_solve_their_equations(spark):
     teams = grouped(results, lambda row: row[:2])
     assert solved.keys() == teams.keys()
     for team, rows in teams.items():
-        faced = sum(solved.get((site, other), (0, 0))[1] + margin for site, _, other, margin in rows)
+        faced = sum(solved.get((site, other), (0, 0))[1] + lead for site, _, other, lead in rows)
         np.testing.assert_allclose(solved[team], (len(rows), faced / (len(rows) + 1)), atol=1e-9)

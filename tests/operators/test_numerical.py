@@ -43,7 +43,7 @@ def test_nearest_without_targets_and_with_a_tie(spark, targets):
 def test_correlations_do_not_depend_on_the_tiling(spark, block_size):
     generator = random.Random(5)
     days = [date(2019, 1, 1) + timedelta(n) for n in range(30)]
-    series = {f"s{n}": {d: generator.random() for d in generator.sample(days, 18)} for n in range(9)}
+    series = {n: {d: generator.random() for d in generator.sample(days, 18)} for n in "rstuvwxyz"}
     series["flat"] = {**dict.fromkeys(days, 0.1), date(2020, 1, 1): 1e6}
     series["faint"] = {**{d: generator.random() / 1e6 for d in days}, date(2021, 1, 1): 1e6}
     expected = []
@@ -54,7 +54,8 @@ def test_correlations_do_not_depend_on_the_tiling(spark, block_size):
             expected.append((1, a, b, len(shared), value))
     rows = [(1, name, *point) for name, points in series.items() for point in points.items()]
     table = spark.createDataFrame(rows, "site int, name string, day date, value double")
-    found = correlations(table, ["site"], "name", "day", "value", min_days=10, block_size=block_size)
+    options = {"min_days": 10, "block_size": block_size}
+    found = correlations(table, ["site"], "name", "day", "value", **options)
     assert_same_rows(found, expected)
 
 

@@ -13,7 +13,7 @@ from gleanery.operators.topics import topic_mix
 from gleanery.plans import assays, comments, filings, games
 from gleanery.plans.fuel import analysis, models, quality
 from tests.brute_force import documents, records, reports
-from tests.brute_force.formats import grouped
+from tests.brute_force.formats import good, grouped
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -33,7 +33,8 @@ def test_quantiles_are_prices_of_about_the_right_rank(spark, sample_dir):
         ranked = list(enumerate(sorted(row[3] for row in groups[key]), start=1))
         assert n == len(ranked) and estimates == sorted(estimates)
         for share, estimate in zip((0.05, 0.5, 0.95), estimates):
-            assert estimate in [price for rank, price in ranked if abs(rank - share * n) <= n / 100 + 1]
+            near = [price for rank, price in ranked if abs(rank - share * n) <= n / 100 + 1]
+            assert estimate in near
 
 
 def test_distinct_counts_are_within_five_percent(spark, sample_dir):
@@ -97,7 +98,7 @@ def test_the_nowcast_knows_nothing_of_the_price_it_estimates(awkward_table):
 def test_families_cover_the_grades_and_run_from_light_to_heavy(spark, sample_dir):
     means = {row[:4]: row[9] for row in records.assay_grade_profile(sample_dir)}
     expected = {
-        (*key[:2], means.get((*key[:2], "Density", "kg/m³")), means.get((*key[:2], "Sulphur", "wt%")))
+        (*key[:2], *(means.get((*key[:2], *trait)) for trait in assays.TRAITS.values()))
         for key in means
     }
     rows = rows_of(assays.assay_grade_clusters(spark, sample_dir))
@@ -109,7 +110,8 @@ def test_families_cover_the_grades_and_run_from_light_to_heavy(spark, sample_dir
 
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "sf0.1"])
 def test_families_explain_nine_tenths_of_the_variance(spark, data_set, name):
-    rows = np.array([row[2:] for row in rows_of(assays.assay_grade_clusters(spark, data_set(name)))])
+    grades = assays.assay_grade_clusters(spark, data_set(name))
+    rows = np.array(rows_of(grades.select("density", "sulphur", "family")))
     points = (rows[:, :2] - rows[:, :2].mean(axis=0)) / rows[:, :2].std(axis=0)
     families = [points[rows[:, 2] == family] for family in (1, 2, 3, 4)]
     within = sum(((family - family.mean(axis=0)) ** 2).sum() for family in families)
@@ -120,7 +122,8 @@ def test_topics_recover_planted_themes(spark):
     themes = ["tax levy rebate budget", "pump litre station queue", "rail barge tank terminal"]
     choose = random.Random(8).choices
     texts = [(n, " ".join(choose(themes[n % 3].split() + ["the"], k=30))) for n in range(150)]
-    table = spark.createDataFrame([*texts, (-1, None), (-2, ""), (-3, "unique")], "n int, text string")
+    odd_texts = [(-1, None), (-2, ""), (-3, "unique")]
+    table = spark.createDataFrame(texts + odd_texts, "n int, text string")
     mixes = grouped(topic_mix(table, "text", 3).collect(), lambda row: row.n)
     assert mixes.keys() == dict(texts).keys()
     for n, mix in mixes.items():
@@ -136,7 +139,7 @@ def test_each_letter_with_topics_has_all_of_them(spark, sample_dir):
 
 
 def test_text_is_extracted_from_every_pdf_and_from_nothing_else(spark, sample_dir):
-    files = documents.by_file_name(documents.f.good(sample_dir, "filings", kind="quarterly"))
+    files = documents.by_file_name(good(sample_dir, "filings", kind="quarterly"))
     rows = filings.pdf_text_extract(spark, sample_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(files)
     for row in rows:

@@ -47,6 +47,7 @@ REPEATABLE = [
 FAILED_REQUESTS = {"no_answer", "http_error", "no_body"}
 UNREADABLE_REPORTS = {"no_table", "legacy_format", "no_sheet", "bad_workbook", *FAILED_REQUESTS}
 UNREADABLE_BOOKS = {"missing_column", "no_sheet", "bad_workbook", *FAILED_REQUESTS}
+UNREADABLE_FILES = {"missing_file", "empty_file", "long_record"}
 LISTS = [
     (reports.fuel_prices_backfill, "rejects", "reason", UNREADABLE_REPORTS),
     (reports.fuel_prices_incremental, "rejects", "reason", UNREADABLE_REPORTS),
@@ -58,7 +59,7 @@ LISTS = [
     (bulletins.daily_bulletin_load, "rejects", "reason", {"no_table", "no_body"}),
     (exports.exports_by_transport_load, "rejects", "fetch_id", {2}),
     (exports.exports_by_period_refresh, "rejects", "reason", {"no_table", "bad_month"}),
-    (assays.crude_assays_combine, "rejects", "reason", {"missing_file", "empty_file", "long_record"}),
+    (assays.crude_assays_combine, "rejects", "reason", UNREADABLE_FILES),
     (refineries.refinery_capacity_load, "rejects", "reason", UNREADABLE_BOOKS),
     (places.place_names_load, "possibly_cut", "site_id", {2}),
     (equities.index_members_scan, "dropped_records", "record_no", {4}),
@@ -98,7 +99,7 @@ def test_a_refresh_without_rows_leaves_the_old_table(spark, data_set, tmp_path,
     assert_same_rows(query(spark, data_set("empty"), tmp_path), before)
 
 
-def test_fuel_prices_load_into_a_database_and_record_their_counts(spark, data_set, awkward_table, log):
+def test_fuel_prices_load_into_a_database_with_counts(spark, data_set, awkward_table, log):
     table = DatabaseTable(spark, database_url(spark), "fuel_prices", FUEL_PRICES)
     expected = slow_reports.fuel_prices_backfill(data_set("awkward"))
     for _ in range(2):
@@ -152,7 +153,8 @@ def test_wide_assay_tables_keep_every_field_under_its_name(spark, data_set, tmp_
         newest = max((tmp_path / f"{kind}s").glob("0*"))
         wide = spark.read.options(**CsvStore.OPTIONS).csv(str(newest), multiLine=True)
         cells = [(row[1], value) for row in rows_of(wide) for value in row[3:] if value is not None]
-        assert_same_rows(cells, fields.where(fields.grade_class == kind).select("acronym", "field_text"))
+        of_kind = fields.where(fields.grade_class == kind)
+        assert_same_rows(cells, of_kind.select("acronym", "field_text"))
     assert [(row["Batch"], row["Density (kg/m³)"]) for row in wide.collect()] == [("b", "700")] * 2
 
 
@@ -171,7 +173,7 @@ def test_downloaded_letters_are_not_requested_again(spark, data_set, tmp_path):
     assert outcomes() == {"present", "failed"}
 
 
-def test_letters_survive_a_folder_whatever_their_names(spark, data_set, awkward_table, tmp_path, log):
+def test_letters_of_any_name_survive_a_folder(spark, data_set, awkward_table, tmp_path, log):
     folder = tmp_path / "the letters"
     filings.export_letters(awkward_table("filings"), folder, shards=3)
     (folder / "0" / "1" / "unreadable").symlink_to(tmp_path / "nowhere")

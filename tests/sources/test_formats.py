@@ -88,7 +88,8 @@ def test_workbooks_that_count_days_from_1904(spark):
 
 
 def test_damaged_workbooks_give_a_reason(spark):
-    sheets = ["<row>", '<row><c t="s"><v>5</v></c></row>', '<row><c r="A9999999"><v>1</v></c></row>']
+    bad_cells = ["<c>", '<c t="s"><v>5</v></c>', '<c r="A9999999"><v>1</v></c>']
+    sheets = [f"<row>{cell}</row>" for cell in bad_cells]
     damaged = [b"", b"<html>", workbook(S=[[1]])[:-30], *(raw_workbook({"S": s}) for s in sheets)]
     cases = {**dict.fromkeys(damaged, "bad_workbook"), workbook(s=[[1]]): "no_sheet"}
     assert_maps(spark, lambda book: sheet_grid(book, "S")["reason"], cases, "binary")

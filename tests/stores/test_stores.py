@@ -79,9 +79,10 @@ def test_a_write_that_stops_leaves_the_old_rows(spark, store, mode):
 
 
 TEXTS = st.none() | texts_of('"', ",", "\\", "\n", "\r", " ", "#", "\t", "é", "\N{BOM}", "\0")
+NUMBERS = st.floats(allow_nan=False, allow_infinity=False)
 
 
-@given(st.lists(st.tuples(TEXTS, st.floats(allow_nan=False, allow_infinity=False), TEXTS), min_size=40))
+@given(st.lists(st.tuples(TEXTS, NUMBERS, TEXTS), min_size=40))
 def test_any_text_and_number_survives_a_csv_store(spark, tmp_path_factory, rows):
     store = CsvStore(spark, tmp_path_factory.mktemp("csv"), "a string, n double, b string")
     store.append(spark.createDataFrame(rows, store.schema))
@@ -132,8 +133,9 @@ def test_merges_leave_other_partitions_alone(spark, tmp_path, most_pieces):
     store = KeyedStore(spark, tmp_path, "key int, n bigint", total, "key div 10", most_pieces)
     store.merge(spark.createDataFrame([(1, 1), (11, 1), (12, 1), (None, 1)], store.schema))
     untouched = {path for path in store.read().inputFiles() if "part=0" in path}
+    changes = spark.createDataFrame([(11, 1), (11, 1), (13, 1), (None, 1)], store.schema)
     for tag in ("a", "b", "b", "c"):
-        store.merge(spark.createDataFrame([(11, 1), (11, 1), (13, 1), (None, 1)], store.schema), tag)
+        store.merge(changes, tag)
     assert_same_rows(store.read(), [(1, 1), (11, 7), (12, 1), (13, 3), (None, 4)])
     files = store.read().inputFiles()
     assert untouched and untouched <= set(files)
