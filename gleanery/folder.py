@@ -1,5 +1,7 @@
 """The few file operations that stores need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,10 +40,16 @@ class Folder:
         finally:
             stream.close()
 
+
+class OwnFolder(Folder):
+    """A new folder under a name that this run has just invented. No other kind can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str, suffix: str = ""):
+        self.name = "-".join(filter(None, [prefix, uuid.uuid4().hex, suffix]))
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
     def remove(self) -> None:
-        """Remove a folder that the caller has just made under a fresh name."""
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
-        """Like `remove`, but when the application ends."""
         self._system.deleteOnExit(self._location)

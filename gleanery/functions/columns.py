@@ -1,6 +1,7 @@
 """Helpers for building expressions."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def name_list(names: Iterable[str]) -> str:
+    """Column names for use in a SQL expression, which Spark builds in one call however many."""
+    return ", ".join(map(quoted, names))
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. Unlike `lit`, it takes one call to the JVM and not one each."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` once, however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

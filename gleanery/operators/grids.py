@@ -7,11 +7,12 @@ cleaned in one stage and without a shuffle. Other columns pass through, and so t
 the request that it came from.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.columns import text_array
 from gleanery.operators.rows import compute_once, explode_numbered
 
 
@@ -28,13 +29,14 @@ def split_header(reports: DataFrame, at: int | Column = 0, depth: int | Column =
     return compute_once(reports, header=F.concat(header, padding), rows=rows).drop("grid")
 
 
-def column_number(name: str) -> Column:
+def column_number(name: str | Column) -> Column:
     """The position, from 0, of the first column headed `name`; -1 if there is none."""
     return (F.array_position("header", name) - 1).cast("int")
 
 
-def has_columns(names: Sequence[str]) -> Column:
-    found = F.array_size(F.array_except(F.lit(list(names)), "header")) == 0
+def has_columns(names: Iterable[str]) -> Column:
+    """Whether the header has all of `names`; false where there is no header."""
+    found = F.array_size(F.array_except(text_array(names), "header")) == 0
     return F.coalesce(found, F.lit(False))
 
 
@@ -89,10 +91,7 @@ def explode_rows(reports: DataFrame) -> DataFrame:
 
 def pick_columns(reports: DataFrame, **headers: str) -> DataFrame:
     """Like `explode_rows`, adding each keyword as the cell under that header, null if absent."""
-    positions = F.transform(
-        F.lit(list(headers.values())),
-        lambda name: (F.array_position("header", name) - 1).cast("int"),
-    )
+    positions = F.transform(text_array(headers.values()), column_number)
     rows = explode_rows(compute_once(reports, _positions=positions))
     picked = {name: F.expr(f"get(cells, _positions[{i}])") for i, name in enumerate(headers)}
     return rows.withColumns(picked).drop("_positions")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.columns import quoted
+from gleanery.functions.columns import name_list, quoted
 from gleanery.operators.rows import require_columns
 
 
@@ -21,14 +21,13 @@ def join_on(
     first key.
     """
     aliases = {key: f"_right_key_{i}" for i, key in enumerate(keys)}
-    left_keys = [quoted(key) for key in keys]
-    right_keys = [
+    right_keys = ", ".join(
         f"CAST({alias} AS {left.schema[key].dataType.simpleString()})"
         for key, alias in aliases.items()
-    ]
+    )
     conditions = [
-        f"xxhash64({', '.join(left_keys)}) = xxhash64({', '.join(right_keys)})",
-        *(f"{ours} <=> {theirs}" for ours, theirs in zip(left_keys, aliases.values())),
+        f"xxhash64({name_list(keys)}) = xxhash64({right_keys})",
+        *(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()),
     ]
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*aliases.values())
@@ -37,7 +36,7 @@ def join_on(
 def distinct_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The distinct combinations of some columns; an unknown column is an error."""
     require_columns(rows, names)
-    return rows.select(*map(quoted, names)).distinct()
+    return rows.selectExpr(*map(quoted, names)).distinct()
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

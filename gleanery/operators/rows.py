@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from gleanery.functions.columns import ColumnOrName, quoted
+from gleanery.functions.columns import ColumnOrName, name_list, quoted
 from gleanery.functions.numbers import finite
 
 
@@ -16,9 +16,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     This is an aggregate, not a window, so each task sends at most one row per key.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*rows.columns)
+    others = name_list(name for name in rows.columns if name not in keys)
+    winner = F.expr(f"max_by(struct({others}), struct({name_list(order)})) AS _winner")
+    unpacked = [quoted(n) if n in keys else f"_winner.{quoted(n)}" for n in rows.columns]
+    return rows.groupBy(*keys).agg(winner).selectExpr(*unpacked)
 
 
 def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -37,7 +38,7 @@ def explode_numbered(
     """One row per element of `array`, with the element and its position added."""
     # For an inner explode, Spark would evaluate the array a second time to filter out empty ones.
     exploded = rows.select("*", F.posexplode_outer(array).alias(number, element))
-    exploded = exploded.where(F.col(number).isNotNull())
+    exploded = exploded.where(f"{quoted(number)} IS NOT NULL")
     return exploded.withColumn(number, F.col(number) + start) if start else exploded
 
 

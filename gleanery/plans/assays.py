@@ -13,7 +13,8 @@ from gleanery.operators.rows import compute_once, explode_numbered
 from gleanery.plans.runs import Outputs
 from gleanery.sources import fetch_log
 from gleanery.sources.csv_text import csv_failure, csv_grid
-from gleanery.sources.html_tables import GRID, html_tables
+from gleanery.sources.grid_type import GRID
+from gleanery.sources.html_tables import html_tables
 from gleanery.sources.tables import read_table
 from gleanery.stores import CsvStore, RunLog
 from gleanery.workspace import materialize, spread

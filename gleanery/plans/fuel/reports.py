@@ -80,12 +80,24 @@ def read_reports(fetches: DataFrame) -> DataFrame:
     return parsed.withColumns(outcome).drop("body", "page", "book")
 
 
+def _dates_run_down() -> Column:
+    return (F.col("report") == WHOLESALE) & (F.col("frequency") == DAILY)
+
+
+def _axis_dates() -> Column:
+    """The date of each row of a report, or of each column, whichever way its dates run."""
+    of_rows = F.transform("rows", lambda row: dates.to_date(F.get(row, 0)))
+    of_months = F.transform("header", lambda name: dates.complete_month(name, "report_year"))
+    of_days = F.transform("header", lambda name: dates.complete_date(name, "report_year"))
+    is_monthly = F.col("frequency") == MONTHLY
+    return F.when(_dates_run_down(), of_rows).when(is_monthly, of_months).otherwise(of_days)
+
+
 def price_rows(reports: DataFrame) -> DataFrame:
     """One typed row per price cell of the readable `reports`, with the fetch that it came from."""
-    is_wholesale, is_monthly = F.col("report") == WHOLESALE, F.col("frequency") == MONTHLY
-    dates_run_down = is_wholesale & (F.col("frequency") == DAILY)
+    dates_run_down = _dates_run_down()
     # Daily and weekly retail reports are laid out in advance, with room for prices yet to come.
-    has_spare_room = ~is_wholesale & ~is_monthly
+    has_spare_room = (F.col("report") != WHOLESALE) & (F.col("frequency") != MONTHLY)
     cells = (
         fetch_log.accepted(reports)
         .transform(grids.split_header, at=header_row())
@@ -94,16 +106,13 @@ def price_rows(reports: DataFrame) -> DataFrame:
         .transform(grids.drop_columns, SUMMARY_COLUMNS)
         .transform(grids.drop_blank_rows, where=has_spare_room)
         .transform(grids.drop_empty_columns, where=has_spare_room)
+        .transform(compute_once, dates=_axis_dates())
         .transform(grids.unpivot, complete_only=dates_run_down)
     )
     digits = F.when(file_format() == "htm", without_commas("cell_text")).otherwise(cells.cell_text)
     values = {
-        "region": F.when(dates_run_down, F.col("header")).otherwise(F.col("row_key")),
-        "price_date": (
-            F.when(dates_run_down, dates.to_date("row_key"))
-            .when(is_monthly, dates.complete_month("header", "report_year"))
-            .otherwise(dates.complete_date("header", "report_year"))
-        ),
+        "region": F.when(dates_run_down, cells.header).otherwise(cells.row_key),
+        "price_date": F.get("dates", F.when(dates_run_down, cells.row_no).otherwise(cells.col_no)),
         "price": to_number(digits),
     }
     return cells.withColumns(values).select(*PRICE_COLUMNS, *fetch_log.FETCH_ORDER)

@@ -1,7 +1,7 @@
 """DuckDB statements that say in plain SQL what some queries return, for checking them.
 
 Each lies in a `sql` folder beside its query. They read the tables of a data folder as views of the
-same names, and may use the cleaned views that `shared.sql` in their folder defines.
+same names, and continue a WITH clause of cleaned views that their folder shares.
 """
 
 from importlib.resources import files
@@ -11,8 +11,8 @@ def _read(package: str, name: str) -> str:
     return (files(package) / "sql" / f"{name}.sql").read_text("utf-8")
 
 
-FUEL_VIEWS = _read("gleanery.plans.fuel", "shared")
-EQUITY_VIEWS = _read("gleanery.plans", "shared")
+FUEL_VIEWS = _read("gleanery.plans.fuel", "price_views")
+EQUITY_VIEWS = _read("gleanery.plans", "quote_views")
 
 
 def fuel_statement(name: str) -> str:

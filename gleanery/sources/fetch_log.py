@@ -14,15 +14,17 @@ ADDRESS = ("site_id", "url")
 
 def is_good() -> Column:
     """Whether a request was answered with status 200 and a body; never null."""
-    return F.col("http_status").eqNullSafe(200) & F.col("body").isNotNull()
+    return F.expr("http_status <=> 200 AND body IS NOT NULL")
 
 
 def request_failure() -> Column:
     """Why a request brought nothing: `no_answer`, `http_error` or `no_body`; null if it is good."""
-    return (
-        F.when(F.col("http_status").isNull(), "no_answer")
-        .when(F.col("http_status") != 200, "http_error")
-        .when(F.col("body").isNull(), "no_body")
+    return F.expr(
+        """CASE
+            WHEN http_status IS NULL THEN 'no_answer'
+            WHEN http_status != 200 THEN 'http_error'
+            WHEN body IS NULL THEN 'no_body'
+        END"""
     )
 
 
@@ -78,8 +80,8 @@ def current_where(log: DataFrame, is_wanted: Column) -> DataFrame:
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """The fetches to which a reader gave a `reason`, in the shape that every job lists them."""
-    return parsed.where(F.col("reason").isNotNull()).select("fetch_id", *ADDRESS, "reason")
+    return parsed.where("reason IS NOT NULL").select("fetch_id", *ADDRESS, "reason")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    return parsed.where("reason IS NULL").drop("reason")

@@ -5,7 +5,6 @@ Headers, junk rows, reshaping and types are left to `gleanery.operators.grids`.
 """
 
 import re
-from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -15,15 +14,12 @@ from pyspark.sql import functions as F
 from gleanery.functions.columns import ColumnOrName
 from gleanery.functions.markup import ATTRIBUTES, HIDDEN, OTHER_MARKUP
 from gleanery.operators.rows import compute_once
+from gleanery.sources.grid_type import ARROW_GRID, GRID, Grid, as_grid
 from gleanery.workspace import spread
 
-Grid = list[list[str | None]]
-GRID = "array<array<string>>"
-ARROW_GRID = pa.list_(pa.list_(pa.string()))
-
 TAG = re.compile(rf"(?is){HIDDEN}|<(/?[a-z][^\s/>]*+)({ATTRIBUTES})>|{OTHER_MARKUP}")
 SPAN = re.compile(r"""(?i)(?<![\w-])(col|row)span\s*=\s*["']?\s*0*([1-9][0-9]{0,8})""")
-CELL_ENDS = frozenset(
+STRUCTURE = frozenset(
     slash + name
     for name in ("table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th")
     for slash in ("", "/")
@@ -32,70 +28,68 @@ CELL_ENDS = frozenset(
 WIDEST_SPAN = 1000
 
 
-@dataclass
 class _Table:
-    """Rows of `[first text, end of text, attributes]`, the first two indexing the page's texts."""
-
-    rows: list[list[list]] = field(default_factory=list)
-    row: list[list] | None = None
-    cell: list | None = None
-
-    def take(self, tag: str, attributes: str, position: int) -> None:
-        if self.cell:
-            self.cell[1], self.cell = position, None
-        is_cell = tag in ("td", "th")
-        if tag == "tr" or (is_cell and self.row is None):
+    """The rows of a table as written: for each cell, its attributes and its pieces of text."""
+
+    def __init__(self):
+        self.rows: list[list[tuple[str, list[str]]]] = []
+        self.row: list | None = None
+        self.pieces: list[str] = []
+
+    def take(self, tag: str, attributes: str) -> None:
+        """Any tag of the table's structure ends the open cell, so end tags are optional."""
+        self.pieces = []
+        if tag in ("td", "th"):
+            if self.row is None:
+                self.take("tr", "")
+            self.row.append((attributes, self.pieces))
+        elif tag == "tr":
             self.row = []
             self.rows.append(self.row)
-        if is_cell:
-            self.cell = [position, None, attributes]
-            self.row.append(self.cell)
-        elif tag not in ("tr", "/td", "/th"):
+        elif tag not in ("/td", "/th"):
             self.row = None
 
-    def grid(self, texts: list[str]) -> Grid:
+    def grid(self) -> Grid:
         """Lay the cells out, repeating a spanning cell in every position that it covers."""
         placed: list[dict[int, str | None]] = [{} for _ in self.rows]
         for row_no, (cells, row) in enumerate(zip(self.rows, placed)):
             col_no = 0
-            for start, end, attributes in cells:
+            for attributes, pieces in cells:
                 while col_no in row:
                     col_no += 1
-                text = row[col_no] = " ".join(unescape("".join(texts[start:end])).split()) or None
-                if attributes and (found := SPAN.findall(attributes)):
-                    spans = {axis.lower(): int(size) for axis, size in reversed(found)}
+                text = row[col_no] = " ".join(unescape("".join(pieces)).split()) or None
+                if attributes and "span" in attributes.lower():
+                    spans = {axis.lower(): int(n) for axis, n in reversed(SPAN.findall(attributes))}
                     columns = range(col_no, col_no + min(spans.get("col", 1), WIDEST_SPAN))
                     for covered in placed[row_no : row_no + spans.get("row", 1)]:
                         covered.update(dict.fromkeys(columns, text))
-        return [list(map(row.get, range(max(row, default=-1) + 1))) for row in placed]
+        return as_grid(placed)
 
 
-def _scan(page: str) -> tuple[list[_Table], list[str]]:
-    """The page's tables in the order of their start tags, and the texts between its tags."""
-    parts = TAG.split(page)
+def _scan(page: str | None) -> list[_Table]:
+    """The page's tables in the order of their start tags."""
+    parts = TAG.split(page or "")
     tables, unclosed = [], []
-    for position, (name, attributes) in enumerate(zip(parts[1::3], parts[2::3]), start=1):
+    for name, attributes, text in zip(parts[1::3], parts[2::3], parts[3::3]):
         tag = name and name.lower()
         if tag == "table":
             tables.append(_Table())
             unclosed.append(tables[-1])
-        elif unclosed and tag in CELL_ENDS:
-            unclosed[-1].take(tag, attributes, position)
+        elif unclosed and tag in STRUCTURE:
+            unclosed[-1].take(tag, attributes)
             if tag == "/table":
                 unclosed.pop()
-    return tables, parts[0::3]
-
-
-def _grids(page: str | None, wanted: slice) -> list[Grid]:
-    tables, texts = _scan(page or "")
-    return [table.grid(texts) for table in tables[wanted]]
+        if text:
+            for table in unclosed:
+                table.pieces.append(text)
+    return tables
 
 
 def html_tables(page: ColumnOrName) -> Column:
     """All tables of a page, as an array of grids."""
 
     def read(pages: pa.Array) -> pa.Array:
-        grids = [_grids(page, slice(None)) for page in pages.to_pylist()]
+        grids = [[table.grid() for table in _scan(page)] for page in pages.to_pylist()]
         return pa.array(grids, pa.list_(ARROW_GRID))
 
     return F.arrow_udf(read, f"array<{GRID}>")(page)
@@ -105,8 +99,9 @@ def html_table(page: ColumnOrName, table_no: int) -> Column:
     """The grid of one table, counted from 0 by start tag; null if the page has no such table."""
 
     def read(pages: pa.Array) -> pa.Array:
-        found = (_grids(page, slice(table_no, table_no + 1)) for page in pages.to_pylist())
-        return pa.array([grids[0] if grids else None for grids in found], ARROW_GRID)
+        scanned = map(_scan, pages.to_pylist())
+        grids = [tables[table_no].grid() if table_no < len(tables) else None for tables in scanned]
+        return pa.array(grids, ARROW_GRID)
 
     return F.arrow_udf(read, GRID)(page)
 

@@ -73,7 +73,7 @@ class Store(ABC):
         return self.read_or_empty()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return align_types(rows, self.schema).select(*map(quoted, self.schema.names))
+        return align_types(rows, self.schema).selectExpr(*map(quoted, self.schema.names))
 
     def _no_rows(self) -> DataFrame:
         nulls = [

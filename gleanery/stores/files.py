@@ -7,6 +7,8 @@ object stores. Replaced loads stay on disk for readers that are still using them
 `unused_loads` names them for whatever retention rule applies.
 """
 
+import re
+import time
 import uuid
 from abc import abstractmethod
 from collections.abc import Callable
@@ -16,28 +18,39 @@ from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.folder import Folder
+from gleanery.folder import Folder, OwnFolder
 from gleanery.stores.base import Store
 
 COMMITS = "_commits"
 APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
+COUNT_PATIENCE_SECONDS = 10
+TAG = r"[\w-]+"
+LOAD_NAME = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>[a-z]+)-[0-9a-f]{{32}}(?:-(?P<tag>{TAG}))?")
 
 
 class _Load(NamedTuple):
-    number: str
+    name: str
+    number: int
     kind: str
-    attempt: str
-    tag: str = ""
+    tag: str | None
 
     @classmethod
     def named(cls, name: str) -> "_Load | None":
-        parts = name.split("-", 3)
-        is_load = len(parts) > 2 and parts[0].isdigit() and parts[1] in (APPEND, REPLACE, REWRITE)
-        return cls(*parts) if is_load else None
+        found = LOAD_NAME.fullmatch(name)
+        return found and cls(name, int(found["number"]), found["kind"], found["tag"])
 
-    @property
-    def name(self) -> str:
-        return "-".join(filter(None, self))
+
+def _observed_rows(observation: Observation) -> int | None:
+    """The count taken during a write, or None if it does not arrive.
+
+    Spark reports it by an event that a busy cluster may drop, and `get` would then wait for ever.
+    """
+    deadline = time.monotonic() + COUNT_PATIENCE_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return observation.get.get("rows")
+        time.sleep(0.005)
+    return None
 
 
 def holds_store(spark: SparkSession, path: str) -> bool:
@@ -120,13 +133,15 @@ class FileStore(Store):
         return self._open(reader, paths) if paths else self._no_rows()
 
     def _commit(self, rows: DataFrame, kind: str, tag: str = "", keep_empty: bool = False) -> int:
-        number = max((int(load.number) for load in self._loads()), default=0) + 1
-        load = _Load(f"{number:08d}", kind, uuid.uuid4().hex, tag)
-        target, written = self.folder / load.name, Observation()
+        if tag and not re.fullmatch(TAG, tag):
+            raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
+        number = max((load.number for load in self._loads()), default=0) + 1
+        target, written = OwnFolder(self.folder, f"{number:08d}-{kind}", tag), Observation()
         self._save(self._conform(rows).observe(written, F.count("*").alias("rows")), target.path)
-        count = written.get["rows"]
+        if (count := _observed_rows(written)) is None:
+            count = self._scan([target.path]).count()
         if count or keep_empty:
-            (self.folder / COMMITS).create_file(load.name)
+            (self.folder / COMMITS).create_file(target.name)
         else:
             target.remove()
         return count

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.folder import Folder
+from gleanery.folder import Folder, OwnFolder
 from gleanery.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     one is broadcast and a large one is not.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "step"))
+    folder = OwnFolder(Folder(spark, shared_folder(spark)), "step")
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -51,6 +51,7 @@ def test_templates_keep_percent_signs_and_nulls(spark):
 
 
 def test_decode_text_replaces_invalid_bytes_as_python_does(spark):
+    # The broken byte sequences are made up for the test.
     contents = [b"caf\xc3\xa9", b"\xe9t\xc3", b"\xed\xa0\x80", b"\xf0\x9f\x98", b""]
     cases = {content: content.decode(errors="replace") for content in contents}
     assert_maps(spark, strings.decode_text, cases, "binary")

@@ -99,6 +99,12 @@ def test_an_unfinished_copy_is_made_again(spark, tmp_path):
     assert store.unused_loads() == [f"{tmp_path}/{commit.name}"]
 
 
+def test_rows_are_counted_in_the_files_if_spark_does_not_report_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gleanery.stores.files.COUNT_PATIENCE_SECONDS", 0)
+    store = CsvStore(spark, tmp_path, SCHEMA)
+    assert [store.append(named(spark, *names)) for names in ("", "ab")] == [0, 2]
+
+
 def test_an_unreadable_store_is_an_error(spark, tmp_path):
     store = ParquetStore(spark, tmp_path / "store", SCHEMA)
     store.append(named(spark, "a").coalesce(1))
@@ -114,6 +120,8 @@ def test_a_tagged_write_counts_once_even_after_compaction(spark, tmp_path):
     assert store.append(named(spark, "a"), tag="x-1") == 1
     store.compact()
     assert [store.append(named(spark, "a"), tag) for tag in ("x-1", "x-11")] == [0, 1]
+    with pytest.raises(ValueError, match="tag"):
+        store.append(named(spark, "a"), tag="../x")
 
 
 def test_a_copy_writes_only_what_is_added(spark, tmp_path):
