@@ -11,17 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery import plans, streaming
-from gleanery.sources.fetch import DEFAULT_PAUSE, download
-from gleanery.sources.tables import FETCH_LOGS
+from gleanery.sources.fetch import download
 
+DATE_FORM = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 # How an option is read, by the annotation of the query's parameter.
 OPTION_FORMS = {
     int: {"type": int},
+    float: {"type": float},
     str: {"type": str},
     str | None: {"type": str},
-    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"type": str, "nargs": "*"},
-    Sequence[date]: {"type": date.fromisoformat, "nargs": "*", "metavar": "YYYY-MM-DD"},
+    date: DATE_FORM,
+    date | None: DATE_FORM,
+    Sequence[date]: {**DATE_FORM, "nargs": "*"},
 }
 
 
@@ -38,30 +40,26 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(queries.items()))
 
 
+def _add_arguments(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    """Required parameters become arguments, and the others options."""
+    _, *parameters = inspect.signature(query).parameters.values()
+    for parameter in parameters:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        elif form := OPTION_FORMS.get(parameter.annotation):
+            flag = "--" + parameter.name.replace("_", "-")
+            command.add_argument(flag, default=parameter.default, help="(%(default)s)", **form)
+    command.add_argument("--save", help="write the result to this new folder, as Parquet")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gleanery", description="Run a query on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-
-    def add_command(name: str, query: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+    for name, query in {"download": download, **find_queries()}.items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)
-        command.add_argument("--save", help="write the result to this new folder, as Parquet")
-        return command
-
-    command = add_command("download", download)
-    command.add_argument("work_list")
-    command.add_argument("data_dir")
-    command.add_argument("log_name", choices=FETCH_LOGS)
-    command.add_argument("--pause", type=float, default=DEFAULT_PAUSE, help="seconds, per host")
-
-    for name, query in find_queries().items():
-        command = add_command(name, query)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
-        for parameter in inspect.signature(query).parameters.values():
-            if form := OPTION_FORMS.get(parameter.annotation):
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **form)
+        _add_arguments(command, query)
     return parser
 
 

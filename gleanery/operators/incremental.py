@@ -7,28 +7,39 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.joins import join_on, unmatched
 from gleanery.operators.rows import align_types
+from gleanery.workspace import materialize
 
+# Scopes are broadcast as 8-byte hashes, so this many take a few tens of megabytes.
+MOST_BROADCAST_SCOPES = 1_000_000
 
-def within_range_of(stored: DataFrame, incoming: DataFrame, name: str) -> DataFrame:
-    """The stored rows whose column `name` is null or lies in the range that `incoming` spans.
 
-    The bounds are literals, so they reach the scan, which skips the rest of a long history.
+def narrowed_to(stored: DataFrame, incoming: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, stored rows that share their `scope` with no incoming row.
+
+    The first column should be a year or a date. Its range reaches the scan, which then skips the
+    rest of a long history. The other columns narrow further if the scopes are few enough.
     """
-    low, high = incoming.agg(F.min(name), F.max(name)).first()
-    return stored.where(F.col(name).between(low, high) | F.col(name).isNull())
+    period, fingerprint = F.col(scope[0]), F.xxhash64(*scope)
+    scopes = materialize(incoming.select(period, fingerprint.alias("_scope")).distinct())
+    low, high, count = scopes.agg(F.min(period), F.max(period), F.count("*")).first()
+    stored = stored.where(period.between(low, high) | period.isNull())
+    if count > MOST_BROADCAST_SCOPES:
+        return stored
+    wanted = F.broadcast(scopes.select("_scope"))
+    return stored.join(wanted, fingerprint == F.col("_scope"), "left_semi")
 
 
-def new_rows(incoming: DataFrame, stored: DataFrame, prune_by: str | None = None) -> DataFrame:
+def new_rows(incoming: DataFrame, stored: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The incoming rows, in the store's types, that equal no stored row in all stored columns.
 
     Null equals null. Repeats among incoming rows stay, but one stored copy removes them all.
     There is no key, so a revised value is a new row. Columns that only `incoming` has are carried
-    along; a stored column that it lacks is an error. `prune_by` names a year or date column that
-    narrows how much of the store is read.
+    along; a stored column that it lacks is an error. With a `scope`, only the part of the store
+    that the incoming rows touch is compared; see `narrowed_to`.
     """
     incoming = align_types(incoming, stored.schema)
-    if prune_by:
-        stored = within_range_of(stored, incoming, prune_by)
+    if scope:
+        stored = narrowed_to(stored, incoming, scope)
     return unmatched(incoming, align_types(stored, stored.schema), stored.columns)
 
 

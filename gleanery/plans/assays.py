@@ -95,25 +95,30 @@ def _column_labels() -> Column:
     return F.transform("header", label)
 
 
+def _distinct_names(labels: list[str]) -> list[str]:
+    """Number the labels that differ from an earlier one only in case, which Spark ignores."""
+    names: dict[str, str] = {}
+    for name in labels:
+        while name.lower() in names:
+            name = f"{name} #{len(names)}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
 def wide_table(files: DataFrame) -> DataFrame:
     """The records of usable `files` with the union of their columns, matched by name.
 
     With more different headers than a table can sensibly have, the fields come in long form.
     """
-    labelled = compute_once(fetch_log.accepted(files), labels=_column_labels())
-    places = labelled.select(F.posexplode("labels")).groupBy("col").agg(F.avg("pos").alias("place"))
-    labels = [row.col for row in places.orderBy("place", "col").take(MOST_WIDE_COLUMNS + 1)]
+    labelled = fetch_log.accepted(files).withColumn("header", _column_labels())
+    uses = labelled.select(F.posexplode("header").alias("place", "label"))
+    places = uses.groupBy("label").agg(F.avg("place").alias("place"))
+    labels = [row.label for row in places.orderBy("place", "label").take(MOST_WIDE_COLUMNS + 1)]
     if len(labels) > MOST_WIDE_COLUMNS:
         return assay_fields(files).select(*RECORD, *FIELD)
-    fields = F.map_from_entries(F.arrays_zip("labels", "cells"))
-    numbered = grids.explode_rows(labelled).withColumn("record_no", F.col("row_no") + 1)
-    records = compute_once(numbered, fields=fields)
-    # Spark does not tell column names apart by case, but headers are compared exactly.
-    names = list(RECORD)
-    for label in labels:
-        is_taken = label.lower() in map(str.lower, names)
-        names.append(f"{label} ({len(names)})" if is_taken else label)
-    return records.select(*RECORD, *[records.fields[label] for label in labels]).toDF(*names)
+    fields = {f"field_{number}": label for number, label in enumerate(labels)}
+    records = grids.pick_columns(labelled, **fields).withColumn("record_no", F.col("row_no") + 1)
+    return records.select(*RECORD, *fields).toDF(*_distinct_names([*RECORD, *labels]))
 
 
 def combine_assays(

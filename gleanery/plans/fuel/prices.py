@@ -12,6 +12,8 @@ FREQUENCIES = DAILY, WEEKLY, MONTHLY = ("Daily", "Weekly", "Monthly")
 
 REPORT_TAGS = ("report_year", "product", "report", "frequency", "url")
 PRICE_COLUMNS = ("site_id", "region", "price_date", "price", *REPORT_TAGS)
+# A scraped row can only equal stored rows of the same report.
+REPORT_SCOPE = ("report_year", "site_id", "url")
 MARKET = ("site_id", "region", "product")
 SERIES = (*MARKET, "report", "frequency")
 SERIES_DAY = (*SERIES, "price_date")

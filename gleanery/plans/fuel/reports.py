@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gleanery.functions import calendars, dates
 from gleanery.functions.columns import lookup
 from gleanery.functions.numbers import to_number, without_commas
-from gleanery.functions.strings import decode_text, render_template
+from gleanery.functions.strings import render_template
 from gleanery.operators import grids
 from gleanery.operators.incremental import new_rows
 from gleanery.operators.joins import flag_matched, join_on
@@ -65,7 +65,7 @@ def read_reports(fetches: DataFrame) -> DataFrame:
     kind, body = file_format(), F.col("body")
     parsed = compute_once(
         spread(fetches),
-        page=html_table(F.when(kind == "htm", decode_text(body)), 0),
+        page=html_table(F.when(kind == "htm", body), 0),
         book=sheet_grid(F.when(kind == "xlsx", body), SHEET),
     )
     unreadable = (

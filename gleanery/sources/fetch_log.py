@@ -45,11 +45,15 @@ def made_before(log: DataFrame, day: date) -> DataFrame:
     return log.where(_is_before(day))
 
 
+def made_since(log: DataFrame, day: date) -> DataFrame:
+    return log.where(~_is_before(day))
+
+
 def arrivals(log: DataFrame, run_dates: Sequence[date]) -> Iterator[DataFrame]:
     """The fetches that are new to a run on each of `run_dates`, and then all later ones."""
     for day in sorted(run_dates):
         yield made_before(log, day)
-        log = log.where(~_is_before(day))
+        log = made_since(log, day)
     yield log
 
 

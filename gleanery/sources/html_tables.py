@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.columns import ColumnOrName
 from gleanery.functions.markup import ATTRIBUTES, HIDDEN, OTHER_MARKUP
+from gleanery.functions.strings import decode_text
 from gleanery.operators.rows import compute_once
 from gleanery.sources.grid_type import ARROW_GRID, GRID, Grid, as_grid
 from gleanery.workspace import spread
@@ -28,6 +29,14 @@ STRUCTURE = frozenset(
 WIDEST_SPAN = 1000
 
 
+def _cell_text(raw: str) -> str | None:
+    try:
+        text = unescape(raw)
+    except ValueError:  # A numeric entity with thousands of digits.
+        text = raw
+    return " ".join(text.split()) or None
+
+
 class _Table:
     """The rows of a table as written: for each cell, its attributes and its pieces of text."""
 
@@ -57,7 +66,7 @@ class _Table:
             for attributes, pieces in cells:
                 while col_no in row:
                     col_no += 1
-                text = row[col_no] = " ".join(unescape("".join(pieces)).split()) or None
+                text = row[col_no] = _cell_text("".join(pieces))
                 if attributes and "span" in attributes.lower():
                     spans = {axis.lower(): int(n) for axis, n in reversed(SPAN.findall(attributes))}
                     columns = range(col_no, col_no + min(spans.get("col", 1), WIDEST_SPAN))
@@ -86,13 +95,13 @@ def _scan(page: str | None) -> list[_Table]:
 
 
 def html_tables(page: ColumnOrName) -> Column:
-    """All tables of a page, as an array of grids."""
+    """All tables of a page, given as text or UTF-8 bytes, as an array of grids."""
 
     def read(pages: pa.Array) -> pa.Array:
         grids = [[table.grid() for table in _scan(page)] for page in pages.to_pylist()]
         return pa.array(grids, pa.list_(ARROW_GRID))
 
-    return F.arrow_udf(read, f"array<{GRID}>")(page)
+    return F.arrow_udf(read, f"array<{GRID}>")(decode_text(page))
 
 
 def html_table(page: ColumnOrName, table_no: int) -> Column:
@@ -103,7 +112,7 @@ def html_table(page: ColumnOrName, table_no: int) -> Column:
         grids = [tables[table_no].grid() if table_no < len(tables) else None for tables in scanned]
         return pa.array(grids, ARROW_GRID)
 
-    return F.arrow_udf(read, GRID)(page)
+    return F.arrow_udf(read, GRID)(decode_text(page))
 
 
 def read_pages(pages: DataFrame, table_no: int) -> DataFrame:

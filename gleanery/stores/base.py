@@ -1,7 +1,7 @@
 """What all stores have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,9 +48,9 @@ class Store(ABC):
             self.recreate()
         return count
 
-    def append_new(self, rows: DataFrame, prune_by: str | None = None) -> int:
+    def append_new(self, rows: DataFrame, scope: Sequence[str] = ()) -> int:
         """Add the rows that equal no stored row; see `incremental.new_rows`."""
-        return self.append(new_rows(rows, self.read(), prune_by) if self.exists() else rows)
+        return self.append(new_rows(rows, self.read(), scope) if self.exists() else rows)
 
     def write(self, rows: DataFrame, mode: str = "append", new_only: bool = False) -> int:
         """`append`, `append_new` or `replace`, for callers that take the choice from a setting."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.incremental import first_arrivals, new_rows
 from gleanery.plans.fuel.batches import typed
-from gleanery.plans.fuel.prices import PRICE_COLUMNS
+from gleanery.plans.fuel.prices import PRICE_COLUMNS, REPORT_SCOPE
 from gleanery.plans.fuel.reports import price_rows, read_reports
 from gleanery.plans.runs import Outputs
 from gleanery.sources import fetch_log
@@ -35,7 +35,7 @@ def follow_batches(batches: DataFrame, store: ParquetStore, checkpoint: str, log
     def append_unseen(delivery: DataFrame, tag: str) -> None:
         stored = store.read().select(*PRICE_COLUMNS)
         rows = typed(delivery).select("batch_id", *PRICE_COLUMNS)
-        with cached(new_rows(rows, stored, prune_by="report_year")) as unseen:
+        with cached(new_rows(rows, stored, REPORT_SCOPE)) as unseen:
             added = store.append(first_arrivals(unseen, PRICE_COLUMNS, ["batch_id"]), tag)
         log.record("delivery", delivery=tag, rows_added=added)
 

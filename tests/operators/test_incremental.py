@@ -38,12 +38,19 @@ def test_a_stored_column_without_a_source_is_an_error(spark):
         distinct_values(stored, ["link"])
 
 
-def test_pruning_reaches_the_scan_and_keeps_null_years(spark, tmp_path):
-    spark.createDataFrame([(2001,), (2019,), (None,)], "year int").write.parquet(f"{tmp_path}/s")
-    incoming = spark.createDataFrame([(2019,), (2020,), (None,)], "year int")
-    fresh = new_rows(incoming, spark.read.parquet(f"{tmp_path}/s"), prune_by="year")
-    assert "GreaterThanOrEqual(year,2019)" in executed_plan(fresh)
-    assert_same_rows(fresh, [(2020,)])
+@pytest.mark.parametrize("most_scopes", [1, 100])
+def test_a_scope_reaches_the_scan_and_changes_no_result(spark, tmp_path, monkeypatch, most_scopes):
+    monkeypatch.setattr(incremental, "MOST_BROADCAST_SCOPES", most_scopes)
+    held, unseen = [(2019, "a"), (2019, None), (None, "a")], [(2019, "b"), (2020, "a")]
+    stored = spark.createDataFrame([(2001, "a"), (2019, "c"), *held], "year int, url string")
+    stored.write.parquet(f"{tmp_path}/stored")
+    incoming = spark.createDataFrame(held + unseen, stored.schema)
+    fresh = new_rows(incoming, spark.read.parquet(f"{tmp_path}/stored"), scope=["year", "url"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(fresh)
+    assert "GreaterThanOrEqual(year,2019)" in plan
+    assert ("Broadcast" in plan) == (most_scopes == 100)
+    assert_same_rows(fresh, unseen)
 
 
 NAMES, VALUES = st.sampled_from(["a", "", None]), st.sampled_from([1.0, None])

@@ -25,7 +25,7 @@ from gleanery.stores import CsvStore, DatabaseTable, ParquetStore
 from gleanery.stores.database import database_url
 from tests.brute_force import documents as slow_documents
 from tests.brute_force import reports as slow_reports
-from tests.builders import frame, workbook
+from tests.builders import data_folder, frame, raw_workbook, workbook
 from tests.helpers import assert_same_rows, rows_of
 
 REPEATABLE = [
@@ -158,6 +158,21 @@ def test_wide_assay_tables_keep_every_field_under_its_name(spark, data_set, tmp_
     assert [(row["Batch"], row["Density (kg/m³)"]) for row in wide.collect()] == [("b", "700")] * 2
 
 
+def test_no_header_stops_the_wide_assay_table(spark, monkeypatch):
+    file = {"body": "a,a,a #1,A,cells,SITE_ID\n1,2,3,4,5,6"}
+    files = assays.read_assay_files(frame(spark, "csv_files", file).selectExpr("*", "'X' acronym"))
+    wide = assays.wide_table(files).first()
+    assert (wide["a"], wide["cells"], wide["site_id"]) == ("1", "5", 1)
+    monkeypatch.setattr(assays, "MOST_WIDE_COLUMNS", 2)
+    assert_same_rows(assays.wide_table(files).select("field_text"), zip("123456"))
+
+
+def test_a_number_that_only_python_can_read_does_not_stop_the_cell_table(spark, tmp_path):
+    book = raw_workbook({"S": "<row><c><v>1_0</v></c><c><v>1E2</v></c></row>"})
+    cells = payloads.workbook_cells(spark, data_folder(tmp_path, refinery_books=[{"body": book}]))
+    assert_same_rows(cells.select("number_value"), [(None,), (100.0,)])
+
+
 def test_later_runs_use_the_saved_page_of_grades(spark, data_set, tmp_path):
     saved = assays.assay_work_list(spark, data_set("awkward"), tmp_path).drop("to_fetch")
     later = assays.assay_work_list(spark, data_set("empty"), tmp_path).drop("to_fetch")

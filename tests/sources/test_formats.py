@@ -42,6 +42,12 @@ def test_sloppy_and_hidden_markup(spark):
     assert_maps(spark, lambda page: html_table(page, 0), cases)
 
 
+def test_neither_invalid_bytes_nor_an_endless_entity_stop_the_reader(spark):
+    endless = "&#" + "9" * 5000
+    page = b"<table><td>\xe9<td>" + endless.encode()
+    assert_maps(spark, html_tables, {page: [[["\N{REPLACEMENT CHARACTER}", endless]]]}, "binary")
+
+
 CELLS = st.none() | texts_of("a", "<td>", "&amp;", '"', "é").filter(bool)
 ROWS = st.lists(CELLS, max_size=4).map(lambda cells: [*cells, "end"])
 
