@@ -116,15 +116,25 @@ def _components_by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     def both_ways(links: DataFrame) -> DataFrame:
         return links.union(linking(links, "target", "source"))
 
-    while True:
-        around = both_ways(edges)
+    def large_star(links: DataFrame) -> DataFrame:
+        """Link each node's greater neighbours to the least node around it."""
+        around = both_ways(links)
         greater = join_on(around.where("target > source"), least_neighbours(around), node)
-        edges = materialize(linking(greater, "target", "least").distinct())
-        least = least_neighbours(edges)
-        lesser = linking(join_on(edges, least, node).where("target != least"), "target", "least")
-        edges = materialize(lesser.union(linking(least, "source", "least")).distinct())
-        by_node = both_ways(edges).groupBy(*node)
+        return materialize(linking(greater, "target", "least").distinct())
+
+    def small_star(links: DataFrame) -> DataFrame:
+        """Link each node and its lesser neighbours to the least of them."""
+        least = least_neighbours(links)
+        lesser = linking(join_on(links, least, node).where("target != least"), "target", "least")
+        return materialize(lesser.union(linking(least, "source", "least")).distinct())
+
+    def are_stars(links: DataFrame) -> bool:
+        by_node = both_ways(links).groupBy(*node)
         degrees = by_node.agg(F.min("target").alias("least"), F.count("*").alias("n"))
-        if degrees.where("least < source AND n > 1").isEmpty():
-            centres = linking(edges, "target", "target").distinct()
-            return edges.union(centres).toDF(*group, "node", "component")
+        return degrees.where("least < source AND n > 1").isEmpty()
+
+    edges = small_star(large_star(edges))
+    while not are_stars(edges):
+        edges = small_star(large_star(edges))
+    centres = linking(edges, "target", "target").distinct()
+    return edges.union(centres).toDF(*group, "node", "component")

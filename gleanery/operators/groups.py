@@ -2,33 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import join_on
 from gleanery.workspace import group_limit, materialize
 
 
-def oversized_groups(
-    rows: DataFrame, group: Sequence[str], or_where: Column | None = None
-) -> DataFrame:
-    """The keys of groups with more rows than one task may be given, or that meet `or_where`."""
-    too_large = F.count("*") > group_limit(rows.sparkSession)
-    if or_where is not None:
-        too_large |= or_where
-    return rows.groupBy(*group).agg(too_large.alias("_large")).where("_large").drop("_large")
+def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The keys of the groups that have more rows than one task may be given."""
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
+    return sizes.where(F.col("_size") > group_limit(rows.sparkSession)).drop("_size")
 
 
-def split_by_size(
-    rows: DataFrame, group: Sequence[str], or_where: Column | None = None
-) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and those of oversized groups if there are any.
 
     Iterative algorithms use this to finish the many small groups in one stage, and to spend a
     shuffle per iteration only on the few that need the whole cluster.
     """
     rows = materialize(rows)
-    large = oversized_groups(rows, group, or_where)
+    large = oversized_groups(rows, group)
     if large.isEmpty():
         return rows, None
     large = materialize(large)

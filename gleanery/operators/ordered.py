@@ -1,6 +1,6 @@
 """Window functions that do not need a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -77,7 +77,9 @@ class OrderedGroups:
         version_no = (F.col("version_no") + changes).cast("int")
         return replace(self, table=counted.withColumn("version_no", version_no))
 
-    def _with_neighbour(self, name: str, value: Column, shift, edge_of_block) -> "OrderedGroups":
+    def _with_neighbour(
+        self, name: str, value: Column, shift: Callable, edge_of_block: Callable
+    ) -> "OrderedGroups":
         table = self.table.withColumn(name, shift(value).over(self._within()))
         if self.is_split:
             edge = edge_of_block(value, F.struct(*self.order))
@@ -93,6 +95,7 @@ class OrderedGroups:
         return Window.partitionBy(*self.group).orderBy(BLOCK)
 
     def _with_carry(self, table: DataFrame, summary: Column, carry: Column) -> DataFrame:
+        """Add `_carry`, a window function over the `_summary` of each of a group's blocks."""
         keys = [*self.group, BLOCK]
         summaries = self.table.groupBy(*keys).agg(summary.alias("_summary"))
         carried = summaries.select(*keys, carry.alias("_carry")).where("_carry IS NOT NULL")

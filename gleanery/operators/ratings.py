@@ -2,44 +2,76 @@
 
 Each team's strength `x` solves `(games + 1) * x = margin + sum of its opponents' x`, where the sum
 has a term for each game and an opponent without results of its own counts as 0. The extra game
-pulls teams with few results towards 0, and makes the solution unique.
+pulls teams with few results towards 0. It also makes a team's own coefficient exceed all others
+together by at least 1, so Jacobi sweeps converge, and no strength is further from the solution
+than the largest residual.
+
+A sweep gains only a factor of `games / (games + 1)`. After each cycle of sweeps, reduced rank
+extrapolation therefore jumps to the mix of them whose steps cancel best. The jump is taken only
+if it beats the last sweep, so convergence stays certain.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from gleanery.functions.numbers import finite
 from gleanery.operators.groups import split_by_size
 from gleanery.operators.joins import join_on
 from gleanery.workspace import materialize
 
-TEAMS_PER_TASK = 2000
 TOLERANCE = 1e-8
-ROUNDING = 1e-14
-SWEEPS_PER_CYCLE = 6
+PRECISION = 1e-14
+SWEEPS_PER_CYCLE = 12
 
 
 def adjusted_strengths(results: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each team's `games` and `strength`, from rows of `team`, `opponent` and `margin`.
 
-    A league whose equations fit one task is solved there directly; larger ones are solved by
-    iterating joins until every strength is within `TOLERANCE`.
+    Rows without a finite margin are left out. A league whose equations fit one task is swept
+    there; for larger ones each sweep is a join.
     """
-    pairings = results.groupBy(*group, "team", "opponent").agg(
+    scored = results.where(finite("margin").isNotNull())
+    pairings = scored.groupBy(*group, "team", "opponent").agg(
         F.count("*").alias("games"), F.sum("margin").cast("double").alias("margin")
     )
-    small, large = split_by_size(pairings, group, F.count_distinct("team") > TEAMS_PER_TASK)
-    solved = _solve_directly(small, group)
+    small, large = split_by_size(pairings, group)
+    solved = _solve_in_tasks(small, group)
     return solved if large is None else solved.union(_solve_by_joins(large, group))
 
 
-def _solve_directly(pairings: DataFrame, group: Sequence[str]) -> DataFrame:
+def _is_solved(residual: float, last_step: float, scale: float) -> bool:
+    return residual <= TOLERANCE or last_step <= PRECISION * scale
+
+
+def _mixing_weights(step_products: np.ndarray) -> np.ndarray:
+    """The weights, adding up to 1, that make the weighted sum of a cycle's steps shortest."""
+    steadied = step_products / np.trace(step_products) + PRECISION * np.eye(SWEEPS_PER_CYCLE)
+    weights = np.linalg.solve(steadied, np.ones(SWEEPS_PER_CYCLE))
+    return weights / weights.sum()
+
+
+def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], games: np.ndarray) -> np.ndarray:
+    trail = [np.zeros(len(games))]
+    while True:
+        for _ in range(SWEEPS_PER_CYCLE):
+            trail.append(sweep(trail[-1]))
+        steps = np.diff(trail, axis=0)
+        last_step = np.abs(steps[-1])
+        if _is_solved((last_step * (games + 1)).max(), last_step.max(), np.abs(trail[-1]).max()):
+            return trail[-1]
+        weights = _mixing_weights(steps @ steps.T)
+        is_better = np.abs(weights @ steps).max() < last_step.max()
+        trail = [weights @ trail[1:] if is_better else trail[-1]]
+
+
+def _solve_in_tasks(pairings: DataFrame, group: Sequence[str]) -> DataFrame:
     kept = pairings.select(*group, "team", "games").schema
     schema = StructType([*kept, StructField("strength", DoubleType())])
     arrow_schema = to_arrow_schema(schema)
@@ -48,11 +80,11 @@ def _solve_directly(pairings: DataFrame, group: Sequence[str]) -> DataFrame:
         teams = league["team"].unique()
         own = pc.index_in(league["team"], teams).to_numpy()
         other = pc.index_in(league["opponent"], teams).fill_null(-1).to_numpy()
-        meetings, is_rated = league["games"].to_numpy(), other >= 0
-        games = np.bincount(own, meetings)
-        equations = np.diag(games + 1)
-        equations[own[is_rated], other[is_rated]] -= meetings[is_rated]
-        strengths = np.linalg.solve(equations, np.bincount(own, league["margin"].to_numpy()))
+        games, margins = (np.bincount(own, league[name].to_numpy()) for name in ("games", "margin"))
+        meetings = np.where(other >= 0, league["games"].to_numpy(), 0)
+        strengths = _fixed_point(
+            lambda x: (margins + np.bincount(own, meetings * x[other])) / (games + 1), games
+        )
         keys = [pa.repeat(part, len(teams)) for part in key]
         return pa.table([*keys, teams, games.astype(np.int64), strengths], schema=arrow_schema)
 
@@ -60,11 +92,7 @@ def _solve_directly(pairings: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _solve_by_joins(pairings: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Jacobi sweeps, each a join. `trail` holds a team's strength after each sweep of a cycle.
-
-    In every equation the team's own coefficient exceeds all others together by at least 1. So the
-    sweeps converge, and no strength is further from the solution than the largest residual.
-    """
+    """`_fixed_point` on tables, where `trail` holds a team's strength after each sweep."""
     team = [*group, "team"]
     totals = pairings.groupBy(*team).agg(*[F.sum(name).alias(name) for name in ("games", "margin")])
     state = materialize(totals.withColumn("trail", F.array(F.lit(0.0))))
@@ -81,28 +109,19 @@ def _solve_by_joins(pairings: DataFrame, group: Sequence[str]) -> DataFrame:
         residual, last_step, scale = state.agg(
             F.max(step * (F.col("games") + 1)), F.max(step), F.max(F.abs(newest))
         ).first()
-        if residual <= TOLERANCE or last_step <= ROUNDING * scale:
+        if _is_solved(residual, last_step, scale):
             return state.select(*team, "games", newest.alias("strength"))
-        state = state.withColumn("trail", F.array(F.expr(_extrapolation(state, last_step))))
+        state = state.withColumn("trail", F.array(_next_start(state, last_step)))
 
 
-def _extrapolation(state: DataFrame, last_step: float) -> str:
-    """Where the next cycle starts, as SQL over `trail`.
-
-    Sweeps alone gain only a factor of `games / (games + 1)` each. Reduced rank extrapolation
-    jumps to the mix of a cycle's sweeps whose steps cancel best, and is taken only if it does
-    better than the last sweep, so convergence stays certain.
-    """
+def _next_start(state: DataFrame, last_step: float) -> Column:
+    sweeps = [f"trail[{i + 1}]" for i in range(SWEEPS_PER_CYCLE)]
     steps = [f"(trail[{i + 1}] - trail[{i}])" for i in range(SWEEPS_PER_CYCLE)]
     products = state.selectExpr(*[f"sum({a} * {b})" for a in steps for b in steps]).first()
-    gram = np.array(products).reshape(SWEEPS_PER_CYCLE, -1)
-    steadied = gram / np.trace(gram) + ROUNDING * np.eye(SWEEPS_PER_CYCLE)
-    weights = np.linalg.solve(steadied, np.ones(SWEEPS_PER_CYCLE))
-    weights = (weights / weights.sum()).tolist()
+    weights = _mixing_weights(np.array(products).reshape(SWEEPS_PER_CYCLE, -1)).tolist()
 
-    def mix(terms: Sequence[str]) -> str:
-        return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))
+    def mix(terms: Sequence[str]) -> Column:
+        return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms)))
 
-    if state.selectExpr(f"max(abs({mix(steps)}))").first()[0] < last_step:
-        return mix([f"trail[{i + 1}]" for i in range(SWEEPS_PER_CYCLE)])
-    return f"trail[{SWEEPS_PER_CYCLE}]"
+    is_better = state.agg(F.max(F.abs(mix(steps)))).first()[0] < last_step
+    return mix(sweeps) if is_better else F.expr(sweeps[-1])
