@@ -53,6 +53,7 @@ def _add_arguments(command: argparse.ArgumentParser, query: Callable[..., DataFr
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per query, with options taken from its signature."""
     parser = argparse.ArgumentParser(prog="gleanery", description="Run a query on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for name, query in {"download": download, **find_queries()}.items():
@@ -64,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one query, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     query, target = options.pop("query"), options.pop("save")
     logging.basicConfig(format="%(message)s")

@@ -35,6 +35,7 @@ def quarters(first: date, run_date: date) -> Column:
 
 
 def is_business_day(day: ColumnOrName, holidays: Sequence[date] = ()) -> Column:
+    """Whether `day` is a Monday to Friday and no holiday."""
     return (F.weekday(day) < SATURDAY) & ~as_column(day).isin(list(holidays))
 
 

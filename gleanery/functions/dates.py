@@ -78,6 +78,7 @@ def to_form_value(day: ColumnOrName) -> Column:
 
 
 def from_form_value(value: ColumnOrName) -> Column:
+    """The day in a value like those that `to_form_value` makes; the time is ignored."""
     return leading_date(value, "dd/MM/yyyy")
 
 

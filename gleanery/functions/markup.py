@@ -44,12 +44,15 @@ def _entity_codes() -> Column:
 
 
 def _character(code: Column) -> Column:
+    """The character with this code point, or U+FFFD if there is none."""
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     digits = F.hex(F.when(is_character, code).otherwise(0xFFFD))
     return F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
 
 
 def _decode_leading_entity(piece: Column) -> Column:
+    """The piece with the entity at its start, if any, replaced by its character."""
+
     def decode(entity: Column) -> Column:
         digits = F.btrim(entity, F.lit("&#xX;"))
         code = (

@@ -34,6 +34,7 @@ def strip_symbols(text: ColumnOrName, symbols: str = "$*") -> Column:
 
 
 def add_suffix(text: ColumnOrName, suffix: str) -> Column:
+    """Append `suffix`; null stays null."""
     return F.concat(text, F.lit(suffix))
 
 

@@ -43,6 +43,7 @@ def _neighbours(edges: Iterable[tuple]) -> dict:
 def _label_small_graphs(
     edges: DataFrame, group: Sequence[str], label: StructField, labels: Callable[[Edges], dict]
 ) -> DataFrame:
+    """Call `labels` on the edges of each group, whose size the caller has checked."""
     node = StructField("node", edges.schema["source"].dataType)
     schema = StructType([*(edges.schema[name] for name in group), node, label])
     arrow_schema = to_arrow_schema(schema)
@@ -67,6 +68,7 @@ def shortest_depths(edges: DataFrame, group: Sequence[str], root: str) -> DataFr
 
 
 def _depths_by_joins(edges: DataFrame, group: Sequence[str], root: str) -> DataFrame:
+    """Breadth-first search, in which each step joins only the newly reached nodes."""
     roots = edges.select(*group, F.lit(root).alias("node"), F.lit(0).alias("depth"))
     reached = frontier = materialize(roots.distinct())
     for depth in count(1):

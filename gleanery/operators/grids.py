@@ -62,6 +62,7 @@ def drop_marker_rows(reports: DataFrame, is_marker: Callable[[Column], Column])
 
 
 def drop_repeated_headers(reports: DataFrame) -> DataFrame:
+    """Drop the rows whose label repeats the header's, as long reports do on every page."""
     return drop_marker_rows(reports, lambda label: label == F.get("header", 0))
 
 

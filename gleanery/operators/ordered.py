@@ -31,6 +31,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Write `rows` down, measure their groups, and cut them into blocks if need be."""
         rows = materialize(rows)
         if oversized_groups(rows, group).isEmpty():
             return cls(rows, group, order, is_split=False)

@@ -58,6 +58,7 @@ def _mixing_weights(step_products: np.ndarray) -> np.ndarray:
 
 
 def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], games: np.ndarray) -> np.ndarray:
+    """Repeat cycles of `sweep` from all zeros until the strengths are solved."""
     trail = [np.zeros(len(games))]
     while True:
         for _ in range(SWEEPS_PER_CYCLE):
@@ -72,6 +73,7 @@ def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], games: np.ndarray) -
 
 
 def _solve_in_tasks(pairings: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Sweep each league, whose size the caller has checked, within one task."""
     kept = pairings.select(*group, "team", "games").schema
     schema = StructType([*kept, StructField("strength", DoubleType())])
     arrow_schema = to_arrow_schema(schema)
@@ -115,6 +117,7 @@ def _solve_by_joins(pairings: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _next_start(state: DataFrame, last_step: float) -> Column:
+    """The best mix of a cycle's sweeps, or its last sweep if that is no worse."""
     sweeps = [f"trail[{i + 1}]" for i in range(SWEEPS_PER_CYCLE)]
     steps = [f"(trail[{i + 1}] - trail[{i}])" for i in range(SWEEPS_PER_CYCLE)]
     products = state.selectExpr(*[f"sum({a} * {b})" for a in steps for b in steps]).first()

@@ -69,6 +69,7 @@ def union_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Raise a `ValueError` that names every one of the columns that `rows` lacks."""
     present = rows.columns
     if missing := [name for name in names if name not in present]:
         raise ValueError(f"no source for the columns {missing}; the rows have {present}")

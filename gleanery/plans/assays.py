@@ -59,6 +59,7 @@ def grade_list(saved: DataFrame) -> DataFrame:
 
 
 def landed_assays(csv_files: DataFrame) -> DataFrame:
+    """The good fetches of assay files."""
     return fetch_log.good(fetch_log.of_kind(csv_files, "assay"))
 
 

@@ -53,9 +53,11 @@ class Schedule:
     )
 
     def days(self, run_date: date) -> Column:
+        """The expected days before `run_date`, as an array."""
         return calendars.business_days(self.first_day, run_date, self.holidays)
 
     def expects(self, day: Column, run_date: date) -> Column:
+        """Whether `day` is among `days(run_date)`."""
         is_past = (day >= self.first_day) & (day < run_date)
         return is_past & calendars.is_business_day(day, self.holidays)
 

@@ -31,6 +31,7 @@ def read_letters(filings: DataFrame, marker: str = MARKER) -> DataFrame:
 
 
 def section_rows(letters: DataFrame) -> DataFrame:
+    """One row per section, numbered from 1 within its letter."""
     sections = explode_numbered(letters, "sections", "section_no", "section_text", start=1)
     return sections.select("fetch_id", "section_no", "site_id", "section_text")
 

@@ -25,6 +25,7 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable(prices: DataFrame) -> DataFrame:
+    """The rows that say where, when and how much."""
     return prices.where("region IS NOT NULL AND price_date IS NOT NULL AND price IS NOT NULL")
 
 

@@ -44,11 +44,13 @@ PATH_NAMES = {
 
 
 def file_format() -> Column:
+    """The extension of the reports of `report_year`."""
     year = F.col("report_year")
     return F.when(year < LEGACY_YEAR, "htm").when(year == LEGACY_YEAR, "xls").otherwise("xlsx")
 
 
 def header_row() -> Column:
+    """The row, from 0, that heads the prices in the reports of `report_year`."""
     return F.when(F.col("report_year").isin(*UNTITLED_YEARS), 0).otherwise(2)
 
 

@@ -44,11 +44,13 @@ PLACE_NAMES = (
 
 
 def read_province_lists(responses: DataFrame) -> DataFrame:
+    """The `records` of each site's latest list of provinces."""
     current = fetch_log.current(fetch_log.of_kind(responses, "provinces"), per=["site_id"])
     return read_records(current, "definitions", PROVINCE)
 
 
 def read_place_lists(responses: DataFrame) -> DataFrame:
+    """The `records` of the current answer to each request for places."""
     return read_records(fetch_log.current(fetch_log.of_kind(responses, "places")), "items", PLACE)
 
 
@@ -76,6 +78,7 @@ def place_rows(place_lists: DataFrame, province_lists: DataFrame) -> DataFrame:
 
 
 def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `place_rows` of a data folder, without storing them."""
     responses = read_table(spark, data_dir, "api_responses")
     return place_rows(read_place_lists(responses), read_province_lists(responses))
 

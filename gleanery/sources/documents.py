@@ -54,6 +54,13 @@ def write_files(files: DataFrame, folder: str) -> int:
     return counts.agg(F.zeroifnull(F.sum("files"))).first()[0]
 
 
+def _files_under(system: fs.FileSystem, entry: str) -> list[str]:
+    if system.get_file_info(entry).type != fs.FileType.Directory:
+        return [entry]
+    found = system.get_file_info(fs.FileSelector(entry, recursive=True))
+    return [info.path for info in found if info.type != fs.FileType.Directory]
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file under `folder`: its relative `path`, and its `content` or else an `error`.
 
@@ -62,20 +69,15 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     uri = Folder(spark, folder).uri()
     system, root = _open(uri)
-    entries = [info.path for info in system.get_file_info(fs.FileSelector(root, True))]
+    top_level = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    entries = pa.array([info.path for info in top_level], pa.string())
     schema = pa.schema({"path": pa.string(), "content": pa.binary(), "error": pa.string()})
 
-    def files_under(system: fs.FileSystem, entry: str) -> list[str]:
-        if system.get_file_info(entry).type != fs.FileType.Directory:
-            return [entry]
-        found = system.get_file_info(fs.FileSelector(entry, recursive=True))
-        return [info.path for info in found if info.type != fs.FileType.Directory]
-
     def read(batches: Batches) -> Batches:
         system, root = _open(uri)
         files, size = [], 0
         assigned = (entry for batch in batches for entry in batch["entry"].to_pylist())
-        for path in (path for entry in assigned for path in files_under(system, entry)):
+        for path in (path for entry in assigned for path in _files_under(system, entry)):
             files.append({"path": path.removeprefix(f"{root}/")})
             try:
                 with system.open_input_stream(path, compression=None) as stream:
@@ -88,7 +90,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
                 files, size = [], 0
         yield pa.RecordBatch.from_pylist(files, schema)
 
-    work = spark.createDataFrame(pa.table({"entry": pa.array(entries, pa.string())}))
+    work = spark.createDataFrame(pa.table({"entry": entries}))
     return work.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read, FILES)
 
 

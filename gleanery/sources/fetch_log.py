@@ -88,4 +88,5 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The fetches to which a reader gave no `reason`."""
     return parsed.where("reason IS NULL").drop("reason")

@@ -10,15 +10,18 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.functions.columns import quoted
 from gleanery.session import is_local
 from gleanery.stores.base import Store
 from gleanery.workspace import cached
 
 URL_SETTING = "spark.gleanery.jdbcUrl"
 STAGING_ATTEMPTS = 3
+ROWS_PER_FETCH = 10_000
 
 
 def database_url(spark: SparkSession) -> str:
@@ -69,13 +72,18 @@ class DatabaseTable(Store):
         return self._has_table(self.name)
 
     def read(self) -> DataFrame:
-        reader = self._reader()
+        settings = {"fetchsize": ROWS_PER_FETCH, **self.options, "dbtable": self.name}
+        reader = self.spark.read.format("jdbc").options(**settings)
         if self.split_by:
             column = self._dialect.quoteIdentifier(self.split_by)
             low, high = self._ask(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
             if low is not None:
                 reader.options(partitionColumn=self.split_by, lowerBound=low, upperBound=high)
-        return self._conform(reader.load())
+        rows = self._conform(reader.load())
+        # Databases often ignore case and trailing spaces. Behind an expression, text is compared by
+        # Spark alone, while filters on dates and integers still reach the database.
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({name: F.expr(f"concat({quoted(name)}, '')") for name in texts})
 
     def append(self, rows: DataFrame) -> int:
         return self._publish(rows)
@@ -112,12 +120,6 @@ class DatabaseTable(Store):
                 self._drop(staging)
         raise RuntimeError(f"could not stage exactly {count} rows for {self.name}")
 
-    def _reader(self) -> DataFrameReader:
-        # Databases often ignore case and trailing spaces, so text is compared in Spark alone.
-        defaults = {"fetchsize": "10000", "pushDownPredicate": "false"}
-        settings = {**defaults, **self.options, "dbtable": self.name}
-        return self.spark.read.format("jdbc").options(**settings)
-
     def _create(self, table: str, rows: DataFrame) -> None:
         rows.write.format("jdbc").options(**self.options, dbtable=table).save()
 

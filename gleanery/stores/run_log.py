@@ -26,6 +26,7 @@ class RunLog:
         self.events: list[dict] = []
 
     def record(self, event: str, **figures: object) -> None:
+        """Note a few figures about one step of the run."""
         entry = {"run": self.run_id, "step": len(self.events), "event": event, **figures}
         line = json.dumps(entry, default=str)
         (self.folder / "events").create_file(f"{self.run_id}-{entry['step']:06d}.json", line + "\n")
@@ -33,6 +34,7 @@ class RunLog:
         logger.info(line)
 
     def write_list(self, name: str, rows: DataFrame) -> None:
+        """Add rows, such as rejected inputs, to this run's list `name`."""
         rows.write.mode("append").parquet(self._list_path(name))
 
     def read_list(self, name: str) -> DataFrame:

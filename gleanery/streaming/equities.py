@@ -23,6 +23,7 @@ BARS = (
 
 
 def bar_store(spark: SparkSession, path: str) -> KeyedStore:
+    """A table of weekly bars, in which the quotes merged for a week are combined day by day."""
     return KeyedStore(spark, path, BARS, _combine_bars, partition="year(week_start)")
 
 

@@ -17,7 +17,7 @@ from gleanery.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.gleanery.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
-SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
+SMALL_INPUT_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,8 +63,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work per row, such as parsing.
 
-    Spark sizes tasks by bytes, so it gives a few megabytes of documents to a single task. A large
-    input already fills the cluster and is left where it is.
+    Spark sizes tasks by bytes and cannot split a row group, so it may give all the documents to a
+    few tasks. An input with a full split for every core is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gleanery.stores import CsvStore, DatabaseTable, KeyedStore, ParquetStore, RunLog
 from gleanery.stores.database import database_url
 from tests.awkward import ODD_TEXTS
-from tests.helpers import assert_same_rows, texts_of
+from tests.helpers import assert_same_rows, executed_plan, texts_of
 
 SCHEMA = "name string, value double, day date, seen timestamp_ntz"
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -155,6 +155,15 @@ def test_reading_a_missing_database_table_is_an_error(spark):
         DatabaseTable(spark, database_url(spark), "absent", SCHEMA).read()
 
 
+def test_the_database_filters_dates_but_never_text(spark):
+    table = DatabaseTable(spark, database_url(spark), "filtered", SCHEMA)
+    table.append(named(spark, "a", "a ").withColumn("day", F.lit(date(2019, 1, 2))))
+    found = table.read().where("name = 'a' AND day > DATE '2019-01-01'").select("name")
+    pushed = executed_plan(found).partition("PushedFilters: [")[2].partition("]")[0]
+    assert "GreaterThan(day" in pushed and "EqualTo" not in pushed
+    assert_same_rows(found, [("a",)])
+
+
 def test_rows_staged_twice_by_a_retried_task_are_published_once(spark):
     class RetriedOnce(DatabaseTable):
         is_first_attempt = True

@@ -83,3 +83,12 @@ def test_a_stop_between_records_and_ledger_loads_nothing_twice(spark, data_set,
     run(ParquetStore)
     first_copy = records.read().where("file_name = 'AAA.CSV'").select("column_name", "field_text")
     assert_same_rows(first_copy, [("old", "1")])
+
+
+def test_a_backlog_can_be_taken_a_file_at_a_time(spark, data_set, awkward_table, tmp_path):
+    awkward_table("equity_quotes").repartition(3).write.parquet(f"{tmp_path}/equity_quotes.parquet")
+    quotes = read_landing(spark, tmp_path, "equity_quotes", files_per_delivery=1)
+    store = equities.bar_store(spark, tmp_path / "bars")
+    equities.follow_quotes(quotes, store, tmp_path / "progress")
+    assert len(list(tmp_path.glob("bars/0*"))) == 3
+    assert_same_rows(equities.read_bars(store), slow.stream_weekly_bars(data_set("awkward")))
