@@ -16,10 +16,11 @@ from gleanery.sources import fetch_log
 from gleanery.sources.tables import read_table
 from gleanery.workspace import spread
 
+# The line of the form after which people write freely.
 MARKER = "Comment:"
 CLOUD_TERMS = 100
-MIN_PHRASE_SCORE = 30.0
-DOMINANT_SHARE = 0.0015
+MIN_PHRASE_SCORE = 30.0  # A log-likelihood ratio.
+DOMINANT_SHARE = 0.0015  # Of all occurrences of terms.
 TOPICS = 6
 
 

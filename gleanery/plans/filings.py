@@ -19,9 +19,11 @@ from gleanery.sources.tables import read_table
 from gleanery.stores import RunLog, Store
 from gleanery.workspace import materialize, spread
 
+# Since when, and under what names, quarterly reports are published.
 FIRST_QUARTER = date(2010, 1, 1)
 QUARTERLY_NAME = "{report_year}_MDA_q{report_quarter}.pdf"
 QUARTERLY_PATH = "/quarterly-result/{report_year}/{file_name}"
+# What the address of a letter contains, unlike those of other exhibits.
 LETTER_MARK = "LetterofComment"
 
 FILE = ("site_id", "file_name")

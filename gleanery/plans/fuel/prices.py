@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.numbers import finite
 from gleanery.sources.tables import read_table
 
+# The fuels, kinds of price and frequencies for which reports are published.
 PRODUCTS = ("Unleaded", "Midgrade", "Premium", "Diesel")
 REPORTS = RETAIL, RETAIL_EX_TAX, WHOLESALE = ("Retail", "Retail excl tax", "Wholesale")
 FREQUENCIES = DAILY, WEEKLY, MONTHLY = ("Daily", "Weekly", "Monthly")

@@ -44,6 +44,7 @@ PROCESSES = (
 UNITS = ("Mb/d", "km³/d")
 MEASURES = {f"{process} ({unit})": (process, unit) for process in PROCESSES for unit in UNITS}
 HEADERS = (*IDENTITY.values(), *MEASURES)
+# The subset that is published for mapping.
 CANADIAN_DISTILLATION = {
     "country": "Canada",
     "facility_type": "Refinery",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gleanery.folder import Folder
 from gleanery.functions.columns import ColumnOrName
 from gleanery.functions.strings import decode_text
+from gleanery.sources.per_document import per_document
 
 Extractor = Callable[[bytes], str]
 Batches = Iterator[pa.RecordBatch]
@@ -108,8 +109,4 @@ def extract_text(content: ColumnOrName, extractor: Extractor | None = None) -> C
         except Exception as failure:
             return None, _describe(failure)
 
-    def extract(documents: pa.Array) -> pa.Array:
-        results = map(attempt, documents.to_pylist())
-        return pa.array(results, pa.struct({"text": pa.string(), "error": pa.string()}))
-
-    return F.arrow_udf(extract, "struct<text: string, error: string>")(content)
+    return per_document(attempt, content, "struct<text: string, error: string>")

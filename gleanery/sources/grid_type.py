@@ -1,10 +1,7 @@
 """The grid, in which every reader gives a table: rows of cell texts, null for empty cells."""
 
-import pyarrow as pa
-
 Grid = list[list[str | None]]
 GRID = "array<array<string>>"
-ARROW_GRID = pa.list_(pa.list_(pa.string()))
 
 
 def as_grid(rows: list[dict[int, str | None]]) -> Grid:

@@ -7,7 +7,6 @@ Headers, junk rows, reshaping and types are left to `gleanery.operators.grids`.
 import re
 from html import unescape
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,8 @@ from gleanery.functions.columns import ColumnOrName
 from gleanery.functions.markup import ATTRIBUTES, HIDDEN, OTHER_MARKUP
 from gleanery.functions.strings import decode_text
 from gleanery.operators.rows import compute_once
-from gleanery.sources.grid_type import ARROW_GRID, GRID, Grid, as_grid
+from gleanery.sources.grid_type import GRID, Grid, as_grid
+from gleanery.sources.per_document import per_document
 from gleanery.workspace import spread
 
 TAG = re.compile(rf"(?is){HIDDEN}|<(/?[a-z][^\s/>]*+)({ATTRIBUTES})>|{OTHER_MARKUP}")
@@ -97,22 +97,20 @@ def _scan(page: str | None) -> list[_Table]:
 def html_tables(page: ColumnOrName) -> Column:
     """All tables of a page, given as text or UTF-8 bytes, as an array of grids."""
 
-    def read(pages: pa.Array) -> pa.Array:
-        grids = [[table.grid() for table in _scan(page)] for page in pages.to_pylist()]
-        return pa.array(grids, pa.list_(ARROW_GRID))
+    def read(html: str | None) -> list[Grid]:
+        return [table.grid() for table in _scan(html)]
 
-    return F.arrow_udf(read, f"array<{GRID}>")(decode_text(page))
+    return per_document(read, decode_text(page), f"array<{GRID}>")
 
 
 def html_table(page: ColumnOrName, table_no: int) -> Column:
     """The grid of one table, counted from 0 by start tag; null if the page has no such table."""
 
-    def read(pages: pa.Array) -> pa.Array:
-        scanned = map(_scan, pages.to_pylist())
-        grids = [tables[table_no].grid() if table_no < len(tables) else None for tables in scanned]
-        return pa.array(grids, ARROW_GRID)
+    def read(html: str | None) -> Grid | None:
+        tables = _scan(html)
+        return tables[table_no].grid() if table_no < len(tables) else None
 
-    return F.arrow_udf(read, GRID)(decode_text(page))
+    return per_document(read, decode_text(page), GRID)
 
 
 def read_pages(pages: DataFrame, table_no: int) -> DataFrame:
