@@ -16,11 +16,13 @@ MOST_BROADCAST_SCOPES = 1_000_000
 def narrowed_to(stored: DataFrame, incoming: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, stored rows that share their `scope` with no incoming row.
 
-    The first column should be a year or a date. Its range reaches the scan, which then skips the
-    rest of a long history. The other columns narrow further if the scopes are few enough.
+    The range of the first column reaches the scan, so a year or a date there skips the rest of a
+    long history. The other columns narrow further if the scopes are few enough.
     """
     period, fingerprint = F.col(scope[0]), F.xxhash64(*scope)
-    scopes = materialize(incoming.select(period, fingerprint.alias("_scope")).distinct())
+    # Equal values hash alike only if their types are equal too.
+    alike = align_types(incoming, stored.select(*scope).schema)
+    scopes = materialize(alike.select(period, fingerprint.alias("_scope")).distinct())
     low, high, count = scopes.agg(F.min(period), F.max(period), F.count("*")).first()
     stored = stored.where(period.between(low, high) | period.isNull())
     if count > MOST_BROADCAST_SCOPES:

@@ -22,6 +22,7 @@ from gleanery.workspace import materialize
 MIN_PEERS = 5
 MISPRINT_FACTOR = 2
 SKETCH_BITS = 14  # 2^14 registers, for a standard error of 0.8 percent.
+SKETCH_LANES = 256
 
 
 def reconcile_months(observed: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def inventory(stored: DataFrame) -> DataFrame:
 def distinct_counts(stored: DataFrame) -> DataFrame:
     """Estimated distinct reports, regions and price points per year, and overall with a null year.
 
-    The overall row merges the yearly sketches, so the store is read once.
+    The store is read once. Sketches are merged by lane, by year and overall, so that no one task
+    receives a sketch from every other.
     """
     counted = {"n_urls": ["url"], "n_regions": ["region"], "n_points": SERIES_DAY}
 
@@ -94,13 +96,16 @@ def distinct_counts(stored: DataFrame) -> DataFrame:
         is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
         return F.hll_sketch_agg(F.when(is_complete, F.xxhash64(*columns)), SKETCH_BITS)
 
-    yearly = stored.groupBy("report_year").agg(
+    lane = F.pmod(F.spark_partition_id(), F.lit(SKETCH_LANES))
+    lanes = stored.withColumn("lane", lane).groupBy("report_year", "lane").agg(
         F.count("*").alias("n_rows"), *[sketch(of).alias(name) for name, of in counted.items()]
     )
-    overall = yearly.agg(
+    merged = [
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
         *[F.hll_union_agg(name).alias(name) for name in counted],
-    )
+    ]
+    yearly = lanes.groupBy("report_year").agg(*merged)
+    overall = yearly.agg(*merged)
     return yearly.unionByName(overall, allowMissingColumns=True).withColumns(
         {name: F.hll_sketch_estimate(name) for name in counted}
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.operators.incremental import narrowed_to
 from gleanery.operators.joins import unmatched
 from gleanery.plans.assays import FILE, assay_fields, landed_assays, read_assay_files
 from gleanery.plans.runs import Outputs
@@ -17,7 +18,9 @@ LEDGER = f"{LANDED_FILE}, outcome string, n_columns int, n_records bigint, reaso
 
 def load_delivery(fetches: DataFrame, records: FileStore, ledger: FileStore, tag: str) -> None:
     """Load the first copy of each file that the ledger does not know, and enter it there."""
-    unseen = unmatched(landed_assays(fetches), ledger.read(), FILE)
+    unseen = landed_assays(fetches)
+    if ledger.exists():
+        unseen = unmatched(unseen, narrowed_to(ledger.read(), unseen, FILE), FILE)
     first_copies = unseen.groupBy(*FILE).agg(
         F.min("fetch_id").alias("fetch_id"), F.min_by("body", "fetch_id").alias("body")
     )

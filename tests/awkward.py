@@ -214,6 +214,7 @@ def csv_files():
         file("m.csv", members + "Z,AA\nAlpha,AA\n,NA\nLong,L,1,2\nShort\nPad, BB\nB,BB", "members"),
         file("n.csv", "a\nb\nc\nSymbol\nAA", "members"),
         file("o.csv", "a\nb", "members"),
+        file("CFT.CSV", "a,later,header"),
         *failures(**file("SLD.CSV", "a\n1")),
     ]
 

@@ -53,6 +53,12 @@ def test_a_scope_reaches_the_scan_and_changes_no_result(spark, tmp_path, monkeyp
     assert_same_rows(fresh, unseen)
 
 
+def test_narrowing_matches_scopes_of_different_types(spark):
+    stored = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "site bigint, url string")
+    incoming = spark.createDataFrame([(1, "a")], "site int, url string")
+    assert_same_rows(incremental.narrowed_to(stored, incoming, ["site", "url"]), [(1, "a")])
+
+
 NAMES, VALUES = st.sampled_from(["a", "", None]), st.sampled_from([1.0, None])
 
 
