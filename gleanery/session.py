@@ -23,6 +23,7 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         # Recording the Python call site of every expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **SMALL_TASKS,
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("gleanery")
     return builder.config(map=defaults).getOrCreate()
@@ -33,14 +34,6 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def allow_small_tasks(spark: SparkSession) -> None:
-    """Let a local session use all its cores on small files, unless it has sizes of its own."""
-    if is_local(spark):
-        for key, value in SMALL_TASKS.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.session import allow_small_tasks
 from gleanery.stores.files import ParquetStore, holds_store
 
 FETCH = "fetch_id bigint, site_id bigint, url string, fetched_at timestamp_ntz, http_status int"
@@ -51,7 +50,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder, plain Parquet or a store, with its declared schema."""
-    allow_small_tasks(spark)
     path = table_path(data_dir, name)
     if holds_store(spark, path):
         return ParquetStore(spark, path, SCHEMAS[name]).read()

@@ -6,18 +6,24 @@ an executor never loses an intermediate result.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.folder import Folder, OwnFolder
-from gleanery.session import is_local
+from gleanery.session import is_local, settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.gleanery.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
 SMALL_INPUT_BYTES_PER_CORE = 128 * 1024 * 1024
+FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The tables written so far by the innermost running `stepwise` operator.
+_steps: ContextVar[list[tuple[DataFrame, OwnFolder]]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,16 +44,41 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table that lasts as long as the application.
+    """Compute `rows` once into a table in the shared folder.
 
     This cuts the lineage, and it tells the optimizer the true size of the result, so that a small
-    one is broadcast and a large one is not.
+    one is broadcast and a large one is not. The table lasts as long as the application or, if
+    there is one, the `stepwise` operator that asked for it.
     """
     spark = rows.sparkSession
     folder = OwnFolder(Folder(spark, shared_folder(spark)), "step")
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _steps.get([]).append((table, folder))
+    return table
+
+
+def stepwise(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result, and then free the disk that its steps took."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        steps, result = [], None
+        context = copy_context()
+        context.run(_steps.set, steps)
+        try:
+            with settings(rows.sparkSession, FREE_FINISHED_SHUFFLES):
+                result = context.run(operator, rows, *arguments, **options)
+                return result if any(result is table for table, _ in steps) else materialize(result)
+        finally:
+            for table, folder in steps:
+                if table is result:
+                    _steps.get([]).append((table, folder))
+                else:
+                    folder.remove()
+
+    return run
 
 
 @contextmanager
@@ -60,16 +91,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work per row, such as parsing.
 
     Spark sizes tasks by bytes and cannot split a row group, so it may give all the documents to a
-    few tasks. An input with a full split for every core is left where it is.
+    few tasks. An input with `bytes_per_core` for every core is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(inputs.apply(i).computeStats().sizeInBytes() for i in range(inputs.size()))
-    return rows.repartition(cores) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if size < cores * bytes_per_core else rows
 
 
 def group_limit(spark: SparkSession) -> int:
