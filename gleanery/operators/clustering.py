@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from gleanery.workspace import materialize
 
-SEED_POINTS = 2000
+# The width of a grid cell near the mean, in standard deviations. It doubles until few are occupied.
+FINEST_CELL = 1 / 32
+MOST_CELLS = 20_000
 RESTARTS = 20
-MAX_PASSES = 50
 # Centres that move by less than this many standard deviations have settled.
 SETTLED = 1e-3
 
@@ -28,43 +29,74 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
     return F.array(*scaled)
 
 
-def _starting_centres(points: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ runs on a bounded number of distinct points."""
+def _means_by(points: DataFrame, key: Column, axes: int) -> DataFrame:
+    means = [F.avg(F.col("_point")[axis]) for axis in range(axes)]
+    return points.groupBy(key).agg(F.count("*"), *means)
+
+
+def _grid_summary(points: DataFrame, axes: int) -> tuple[np.ndarray, np.ndarray]:
+    """All points as the mean and size of each occupied cell of a grid that widens outwards."""
+    width = FINEST_CELL
+    while True:
+        cell = F.transform("_point", lambda value: F.floor(F.asinh(value) / width))
+        cells = _means_by(points, cell, axes).take(MOST_CELLS + 1)
+        if len(cells) <= MOST_CELLS:
+            summary = np.array([row[1:] for row in sorted(cells)]).reshape(-1, 1 + axes)
+            return summary[:, 1:], summary[:, 0]
+        width *= 2
+
+
+def _starting_centres(points: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """The best of several k-means++ runs on points that each stand for `sizes` rows."""
     generator = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
     def one_run() -> np.ndarray:
-        centres = points[[generator.integers(len(points))]]
+        centres = generator.choice(points, 1, p=sizes / sizes.sum())
         while len(centres) < k:
-            gaps = distances(centres).min(axis=1)
+            gaps = sizes * distances(centres).min(axis=1)
             centres = np.vstack([centres, generator.choice(points, p=gaps / gaps.sum())])
         nearest = distances(centres).argmin(axis=1)
-        for _ in range(MAX_PASSES):
-            moved = np.array([points[nearest == i].mean(axis=0) for i in range(k)])
+        while True:
+            members = sizes * (nearest == np.arange(k)[:, None])
+            moved = members @ points / members.sum(axis=1, keepdims=True)
             nearest = distances(moved).argmin(axis=1)
-            if len(np.unique(nearest)) < k or np.array_equal(moved, centres):
-                break
+            if len(np.unique(nearest)) < k or np.abs(moved - centres).max() < SETTLED:
+                return centres
             centres = moved
-        return centres
 
-    return min((one_run() for _ in range(RESTARTS)), key=lambda c: distances(c).min(axis=1).sum())
+    runs = (one_run() for _ in range(RESTARTS))
+    return min(runs, key=lambda centres: sizes @ distances(centres).min(axis=1))
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:
+    """The `number` of the centre nearest to `_point`, and the squared `gap` to it."""
+
     def distance(centre: list[float]) -> str:
         return " + ".join(f"pow(_point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))
 
     choices = [f"struct({distance(c)} gap, {i} number)" for i, c in enumerate(centres.tolist())]
-    return F.expr(f"array_min(array({', '.join(choices)})).number")
+    return F.expr(f"array_min(array({', '.join(choices)}))")
 
 
 def _cluster_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """The mean of each non-empty cluster, in the order of `centres`."""
-    means = [F.avg(F.col("_point")[axis]) for axis in range(centres.shape[1])]
-    found = points.groupBy(_nearest_centre(centres)).agg(*means).collect()
-    return np.array([mean for _, *mean in sorted(found)])
+    found = _means_by(points, _nearest_centre(centres)["number"], centres.shape[1]).collect()
+    return np.array([mean for _, _, *mean in sorted(found)])
+
+
+def _farthest_points(points: DataFrame, k: int) -> np.ndarray:
+    """Up to `k` distinct points, each the farthest of all from those before it."""
+    chosen = [points.agg(F.min("_point")).first()[0]]
+    while len(chosen) < k:
+        gaps = F.struct(_nearest_centre(np.array(chosen))["gap"], "_point")
+        gap, point = points.agg(F.max(gaps)).first()[0]
+        if not gap:
+            break
+        chosen.append(point)
+    return np.array(chosen)
 
 
 def k_means(rows: DataFrame, features: Sequence[str], k: int, name: str) -> DataFrame:
@@ -72,22 +104,24 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, name: str) -> Data
 
     Features must not be null, and are standardised. There are `k` non-empty clusters unless there
     are fewer distinct points. A single random start often merges two true clusters and splits a
-    third, so the start is chosen by many cheap runs; Lloyd's passes then refine it on all rows.
+    third, so the start is the best of many cheap runs on a summary of all rows. Lloyd's passes
+    over the rows themselves then refine it until it has settled.
     """
     rows = materialize(rows)
     points = rows.withColumn("_point", _standardised(rows, features))
-    seeds = points.select("_point").distinct().orderBy(F.xxhash64("_point")).take(SEED_POINTS)
-    if not seeds:
+    cells, sizes = _grid_summary(points, len(features))
+    if not len(cells):
         return rows.withColumn(name, F.lit(None).cast("int"))
-    centres = _starting_centres(np.array([point for (point,) in seeds]), min(k, len(seeds)))
+    if len(cells) < k:
+        centres = _farthest_points(points, k)
+    else:
+        centres = _starting_centres(cells, sizes, k)
     means = _cluster_means(points, centres)
-    for _ in range(MAX_PASSES):
-        if len(means) < len(centres) or np.abs(means - centres).max() < SETTLED:
-            break
+    while len(means) == len(centres) and np.abs(means - centres).max() >= SETTLED:
         moved = _cluster_means(points, means)
         if len(moved) < len(means):
             break
         centres, means = means, moved
     numbers = np.argsort(np.lexsort(means.T[::-1])) + 1
-    cluster = F.get(F.lit(numbers.tolist()), _nearest_centre(centres))
+    cluster = F.get(F.lit(numbers.tolist()), _nearest_centre(centres)["number"])
     return points.withColumn(name, cluster).drop("_point")

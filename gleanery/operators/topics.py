@@ -3,6 +3,8 @@
 From a random start, such models often merge two themes and split a third. This one starts from
 anchor words instead (Arora et al., "A Practical Algorithm for Topic Modeling with Provable
 Guarantees", 2013), which makes it repeatable and lets it settle in few passes over the texts.
+
+Terms are hashed to the rows of the model, so that it has a fixed size and yet every term counts.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,44 +16,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.prose import STOP_WORDS, tokens
+from gleanery.functions.prose import STOP_WORDS, is_term, tokens
+from gleanery.operators import terms
 from gleanery.operators.rows import explode_numbered
-from gleanery.operators.terms import document_frequencies
 from gleanery.workspace import materialize
 
-# The model is a matrix of words by topics that every task holds, so its vocabulary is bounded.
-VOCABULARY_SIZE = 20_000
-MIN_DOCUMENTS = 2
-ANCHOR_CANDIDATES = 256
-PASSES, STEPS_PER_TEXT = 5, 25
-TOPIC_PRIOR, WORD_PRIOR = 0.05, 0.01
-TEXTS_PER_CHUNK = 1000
+HASHED_WORDS = 1 << 15
+# The company that a word keeps is described by its shares of this many groups of words.
+COMPANY_GROUPS = 64
+# Each word starts with this many uses in average company, so that a rare one is no anchor by luck.
+COMPANY_PRIOR = 100
+STEPS_PER_TEXT = 25
+# The fit has settled when a pass adds less than this to the mean log-likelihood of a word.
+SETTLED = 1e-3
+TOPIC_PRIOR, WORD_PRIOR = 0.05, 0.001
+TEXTS_PER_CHUNK = 500
 TOP_TERMS = 10
 
 
-def _vocabulary(rows: DataFrame, text: str, stop_words: Sequence[str]) -> list[str]:
-    """The terms that texts share, the most widespread first."""
-    terms = document_frequencies(rows, text, (), stop_words)
-    shared = terms.where(F.col("n_documents") >= MIN_DOCUMENTS)
-    commonest = shared.orderBy(F.desc("n_documents"), "term").limit(VOCABULARY_SIZE)
-    return commonest.toArrow()["term"].to_pylist()
-
-
-def _word_numbers(text: str, vocabulary: list[str]) -> Column:
-    """The positions in `vocabulary` of a text's words, leaving out other words."""
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        numbers = pc.index_in(texts.values, pa.array(vocabulary, texts.type.value_type))
-        return pa.ListArray.from_arrays(texts.offsets, numbers)
-
-    return F.array_compact(F.arrow_udf(look_up, "array<int>")(tokens(text)))
+def _word_number(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(HASHED_WORDS)).cast("int")
 
 
 def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, word and count of each word that a text uses."""
-    uses = pc.list_parent_indices(texts).to_numpy() * VOCABULARY_SIZE + texts.flatten().to_numpy()
+    uses = pc.list_parent_indices(texts).to_numpy() * HASHED_WORDS + texts.flatten().to_numpy()
     distinct, counts = np.unique(uses, return_counts=True)
-    return *np.divmod(distinct, VOCABULARY_SIZE), counts
+    return *np.divmod(distinct, HASHED_WORDS), counts
 
 
 def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -69,36 +60,38 @@ def _sum_over_texts(texts: DataFrame, measure: Callable[[pa.Array], np.ndarray])
     return totals.rdd.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add)
 
 
-def _co_occurrence(size: int, texts: pa.Array) -> np.ndarray:
-    """How often each two of the first `size` words share a text, longer texts weighing less."""
+def _add_up(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([np.bincount(index, column, size) for column in rows.T], axis=1)
+
+
+def _company(texts: pa.Array) -> np.ndarray:
+    """For each word, summed over its uses, the share of each group among the text's other words."""
     text, word, count = _word_counts(texts)
-    counts, is_wanted = np.zeros((len(texts), size)), word < size
-    counts[text[is_wanted], word[is_wanted]] = count[is_wanted]
-    weighted = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return weighted.T @ counts - np.diag(weighted.sum(axis=0))
-
-
-def _starting_weights(texts: DataFrame, n_words: int, n_topics: int) -> np.ndarray:
-    """Start each topic as the company kept by a word whose company is most unlike the others'."""
-    size = min(n_words, ANCHOR_CANDIDATES)
-    together = _sum_over_texts(texts, partial(_co_occurrence, size)).reshape(size, size)
-    company = together / np.maximum(together.sum(axis=1, keepdims=True), 1)
-    weights, unexplained = np.zeros((n_words, n_topics)), company.copy()
-    for topic in range(n_topics):
+    groups = np.zeros((len(texts), COMPANY_GROUPS))
+    np.add.at(groups, (text, word % COMPANY_GROUPS), count)
+    others = groups[text]
+    others[np.arange(len(word)), word % COMPANY_GROUPS] -= 1
+    others *= (count / np.maximum(others.sum(axis=1), 1))[:, None]
+    return _add_up(word, others, HASHED_WORDS)
+
+
+def _starting_weights(texts: DataFrame, n_topics: int) -> np.ndarray:
+    """Pick the words whose company is most unlike, and share out each word by its likeness."""
+    together = _sum_over_texts(texts, _company).reshape(HASHED_WORDS, COMPANY_GROUPS)
+    uses = together.sum(axis=1, keepdims=True)
+    average = together.sum(axis=0) / max(uses.sum(), 1)
+    company = (together + COMPANY_PRIOR * average) / (uses + COMPANY_PRIOR)
+    anchors, unexplained = [], company.copy()
+    for _ in range(n_topics):
         lengths = np.linalg.norm(unexplained, axis=1)
-        anchor = lengths.argmax()
-        weights[:size, topic] = company[anchor] * together.sum() / n_topics
-        direction = unexplained[anchor] / (lengths[anchor] or 1)
+        anchors.append(lengths.argmax())
+        direction = unexplained[anchors[-1]] / (lengths.max() or 1)
         unexplained -= np.outer(unexplained @ direction, direction)
-    return weights
+    return uses * (company @ np.linalg.pinv(company[anchors])).clip(0.01, 1)
 
 
-def _add_up(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(index, column, size) for column in rows.T], axis=1)
-
-
-def _infer(weights: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's mix of topics, and how many uses of each word that gives to each topic."""
+def _infer(weights: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each text's mix of topics, the uses of each word by each topic, and the log-likelihood."""
     text, word, count = _word_counts(texts)
     chances = (weights[word] + WORD_PRIOR) / (weights + WORD_PRIOR).sum(axis=0)
     mixes = np.ones((len(texts), weights.shape[1]))
@@ -106,45 +99,65 @@ def _infer(weights: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
         uses = chances * mixes[text]
         uses *= (count / uses.sum(axis=1))[:, None]
         mixes = _add_up(text, uses, len(texts)) + TOPIC_PRIOR
-    return mixes / mixes.sum(axis=1, keepdims=True), _add_up(word, uses, len(weights))
+    mixes /= mixes.sum(axis=1, keepdims=True)
+    likelihood = count @ np.log((chances * mixes[text]).sum(axis=1))
+    return mixes, _add_up(word, uses, HASHED_WORDS), likelihood
 
 
-def _fit(texts: DataFrame, n_words: int, n_topics: int) -> np.ndarray:
-    """The uses of each word by each topic, the largest topic first."""
+def _fit(texts: DataFrame, n_topics: int) -> np.ndarray:
+    """The uses of each word by each topic once they have settled, the largest topic first."""
 
-    def word_uses(weights: np.ndarray, chunk: pa.Array) -> np.ndarray:
-        return _infer(weights, chunk)[1]
+    def uses_and_likelihood(weights: np.ndarray, chunk: pa.Array) -> np.ndarray:
+        return np.append(*_infer(weights, chunk)[1:])
 
-    weights = _starting_weights(texts, n_words, n_topics)
-    for _ in range(PASSES):
-        weights = _sum_over_texts(texts, partial(word_uses, weights)).reshape(weights.shape)
+    weights, before, fit = _starting_weights(texts, n_topics), None, -np.inf
+    while before is None or fit - before > SETTLED:
+        totals = _sum_over_texts(texts, partial(uses_and_likelihood, weights))
+        weights = totals[:-1].reshape(weights.shape)
+        before, fit = fit, totals[-1] / max(weights.sum(), 1)
     return weights[:, np.argsort(-weights.sum(axis=0))]
 
 
+def _top_terms(counts: DataFrame, weights: np.ndarray) -> list[list[str]]:
+    """Each topic's most used terms. A term's count is divided as its row of the model is."""
+    shares = (weights + WORD_PRIOR) / (weights + WORD_PRIOR).sum(axis=1, keepdims=True)
+
+    def shares_of(words: pa.Array) -> pa.Array:
+        return pa.array(list(shares[words.to_numpy()]), pa.list_(pa.float64()))
+
+    divided = F.arrow_udf(shares_of, "array<double>")(_word_number(F.col("term")))
+    uses = explode_numbered(counts, divided, "topic", "share").withColumn("n", F.expr("n * share"))
+    found = [[] for _ in weights.T]
+    for row in terms.top_terms(uses, ["topic"], TOP_TERMS).orderBy("position").collect():
+        found[row.topic].append(row.term)
+    return found
+
+
 def topic_mix(
     rows: DataFrame, text: str, n_topics: int, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """Replace `text` by a row per `topic`, with its `share` of the text and its `top_terms`.
 
-    Topics are numbered from 1, the largest first. A text's shares add up to 1; a text that has no
-    word in common with any other gives no rows.
+    Topics are numbered from 1, the largest first. A text's shares add up to 1, and are equal if it
+    has no term. Only a null text gives no rows.
     """
     rows = materialize(rows.where(F.col(text).isNotNull()))
     kept = [name for name in rows.columns if name != text]
-    if not (vocabulary := _vocabulary(rows, text, stop_words)):
+    if rows.isEmpty():
         nothing = ["int(NULL) topic", "double(NULL) share", "array(string(NULL)) top_terms"]
-        return rows.selectExpr(*kept, *nothing).where("false")
+        return rows.selectExpr(*kept, *nothing)
 
-    texts = materialize(rows.select(*kept, _word_numbers(text, vocabulary).alias("words")))
-    texts = texts.where(F.size("words") > 0)
-    weights = _fit(texts, len(vocabulary), n_topics)
-    top_terms = [[vocabulary[i] for i in np.argsort(-uses)[:TOP_TERMS]] for uses in weights.T]
+    words = F.transform(F.filter(tokens(text), lambda it: is_term(it, stop_words)), _word_number)
+    texts = materialize(rows.select(*kept, words.alias("words")))
+    weights = _fit(texts, n_topics)
+    top = _top_terms(terms.term_counts(rows, text, (), stop_words), weights)
 
     def mixes(batch: pa.Array) -> pa.Array:
         found = [mix for chunk in _chunks(batch) for mix in _infer(weights, chunk)[0]]
         return pa.array(found, pa.list_(pa.float64()))
 
     shares = F.arrow_udf(mixes, "array<double>")("words")
+    top_terms = F.element_at(F.lit(top).cast("array<array<string>>"), F.col("topic"))
     return explode_numbered(texts, shares, "topic", "share", start=1).select(
-        *kept, "topic", "share", F.element_at(F.lit(top_terms), F.col("topic")).alias("top_terms")
+        *kept, "topic", "share", top_terms.alias("top_terms")
     )

@@ -125,6 +125,8 @@ def test_topics_recover_planted_themes(spark):
     odd_texts = [(-1, None), (-2, ""), (-3, "unique")]
     table = spark.createDataFrame(texts + odd_texts, "n int, text string")
     mixes = grouped(topic_mix(table, "text", 3).collect(), lambda row: row.n)
+    assert [row.share for row in mixes.pop(-2)] == pytest.approx([1 / 3] * 3)
+    assert sum(row.share for row in mixes.pop(-3)) == pytest.approx(1)
     assert mixes.keys() == dict(texts).keys()
     for n, mix in mixes.items():
         main = max(mix, key=lambda row: row.share)
@@ -132,10 +134,20 @@ def test_topics_recover_planted_themes(spark):
         assert main.share > 0.8 and set(main.top_terms[:4]) == set(themes[n % 3].split())
 
 
-def test_each_letter_with_topics_has_all_of_them(spark, sample_dir):
-    rows = comments.comment_topics(spark, sample_dir).collect()
-    for mix in grouped(rows, lambda row: row.fetch_id).values():
+def test_no_text_is_lost_to_a_large_vocabulary(spark):
+    texts = [" ".join(f"w{n % 50}x{m}" for m in range(500)) for n in range(150)]
+    texts += ["pipeline spill river"] * 2
+    table = spark.createDataFrame(enumerate(texts), "n int, text string")
+    totals = topic_mix(table, "text", 2).groupBy("n").agg(F.sum("share"))
+    assert_same_rows(totals, [(n, 1.0) for n in range(152)])
+
+
+def test_each_letter_with_a_comment_has_all_topics(spark, sample_dir):
+    mixes = grouped(comments.comment_topics(spark, sample_dir).collect(), lambda row: row.fetch_id)
+    assert mixes.keys() == {row[0] for row in documents.comment_sections(sample_dir)}
+    for mix in mixes.values():
         assert sorted(row.topic for row in mix) == list(range(1, comments.TOPICS + 1))
+        assert sum(row.share for row in mix) == pytest.approx(1)
 
 
 def test_text_is_extracted_from_every_pdf_and_from_nothing_else(spark, sample_dir):
