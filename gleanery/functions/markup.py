@@ -5,8 +5,9 @@ nest and span; `gleanery.sources.html_tables` reads those with the same patterns
 possessive, which keeps matching linear and off the stack however long the page is.
 """
 
+import html.entities
+import json
 import re
-from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,45 +30,39 @@ OTHER_MARKUP = r"<[a-z/!?][^>]*+(?:>|\Z)"
 MARKUP = rf"{HIDDEN}|</?[a-z]{ATTRIBUTES}>|{OTHER_MARKUP}"
 
 ENTITY = r"^&(#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+(?!=));?"
-NAMED_ENTITIES = {**name2codepoint, "apos": ord("'")}
-LAST_LATIN_1 = 0xFF
+# HTML reads the numbers of these control characters as Windows-1252.
+CONTROL_CODES = range(0x80, 0xA0)
 
 
-def _entity_codes() -> Column:
-    """The named entities of HTML 4; those of Latin-1 may lack their semicolon."""
-    spellings = [
-        f"&{name}{end}:{code}"
-        for name, code in sorted(NAMED_ENTITIES.items(), key=lambda entry: entry[1])
-        for end in ((";", "") if code <= LAST_LATIN_1 else (";",))
-    ]
-    return F.str_to_map(F.lit(",".join(spellings)))
+def _named_entities() -> Column:
+    """What each named entity of HTML stands for. Spark searches a map in order, so ASCII leads."""
+    entries = sorted(html.entities.html5.items(), key=lambda entry: entry[1])
+    texts = json.dumps({f"&{name}": text for name, text in entries})
+    return F.from_json(F.lit(texts), "map<string, string>")
 
 
 def _character(code: Column) -> Column:
-    """The character with this code point, or U+FFFD if there is none."""
+    """The character that a numeric entity stands for, or U+FFFD if there is none."""
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     digits = F.hex(F.when(is_character, code).otherwise(0xFFFD))
-    return F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+    controls = "".join(map(chr, CONTROL_CODES))
+    meant = "".join(html.unescape(f"&#{number};") for number in CONTROL_CODES)
+    return F.translate(F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32"), controls, meant)
 
 
 def _decode_leading_entity(piece: Column) -> Column:
-    """The piece with the entity at its start, if any, replaced by its character."""
+    """The piece with the entity at its start, if any, replaced by its characters."""
 
     def decode(entity: Column) -> Column:
         digits = F.btrim(entity, F.lit("&#xX;"))
         code = (
             F.when(entity.rlike("^&#[xX]0*+[0-9a-fA-F]{7}"), "0")
             .when(entity.rlike("^&#[xX]"), F.conv(digits, 16, 10))
-            .when(entity.startswith("&#"), digits)
-            .otherwise(F.try_element_at(_entity_codes(), entity))
-        )
-        rest = F.substr(piece, F.length(entity) + 1)
-        return let(
-            code,
-            lambda found: F.when(found.isNull(), piece).otherwise(
-                F.concat(_character(found.try_cast("int")), rest)
-            ),
+            .otherwise(digits)
         )
+        numeric = F.when(entity.startswith("&#"), let(code.try_cast("int"), _character))
+        decoded = numeric.when(entity != "", F.try_element_at(_named_entities(), entity))
+        return F.coalesce(F.concat(decoded, F.substr(piece, F.length(entity) + 1)), piece)
 
     return let(F.regexp_extract(piece, ENTITY, 0), decode)
 

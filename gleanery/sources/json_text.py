@@ -1,5 +1,7 @@
 """JSON responses held in a column."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,20 +14,36 @@ STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+KEY_OR_STRING = rf'("{STRING_REST}\s*+:)|("){STRING_REST}'
+# Where an array's element is a string that may itself hold JSON.
+NESTED_JSON = r'[\[,]\s*+"\s*+[{\[\\]'
 
 
 def json_array(body: ColumnOrName, name: str) -> Column:
     """The elements of the array `name`, each still as JSON text.
 
     It is null unless the whole body is one valid JSON object with such an array. The body is
-    parsed inside an envelope, because `from_json` alone overlooks whatever follows the object.
+    parsed inside an envelope, because `from_json` alone overlooks whatever follows the object. No
+    body can know the envelope's seal, so none can close it early or add to it.
     """
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    schema = f"body struct<{quoted(name)}: array<string>>, complete boolean, corrupt string"
-    return let(
-        F.from_json(envelope, schema, STRICT),
-        lambda read: F.when(read["complete"] & read["corrupt"].isNull(), read["body"][name]),
-    )
+    seal = f"seal_{uuid.uuid4().hex}"
+    envelope = F.concat(F.lit(f'{{"{seal}":['), body, F.lit(f',{{"{seal}":true}}]}}'))
+    schema = f"{seal} array<struct<{quoted(name)}: array<string>, {seal}: boolean>>, corrupt string"
+
+    def opened(read: Column) -> Column:
+        is_sealed = F.get(read[seal], 1)[seal] & read["corrupt"].isNull()
+        return F.when(is_sealed, F.get(read[seal], 0)[name])
+
+    return let(F.from_json(envelope, schema, STRICT), opened)
+
+
+def _json_objects(body: Column, name: str) -> Column:
+    """Like `json_array`, with null for a string that would otherwise pass for an object."""
+    elements = json_array(body, name)
+    shapes = json_array(F.regexp_replace(body, KEY_OR_STRING, "$1$2$2"), name)
+    objects = F.zip_with(elements, shapes, lambda text, shape: F.when(shape != "", text))
+    return F.when(body.rlike(NESTED_JSON), objects).otherwise(elements)
 
 
 def read_records(responses: DataFrame, name: str, schema: str) -> DataFrame:
@@ -33,7 +51,7 @@ def read_records(responses: DataFrame, name: str, schema: str) -> DataFrame:
 
     Elements are typed one by one, so a field of the wrong type costs that field and no more.
     """
-    records = F.transform(json_array("body", name), lambda text: F.from_json(text, schema))
+    records = F.transform(_json_objects(F.col("body"), name), lambda it: F.from_json(it, schema))
     return (
         compute_once(spread(responses), records=records)
         .withColumn("reason", F.when(F.col("records").isNull(), "bad_json"))

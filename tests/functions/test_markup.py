@@ -17,6 +17,7 @@ def test_entities_are_decoded_once_as_the_standard_library_does(spark):
         *("a&amp;lt;b", "&amp", "&eacute;&Eacute;&euro;&apos;", "&#233;&#xE9;&#X1f600;", "&#233x"),
         *("&", "&&amp;", "&;", "&#;", "&nope;", "&#0;", "&#xD800;", "&#x110000;"),
         *("&#" + "9" * 30, "&#x" + "F" * 30),
+        *("a&lowbar;v2&period;csv &AMP;", "&#150;&#x80;&#129;", "&colon;&comma;&fjlig;&Afr;&GT"),
     ]
     assert_maps(spark, markup.decode_entities, {text: html.unescape(text) for text in texts})
 

@@ -131,6 +131,7 @@ def test_csv_failures(spark):
 
 def test_json_must_be_one_whole_object_with_the_array(spark):
     invalid = ['{"a":[1]', '{"a":[1]}}', '{"a":[1]}{}', '{"a":[1],"b":[}', '[{"a":[1]}]', '{"a":1}']
+    invalid += ['{"a":[{}]},"x":1', '{"a":[1]},{}', '{"a":[1]}]}', '{"a":[1]}],"x":[1', ""]
     cases = {'{"b":{},"a":[1,null,{}]}': 3, '{"a":[]}': 0, **dict.fromkeys(invalid)}
     assert_maps(spark, lambda body: F.array_size(json_array(body, "a")), cases)
 
@@ -141,6 +142,13 @@ def test_a_field_of_the_wrong_type_costs_only_itself(spark):
     assert read == ([(None, "kept"), (2, None)], None)
 
 
+def test_only_objects_are_records(spark):
+    body = r'{"a":["{\"n\":1}",{"n":2,"s":"{\"n\":3}"},[{"n":4}]]}'
+    read = read_records(spark.createDataFrame([(body,)], ["body"]), "a", "n int, s string").first()
+    assert [record and record.n for record in read.records] == [None, 2, None]
+    assert read.records[1].s == '{"n":3}'
+
+
 def test_simple_pdf_text():
     drawing = rb"BT (One \(1\) caf\351) Tj T* [(T) -20 (wo (2))] TJ 0 -14 Td (ET) Tj ET"
     expected = "One (1) café\nTwo (2)\nET"
