@@ -25,6 +25,13 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def has_entry(self, pattern: str) -> bool:
+        """Whether the name of some entry matches a glob pattern, without listing them to Python."""
+        if not self._system.isDirectory(self._location):
+            return False
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._system.listStatus(self._location, matching)) > 0
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

@@ -40,6 +40,17 @@ def has_columns(names: Iterable[str]) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
+def unique_headers(header: Column) -> Column:
+    """Add its position, as in `Price #3`, to each header that is blank, repeated or looks so."""
+
+    def label(name: Column, number: Column) -> Column:
+        is_plain = (F.array_position(header, name) == number + 1) & ~name.rlike(r"#[0-9]+\z")
+        numbered = F.concat_ws(" ", name, F.concat(F.lit("#"), number))
+        return F.when(is_plain, name).otherwise(numbered)
+
+    return F.transform(header, label)
+
+
 def _keep_rows(reports: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
     return reports.withColumn("rows", F.filter("rows", keep))
 

@@ -66,6 +66,11 @@ class Store(ABC):
         """The stored rows; none before the table exists. Any other failure to read is raised."""
         return self.read() if self.exists() else self._no_rows()
 
+    def read_where(self, name: str, value: object) -> DataFrame:
+        """The stored rows, if any, with this value; a partitioned store lists no other files."""
+        rows = self.read_or_empty()
+        return rows.where(rows[name] == value)
+
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The saved copy, made by `build` first unless a finished one is there."""
         if not self.exists():

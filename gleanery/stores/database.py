@@ -24,7 +24,7 @@ STAGING_ATTEMPTS = 3
 ROWS_PER_FETCH = 10_000
 
 
-def database_url(spark: SparkSession) -> str:
+def database_url(spark: SparkSession, local_name: str = "gleanery") -> str:
     """The database that the session names, or in a local session one inside its own process."""
     if url := spark.conf.get(URL_SETTING, None):
         return url
@@ -32,7 +32,7 @@ def database_url(spark: SparkSession) -> str:
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     # Otherwise the embedded database leaves a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return "jdbc:derby:memory:gleanery;create=true"
+    return f"jdbc:derby:memory:{local_name};create=true"
 
 
 class DatabaseTable(Store):

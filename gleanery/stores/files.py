@@ -8,24 +8,27 @@ object stores. Replaced loads stay on disk for readers that are still using them
 """
 
 import re
-import time
 import uuid
 from abc import abstractmethod
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.folder import Folder, OwnFolder
 from gleanery.stores.base import Store
+from gleanery.workspace import RowCounter
 
 COMMITS = "_commits"
-APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
-COUNT_PATIENCE_SECONDS = 10
+PART = "part"
+APPEND, REPLACE, COMPACT, REWRITE = "append", "replace", "compact", "rewrite"
+# A load of these kinds holds the whole table.
+WHOLE = (REPLACE, COMPACT)
 TAG = r"[\w-]+"
 LOAD_NAME = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>[a-z]+)-[0-9a-f]{{32}}(?:-(?P<tag>{TAG}))?")
+FIRST_LOAD_GLOB = "00000001-[a-z]*-" + "[0-9a-f]" * 32 + "*"
 
 
 class _Load(NamedTuple):
@@ -40,22 +43,15 @@ class _Load(NamedTuple):
         return found and cls(name, int(found["number"]), found["kind"], found["tag"])
 
 
-def _observed_rows(observation: Observation) -> int | None:
-    """The count taken during a write, or None if it does not arrive.
-
-    Spark reports it by an event that a busy cluster may drop, and `get` would then wait for ever.
-    """
-    deadline = time.monotonic() + COUNT_PATIENCE_SECONDS
-    while time.monotonic() < deadline:
-        if observation._jo.future().isCompleted():
-            return observation.get.get("rows")
-        time.sleep(0.005)
-    return None
+def holds_store(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a store, even one whose first write stopped, and not plain files."""
+    return Folder(spark, path).has_entry(f"{{{COMMITS},{FIRST_LOAD_GLOB}}}")
 
 
-def holds_store(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a store, and not a plain file or folder of files."""
-    return (Folder(spark, path) / COMMITS).exists()
+def _save_partitioned(rows: DataFrame, partition: str, path: str) -> None:
+    """Write a folder per value, in few files; Spark splits a value that has many rows."""
+    placed = rows.withColumn(PART, F.expr(partition).cast("int"))
+    placed.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
 
 
 class FileStore(Store):
@@ -80,9 +76,7 @@ class FileStore(Store):
         return self.origin is not None or bool(self._loads())
 
     def read(self) -> DataFrame:
-        if self.origin is None or any(load.kind == REPLACE for load in self._loads()):
-            return self.read_written()
-        return self._conform(self.origin).union(self.read_written())
+        return self._with_origin(self.read_written())
 
     def read_written(self) -> DataFrame:
         """The stored rows that did not come with `origin`."""
@@ -100,14 +94,35 @@ class FileStore(Store):
 
     def compact(self) -> int:
         """Rewrite many small loads as one, in files of a size that suits Spark."""
-        return self.replace(self.read().hint("rebalance"))
+        return self._commit(self.read().hint("rebalance"), COMPACT)
+
+    def first_live_number(self) -> int:
+        """The number of the oldest load that a reader needs; loads count from 1."""
+        return min((load.number for load in self._live_loads()), default=1)
+
+    def arrivals(self, first_number: int) -> list[str]:
+        """The names of that load and of all later committed ones that brought rows of their own."""
+        return [
+            load.name
+            for load in self._loads()
+            if load.number == first_number
+            or load.number > first_number and load.kind in (APPEND, REPLACE)
+        ]
 
     def unused_loads(self) -> list[str]:
-        """The folders of replaced and unfinished loads, which no new reader will open."""
+        """The folders of replaced and unfinished loads, which no new reader will open.
+
+        A stream that follows the store still needs those that it has not yet been given.
+        """
         used = {path.removeprefix(f"{self.folder.path}/").split("/")[0] for path in self._paths()}
         unused = [name for name in self.folder.names() if _Load.named(name) and name not in used]
         return [f"{self.folder.path}/{name}" for name in unused]
 
+    def _with_origin(self, written: DataFrame) -> DataFrame:
+        if self.origin is None or any(load.kind in WHOLE for load in self._loads()):
+            return written
+        return self._conform(self.origin).union(written)
+
     def _loads(self) -> list[_Load]:
         loads = [load for name in (self.folder / COMMITS).names() if (load := _Load.named(name))]
         if not loads:
@@ -118,7 +133,7 @@ class FileStore(Store):
 
     def _live_loads(self) -> list[_Load]:
         loads = self._loads()
-        return loads[max((i for i, load in enumerate(loads) if load.kind == REPLACE), default=0) :]
+        return loads[max((i for i, load in enumerate(loads) if load.kind in WHOLE), default=0) :]
 
     def _has_tag(self, tag: str) -> bool:
         return bool(tag) and any(load.tag == tag for load in self._loads())
@@ -136,10 +151,10 @@ class FileStore(Store):
         if tag and not re.fullmatch(TAG, tag):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
         number = max((load.number for load in self._loads()), default=0) + 1
-        target, written = OwnFolder(self.folder, f"{number:08d}-{kind}", tag), Observation()
-        self._save(self._conform(rows).observe(written, F.count("*").alias("rows")), target.path)
-        if (count := _observed_rows(written)) is None:
-            count = self._scan([target.path]).count()
+        target = OwnFolder(self.folder, f"{number:08d}-{kind}", tag)
+        written = RowCounter(self._conform(rows))
+        self._save(written.rows, target.path)
+        count = written.total(lambda: self._scan([target.path]).count())
         if count or keep_empty:
             (self.folder / COMMITS).create_file(target.name)
         else:
@@ -165,6 +180,34 @@ class ParquetStore(FileStore):
         rows.write.parquet(path)
 
 
+class PartitionedStore(FileStore):
+    """A store of Parquet files with a folder per value of an integer column, such as a year."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition: str,
+        origin: DataFrame | None = None,
+    ):
+        super().__init__(spark, path, schema, origin)
+        self.partition = partition
+
+    def read_where(self, name: str, value: object) -> DataFrame:
+        if name != self.partition:
+            return super().read_where(name, value)
+        folders = (self.folder / load.name / f"{PART}={value}" for load in self._live_loads())
+        written = self._scan([folder.path for folder in folders if folder.exists()])
+        return self._with_origin(written).where(F.col(name) == value)
+
+    def _open(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        _save_partitioned(rows, self.partition, path)
+
+
 class CsvStore(FileStore):
     """A store of CSV files with headers, from which every value comes back as it was written."""
 
@@ -202,8 +245,6 @@ class KeyedStore(ParquetStore):
     `most_pieces` is rewritten as one. Partitions that no merge touches are never shuffled.
     """
 
-    PART = "part"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -242,11 +283,10 @@ class KeyedStore(ParquetStore):
         for load in self._live_loads():
             folder = self.folder / load.name
             for name in folder.names():
-                if name.startswith(f"{self.PART}="):
+                if name.startswith(f"{PART}="):
                     earlier = [] if load.kind == REWRITE else partitions.get(name, [])
                     partitions[name] = [*earlier, f"{folder.path}/{name}"]
         return [path for pieces in partitions.values() if wanted(len(pieces)) for path in pieces]
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        placed = rows.withColumn(self.PART, F.expr(self.partition).cast("int"))
-        placed.write.partitionBy(self.PART).parquet(path)
+        _save_partitioned(rows, self.partition, path)

@@ -52,6 +52,7 @@ def stream_landed_files(
     outputs = Outputs(spark, out_dir)
     records = outputs.parquet("assay_records", RECORDS)
     ledger = outputs.parquet("assay_ledger", LEDGER)
-    files = read_landing(spark, data_dir, "csv_files")
-    follow_assay_files(files, records, ledger, outputs.checkpoint("assay_ledger"))
+    checkpoint = outputs.checkpoint("assay_ledger")
+    files = read_landing(spark, data_dir, "csv_files", checkpoint)
+    follow_assay_files(files, records, ledger, checkpoint)
     return ledger.read().drop("reason")

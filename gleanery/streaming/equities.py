@@ -70,6 +70,6 @@ def stream_weekly_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Bring each share's weekly price bars up to date with newly landed quotes."""
     outputs = Outputs(spark, out_dir)
     store = bar_store(spark, outputs.path("weekly_bars"))
-    quotes = read_landing(spark, data_dir, "equity_quotes")
-    follow_quotes(quotes, store, outputs.checkpoint("weekly_bars"))
+    checkpoint = outputs.checkpoint("weekly_bars")
+    follow_quotes(read_landing(spark, data_dir, "equity_quotes", checkpoint), store, checkpoint)
     return read_bars(store)

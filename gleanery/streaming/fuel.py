@@ -78,8 +78,9 @@ def stream_new_rows(
     outputs = Outputs(spark, out_dir)
     history = read_table(spark, history_dir or data_dir, "fuel_history")
     store = batch_price_store(spark, outputs.path("streamed_fuel_prices"), history)
-    batches = read_landing(spark, data_dir, "fuel_batches")
-    follow_batches(batches, store, outputs.checkpoint("streamed_fuel_prices"), outputs.log)
+    checkpoint = outputs.checkpoint("streamed_fuel_prices")
+    batches = read_landing(spark, data_dir, "fuel_batches", checkpoint)
+    follow_batches(batches, store, checkpoint, outputs.log)
     return store.read_written()
 
 
@@ -90,6 +91,7 @@ def stream_fuel_reports(
     outputs = Outputs(spark, out_dir)
     store = seen_price_store(spark, outputs.path("seen_fuel_prices"))
     rejects = outputs.parquet("unreadable_fuel_reports", REJECTS)
-    fetches = read_landing(spark, data_dir, "fuel_reports")
-    follow_reports(fetches, store, rejects, outputs.checkpoint("seen_fuel_prices"))
+    checkpoint = outputs.checkpoint("seen_fuel_prices")
+    fetches = read_landing(spark, data_dir, "fuel_reports", checkpoint)
+    follow_reports(fetches, store, rejects, checkpoint)
     return store.read()

@@ -59,6 +59,7 @@ def stream_fetch_health(
     """Count newly logged fetches into each scraper's sliding weeks, and return all weeks."""
     outputs = Outputs(spark, out_dir)
     table = outputs.parquet("fetch_health", HEALTH)
-    logs = {name: read_landing(spark, data_dir, name) for name in FETCH_LOGS}
-    follow_health(logs, table, outputs.checkpoint("fetch_health"))
+    checkpoint = outputs.checkpoint("fetch_health")
+    logs = {name: read_landing(spark, data_dir, name, checkpoint) for name in FETCH_LOGS}
+    follow_health(logs, table, checkpoint)
     return table.read()

@@ -4,20 +4,44 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.folder import Folder
 from gleanery.session import settings
 from gleanery.sources.tables import SCHEMAS, table_path
+from gleanery.stores.files import ParquetStore, holds_store
 
 # Set by Spark for each delivery; it stays the same across restarts from one checkpoint.
 STREAM_ID = "sql.streaming.queryId"
 
 
+def _committed_loads(store: ParquetStore, memo: Folder) -> str:
+    """A pattern for the loads that hold each row of a store once, whatever is compacted later.
+
+    The stream begins with the loads that are live at its first run, and `memo` keeps that choice.
+    """
+    if not memo.names():
+        memo.create_file(str(store.first_live_number()))
+    names = store.arrivals(int(memo.names()[0]))
+    return f"{store.folder.path}/{{{','.join(names) or 'none'}}}"
+
+
 def read_landing(
-    spark: SparkSession, data_dir: str, table: str, files_per_delivery: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    checkpoint: str,
+    files_per_delivery: int | None = None,
 ) -> DataFrame:
-    """A table of a data folder as a stream of the Parquet files that land in it."""
+    """A table of a data folder as a stream of what lands in it, for the job with this `checkpoint`.
+
+    Of a store, the stream sees only committed writes. Of a plain folder it sees every Parquet
+    file, so those must never be rewritten.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+    if holds_store(spark, path := table_path(data_dir, table)):
+        memo = Folder(spark, checkpoint) / "first_loads" / table
+        return reader.parquet(_committed_loads(ParquetStore(spark, path, SCHEMAS[table]), memo))
     # As a pattern, the path may also name a table that is a single file or does not exist yet.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 

@@ -5,13 +5,15 @@ an executor never loses an intermediate result.
 """
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.folder import Folder, OwnFolder
 from gleanery.session import is_local, settings
@@ -20,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.gleanery.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
 SMALL_INPUT_BYTES_PER_CORE = 128 * 1024 * 1024
+COUNT_PATIENCE_SECONDS = 10
 FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The tables written so far by the innermost running `stepwise` operator.
@@ -91,6 +94,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class RowCounter:
+    """Counts `rows` while some action consumes them, which saves computing them a second time."""
+
+    def __init__(self, rows: DataFrame):
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
+
+    def total(self, recount: Callable[[], int]) -> int:
+        """The count. Spark reports it by an event that a busy cluster may drop; then `recount`."""
+        deadline = time.monotonic() + COUNT_PATIENCE_SECONDS
+        while not self._observation._jo.future().isCompleted():
+            if time.monotonic() > deadline:
+                return recount()
+            time.sleep(0.005)
+        # There are no figures if the optimizer found that it did not need the rows.
+        figures = self._observation._jo.getRow()
+        return figures.getLong(0) if figures.length() else recount()
+
+
 def spread(rows: DataFrame, bytes_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work per row, such as parsing.
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gleanery.sources.tables import FETCH_LOGS
+from gleanery.sources.tables import FETCH_LOGS, SCHEMAS
 from gleanery.stores import ParquetStore
 from gleanery.streaming import assays, equities, fuel, health
 from gleanery.streaming.runner import read_landing
@@ -66,12 +66,44 @@ def test_deliveries_restarts_and_replays_do_not_matter(spark, data_set, tmp_path
     assert_same_rows(job(spark, landing, out_dir), expected)
 
 
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_stopped_writes_and_compaction_count_nothing_twice(spark, data_set, tmp_path, job):
+    source, landing, out_dir = data_set("awkward"), tmp_path / "landing", tmp_path / "out"
+    (name, *_), cut = JOBS[job]
+    shutil.copytree(source, landing, ignore=shutil.ignore_patterns(f"{name}.*"))
+    store = ParquetStore(spark, landing / f"{name}.parquet", SCHEMAS[name])
+    halves = cut(pq.read_table(f"{source}/{name}.parquet"))
+    first, second = (spark.createDataFrame(half, SCHEMAS[name]) for half in halves)
+
+    def append_without_committing(rows):
+        store.append(rows)
+        max(landing.glob("*/_commits/0*")).unlink()
+
+    append_without_committing(first)
+    job(spark, landing, out_dir)
+    store.append(first)
+    append_without_committing(second)
+    job(spark, landing, out_dir)
+    store.append(second)
+    store.compact()
+    assert_same_rows(job(spark, landing, out_dir), getattr(slow, job.__name__)(source))
+
+
+def test_a_new_stream_needs_no_replaced_load(spark, data_set, awkward_table, tmp_path):
+    store = ParquetStore(spark, tmp_path / "equity_quotes.parquet", SCHEMAS["equity_quotes"])
+    store.append(awkward_table("equity_quotes"))
+    store.compact()
+    shutil.rmtree(*store.unused_loads())
+    expected = slow.stream_weekly_bars(data_set("awkward"))
+    assert_same_rows(equities.stream_weekly_bars(spark, tmp_path), expected)
+
+
 def test_a_stop_between_records_and_ledger_loads_nothing_twice(spark, data_set, tmp_path):
     class Unreachable(ParquetStore):
         def append(self, rows, tag=""):
             raise OSError("stopped")
 
-    files = read_landing(spark, data_set("awkward"), "csv_files")
+    files = read_landing(spark, data_set("awkward"), "csv_files", tmp_path / "progress")
     records = ParquetStore(spark, tmp_path / "records", assays.RECORDS)
 
     def run(kind):
@@ -87,8 +119,9 @@ def test_a_stop_between_records_and_ledger_loads_nothing_twice(spark, data_set,
 
 def test_a_backlog_can_be_taken_a_file_at_a_time(spark, data_set, awkward_table, tmp_path):
     awkward_table("equity_quotes").repartition(3).write.parquet(f"{tmp_path}/equity_quotes.parquet")
-    quotes = read_landing(spark, tmp_path, "equity_quotes", files_per_delivery=1)
+    progress = tmp_path / "progress"
+    quotes = read_landing(spark, tmp_path, "equity_quotes", progress, files_per_delivery=1)
     store = equities.bar_store(spark, tmp_path / "bars")
-    equities.follow_quotes(quotes, store, tmp_path / "progress")
+    equities.follow_quotes(quotes, store, progress)
     assert len(list(tmp_path.glob("bars/0*"))) == 3
     assert_same_rows(equities.read_bars(store), slow.stream_weekly_bars(data_set("awkward")))
