@@ -13,22 +13,28 @@ from gleanery.workspace import materialize
 MOST_BROADCAST_SCOPES = 1_000_000
 
 
-def narrowed_to(stored: DataFrame, incoming: DataFrame, scope: Sequence[str]) -> DataFrame:
+def narrowed_to(
+    stored: DataFrame, incoming: DataFrame, scope: Sequence[str], finer: Sequence[str] = ()
+) -> DataFrame:
     """Drop, without a shuffle, stored rows that share their `scope` with no incoming row.
 
     The range of the first column reaches the scan, so a year or a date there skips the rest of a
-    long history. The other columns narrow further if the scopes are few enough.
+    long history. The `finer` columns narrow further if they have few enough values among the
+    incoming rows, and failing that the whole scope does on the same condition.
     """
-    period, fingerprint = F.col(scope[0]), F.xxhash64(*scope)
+    period = F.col(scope[0])
+    fingerprints = {"_finer": F.xxhash64(*scope, *finer), "_scope": F.xxhash64(*scope)}
     # Equal values hash alike only if their types are equal too.
-    alike = align_types(incoming, stored.select(*scope).schema)
-    scopes = materialize(alike.select(period, fingerprint.alias("_scope")).distinct())
+    alike = align_types(incoming, stored.select(*dict.fromkeys([*scope, *finer])).schema)
+    scopes = materialize(alike.withColumns(fingerprints).select(period, *fingerprints).distinct())
     low, high, count = scopes.agg(F.min(period), F.max(period), F.count("*")).first()
     stored = stored.where(period.between(low, high) | period.isNull())
+    name, wanted = "_finer", scopes.select("_finer")
     if count > MOST_BROADCAST_SCOPES:
-        return stored
-    wanted = F.broadcast(scopes.select("_scope"))
-    return stored.join(wanted, fingerprint == F.col("_scope"), "left_semi")
+        name, wanted = "_scope", materialize(scopes.select("_scope").distinct())
+        if wanted.count() > MOST_BROADCAST_SCOPES:
+            return stored
+    return stored.join(F.broadcast(wanted), fingerprints[name] == F.col(name), "left_semi")
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -36,13 +42,13 @@ def new_rows(incoming: DataFrame, stored: DataFrame, scope: Sequence[str] = ())
 
     Null equals null. Repeats among incoming rows stay, but one stored copy removes them all.
     There is no key, so a revised value is a new row. Columns that only `incoming` has are carried
-    along; a stored column that it lacks is an error. With a `scope`, only the part of the store
-    that the incoming rows touch is compared; see `narrowed_to`.
+    along; a stored column that it lacks is an error. With a `scope`, only stored rows that hash
+    like an incoming one are shuffled, or for a huge batch those of its scopes; see `narrowed_to`.
     """
-    incoming = align_types(incoming, stored.schema)
+    incoming, stored = align_types(incoming, stored.schema), align_types(stored, stored.schema)
     if scope:
-        stored = narrowed_to(stored, incoming, scope)
-    return unmatched(incoming, align_types(stored, stored.schema), stored.columns)
+        stored = narrowed_to(stored, incoming, scope, finer=stored.columns)
+    return unmatched(incoming, stored, stored.columns)
 
 
 def first_arrivals(rows: DataFrame, columns: Sequence[str], arrival: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ underscore, and cannot say which files it failed to read. An archive must accoun
 so tasks list and read the files themselves.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 
 FILES = "path string, content binary, error string"
 BATCH_BYTES = 32 * 1024 * 1024
+PATHS_PER_BATCH = 10_000
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -55,6 +57,12 @@ def write_files(files: DataFrame, folder: str) -> int:
     return counts.agg(F.zeroifnull(F.sum("files"))).first()[0]
 
 
+def _entries(paths: Iterable[str]) -> Batches:
+    remaining = iter(paths)
+    while some := list(islice(remaining, PATHS_PER_BATCH)):
+        yield pa.record_batch({"entry": some})
+
+
 def _files_under(system: fs.FileSystem, entry: str) -> list[str]:
     if system.get_file_info(entry).type != fs.FileType.Directory:
         return [entry]
@@ -65,20 +73,27 @@ def _files_under(system: fs.FileSystem, entry: str) -> list[str]:
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file under `folder`: its relative `path`, and its `content` or else an `error`.
 
-    The subfolders of `folder` are the units of work, so an archive should spread its files evenly
-    over a bounded number of them.
+    A task lists each folder of the top two levels, and the paths are then dealt out evenly. A
+    listing cannot be split, so a very large archive should spread its files over subfolders.
     """
     uri = Folder(spark, folder).uri()
-    system, root = _open(uri)
-    top_level = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    entries = pa.array([info.path for info in top_level], pa.string())
     schema = pa.schema({"path": pa.string(), "content": pa.binary(), "error": pa.string()})
 
+    def list_top_level(_: Batches) -> Batches:
+        system, root = _open(uri)
+        found = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        yield from _entries([info.path for info in found])
+
+    def list_files(batches: Batches) -> Batches:
+        system, _ = _open(uri)
+        for batch in batches:
+            under = (_files_under(system, entry) for entry in batch["entry"].to_pylist())
+            yield from _entries(path for paths in under for path in paths)
+
     def read(batches: Batches) -> Batches:
         system, root = _open(uri)
         files, size = [], 0
-        assigned = (entry for batch in batches for entry in batch["entry"].to_pylist())
-        for path in (path for entry in assigned for path in _files_under(system, entry)):
+        for path in (path for batch in batches for path in batch["entry"].to_pylist()):
             files.append({"path": path.removeprefix(f"{root}/")})
             try:
                 with system.open_input_stream(path, compression=None) as stream:
@@ -91,8 +106,15 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
                 files, size = [], 0
         yield pa.RecordBatch.from_pylist(files, schema)
 
-    work = spark.createDataFrame(pa.table({"entry": entries}))
-    return work.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read, FILES)
+    work, tasks = spark.range(1, numPartitions=1), spark.sparkContext.defaultParallelism
+    for step in (list_top_level, list_files):
+        work = work.mapInArrow(step, "entry string").repartition(tasks)
+    return work.mapInArrow(read, FILES)
+
+
+def strict_utf8(content: bytes) -> str:
+    """An extractor for plain text, which fails on any byte sequence that is not UTF-8."""
+    return content.decode()
 
 
 def extract_text(content: ColumnOrName, extractor: Extractor | None = None) -> Column:

@@ -18,10 +18,11 @@ from tests.helpers import assert_same_rows, executed_plan
 PAIR = "name string, value double"
 
 
-def test_new_rows_keep_repeats_and_match_nulls(spark):
+@pytest.mark.parametrize("scope", [(), ["name"]])
+def test_new_rows_keep_repeats_and_match_nulls(spark, scope):
     incoming = [("a", None), ("b", 1.0), ("b", 1.0), ("c", 2.0), ("c", 2.0), ("B", 1.0), ("z", 0.0)]
     stored = spark.createDataFrame([("a", math.nan), ("b", 1.0), ("z", -0.0)], PAIR)
-    assert_same_rows(new_rows(spark.createDataFrame(incoming, PAIR), stored), incoming[3:6])
+    assert_same_rows(new_rows(spark.createDataFrame(incoming, PAIR), stored, scope), incoming[3:6])
 
 
 def test_new_rows_align_types_and_carry_extra_columns(spark):
@@ -59,6 +60,14 @@ def test_narrowing_matches_scopes_of_different_types(spark):
     assert_same_rows(incremental.narrowed_to(stored, incoming, ["site", "url"]), [(1, "a")])
 
 
+@pytest.mark.parametrize(("most_scopes", "rows_left"), [(3, 3), (2, 20), (1, 30)])
+def test_a_store_is_narrowed_by_what_can_be_broadcast(spark, monkeypatch, most_scopes, rows_left):
+    monkeypatch.setattr(incremental, "MOST_BROADCAST_SCOPES", most_scopes)
+    stored = spark.range(100).selectExpr("id DIV 10 AS year", "id")
+    narrowed = incremental.narrowed_to(stored, stored.where("id IN (20, 21, 40)"), ["year"], ["id"])
+    assert narrowed.count() == rows_left
+
+
 NAMES, VALUES = st.sampled_from(["a", "", None]), st.sampled_from([1.0, None])
 
 
