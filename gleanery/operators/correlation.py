@@ -5,22 +5,27 @@ series are dealt into blocks of bounded size, and each two blocks meet once, in
 their whole tile of the matrix from a few matrix products. Only wanted coefficients become rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from gleanery.operators.graphs import least_reachable
 from gleanery.operators.joins import join_on
 from gleanery.workspace import materialize
 
 SERIES_PER_BLOCK = 256
 # A variance that is this small a share of its sum of squares has lost too many digits.
 CANCELLATION = 1e-4
+TIE_DECIMALS = 9
+FIGURES = "n_days bigint, correlation double"
 
 
 def _two_pass(a: np.ndarray, b: np.ndarray) -> float:
@@ -58,57 +63,114 @@ def _matrix(points: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def correlations(
-    rows: DataFrame,
-    group: Sequence[str],
-    series: str,
-    day: str,
-    value: str,
-    *,
-    min_days: int,
-    at_least: float | None = None,
-    block_size: int = SERIES_PER_BLOCK,
-) -> DataFrame:
-    """The `correlation` of each two series of a group over their `n_days` shared days.
-
-    `rows` has one row per series and day. `source` is the lesser series and `target` the greater.
-    Pairs with fewer than `min_days` shared days, or below `at_least`, give no row; the correlation
-    is null if either series is constant on those days.
+class Tile(NamedTuple):
+    """The pairs of one tile that share enough days, as places `a` and `b` in the sorted `names`."""
+
+    names: pa.Array
+    a: np.ndarray
+    b: np.ndarray
+    days: np.ndarray
+    correlation: np.ndarray
+
+
+@dataclass(frozen=True)
+class Correlations:
+    """The correlations among each group's series, over the days that two of them share.
+
+    `rows` has one row per series and day. Pairs with fewer than `min_days` shared days have no
+    correlation, and it is null if either series is constant on those days.
     """
-    point = F.struct(F.unix_date(day).alias("day"), F.col(value).alias("value"))
-    packed = materialize(
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*group, F.col(series).alias("name"))
-        .agg(F.collect_list(point).alias("points"))
-        .where(F.size("points") >= min_days)
-    )
-    sizes = packed.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    tiles = (
-        join_on(packed, sizes, group)
-        .withColumn("block", F.pmod(F.xxhash64("name"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-    ends = [StructField(end, rows.schema[series].dataType) for end in ("source", "target")]
-    figures = StructType.fromDDL("n_days bigint, correlation double")
-    schema = StructType([*(rows.schema[name] for name in group), *ends, *figures])
-    arrow_schema = to_arrow_schema(schema)
-
-    def correlate_tile(key, tile):
-        *group_key, low, high = key
-        blocks, matrix = tile["block"].to_numpy(), _matrix(tile["points"])
-        left, right = np.flatnonzero(blocks == low.as_py()), np.flatnonzero(blocks == high.as_py())
-        days, result = correlate_rows(matrix[left], matrix[right], min_days)
-        wanted = days >= min_days if at_least is None else (days >= min_days) & (result >= at_least)
-        i, j = np.nonzero(np.triu(wanted, 1) if low == high else wanted)
-        names = [tile["name"].take(left[i]), tile["name"].take(right[j])]
-        columns = [
-            *(pa.repeat(part, len(i)) for part in group_key),
-            pc.min_element_wise(*names),
-            pc.max_element_wise(*names),
-            days[i, j],
-            pa.array(result[i, j], from_pandas=True),
-        ]
-        return pa.table(columns, schema=arrow_schema)
-
-    return tiles.groupBy(*group, "low", "high").applyInArrow(correlate_tile, schema)
+
+    rows: DataFrame
+    group: Sequence[str]
+    series: str
+    day: str
+    value: str
+    min_days: int
+    block_size: int = SERIES_PER_BLOCK
+
+    def pairs(self) -> DataFrame:
+        """A row for each two series, the lesser as `source`. Their number grows quadratically."""
+
+        def every_pair(tile: Tile):
+            ends = np.minimum(tile.a, tile.b), np.maximum(tile.a, tile.b)
+            return *ends, tile.days, pa.array(tile.correlation, from_pandas=True)
+
+        return self._from_tiles(every_pair, FIGURES)
+
+    def strongest(self, how_many: int) -> DataFrame:
+        """For each `source`, the series that correlate most with it, numbered as `position`.
+
+        Coefficients that agree to nine decimals are tied, and then the lesser `target` leads.
+        """
+
+        def best_of(tile: Tile):
+            known = np.tile(np.flatnonzero(~np.isnan(tile.correlation)), 2)
+            is_reversed = np.arange(len(known)) >= len(known) // 2
+            a, b, strength = tile.a[known], tile.b[known], tile.correlation[known]
+            source, target = np.where(is_reversed, b, a), np.where(is_reversed, a, b)
+            order = np.lexsort((target, -strength.round(TIE_DECIMALS), source))
+            place = np.arange(len(order)) - np.searchsorted(source[order], source[order])
+            best = order[place < how_many]
+            return source[best], target[best], tile.days[known[best]], strength[best]
+
+        strength = F.round("correlation", TIE_DECIMALS)
+        by_strength = Window.partitionBy(*self.group, "source").orderBy(strength.desc(), "target")
+        best = self._from_tiles(best_of, FIGURES)
+        ranked = best.withColumn("position", F.row_number().over(by_strength))
+        return ranked.where(F.col("position") <= how_many)
+
+    def forest(self, at_least: float) -> DataFrame:
+        """The links of at least this strength in brief: at most a row per series and tile.
+
+        The edges from `source` to `target` connect the same series as all the links would, and the
+        `n_links` of a source add up to its number of links.
+        """
+
+        def spanning(tile: Tile):
+            is_link = tile.correlation >= at_least
+            a, b = tile.a[is_link], tile.b[is_link]
+            linked, degrees = np.unique(np.concatenate([a, b]), return_counts=True)
+            return linked, least_reachable(len(tile.names), a, b)[linked], degrees
+
+        return self._from_tiles(spanning, "n_links bigint")
+
+    def _tiled_series(self) -> DataFrame:
+        point = F.struct(F.unix_date(self.day).alias("day"), F.col(self.value).alias("value"))
+        packed = materialize(
+            self.rows.where(F.col(self.value).isNotNull())
+            .groupBy(*self.group, F.col(self.series).alias("name"))
+            .agg(F.collect_list(point).alias("points"))
+            .where(F.size("points") >= self.min_days)
+        )
+        blocks = F.ceil(F.count("*") / self.block_size).alias("blocks")
+        return (
+            join_on(packed, packed.groupBy(*self.group).agg(blocks), self.group)
+            .withColumn("block", F.pmod(F.xxhash64("name"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        )
+
+    def _from_tiles(self, report: Callable[[Tile], Sequence], figures: str) -> DataFrame:
+        """The rows that `report` makes of each tile: two places among its names, and `figures`."""
+        given, min_days = self.rows.schema, self.min_days
+        ends = [StructField(end, given[self.series].dataType) for end in ("source", "target")]
+        keys = [given[name] for name in self.group]
+        schema = StructType([*keys, *ends, *StructType.fromDDL(figures)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def correlate_tile(key, series):
+            *group_key, low, high = key
+            series = series.sort_by("name")
+            blocks, matrix = series["block"].to_numpy(), _matrix(series["points"])
+            left, right = (np.flatnonzero(blocks == block.as_py()) for block in (low, high))
+            days, result = correlate_rows(matrix[left], matrix[right], min_days)
+            i, j = np.nonzero(np.triu(days >= min_days, 1) if low == high else days >= min_days)
+            tile = Tile(series["name"], left[i], right[j], days[i, j], result[i, j])
+            source, target, *values = report(tile)
+            repeated = [pa.repeat(part, len(source)) for part in group_key]
+            names = [tile.names.take(source), tile.names.take(target)]
+            return pa.table([*repeated, *names, *values], schema=arrow_schema)
+
+        tiles = self._tiled_series().groupBy(*self.group, "low", "high")
+        return tiles.applyInArrow(correlate_tile, schema)

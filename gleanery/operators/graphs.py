@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,18 @@ Edges = list[tuple]
 STEPS_BETWEEN_MERGES = 16
 
 
+def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: for nodes 0 to `size` - 1, linked from `a` to `b`, the least each reaches."""
+    least = np.arange(size)
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least != least[least]).any():
+            least = least[least]
+        is_apart = least[a] != least[b]
+        a, b = least[a[is_apart]], least[b[is_apart]]
+    return least
+
+
 def _walk(neighbours: dict, start) -> dict:
     """The least number of steps to each node that can be reached from `start`."""
     depths, queue = {start: 0}, [start]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gleanery.operators.clustering import k_means
-from gleanery.operators.correlation import correlations
+from gleanery.operators.correlation import Correlations
 from gleanery.operators.nearest import nearest
 from gleanery.operators.regression import fit_lines, least_squares
 from gleanery.operators.series import densify
@@ -54,9 +54,15 @@ def test_correlations_do_not_depend_on_the_tiling(spark, block_size):
             expected.append((1, a, b, len(shared), value))
     rows = [(1, name, *point) for name, points in series.items() for point in points.items()]
     table = spark.createDataFrame(rows, "site int, name string, day date, value double")
-    options = {"min_days": 10, "block_size": block_size}
-    found = correlations(table, ["site"], "name", "day", "value", **options)
-    assert_same_rows(found, expected)
+    found = Correlations(table, ["site"], "name", "day", "value", 10, block_size)
+    assert_same_rows(found.pairs(), expected)
+    known = [(value, a, b) for _, a, b, _, value in expected if value is not None]
+    partners = grouped(known + [(value, b, a) for value, a, b in known], lambda row: row[1])
+    best = [(a, b) for own in partners.values() for _, a, b in sorted(own)[-2:]]
+    assert_same_rows(found.strongest(2).select("source", "target"), best)
+    degrees = {name: sum(row[0] >= 0.2 for row in own) for name, own in partners.items()}
+    counted = found.forest(0.2).groupBy("source").sum("n_links")
+    assert_same_rows(counted, [entry for entry in degrees.items() if entry[1]])
 
 
 def test_k_means_finds_clusters_of_very_different_size(spark):
@@ -67,6 +73,19 @@ def test_k_means_finds_clusters_of_very_different_size(spark):
     assert k_means(table, ["x", "y"], 4, "found").where("truth != found").isEmpty()
 
 
+def test_k_means_finds_two_families_of_five_among_200_000_points(spark):
+    truth = "CASE WHEN id < 5 THEN 1 WHEN id < 10 THEN 4 ELSE 2 + id % 2 END AS truth"
+    x = "element_at(array(-300, 0, 10, 300), int(truth)) + sin(id) AS x"
+    table = spark.range(200_010).selectExpr(truth, x, "x + cos(7 * id) AS y")
+    assert k_means(table, ["x", "y"], 4, "found").where("truth != found").isEmpty()
+
+
+def test_k_means_tells_apart_points_that_share_a_grid_cell(spark):
+    table = spark.createDataFrame([(1.0,), (1.000001,), (1.000002,), (50.0,)], "x double")
+    clustered = sorted(k_means(table, ["x"], 4, "cluster").collect())
+    assert [row.cluster for row in clustered] == [1, 2, 3, 4]
+
+
 def test_k_means_with_few_distinct_points_and_a_constant_feature(spark):
     table = spark.createDataFrame([(9.0, 0.1), (1.0, 0.1), (9.0, 0.1)], "x double, y double")
     expected = [(9.0, 0.1, 2), (1.0, 0.1, 1), (9.0, 0.1, 2)]
