@@ -8,15 +8,16 @@ from gleanery.functions.numbers import to_number
 from gleanery.functions.strings import add_suffix, render_template, split_measure_unit, trim
 from gleanery.operators import grids
 from gleanery.operators.clustering import k_means
-from gleanery.operators.joins import flag_matched, join_on
+from gleanery.operators.joins import flag_matched, join_on, unmatched
 from gleanery.operators.rows import compute_once, explode_numbered
 from gleanery.plans.runs import Outputs
 from gleanery.sources import fetch_log
 from gleanery.sources.csv_text import csv_failure, csv_grid
+from gleanery.sources.fetch import DEFAULT_PAUSE, Source, request_all
 from gleanery.sources.grid_type import GRID
 from gleanery.sources.html_tables import html_tables
 from gleanery.sources.tables import read_table
-from gleanery.stores import CsvStore, RunLog
+from gleanery.stores import CsvStore, RunLog, Store
 from gleanery.workspace import materialize, spread
 
 # The condensate grades, which are always loaded; every other grade is a crude.
@@ -33,7 +34,8 @@ GRADE = ("site_id", "acronym")
 GRADE_TABLES = f"site_id bigint, tables array<{GRID}>"
 RECORD = ("site_id", "acronym", "record_no")
 FIELD = ("column_name", "field_text")
-MOST_WIDE_COLUMNS = 2000
+# Spark cannot read back a CSV table that is much wider than this.
+MOST_WIDE_COLUMNS = 20_000
 
 
 def grade_tables(listing_pages: DataFrame) -> DataFrame:
@@ -85,17 +87,6 @@ def assay_fields(files: DataFrame) -> DataFrame:
     return named.drop("row_no", "col_no", "header", "row_key", "cell_text")
 
 
-def _column_labels() -> Column:
-    """A file's headers, with blank and repeated ones numbered so that no field is lost."""
-
-    def label(name: Column, number: Column) -> Column:
-        is_first = F.array_position("header", name) == number + 1
-        numbered = F.concat_ws(" ", name, F.concat(F.lit("#"), number))
-        return F.when(is_first, name).otherwise(numbered)
-
-    return F.transform("header", label)
-
-
 def _distinct_names(labels: list[str]) -> list[str]:
     """Number the labels that differ from an earlier one only in case, which Spark ignores."""
     names: dict[str, str] = {}
@@ -109,14 +100,14 @@ def _distinct_names(labels: list[str]) -> list[str]:
 def wide_table(files: DataFrame) -> DataFrame:
     """The records of usable `files` with the union of their columns, matched by name.
 
-    With more different headers than a table can sensibly have, the fields come in long form.
+    It is a ValueError if there are more different headers than a table can have.
     """
-    labelled = fetch_log.accepted(files).withColumn("header", _column_labels())
+    labelled = fetch_log.accepted(files).withColumn("header", grids.unique_headers(F.col("header")))
     uses = labelled.select(F.posexplode("header").alias("place", "label"))
     places = uses.groupBy("label").agg(F.avg("place").alias("place"))
     labels = [row.label for row in places.orderBy("place", "label").take(MOST_WIDE_COLUMNS + 1)]
     if len(labels) > MOST_WIDE_COLUMNS:
-        return assay_fields(files).select(*RECORD, *FIELD)
+        raise ValueError(f"the assay files have over {MOST_WIDE_COLUMNS} different headers")
     fields = {f"field_{number}": label for number, label in enumerate(labels)}
     records = grids.pick_columns(labelled, **fields).withColumn("record_no", F.col("row_no") + 1)
     return records.select(*RECORD, *fields).toDF(*_distinct_names([*RECORD, *labels]))
@@ -136,6 +127,30 @@ def combine_assays(
     return fields.select("site_id", "grade_class", "acronym", "record_no", *FIELD)
 
 
+def assay_requests(listing_pages: DataFrame) -> DataFrame:
+    """The request for each grade's file, on the host of its site's page of grades."""
+    pages = fetch_log.good(fetch_log.of_kind(listing_pages, "grades"))
+    grades = grade_list(grade_tables(listing_pages)).drop("position").distinct()
+    located = join_on(grades, fetch_log.origins(pages), ["site_id"])
+    url = render_template("{base_url}" + PATH)
+    return located.select(*FILE, F.lit("assay").alias("kind"), url.alias("url"))
+
+
+def update_assays(
+    listing_pages: DataFrame,
+    source: Source,
+    landing: Store,
+    folder: str,
+    log: RunLog,
+    pause: float = DEFAULT_PAUSE,
+) -> DataFrame:
+    """Fetch the grades' files that the log `landing` lacks, and then `combine_assays`."""
+    missing = unmatched(assay_requests(listing_pages), landed_assays(landing.read_or_empty()), FILE)
+    answers = request_all(missing, source, landing, pause)
+    log.write_list("failed_requests", fetch_log.failures(answers))
+    return combine_assays(listing_pages, landing.read_or_empty(), folder, log)
+
+
 def profile_grades(files: DataFrame) -> DataFrame:
     """Counts, range, mean and latest value of each measure of each grade, given one file each."""
     records = grids.pick_columns(fetch_log.accepted(files), sampled=SAMPLE_DATE).select(

@@ -17,10 +17,11 @@ from gleanery.functions.markup import page_date
 from gleanery.functions.numbers import page_number
 from gleanery.functions.strings import strip_symbols
 from gleanery.operators import grids
-from gleanery.operators.joins import join_on, unmatched
+from gleanery.operators.joins import flag_matched, join_on, unmatched
 from gleanery.operators.rows import compute_once, explode_numbered
 from gleanery.plans.runs import RUN_DATE, RUN_DATES, Outputs
 from gleanery.sources import fetch_log
+from gleanery.sources.fetch import DEFAULT_PAUSE, Source, request_all
 from gleanery.sources.fetch_log import ADDRESS
 from gleanery.sources.html_tables import html_table
 from gleanery.sources.tables import read_table
@@ -33,11 +34,13 @@ BULLETIN_PRICES = (
 )
 # The part of an address that names the day, with month and day unpadded.
 PATH_FORMAT = "'/report/'yyyy/M/d/"
+PRICE_PAGE = "prices/"
 DAY_IN_PATH = "/report/([0-9]{4}/[1-9][0-9]?/[1-9][0-9]?)(?=/)"
 # Labels of rows that head a section of the price table.
 SECTION_LABEL = "Expressed as a basis to WTI"
 SECTION_LABEL_END = "Today @ 10:00 AM MST"
 TRIAL_DAYS = 5
+SITE_DAY = ("site_id", "day")
 
 
 @dataclass(frozen=True)
@@ -62,24 +65,34 @@ class Schedule:
         return is_past & calendars.is_business_day(day, self.holidays)
 
 
+def by_named_day(pages: DataFrame) -> DataFrame:
+    """Each row once for every `day` that its address names."""
+    named = F.array_distinct(F.regexp_extract_all("url", F.lit(DAY_IN_PATH), 1))
+    return pages.withColumn("day", F.explode(named)).withColumn("day", to_date("day", "yyyy/M/d"))
+
+
 def _by_requested_day(pages: DataFrame, schedule: Schedule, run_date: date) -> DataFrame:
     """The fetches whose address names an expected day, once for each such `day`."""
-    named = F.array_distinct(F.regexp_extract_all("url", F.lit(DAY_IN_PATH), 1))
-    dated = pages.withColumn("day", F.explode(named)).withColumn("day", to_date("day", "yyyy/M/d"))
-    return dated.where(schedule.expects(F.col("day"), run_date))
+    return by_named_day(pages).where(schedule.expects(F.col("day"), run_date))
+
+
+def _stored_pages(store: Store) -> DataFrame:
+    """The address and `day` of each stored bulletin, from a single pass over the store."""
+    rows = store.read_or_empty().select(*ADDRESS, F.col("bulletin_date").alias("day"))
+    return materialize(rows.distinct())
 
 
 def due_pages(
-    pages: DataFrame, stored: DataFrame, run_date: date, schedule: Schedule = Schedule()
+    pages: DataFrame, store: Store, run_date: date, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """The best fetch of each address whose day and address are both missing from the store."""
     seen = fetch_log.made_before(pages, run_date)
-    requested = _by_requested_day(seen.select(*ADDRESS), schedule, run_date)
-    stored_days = stored.withColumnRenamed("bulletin_date", "day")
-    due = unmatched(unmatched(requested, stored_days, ["site_id", "day"]), stored, ADDRESS)
-    # Once Spark knows that few addresses are due, it picks them out without shuffling the log.
-    addresses = materialize(due.select(*ADDRESS).distinct())
-    return fetch_log.current_or_failed(join_on(seen, addresses, ADDRESS, "left_semi"))
+    due = _by_requested_day(seen, schedule, run_date)
+    if store.exists():
+        stored, asked = _stored_pages(store), due.select("fetch_id", *ADDRESS, "day")
+        lacking = unmatched(unmatched(asked, stored, SITE_DAY), stored, ADDRESS)
+        due = fetch_log.picked(seen, lacking.select("fetch_id"))
+    return fetch_log.current_or_failed(due.drop("day"))
 
 
 def read_bulletins(pages: DataFrame) -> DataFrame:
@@ -119,13 +132,58 @@ def load_bulletins(
     pages: DataFrame, store: Store, run_date: date, log: RunLog, schedule: Schedule = Schedule()
 ) -> None:
     """Append the days that the store lacks. Pages that fail are listed, and stay due."""
-    due = due_pages(pages, store.read_or_empty(), run_date, schedule)
+    due = due_pages(pages, store, run_date, schedule)
     with cached(read_bulletins(due)) as bulletins:
         failed = fetch_log.rejects(bulletins).withColumn("run_date", F.lit(run_date))
         log.write_list("rejects", failed)
         log.record("bulletins", run_date=run_date, rows_added=store.append(price_rows(bulletins)))
 
 
+def catch_up(
+    sites: DataFrame,
+    holidays: DataFrame,
+    source: Source,
+    landing: Store,
+    store: Store,
+    run_date: date,
+    log: RunLog,
+    first_day: date = Schedule.first_day,
+    pause: float = DEFAULT_PAUSE,
+) -> DataFrame:
+    """Request and append the weekdays that the store lacks, and account for every weekday.
+
+    `sites` has the `base_url` of each `site_id`, and `holidays` each site's closed `day`. A day
+    that fails or gives no rows stays due for the next run.
+    """
+    stored = _stored_pages(store)
+    weekdays = sites.withColumn("day", F.explode(calendars.business_days(first_day, run_date)))
+    days = flag_matched(weekdays, holidays, SITE_DAY, "is_holiday")
+    days = materialize(flag_matched(days, stored.union(by_named_day(stored)), SITE_DAY, "is_held"))
+    url = F.concat("base_url", F.date_format("day", PATH_FORMAT), F.lit(PRICE_PAGE))
+    due = days.where("NOT is_holiday AND NOT is_held").withColumn("url", url)
+    answers = request_all(due, source, landing, pause).withColumn("is_good", fetch_log.is_good())
+    bulletins = materialize(read_bulletins(answers))
+    log.write_list("failed_requests", fetch_log.rejects(bulletins))
+    rows = price_rows(bulletins)
+    log.record("bulletins", run_date=run_date, rows_added=store.append(rows))
+
+    added = rows.groupBy(*ADDRESS).agg(F.count("*").alias("n_added"))
+    results = join_on(bulletins.select(*ADDRESS, "is_good"), added, ADDRESS, "left")
+    outcome = (
+        F.when(F.col("is_holiday"), "holiday")
+        .when(F.col("is_held"), "stored")
+        .when(F.col("n_added") > 0, "loaded")
+        .when(F.col("is_good"), "empty")
+        .otherwise("failed")
+    )
+    return join_on(days, by_named_day(results), SITE_DAY, "left").select(
+        "site_id",
+        F.col("day").alias("business_day"),
+        outcome.alias("outcome"),
+        F.zeroifnull("n_added").alias("n_added"),
+    )
+
+
 def missing_days(pages: DataFrame, run_date: date, schedule: Schedule = Schedule()) -> DataFrame:
     """Each site's expected days without a good fetch; the newest few are marked `in_trial`."""
     tried = _by_requested_day(pages, schedule, run_date).select(
@@ -157,18 +215,25 @@ def daily_bulletin_load(
     data_dir: str,
     out_dir: str | None = None,
     run_dates: Sequence[date] = RUN_DATES,
+    holidays: Sequence[date] = Schedule.holidays,
+    first_day: date = Schedule.first_day,
 ) -> DataFrame:
     """Fill the missing business days of the bulletin store on each run date, and return it."""
     outputs = Outputs(spark, out_dir)
     store = outputs.csv("bulletin_prices", BULLETIN_PRICES)
     pages = read_table(spark, data_dir, "bulletin_pages")
     for run_date in run_dates:
-        load_bulletins(pages, store, run_date, outputs.log)
+        load_bulletins(pages, store, run_date, outputs.log, Schedule(first_day, holidays))
     return store.read()
 
 
 def bulletin_missing_days(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    holidays: Sequence[date] = Schedule.holidays,
+    first_day: date = Schedule.first_day,
 ) -> DataFrame:
     """List the business days without a landed bulletin, with the path to request."""
-    return missing_days(read_table(spark, data_dir, "bulletin_pages"), run_date)
+    pages = read_table(spark, data_dir, "bulletin_pages")
+    return missing_days(pages, run_date, Schedule(first_day, holidays))

@@ -1,20 +1,25 @@
 """What the public writes to a regulator: the free text of form letters, and its words."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import prose, urls
 from gleanery.functions.prose import STOP_WORDS
-from gleanery.functions.strings import decode_text
 from gleanery.operators import terms
+from gleanery.operators.joins import join_on
 from gleanery.operators.rows import compute_once, explode_numbered
 from gleanery.operators.topics import topic_mix
-from gleanery.plans.runs import Outputs
+from gleanery.plans.filings import FILE, download_letters, letter_archive
+from gleanery.plans.runs import PREVIOUS_RUN_DATE, Outputs
 from gleanery.sources import fetch_log
+from gleanery.sources.documents import Extractor, extract_text, strict_utf8
+from gleanery.sources.fetch import DEFAULT_PAUSE, ReplaySource, Source
 from gleanery.sources.tables import read_table
-from gleanery.workspace import spread
+from gleanery.stores import RunLog, Store
+from gleanery.workspace import materialize, spread
 
 # The line of the form after which people write freely.
 MARKER = "Comment:"
@@ -24,10 +29,21 @@ DOMINANT_SHARE = 0.0015  # Of all occurrences of terms.
 TOPICS = 6
 
 
-def read_letters(filings: DataFrame, marker: str = MARKER) -> DataFrame:
-    """Each current letter with the `sections` that follow its marker lines."""
-    letters = spread(fetch_log.current(fetch_log.of_kind(filings, "letter")))
-    cut = compute_once(letters, sections=prose.extract_sections(decode_text("body"), marker))
+def cut_sections(
+    files: DataFrame, content: str, extractor: Extractor | None = None, marker: str = MARKER
+) -> DataFrame:
+    """Replace `content` by the `sections` after its marker lines, or by the extractor's `error`."""
+    read = compute_once(spread(files), extracted=extract_text(content, extractor))
+    cut = compute_once(read, sections=prose.extract_sections("extracted.text", marker))
+    return cut.withColumn("error", F.col("extracted.error")).drop(content, "extracted")
+
+
+def read_letters(
+    filings: DataFrame, marker: str = MARKER, extractor: Extractor | None = None
+) -> DataFrame:
+    """Each current letter with its `sections`; null where the `extractor` fails."""
+    letters = fetch_log.current(fetch_log.of_kind(filings, "letter"))
+    cut = cut_sections(letters, "body", extractor, marker)
     return cut.select("fetch_id", "site_id", urls.file_name("url").alias("file_name"), "sections")
 
 
@@ -37,18 +53,64 @@ def section_rows(letters: DataFrame) -> DataFrame:
     return sections.select("fetch_id", "section_no", "site_id", "section_text")
 
 
-def comment_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_letter_terms(
+    listing_pages: DataFrame,
+    archive: Store,
+    source: Source,
+    extractor: Extractor,
+    log: RunLog,
+    pause: float = DEFAULT_PAUSE,
+    stop_words: Sequence[str] = STOP_WORDS,
+    n_terms: int = CLOUD_TERMS,
+) -> DataFrame:
+    """Download the linked letters that `archive` lacks, and rank the words of all that it holds.
+
+    A file on which `extractor` fails is listed and counted, and the others are not affected.
+    """
+    download_letters(listing_pages, archive, source, log, pause)
+    files = archive.read_or_empty().select(*FILE, "content")
+    letters = materialize(cut_sections(files, "content", extractor))
+    log.write_list("failed_files", letters.where("error IS NOT NULL").select(*FILE, "error"))
+    texts = letters.select("site_id", F.array_join("sections", " ").alias("text"))
+    counts = terms.document_frequencies(texts, "text", ["site_id"], stop_words)
+    top = terms.top_terms(counts, ["site_id"], n_terms)
+    sizes = letters.groupBy("site_id").agg(
+        F.count("*").alias("n_files"), F.count("error").alias("n_failed")
+    )
+    return top.withColumnRenamed("n_documents", "n_letters").join(sizes, "site_id")
+
+
+def letter_archive_terms(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    previous_run: date = PREVIOUS_RUN_DATE,
+    extractor: Extractor = strict_utf8,
+) -> DataFrame:
+    """Complete the letter archive, replaying logged answers, and write each site's top words."""
+    outputs, filings = Outputs(spark, out_dir), read_table(spark, data_dir, "filings")
+    archive = letter_archive(outputs, filings, previous_run)
+    pages = read_table(spark, data_dir, "listing_pages")
+    top = update_letter_terms(pages, archive, ReplaySource(filings), extractor, outputs.log, 0)
+    return outputs.publish("letter_terms", top)
+
+
+def comment_sections(
+    spark: SparkSession, data_dir: str, extractor: Extractor | None = None
+) -> DataFrame:
     """Cut the comments out of form letters: the lines after each marker, up to an empty line."""
-    return section_rows(read_letters(read_table(spark, data_dir, "filings")))
+    return section_rows(read_letters(read_table(spark, data_dir, "filings"), extractor=extractor))
 
 
-def comment_text_by_letter(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_text_by_letter(
+    spark: SparkSession, data_dir: str, extractor: Extractor | None = None
+) -> DataFrame:
     """Give each letter one lower-case comment text, null where no comment was found."""
-    return read_letters(read_table(spark, data_dir, "filings")).select(
+    return read_letters(read_table(spark, data_dir, "filings"), extractor=extractor).select(
         "fetch_id",
         "site_id",
         "file_name",
-        F.size("sections").alias("n_sections"),
+        F.array_size("sections").alias("n_sections"),
         prose.join_sections("sections").alias("comment_text"),
     )
 
@@ -59,28 +121,36 @@ def comment_top_terms(
     out_dir: str | None = None,
     stop_words: Sequence[str] = STOP_WORDS,
     n_terms: int = CLOUD_TERMS,
+    extractor: Extractor | None = None,
 ) -> DataFrame:
     """Write the most frequent words of each site's comments, weighted for a word cloud."""
-    sections = comment_sections(spark, data_dir)
+    sections = comment_sections(spark, data_dir, extractor)
     counts = terms.term_counts(sections, "section_text", ["site_id"], stop_words)
     top = terms.top_terms(counts, ["site_id"], n_terms)
     return Outputs(spark, out_dir).publish("comment_terms", top)
 
 
-def frequent_comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_comment_terms(
+    spark: SparkSession, data_dir: str, extractor: Extractor | None = None
+) -> DataFrame:
     """Find the words that dominate all sites' comments, with their counts and the total."""
-    counts = terms.term_counts(comment_sections(spark, data_dir), "section_text")
+    counts = terms.term_counts(comment_sections(spark, data_dir, extractor), "section_text")
     return terms.dominant_terms(counts, DOMINANT_SHARE).withColumnRenamed("n", "estimate")
 
 
-def comment_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_phrases(
+    spark: SparkSession, data_dir: str, extractor: Extractor | None = None
+) -> DataFrame:
     """Find the two-word phrases that occur in comments far more often than chance would give."""
-    return terms.phrases(comment_sections(spark, data_dir), "section_text", MIN_PHRASE_SCORE)
+    sections = comment_sections(spark, data_dir, extractor)
+    return terms.phrases(sections, "section_text", MIN_PHRASE_SCORE)
 
 
-def comment_topics(spark: SparkSession, data_dir: str, n_topics: int = TOPICS) -> DataFrame:
+def comment_topics(
+    spark: SparkSession, data_dir: str, n_topics: int = TOPICS, extractor: Extractor | None = None
+) -> DataFrame:
     """Learn the themes of the comments: each theme's top words, and its share of each letter."""
-    letters = comment_text_by_letter(spark, data_dir).select("fetch_id", "site_id", "comment_text")
+    letters = comment_text_by_letter(spark, data_dir, extractor).drop("file_name", "n_sections")
     return topic_mix(letters, "comment_text", n_topics)
 
 

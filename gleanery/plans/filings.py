@@ -13,7 +13,7 @@ from gleanery.plans.listings import anchors
 from gleanery.plans.runs import PREVIOUS_RUN_DATE, RUN_DATE, Outputs
 from gleanery.sources import documents, fetch_log
 from gleanery.sources.documents import Extractor
-from gleanery.sources.fetch import DEFAULT_PAUSE, ReplaySource, Source, fetch
+from gleanery.sources.fetch import DEFAULT_PAUSE, ReplaySource, Source, fetch, request_all
 from gleanery.sources.pdf import simple_pdf_text
 from gleanery.sources.tables import read_table
 from gleanery.stores import RunLog, Store
@@ -27,7 +27,11 @@ QUARTERLY_PATH = "/quarterly-result/{report_year}/{file_name}"
 LETTER_MARK = "LetterofComment"
 
 FILE = ("site_id", "file_name")
-ARCHIVE = "site_id bigint, file_name string, url string, content binary"
+# Size and digest are stored, so that reporting on an archive never reads its contents.
+ARCHIVE = (
+    "site_id bigint, file_name string, url string, n_bytes bigint, sha256 string, content binary"
+)
+PDF_SIGNATURE = b"%PDF-"
 # File systems limit a name to about 255 bytes, so longer ones continue in a subfolder.
 LONGEST_NAME = 200
 
@@ -37,10 +41,15 @@ def named(filings: DataFrame, kind: str) -> DataFrame:
     return fetch_log.of_kind(filings, kind).withColumn("file_name", urls.file_name("url"))
 
 
+def _as_files(fetches: DataFrame) -> DataFrame:
+    described = {"n_bytes": F.length("body").cast("bigint"), "sha256": F.sha2("body", 256)}
+    return fetches.withColumns(described).withColumnRenamed("body", "content")
+
+
 def archive_fetches(fetches: DataFrame, archive: Store) -> int:
     """Archive the latest good copy of each file that the archive lacks; never an error page."""
     missing = unmatched(fetch_log.good(fetches), archive.read_or_empty(), FILE)
-    return archive.append(fetch_log.latest(missing, per=FILE).withColumnRenamed("body", "content"))
+    return archive.append(_as_files(fetch_log.latest(missing, per=FILE)))
 
 
 def expected_quarters(sites: DataFrame, run_date: date) -> DataFrame:
@@ -63,15 +72,39 @@ def archive_quarterlies(
     expected = expected_quarters(fetches, run_date)
     wanted = join_on(fetches, expected.select(*FILE), FILE, "left_semi")
     log.record("quarterlies", files_added=archive_fetches(wanted, archive))
-    held = archive.read_or_empty().selectExpr(
-        *FILE, "url", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256"
-    )
+    held = archive.read_or_empty().select(*FILE, "url", "n_bytes", "sha256")
     outcome = F.when(held.url.isNotNull(), "archived").when(F.col("was_tried"), "failed")
     return join_on(flag_matched(expected, fetches, FILE, "was_tried"), held, FILE, "left").select(
         *expected.columns, outcome.otherwise("missing").alias("outcome"), "url", "n_bytes", "sha256"
     )
 
 
+def quarterly_requests(
+    sites: DataFrame, filings: DataFrame, run_date: date, path: str = QUARTERLY_PATH
+) -> DataFrame:
+    """The request for each report that `filings` lack; `sites` has each site's `base_url`."""
+    landed = fetch_log.good(named(filings, "quarterly"))
+    missing = unmatched(expected_quarters(sites, run_date), landed, FILE)
+    request = {"url": render_template("{base_url}" + path), "kind": F.lit("quarterly")}
+    return join_on(missing, sites, ["site_id"]).withColumns(request).drop("base_url")
+
+
+def update_quarterlies(
+    sites: DataFrame,
+    source: Source,
+    landing: Store,
+    archive: Store,
+    run_date: date,
+    log: RunLog,
+    pause: float = DEFAULT_PAUSE,
+) -> DataFrame:
+    """Fetch the reports that the log `landing` lacks, and then `archive_quarterlies`."""
+    missing = quarterly_requests(sites, landing.read_or_empty(), run_date)
+    answers = request_all(missing, source, landing, pause)
+    log.write_list("failed_requests", fetch_log.failures(answers))
+    return archive_quarterlies(landing.read_or_empty(), archive, run_date, log)
+
+
 def linked_letters(listing_pages: DataFrame) -> DataFrame:
     """Each letter that the current proceeding pages link to, with one `url` and `n_links`."""
     pages = fetch_log.current(fetch_log.of_kind(listing_pages, "proceeding"))
@@ -95,9 +128,9 @@ def download_letters(
     reason = fetch_log.request_failure().alias("reason")
     failed = answers.where(~fetch_log.is_good()).select(*FILE, "url", reason, "error")
     log.write_list("failed_downloads", failed)
-    downloaded = fetch_log.good(answers).withColumnRenamed("body", "content")
+    downloaded = _as_files(fetch_log.good(answers))
     log.record("letters", files_added=archive.append(downloaded))
-    held = archive.read_or_empty().selectExpr(*FILE, "bigint(length(content)) AS n_bytes")
+    held = archive.read_or_empty().select(*FILE, "n_bytes")
     outcome = F.when(F.col("was_present"), "present").when(held.n_bytes.isNotNull(), "downloaded")
     return join_on(letters, held, FILE, "left").select(
         *linked.columns, outcome.otherwise("failed").alias("outcome"), "n_bytes"
@@ -171,11 +204,16 @@ def quarterly_work_list(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, path: str = QUARTERLY_PATH
 ) -> DataFrame:
     """List the addresses of the quarterly reports still to fetch, on the host each site uses."""
-    fetches = named(read_table(spark, data_dir, "filings"), "quarterly")
-    newest = fetch_log.latest(fetches.select("site_id", "url", *fetch_log.FETCH_ORDER), ["site_id"])
-    missing = unmatched(expected_quarters(fetches, run_date), fetch_log.good(fetches), FILE)
-    address = F.concat(urls.origin("url"), render_template(path))
-    return join_on(missing, newest, ["site_id"]).select(*missing.columns, address.alias("url"))
+    filings = read_table(spark, data_dir, "filings")
+    sites = fetch_log.origins(fetch_log.of_kind(filings, "quarterly"))
+    return quarterly_requests(sites, filings, run_date, path)
+
+
+def letter_archive(outputs: Outputs, filings: DataFrame, previous_run: date) -> Store:
+    """The job's archive of letters, holding at least those fetched before `previous_run`."""
+    archive = outputs.parquet("letters", ARCHIVE)
+    archive_fetches(fetch_log.made_before(named(filings, "letter"), previous_run), archive)
+    return archive
 
 
 def letter_download(
@@ -186,8 +224,7 @@ def letter_download(
 ) -> DataFrame:
     """Bring the letter archive of the previous run up to date, replaying the logged answers."""
     outputs, filings = Outputs(spark, out_dir), read_table(spark, data_dir, "filings")
-    archive = outputs.parquet("letters", ARCHIVE)
-    archive_fetches(fetch_log.made_before(named(filings, "letter"), previous_run), archive)
+    archive = letter_archive(outputs, filings, previous_run)
     pages = read_table(spark, data_dir, "listing_pages")
     return download_letters(pages, archive, ReplaySource(filings), outputs.log, pause=0)
 
@@ -198,11 +235,14 @@ def pdf_text_extract(
     out_dir: str | None = None,
     extractor: Extractor = simple_pdf_text,
 ) -> DataFrame:
-    """Extract the text of every quarterly report with `extractor`, listing the files that fail."""
+    """Extract the text of every PDF with `extractor`, listing the files that fail.
+
+    A quarterly report is always expected to be a PDF, and any other file is one if it begins so.
+    """
     outputs = Outputs(spark, out_dir)
-    fetches = named(read_table(spark, data_dir, "filings"), "quarterly")
-    reports = fetch_log.current(fetches, per=FILE)
-    files = reports.withColumnRenamed("body", "content")
+    fetches = read_table(spark, data_dir, "filings").withColumn("file_name", urls.file_name("url"))
+    is_pdf = (F.col("kind") == "quarterly") | F.startswith("body", F.lit(PDF_SIGNATURE))
+    files = _as_files(fetch_log.current(fetches, per=["kind", *FILE]).where(is_pdf))
     texts = outputs.publish("document_texts", document_texts(files, extractor))
     outputs.log.write_list("failed_files", texts.where("error IS NOT NULL").select(*FILE, "error"))
     return texts

@@ -31,23 +31,21 @@ def reconcile_months(observed: DataFrame) -> DataFrame:
     def price_if(frequency: str) -> Column:
         return F.when(F.col("frequency") == frequency, F.col("price"))
 
-    month = [*MARKET, "report", "month"]
-    dated = observed.withColumn("month", F.trunc("price_date", "month"))
-    finer = dated.where(F.col("frequency").isin(DAILY, WEEKLY))
-    means = finer.groupBy(*month).agg(
-        F.count(price_if(DAILY)).alias("n_daily"),
-        F.avg(price_if(DAILY)).alias("daily_mean"),
-        F.count(price_if(WEEKLY)).alias("n_weekly"),
-        F.avg(price_if(WEEKLY)).alias("weekly_mean"),
-    )
-    return (
-        dated.where(F.col("frequency") == MONTHLY)
-        .selectExpr(*month, "price_date", "price AS monthly_price")
-        .transform(join_on, means, month, "left")
-        .fillna({"n_daily": 0, "n_weekly": 0})
-        .withColumn("ratio", F.try_divide("monthly_price", F.coalesce("daily_mean", "weekly_mean")))
-        .drop("month")
+    # A month has at most one monthly observation for each of its days, which bounds the list.
+    monthly = F.struct("price_date", F.col("price").alias("monthly_price"))
+    means = {
+        "n_daily": F.count(price_if(DAILY)),
+        "daily_mean": F.avg(price_if(DAILY)),
+        "n_weekly": F.count(price_if(WEEKLY)),
+        "weekly_mean": F.avg(price_if(WEEKLY)),
+    }
+    months = observed.groupBy(*MARKET, "report", F.trunc("price_date", "month")).agg(
+        F.collect_list(F.when(F.col("frequency") == MONTHLY, monthly)).alias("published"),
+        *(mean.alias(name) for name, mean in means.items()),
     )
+    compared = months.select(*MARKET, "report", F.inline("published"), *means)
+    finer_mean = F.coalesce("daily_mean", "weekly_mean")
+    return compared.withColumn("ratio", F.try_divide("monthly_price", finer_mean))
 
 
 def find_outliers(stored: DataFrame) -> DataFrame:

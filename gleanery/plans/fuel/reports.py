@@ -14,18 +14,19 @@ from gleanery.functions.columns import lookup
 from gleanery.functions.numbers import to_number, without_commas
 from gleanery.functions.strings import render_template
 from gleanery.operators import grids
-from gleanery.operators.incremental import new_rows
+from gleanery.operators.incremental import narrowed_to, new_rows
 from gleanery.operators.joins import flag_matched, join_on
 from gleanery.operators.rows import compute_once, parameter_grid
 from gleanery.plans.fuel import prices
-from gleanery.plans.fuel.prices import DAILY, MONTHLY, PRICE_COLUMNS, WHOLESALE
+from gleanery.plans.fuel.prices import DAILY, MONTHLY, PRICE_COLUMNS, REPORT_SCOPE, WHOLESALE
 from gleanery.plans.runs import RUN_DATE, Outputs
 from gleanery.sources import fetch_log
+from gleanery.sources.fetch_log import ADDRESS
 from gleanery.sources.html_tables import html_table
 from gleanery.sources.tables import FUEL_PRICES, read_table
 from gleanery.sources.workbooks import sheet_grid
-from gleanery.stores import RunLog, Store
-from gleanery.workspace import cached, materialize, spread
+from gleanery.stores import PartitionedStore, RunLog, Store
+from gleanery.workspace import RowCounter, cached, materialize, spread
 
 # How the reports have been published over the years.
 FIRST_YEAR = 2000
@@ -152,51 +153,77 @@ def backfill_prices(fetches: DataFrame, target: Store, log: RunLog) -> None:
         log.write_list("rejects", fetch_log.rejects(reports))
         target.recreate()
         log.record("backfill", rows_added=target.append(price_rows(reports)))
-    per_report = target.read().groupBy(*fetch_log.ADDRESS).agg(F.count("*").alias("n_rows"))
+    per_report = target.read().groupBy(*ADDRESS).agg(F.count("*").alias("n_rows"))
     log.write_list("rows_per_report", per_report)
 
 
-def update_prices(fetches: DataFrame, store: Store, run_date: date, log: RunLog) -> None:
-    """Append what is new: this year's unseen rows, or all years for a site with nothing stored.
+def due_fetches(fetches: DataFrame, stored_sites: DataFrame, year: int) -> DataFrame:
+    """The best fetch of each report of `year`, and of every report of a site that is not stored.
 
-    Reports of other years are neither shuffled nor parsed, and only this year of the store is
-    compared.
+    A fetch of another year may supersede a due one, so all fetches of their addresses compete.
     """
-    stored = store.read_or_empty()
-    sites = materialize(stored.groupBy("site_id").agg(F.count("*").alias("n_stored")))
-    is_this_year = F.col("report_year") == run_date.year
-    is_due = is_this_year | F.col("n_stored").isNull()
-    due = fetch_log.current_where(join_on(fetches, sites, ["site_id"], "left"), is_due)
-    with cached(read_reports(due)) as reports:
+    is_due = (F.col("report_year") == year) | ~F.col("is_stored")
+    narrow = fetches.select("fetch_id", *ADDRESS, "report_year")
+    flagged = flag_matched(narrow, stored_sites, ["site_id"], "is_stored")
+    addresses = flagged.where(is_due).select(*ADDRESS, "is_stored").distinct()
+    chosen = join_on(narrow, addresses, ADDRESS).select("fetch_id", "is_stored")
+    return fetch_log.current_or_failed(fetch_log.picked(fetches, chosen)).where(is_due)
+
+
+def update_prices(fetches: DataFrame, store: Store, run_date: date, log: RunLog) -> DataFrame:
+    """Append and return what is new: this year's unseen rows, or all years for a new site.
+
+    Reports of other years are neither shuffled nor parsed, and only the stored rows of the
+    reports that were read are compared.
+    """
+    sites = materialize(store.read_or_empty().groupBy("site_id").count())
+    with cached(read_reports(due_fetches(fetches, sites, run_date.year))) as reports:
         log.write_list("rejects", fetch_log.rejects(reports))
-        scraped = price_rows(reports)
+        stored = narrowed_to(store.read_where("report_year", run_date.year), reports, REPORT_SCOPE)
+        rows = price_rows(reports).select(*PRICE_COLUMNS)
+        scraped = RowCounter(rows)
+        added = materialize(new_rows(scraped.rows, stored))
         log.record(
             "update",
-            rows_scraped=scraped.count(),
-            rows_stored=sites.agg(F.zeroifnull(F.sum("n_stored"))).first()[0],
-            rows_added=store.append(new_rows(scraped, stored.where(is_this_year))),
+            rows_scraped=scraped.total(rows.count),
+            rows_stored=sites.agg(F.zeroifnull(F.sum("count"))).first()[0],
+            rows_added=store.append(added),
         )
+    return added
+
+
+def _price_store(outputs: Outputs, name: str, history: DataFrame | None = None) -> Store:
+    """The price table, with a folder per year unless it is in a database; `history` starts it."""
+    if not outputs.database:
+        path = outputs.path(name)
+        return PartitionedStore(outputs.spark, path, FUEL_PRICES, "report_year", history)
+    table = outputs.table("fuel_prices", FUEL_PRICES, split_by="price_date")
+    if history and not table.exists():
+        table.append(history)
+    return table
 
 
 def fuel_prices_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Load every landed fuel report into one long typed price table, and return that table."""
-    outputs = Outputs(spark, out_dir)
-    table = outputs.parquet("fuel_prices", FUEL_PRICES)
+    outputs = Outputs(spark, out_dir, database)
+    table = _price_store(outputs, "fuel_prices")
     backfill_prices(read_table(spark, data_dir, "fuel_reports"), table, outputs.log)
     return table.read()
 
 
 def fuel_prices_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    database: str | None = None,
 ) -> DataFrame:
-    """Make the daily fuel run on a copy of the price history, and return the rows added to it."""
-    outputs = Outputs(spark, out_dir)
-    history = read_table(spark, data_dir, "fuel_history")
-    store = outputs.parquet("added_fuel_prices", FUEL_PRICES, origin=history)
-    update_prices(read_table(spark, data_dir, "fuel_reports"), store, run_date, outputs.log)
-    return store.read_written()
+    """Make the daily fuel run on a copy of the price history; return the rows that it added."""
+    outputs = Outputs(spark, out_dir, database)
+    store = _price_store(outputs, "added_fuel_prices", read_table(spark, data_dir, "fuel_history"))
+    return update_prices(read_table(spark, data_dir, "fuel_reports"), store, run_date, outputs.log)
 
 
 def fuel_report_work_list(

@@ -1,6 +1,6 @@
 """Looking after the scrapers: what to ask for again, who has gone quiet, whose layout changed."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,8 @@ from gleanery.operators.rows import union_sources
 from gleanery.plans import futures, refineries
 from gleanery.plans.runs import RUN_DATE
 from gleanery.sources import fetch_log
-from gleanery.sources.fetch_log import ADDRESS, FETCH_ORDER
-from gleanery.sources.tables import ADDRESSED_LOGS, FETCH_LOGS, read_table
+from gleanery.sources.fetch_log import FETCH_ORDER
+from gleanery.sources.tables import FETCH_LOGS, read_table
 
 # The headers that each loading job looks for. A futures page without one loads as nulls.
 EXPECTED_HEADERS = {
@@ -21,28 +21,32 @@ EXPECTED_HEADERS = {
 }
 
 
-def read_attempts(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
-    """The fetches of several logs without their bodies; `failure` is null for the good ones."""
-    columns = [*ADDRESS, *FETCH_ORDER, "http_status", fetch_log.request_failure().alias("failure")]
-    logs = {name: read_table(spark, data_dir, name).select(*columns) for name in names}
+def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches of all logs without their bodies; `failure` is null for the good ones.
+
+    A request parameter is null in the rows of the logs that do not have it.
+    """
+    failure = fetch_log.request_failure()
+    logs = {name: read_table(spark, data_dir, name) for name in FETCH_LOGS}
+    narrow = {name: log.withColumn("failure", failure).drop("body") for name, log in logs.items()}
     landed_at = F.when(F.col("failure").isNull(), F.col("fetched_at"))
-    return union_sources(logs).withColumn("landed_at", landed_at)
+    return union_sources(narrow).withColumn("landed_at", landed_at)
 
 
-def failing_addresses(attempts: DataFrame) -> DataFrame:
-    """The addresses whose last attempt failed, with when, if ever, each last landed."""
+def failing_requests(attempts: DataFrame) -> DataFrame:
+    """The requests whose last attempt failed, with when, if ever, each last landed."""
+    request = fetch_log.request_columns(attempts.drop("failure", "landed_at").columns)
     last = F.max_by(F.struct("fetched_at", "http_status", "failure"), F.struct(*FETCH_ORDER))
-    addresses = attempts.groupBy("source", *ADDRESS).agg(
+    requests = attempts.groupBy(*request).agg(
         F.count("failure").alias("n_failures"),
         last.alias("last"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    return addresses.where("last.failure IS NOT NULL").selectExpr(
-        "source",
-        *ADDRESS,
+    return requests.where("last.failure IS NOT NULL").selectExpr(
+        *request,
         "n_failures",
         "last.fetched_at AS last_tried_at",
-        "last.http_status",
+        "last.http_status AS last_http_status",
         "last.failure",
         "last_landed_at",
     )
@@ -76,13 +80,16 @@ def layouts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def fetch_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the addresses whose last request failed, as the work list for a retry."""
-    return failing_addresses(read_attempts(spark, data_dir, ADDRESSED_LOGS))
+    """List the requests that failed when last made, as the work list for a retry of each log.
+
+    Some have landed before, so give the retry a `since` date to have those made again as well.
+    """
+    return failing_requests(read_attempts(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Show how reliable each site's scrapers have been, and how long each has been silent."""
-    attempts = fetch_log.made_before(read_attempts(spark, data_dir, FETCH_LOGS), run_date)
+    attempts = fetch_log.made_before(read_attempts(spark, data_dir), run_date)
     return freshness(attempts, run_date)
 
 

@@ -13,6 +13,7 @@ from gleanery.operators.joins import flag_matched, join_on
 from gleanery.operators.rows import compute_once, explode_numbered
 from gleanery.plans.runs import Outputs
 from gleanery.sources import fetch_log
+from gleanery.sources.fetch import DEFAULT_PAUSE, Source, request_all
 from gleanery.sources.json_text import json_array, read_records
 from gleanery.sources.tables import read_table
 from gleanery.stores import RunLog, Store
@@ -23,6 +24,7 @@ PAGE_CAP = 1000
 # The types of place to request, and the one province that is requested without a type.
 PLACE_TYPES = ("CITY", "TOWN", "UTM", "LTM", "MUN1")
 UNTYPED_PROVINCE = "12"
+SEARCH_PATH = "/places.json"
 TYPED_REQUEST = f"province={{code}}&num={PAGE_CAP}&concise={{type}}&theme=985"
 UNTYPED_REQUEST = f"province={{code}}&num={PAGE_CAP}&theme=985"
 # Places that no request by type finds.
@@ -54,8 +56,8 @@ def read_place_lists(responses: DataFrame) -> DataFrame:
     return read_records(fetch_log.current(fetch_log.of_kind(responses, "places")), "items", PLACE)
 
 
-def place_rows(place_lists: DataFrame, province_lists: DataFrame) -> DataFrame:
-    """Every listed place, repeats included, with its province and its `priority`."""
+def place_rows(place_lists: DataFrame, province_lists: DataFrame, *extra: str) -> DataFrame:
+    """Every listed place, repeats included, with its province, `priority` and `extra` columns."""
     provinces = explode_numbered(province_lists, "records", "number", "province").selectExpr(
         "site_id",
         "province.code AS province_code",
@@ -72,6 +74,7 @@ def place_rows(place_lists: DataFrame, province_lists: DataFrame) -> DataFrame:
         F.col("place.province.code").alias("province_code"),
         finite("place.latitude").alias("latitude"),
         finite("place.longitude").alias("longitude"),
+        *extra,
     )
     located = join_on(places, provinces, ["site_id", "province_code"], "left")
     return located.withColumn("priority", lookup("concise", PRIORITIES, LOWEST_PRIORITY))
@@ -119,12 +122,36 @@ def request_list(responses: DataFrame, names: Sequence[str] = NAME_SEARCHES) ->
     )
 
 
-def place_names_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def place_requests(responses: DataFrame, path: str = SEARCH_PATH) -> DataFrame:
+    """The requests that have not landed, on the host that gave each site its provinces."""
+    hosts = fetch_log.origins(fetch_log.good(fetch_log.of_kind(responses, "provinces")))
+    located = join_on(request_list(responses).where("NOT landed"), hosts, ["site_id"])
+    url = render_template("{base_url}" + path + "?{request}")
+    return located.select("site_id", "request", F.lit("places").alias("kind"), url.alias("url"))
+
+
+def update_places(
+    source: Source,
+    landing: Store,
+    table: Store,
+    archive: Store,
+    log: RunLog,
+    pause: float = DEFAULT_PAUSE,
+) -> None:
+    """Make the requests that the log `landing` has no answer to, and then `load_places`."""
+    answers = request_all(place_requests(landing.read_or_empty()), source, landing, pause)
+    log.write_list("failed_requests", fetch_log.failures(answers))
+    load_places(landing.read_or_empty(), table, archive, log)
+
+
+def place_names_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Flatten the place-name responses into a table of places with province and priority."""
-    outputs = Outputs(spark, out_dir)
-    table, archive = outputs.parquet("places", PLACE_NAMES), outputs.csv("places_csv", PLACE_NAMES)
+    outputs = Outputs(spark, out_dir, database)
+    table, archive = outputs.table("places", PLACE_NAMES), outputs.csv("places_csv", PLACE_NAMES)
     load_places(read_table(spark, data_dir, "api_responses"), table, archive, outputs.log)
-    return table.read()
+    return table.read_or_empty()
 
 
 def place_request_list(spark: SparkSession, data_dir: str) -> DataFrame:

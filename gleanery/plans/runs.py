@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gleanery.stores import CsvStore, ParquetStore, RunLog
+from gleanery.sources.tables import SCHEMAS
+from gleanery.stores import CsvStore, DatabaseTable, ParquetStore, RunLog, Store
 from gleanery.workspace import scratch_folder
 
 # Run dates are arguments, never the clock, so that any run can be repeated. These are the defaults.
@@ -14,10 +16,16 @@ RUN_DATES = (PREVIOUS_RUN_DATE, RUN_DATE)
 
 
 class Outputs:
-    """A job's stores and run log: under `out_dir`, or else in a fresh shared scratch folder."""
+    """A job's stores and run log: under `out_dir`, or else in a fresh shared scratch folder.
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+    With the JDBC address of a `database`, the job's main tables are kept there.
+    """
+
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None = None, database: str | None = None
+    ):
         self.spark = spark
+        self.database = database
         self.folder = str(out_dir or scratch_folder(spark, "job")).rstrip("/")
         self.log = RunLog(spark, self.path("log"))
 
@@ -31,6 +39,17 @@ class Outputs:
     def parquet(self, name: str, schema: str, origin: DataFrame | None = None) -> ParquetStore:
         return ParquetStore(self.spark, self.path(name), schema, origin)
 
+    def table(self, name: str, schema: str, split_by: str = "site_id") -> Store:
+        """A main table: in the database if there is one, and else in Parquet."""
+        if self.database:
+            return DatabaseTable(self.spark, self.database, name, schema, split_by=split_by)
+        return self.parquet(name, schema)
+
+    def landing(self, log_name: str, origin: DataFrame | None = None) -> ParquetStore:
+        """A fetch log for the job's own requests, which may continue the fetches of `origin`."""
+        earlier = origin and origin.withColumn("error", F.lit(None))
+        return self.parquet(f"{log_name}.parquet", f"{SCHEMAS[log_name]}, error string", earlier)
+
     def csv(self, name: str, schema: str) -> CsvStore:
         return CsvStore(self.spark, self.path(name), schema)
 

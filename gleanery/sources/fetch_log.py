@@ -6,10 +6,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions import urls
 from gleanery.operators.rows import latest_per_key
+from gleanery.workspace import materialize
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 ADDRESS = ("site_id", "url")
+OUTCOME = (*FETCH_ORDER, "http_status", "body", "error")
+
+
+def request_columns(columns: Sequence[str]) -> list[str]:
+    """Of a log's columns, those that tell requests apart: the address and the parameters."""
+    return [name for name in columns if name not in OUTCOME]
 
 
 def is_good() -> Column:
@@ -73,13 +81,26 @@ def current_or_failed(log: DataFrame, per: Sequence[str] = ADDRESS) -> DataFrame
     return latest_per_key(judged, per, ["_good", *FETCH_ORDER]).drop("_good")
 
 
-def current_where(log: DataFrame, is_wanted: Column) -> DataFrame:
-    """The rows of `current_or_failed` that are wanted.
+def origins(log: DataFrame) -> DataFrame:
+    """The scheme and host that each site used last, as `base_url`."""
+    last = latest(log.select(*ADDRESS, *FETCH_ORDER), per=["site_id"])
+    return last.select("site_id", urls.origin("url").alias("base_url"))
+
 
-    An unwanted fetch may still supersede a wanted one, so it takes part, but without its body.
+def picked(log: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The whole fetches whose `fetch_id` is in `chosen`, with any other columns that it has.
+
+    Choose on narrow columns and then call this. Ids rise with arrival, so their range lets the
+    scan skip older bodies, and they are unique, so the join has no hot key.
     """
-    body = F.when(is_wanted, F.col("body")).otherwise(F.substring("body", 1, 0))
-    return current_or_failed(log.withColumn("body", body)).where(is_wanted)
+    chosen = materialize(chosen)
+    low, high = chosen.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    return log.where(F.col("fetch_id").between(low, high)).join(chosen, "fetch_id")
+
+
+def failures(log: DataFrame) -> DataFrame:
+    """The requests that brought nothing, in the shape of `rejects`."""
+    return rejects(log.withColumn("reason", request_failure()))
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

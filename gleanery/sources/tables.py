@@ -29,6 +29,8 @@ ADDRESSED_LOGS = tuple(name for name in FETCH_LOGS if name not in ("futures_page
 
 SCHEMAS = {
     **FETCH_LOGS,
+    # The log of the files that directory listings link to.
+    "report_files": f"{FETCH}, body string",
     "fuel_history": FUEL_PRICES,
     "fuel_batches": (
         "batch_id bigint, site_id bigint, scraped_at timestamp_ntz, region string, "

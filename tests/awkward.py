@@ -315,6 +315,7 @@ def listing_pages():
         page("directory", "/public/a/", links("/public/old/")),
         page("directory", "/public/a", links("/public/b/", "/public/a/", "/public/c/") + files),
         page("directory", "/public/b/", links("/public/c/", "/public/a/")),
+        page("directory", "/public/Load 1%/", links(*(f"{n}.csv" for n in (1, *range(9))))),
         page("directory", "/public/lost/", links("/public/x/"), site_id=2),
         page("proceeding", "/p?id=1", links(*letters, "https://a.example/2_LetterofComment.pdf")),
         page("proceeding", "/p?id=2", links("/LetterofComment/", "/letterofcomment.pdf")),
@@ -326,6 +327,29 @@ def listing_pages():
     ]
 
 
+def report_files():
+    def file(number, body, **columns):
+        return {"url": f"https://l.example/public/Load 1%/{number}.csv", "body": body, **columns}
+
+    first = "\\note,a,b,c,d\n\\more\nDate,Hour,Load\n2019-01-01,23,5\n 2019-01-01 ,24.0,-7\n\\x,1,1"
+    second = (
+        'Load,Hour,,Date,Load,url,Date\n1,1,2,2019-01-02,3,"two\n""lines""",x\n9,24,,2019-01-01\n'
+        "3,2,,2019-01-02\n4,25,,2019-01-02\n4,1.5,,2019-02-30\nn/a,4,,2019-01-02\n8,1,,2019-01-04"
+    )
+    return [
+        file(0, first),
+        file(1, second),
+        file(2, "Date,Hour,Load\n2019-01-05,1,1,extra"),
+        file(3, "Day,Hour,Load\n2019-01-05,1,1"),
+        file(4, "\\only a preamble"),
+        file(5, "Date,Hour,Unused"),
+        file(6, first),
+        file(6, "busy", http_status=503),
+        file(99, first),
+        {"url": "https://l.example/public/a/a&b.csv", "body": "Hour,Date,Price\n1,2019-01-01,2"},
+    ]
+
+
 def filings():
     def letter(name, text, **columns):
         body = text if isinstance(text, bytes) else text.encode()
@@ -382,6 +406,7 @@ def tables():
     makers = [
         *(fuel_reports, fuel_history, fuel_batches, futures_pages, bulletin_pages, export_pages),
         *(csv_files, refinery_books, api_responses, listing_pages, filings, equity_quotes),
+        report_files,
     ]
     texts = zip(["fr", "fr", None, "en", "en"], ["Été été l'été", "ÉTÉ 7", "the été's", None, ""])
     return {

@@ -93,7 +93,7 @@ def quarterly_work_list(folder):
     for site, year, quarter, name, outcome, *_ in quarterly_archive(folder):
         if outcome != "archived":
             address = f"{f.origin(newest[site].url)}/quarterly-result/{year}/{name}"
-            yield site, year, quarter, name, address
+            yield site, year, quarter, name, address, "quarterly"
 
 
 def letter_files(folder):
@@ -145,6 +145,22 @@ def comment_top_terms(folder):
             yield site, term, n, position, n / ranked[0][1]
 
 
+def letter_archive_terms(folder):
+    archive = by_file_name(f.good(folder, "filings", kind="letter", before=f.LAST_RUN))
+    answers = f.latest(f.table(folder, "filings"))
+    for site, name, url, _, outcome, _ in letter_download(folder):
+        if outcome == "downloaded":
+            archive[site, name] = answers[site, url]
+    for site, files in f.grouped(archive.values(), lambda fetch: fetch.site_id).items():
+        readable = [r.body for r in files if r.body.decode(errors="ignore").encode() == r.body]
+        each = [term_counts(sections(body.decode())) for body in readable]
+        ranked = sorted(sum(each, Counter()).items(), key=lambda t: (-t[1], t[0]))
+        sizes = len(files), len(files) - len(readable)
+        for position, (term, n) in enumerate(ranked[:100], start=1):
+            n_letters = sum(term in counts for counts in each)
+            yield site, term, n, n_letters, position, n / ranked[0][1], *sizes
+
+
 def comment_phrases(folder):
     neighbours = (pair for row in comment_sections(folder) for pair in pairwise(tokens(row[3])))
     pairs = [pair for pair in neighbours if all(map(is_term, pair))]

@@ -15,10 +15,15 @@ def last_landed(fetches):
     return max((fetch.fetched_at for fetch in fetches if f.is_good(fetch)), default=None)
 
 
+def request_of(fetch):
+    names = "report_year product report frequency contract trade_label from_value to_value kind"
+    parameters = (getattr(fetch, name, None) for name in [*names.split(), "file_name"])
+    return fetch.site_id, fetch.url, *parameters
+
+
 def fetch_retry_list(folder):
-    for source in OTHER_LOGS:
-        fetches = f.in_order(f.table(folder, source))
-        for key, tries in f.grouped(fetches, lambda fetch: (fetch.site_id, fetch.url)).items():
+    for source in FORM_LOGS + OTHER_LOGS:
+        for key, tries in f.grouped(f.in_order(f.table(folder, source)), request_of).items():
             if failure := request_failure(last := tries[-1]):
                 state = last.fetched_at, last.http_status, failure, last_landed(tries)
                 yield source, *key, sum(not f.is_good(fetch) for fetch in tries), *state

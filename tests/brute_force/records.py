@@ -131,10 +131,10 @@ def field(element, *path):
     return element
 
 
-def place_names_load(folder):
+def place_names_load(folder, fetches=None):
     definitions = provinces(folder)
     paths = "name status.code concise.code location province.code latitude longitude".split()
-    for fetch in f.current(folder, "api_responses", kind="places"):
+    for fetch in fetches or f.current(folder, "api_responses", kind="places"):
         known = [
             [field(entry, name) for name in ("code", "term", "description")]
             for entry in definitions.get(fetch.site_id) or []

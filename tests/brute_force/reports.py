@@ -132,9 +132,9 @@ def bulletin_rows(fetch):
                 yield fetch.site_id, *values, f.day(stamp[:10], "iso"), fetch.url
 
 
-def daily_bulletin_load(folder):
+def daily_bulletin_load(folder, run_dates=(f.LAST_RUN, f.TODAY)):
     store = []
-    for run_date in (f.LAST_RUN, f.TODAY):
+    for run_date in run_dates:
         held = {(row[0], row[5]) for row in store} | {(row[0], row[6]) for row in store}
         for fetch in f.current(folder, "bulletin_pages", before=run_date):
             days = [day for day in business_days(run_date) if bulletin_path(day) in fetch.url]
@@ -214,6 +214,19 @@ def futures_forward_curve(folder):
             yield *key, tenor, price, price - curve[0][4], to_next, move
 
 
+def futures_continuous_series(folder):
+    for contract, rows in f.grouped(futures_forward_curve(folder), lambda row: row[:2]).items():
+        by_day = f.grouped(rows, lambda row: row[2])
+        curves = [{row[3]: row[5] for row in own} for own in by_day.values()]
+        rolls = []
+        for before, curve in zip([curves[0], *curves], curves):
+            old, new = min(before), min(curve)
+            gaps = [both[new] - both[old] for both in (before, curve) if {old, new} <= both.keys()]
+            rolls.append((new, curve[new], old != new, [*gaps, 0.0][0]))
+        for n, (day, roll) in enumerate(zip(by_day, rolls)):
+            yield *contract, day, *roll, roll[1] + sum(later[3] for later in rolls[n + 1 :])
+
+
 def futures_trade_dates(folder):
     fetches = f.good(folder, "futures_pages")
     landed = {(r.site_id, r.contract, r.trade_label) for r in fetches}
@@ -234,9 +247,9 @@ def labelled_cells(grid):
                 yield row[0], region, f.number(cell, True)
 
 
-def exports_by_transport_load(folder):
+def exports_by_transport_load(folder, run_dates=(f.LAST_RUN, f.TODAY)):
     store = []
-    for run_date in (f.LAST_RUN, f.TODAY):
+    for run_date in run_dates:
         marks = {row[0]: row[1] for row in sorted(store, key=lambda row: row[1])}
         seen = f.good(folder, "export_pages", before=run_date, report="transport")
         for key, fetch in f.latest(seen, lambda r: (r.site_id, r.product, form_month(r))).items():

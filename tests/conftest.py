@@ -43,6 +43,8 @@ def data_set(tmp_path_factory):
     def folder(name):
         if name in BUILT_DATA_SETS:
             return data_folder(tmp_path_factory.mktemp(name), **BUILT_DATA_SETS[name]())
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
         return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
     return folder

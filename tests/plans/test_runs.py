@@ -1,6 +1,8 @@
 """What the loading jobs do besides returning rows: reruns, stops, and the lists they keep."""
 
+from collections import Counter
 from datetime import date
+from statistics import median
 
 import pytest
 
@@ -8,6 +10,7 @@ from gleanery.plans import (
     assays,
     bulletins,
     comments,
+    electricity,
     equities,
     exports,
     filings,
@@ -17,20 +20,21 @@ from gleanery.plans import (
     places,
     refineries,
 )
-from gleanery.plans.fuel import analysis, batches, reports
-from gleanery.plans.runs import RUN_DATE
+from gleanery.plans.fuel import analysis, batches, models, reports
+from gleanery.plans.runs import RUN_DATE, Outputs
 from gleanery.sources.fetch import ReplaySource, land
+from gleanery.sources.pdf import simple_pdf_text
 from gleanery.sources.tables import FUEL_PRICES, SCHEMAS
 from gleanery.stores import CsvStore, DatabaseTable, ParquetStore
 from gleanery.stores.database import database_url
 from tests.brute_force import documents as slow_documents
+from tests.brute_force import electricity as slow_electricity
 from tests.brute_force import reports as slow_reports
-from tests.builders import data_folder, frame, raw_workbook, workbook
+from tests.builders import data_folder, frame, pdf, raw_workbook, workbook
 from tests.helpers import assert_same_rows, rows_of
 
 REPEATABLE = [
     reports.fuel_prices_backfill,
-    reports.fuel_prices_incremental,
     batches.fuel_prices_upsert,
     futures.futures_settlements_load,
     futures.futures_final_upsert,
@@ -41,6 +45,8 @@ REPEATABLE = [
     refineries.refinery_capacity_load,
     places.place_names_load,
     filings.quarterly_archive,
+    comments.letter_archive_terms,
+    electricity.report_download,
     payloads.fetch_work_list,
     payloads.rejected_payloads,
 ]
@@ -99,6 +105,88 @@ def test_a_refresh_without_rows_leaves_the_old_table(spark, data_set, tmp_path,
     assert_same_rows(query(spark, data_set("empty"), tmp_path), before)
 
 
+def test_a_second_fuel_run_adds_and_returns_nothing(spark, data_set, tmp_path):
+    first, second = (
+        rows_of(reports.fuel_prices_incremental(spark, data_set("awkward"), tmp_path)) for _ in "12"
+    )
+    (load,) = tmp_path.glob("added_fuel_prices/0*")
+    assert first and second == []
+    assert_same_rows(spark.read.parquet(str(load)), [(*row, row[4]) for row in first])
+
+
+def test_a_futures_run_parses_only_pages_that_a_store_lacks(spark, awkward_table, tmp_path, log):
+    pages = awkward_table("futures_pages")
+    ledger = ParquetStore(spark, tmp_path / "ledger", futures.LEDGER)
+    a, b = (ParquetStore(spark, tmp_path / name, futures.SETTLEMENTS) for name in "ab")
+    for offered in (pages.where("fetch_id <= 2"), pages, pages):
+        futures.load_settlements(offered, {"a": a}, log, ledger)
+    futures.load_settlements(pages, {"a": a, "b": b}, log, ledger)
+    *parsed, total = [event["pages_parsed"] for event in log.events]
+    assert parsed == [2, total - 2, 0, total]
+    assert_same_rows(a.read(), b.read())
+
+
+def test_the_backfill_lists_the_rows_of_each_report(spark, data_set, tmp_path):
+    rows = rows_of(reports.fuel_prices_backfill(spark, data_set("awkward"), tmp_path))
+    expected = [(*report, n) for report, n in Counter((row[0], row[8]) for row in rows).items()]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/log/rows_per_report").drop("run"), expected)
+
+
+def test_validation_counts_each_source(spark, data_set, awkward_table, tmp_path):
+    rows = rows_of(payloads.rejected_payloads(spark, data_set("awkward"), tmp_path))
+    rejected = Counter(row[0] for row in rows).items()
+    expected = [(source, awkward_table(source).count() - n, n) for source, n in rejected]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/log/counts").drop("run"), expected)
+
+
+def test_places_are_archived_as_csv_once(spark, data_set, tmp_path):
+    for _ in range(2):
+        table = places.place_names_load(spark, data_set("awkward"), tmp_path)
+    assert_same_rows(CsvStore(spark, tmp_path / "places_csv", places.PLACE_NAMES).read(), table)
+
+
+def test_family_centres_are_written(spark, data_set, tmp_path):
+    grades = assays.assay_grade_clusters(spark, data_set("sf0.001"), tmp_path).toPandas()
+    figures = {"density": "mean", "sulphur": "mean", "site_id": "size"}
+    centres = grades.groupby("family").agg(figures)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/grade_families/0*"), centres.itertuples())
+
+
+def test_the_nowcast_reports_its_error(spark, data_set, tmp_path):
+    rows = models.fuel_price_nowcast(spark, data_set("sf0.01"), tmp_path).collect()
+    report = spark.read.json(f"{tmp_path}/log/events").first()
+    errors = [median(abs(row[it] - row.actual) for row in rows) for it in ("predicted", "previous")]
+    reported = [report.model_median_error, report.previous_price_median_error]
+    assert reported == pytest.approx(errors, rel=0.1)
+
+
+@pytest.mark.parametrize("rows_per_file", [2, CsvStore.ROWS_PER_FILE])
+def test_each_report_folder_is_a_table(spark, data_set, tmp_path, monkeypatch, rows_per_file):
+    monkeypatch.setattr(CsvStore, "ROWS_PER_FILE", rows_per_file)
+    electricity.report_download(spark, data_set("awkward"), tmp_path)
+    tables = electricity.folder_tables(Outputs(spark, tmp_path))
+    assert tables.table(1, "a").columns == ["url", "record_no", "Hour", "Date", "Price"]
+    table = tables.table(1, "Load 1%")
+    expected = [
+        sorted(filter(None, [url, str(number), *row]))
+        for _, folder, url, _, rows in slow_electricity.usable_files(data_set("awkward"))
+        for number, row in enumerate(rows, start=1)
+        if folder == "Load 1%"
+    ]
+    assert_same_rows([sorted(filter(None, row)) for row in rows_of(table)], expected)
+    assert_same_rows(table.where("Hour LIKE '24%'").select("Load"), [("-7",), ("9",)])
+    reasons = {row.reason for row in spark.read.parquet(f"{tmp_path}/log/rejects").collect()}
+    assert reasons == {"long_record", "missing_column", "empty_file", "http_error", "no_answer"}
+
+
+def test_a_letter_that_is_a_pdf_is_extracted_and_counted(spark, tmp_path):
+    bodies = pdf(b"BT (Comment:) Tj T* (levy) Tj T* ( ) Tj T* (x) Tj ET"), b"plain"
+    folder = data_folder(tmp_path, filings=[{"kind": "letter", "body": body} for body in bodies])
+    assert_same_rows(filings.pdf_text_extract(spark, folder).select("outcome"), [("extracted",)])
+    top = comments.comment_top_terms(spark, folder, extractor=simple_pdf_text)
+    assert_same_rows(top.select("term"), [("levy",)])
+
+
 def test_fuel_prices_load_into_a_database_with_counts(spark, data_set, awkward_table, log):
     table = DatabaseTable(spark, database_url(spark), "fuel_prices", FUEL_PRICES)
     expected = slow_reports.fuel_prices_backfill(data_set("awkward"))
@@ -163,8 +251,18 @@ def test_no_header_stops_the_wide_assay_table(spark, monkeypatch):
     files = assays.read_assay_files(frame(spark, "csv_files", file).selectExpr("*", "'X' acronym"))
     wide = assays.wide_table(files).first()
     assert (wide["a"], wide["cells"], wide["site_id"]) == ("1", "5", 1)
+    assert wide[3:] == tuple("123456")
     monkeypatch.setattr(assays, "MOST_WIDE_COLUMNS", 2)
-    assert_same_rows(assays.wide_table(files).select("field_text"), zip("123456"))
+    with pytest.raises(ValueError, match="different headers"):
+        assays.wide_table(files)
+
+
+def test_thousands_of_headers_still_give_a_wide_table(spark):
+    names = [f"h{n}" for n in range(2001)]
+    file = {"body": f"{','.join(names)}\n" * 2}
+    files = assays.read_assay_files(frame(spark, "csv_files", file).selectExpr("*", "'X' acronym"))
+    wide = assays.wide_table(files)
+    assert wide.columns[3:] == list(wide.first()[3:]) == names
 
 
 def test_a_number_that_only_python_can_read_does_not_stop_the_cell_table(spark, tmp_path):
