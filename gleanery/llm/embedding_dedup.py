@@ -17,6 +17,7 @@ from gleanery.llm.arrays import list_array
 from gleanery.llm.buckets import BLOCK_ROWS, components, tiles
 from gleanery.llm.lattice import LatticeIndex, meet, tune_index
 from gleanery.llm.tasks import column
+from gleanery.operators.graphs import least_reachable
 from gleanery.operators.joins import join_on
 from gleanery.workspace import materialize, stepwise
 
@@ -89,18 +90,6 @@ def _hashed(
     return distinct.mapInArrow(hash_all, distinct.withColumns(added).schema)
 
 
-def _least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes 0 to `size` - 1 with links from `a` to `b`, the least node that each reaches."""
-    least = np.arange(size)
-    while len(a):
-        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
-        while (least != least[least]).any():
-            least = least[least]
-        is_apart = least[a] != least[b]
-        a, b = least[a[is_apart]], least[b[is_apart]]
-    return least
-
-
 def _link_tile(tile: pa.Table, threshold: float, cells_per_table: int) -> pa.Table:
     """Each `node` that has links to be counted here, their number `n`, and a `root` it reaches."""
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
@@ -121,7 +110,7 @@ def _link_tile(tile: pa.Table, threshold: float, cells_per_table: int) -> pa.Tab
         is_new = ~meet(cells[a, earlier], cells[b, earlier])
         a, b = a[is_new], b[is_new]
     n = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-    root = node[_least_reachable(len(tile), a, b)]
+    root = node[least_reachable(len(tile), a, b)]
     return pa.table({"node": node[n > 0], "n": n[n > 0].astype(np.int64), "root": root[n > 0]})
 
 
