@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from gleanery.sources.tables import FETCH_LOGS, SCHEMAS
+from gleanery.sources.tables import FETCH, SCHEMAS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -91,7 +91,7 @@ def pdf(drawing, settings=b""):
 
 def arrow_table(name, rows):
     """Rows of one of the declared tables; fetches get an id and usual values unless given."""
-    if name in FETCH_LOGS:
+    if SCHEMAS[name].startswith(FETCH):
         usual = {"site_id": 1, "fetched_at": datetime(2019, 3, 1), "http_status": 200}
         rows = [
             {**usual, "fetch_id": n, "url": f"https://one.example/{n}", **row}
