@@ -19,7 +19,7 @@ from gleanery.workspace import spread
 T = TypeVar("T")
 SLICE_BYTES = 1 << 20
 SMALL_CORPUS_BYTES_PER_CORE = 8 << 20
-SUM_FAN_IN = 6
+SUM_FAN_IN = 8
 
 
 def column(name: str) -> Column:
@@ -125,29 +125,27 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up the vectors of `size` numbers that `tally` makes of each task's rows.
 
-    The sum is taken in a tree, so no process meets more than a few vectors however many tasks
-    there are.
+    The executors take the sum in a tree, so none meets more than a few vectors however many tasks
+    there are, and only the total is collected.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, rows.rdd.getNumPartitions() // splits_per_task)
 
     def as_row(vector):
-        return [pa.record_batch([[vector.astype(dtype, copy=False).tobytes()]], ["vector"])]
-
-    def added(vectors):
-        total = np.zeros(size, dtype)
-        for vector in vectors:
-            total += np.frombuffer(vector, dtype)
-        return total
+        return pa.record_batch([[vector.astype(dtype, copy=False).tobytes()]], ["vector"])
 
     def tally_task(batches):
-        yield from as_row(tally(batches))
+        yield as_row(tally(batches))
 
     def add_task(batches):
-        yield from as_row(added(vector.as_buffer() for batch in batches for vector in batch[0]))
+        total = np.zeros(size, dtype)
+        for vector in (vector for batch in batches for vector in batch[0]):
+            total += np.frombuffer(vector.as_buffer(), dtype)
+        yield as_row(total)
 
     vectors = rows.coalesce(tasks).mapInArrow(tally_task, "vector binary")
-    while tasks > 2 * SUM_FAN_IN:
+    while tasks > 1:
         tasks = -(-tasks // SUM_FAN_IN)
         vectors = vectors.repartition(tasks).mapInArrow(add_task, "vector binary")
-    return added(row.vector for row in vectors.collect())
+    totals = vectors.collect()
+    return np.frombuffer(totals[0].vector, dtype) if totals else np.zeros(size, dtype)
