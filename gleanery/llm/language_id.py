@@ -22,6 +22,7 @@ LETTER = r"\p{L}"
 WINDOW_BYTES = 128
 FILTER_WIDTHS = (2, 3, 5)
 FILTERS_PER_WIDTH = 16
+WINDOWS_PER_PASS = 2048
 # This byte occurs in no UTF-8 text.
 PADDING = 0xFF
 FOLDED_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -99,20 +100,26 @@ class LanguageNetwork:
                 square += 0.01 * (gradient**2 - square)
                 weight -= rate * mean / (np.sqrt(square) + 1e-6)
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text and its probability; windows weigh by their bytes."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        data, offsets = text_bytes(texts)
-        window_offsets, text_windows = cut_rows(offsets, WINDOW_BYTES)
-        windows = _windows(data, window_offsets)
+    def _chances(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The probability of each language for one batch of windows."""
+        windows = _windows(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
         def strongest(bank):
             each = (_responses(bank, windows, at, at + 1)[0] for at in range(WINDOW_BYTES))
             return reduce(np.maximum, each)
 
-        chances = self._softmax(np.hstack([strongest(bank) for bank in self.banks]))
-        votes = row_sums(chances * np.diff(window_offsets)[:, None], text_windows, np.float64)
+        return self._softmax(np.hstack([strongest(bank) for bank in self.banks]))
+
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest language of each text and its probability; windows weigh by their bytes."""
+        if not self.languages:
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+        data, offsets = text_bytes(texts)
+        bounds, text_windows = cut_rows(offsets, WINDOW_BYTES)
+        firsts = range(0, len(bounds), WINDOWS_PER_PASS)
+        batches = (bounds[first : first + WINDOWS_PER_PASS + 1] for first in firsts)
+        chances = np.vstack([self._chances(data, batch) for batch in batches])
+        votes = row_sums(chances * np.diff(bounds)[:, None], text_windows, np.float64)
         has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         best = np.array(self.languages)[votes.argmax(axis=1)]
         share = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-9)
@@ -136,13 +143,12 @@ def train_network(
         F.xxhash64(column(id_col)).alias("draw"),
         whole_text(text_col).alias("text"),
         column(label_col).cast("string").alias("label"),
-    ).where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
+    ).where("label IS NOT NULL")
     sizes = dict(labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} values")
-    network = LanguageNetwork(sorted(sizes))
     if not sizes:
-        return network
+        return LanguageNetwork([])
 
     def window(n):
         start = F.pmod(F.xxhash64("draw", n), F.greatest(F.octet_length("text") - 16, F.lit(1)))
@@ -151,14 +157,14 @@ def train_network(
     # About a row's place among those of its language, had they been shuffled.
     turn = F.pmod("draw", F.lit(1 << 52)) / (1 << 52) * lookup("label", sizes)
     windows = F.transform(F.sequence(F.lit(1), F.lit(WINDOWS_PER_EXAMPLE)), window)
-    drawn = labelled.where(turn < max_examples / len(sizes))
+    drawn = labelled.where((turn < max_examples / len(sizes)) & F.col("text").rlike(LETTER))
     drawn = drawn.select("draw", "label", windows.alias("windows"))
     examples = drawn.orderBy(*drawn.columns).limit(max_examples).collect()
-    labels = [network.languages.index(example.label) for example in examples]
-    excerpts = pa.array([bytes(part) for example in examples for part in example.windows])
-    if not examples:
-        raise ValueError(f"{max_examples} examples are too few for {len(sizes)} languages")
-    network.fit(excerpts, np.repeat(labels, WINDOWS_PER_EXAMPLE))
+    languages, labels = np.unique([example.label for example in examples], return_inverse=True)
+    network = LanguageNetwork(languages.tolist())
+    if examples:
+        excerpts = pa.array([bytes(part) for example in examples for part in example.windows])
+        network.fit(excerpts, np.repeat(labels, WINDOWS_PER_EXAMPLE))
     return network
 
 
@@ -171,4 +177,4 @@ def identify_languages(
     language. A tie goes to the language that sorts first; repeated rows get the same answer.
     """
     schema = "lang_pred string, score double"
-    return annotate(over_all_cores(docs), whole_text(text_col), network.predict, schema, 1 << 18)
+    return annotate(over_all_cores(docs), whole_text(text_col), network.predict, schema)
