@@ -13,7 +13,7 @@ from gleanery.llm.line_dedup import dedup_lines
 from gleanery.llm.packing import pack_pieces
 from gleanery.llm.quality import apply_cascade, plan_cascade
 from gleanery.llm.queries import SEQUENCE_TOKENS, document_pieces, read_corpus
-from gleanery.workspace import materialize
+from gleanery.workspace import materialize, stepwise
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -71,9 +71,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder, storing the result of each."""
-    docs = read_corpus(spark, sf_dir)
+@stepwise
+def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(docs.sparkSession, docs, sf_dir))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the `documents` of a data folder, each reading the last one's Parquet."""
+    return _apply_stages(read_corpus(spark, sf_dir), sf_dir)
