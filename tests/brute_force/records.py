@@ -44,8 +44,8 @@ def assay_work_list(folder):
         yield site, position, acronym, name, path, (site, name) not in files
 
 
-def crude_assays_combine(folder):
-    files = assay_files(folder)
+def crude_assays_combine(folder, files=None):
+    files = files or assay_files(folder)
     for site, _, acronym, kind in grades(folder):
         fetch = files.get((site, f"{acronym}.CSV"))
         records = f.csv_records(fetch.body) if fetch else []
