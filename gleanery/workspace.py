@@ -104,13 +104,13 @@ class RowCounter:
     def total(self, recount: Callable[[], int]) -> int:
         """The count. Spark reports it by an event that a busy cluster may drop; then `recount`."""
         deadline = time.monotonic() + COUNT_PATIENCE_SECONDS
-        while not self._observation._jo.future().isCompleted():
-            if time.monotonic() > deadline:
-                return recount()
+        while time.monotonic() < deadline:
+            if self._observation._jo.future().isCompleted():
+                # There are no figures if the optimizer found that it did not need the rows.
+                figures = self._observation._jo.getRow()
+                return figures.getLong(0) if figures.length() else recount()
             time.sleep(0.005)
-        # There are no figures if the optimizer found that it did not need the rows.
-        figures = self._observation._jo.getRow()
-        return figures.getLong(0) if figures.length() else recount()
+        return recount()
 
 
 def spread(rows: DataFrame, bytes_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:

@@ -100,7 +100,7 @@ def test_an_unfinished_copy_is_made_again(spark, tmp_path):
 
 
 def test_rows_are_counted_in_the_files_if_spark_does_not_report_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("gleanery.stores.files.COUNT_PATIENCE_SECONDS", 0)
+    monkeypatch.setattr("gleanery.workspace.COUNT_PATIENCE_SECONDS", 0)
     store = CsvStore(spark, tmp_path, SCHEMA)
     assert [store.append(named(spark, *names)) for names in ("", "ab")] == [0, 2]
 
