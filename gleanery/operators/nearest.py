@@ -20,6 +20,8 @@ AXES = "xyz"
 BITS_PER_LEVEL, FINEST_LEVEL = 3, 10
 FINEST_CELLS = 2 ** (BITS_PER_LEVEL * FINEST_LEVEL)
 TARGETS_PER_CELL = 32
+# These levels have at most 8,192 cells, and so too few keys to spread a shuffle.
+BROADCAST_LEVELS = 2
 # About 6 mm on the unit sphere: more than any rounding, so no tie is ever pruned.
 SLACK = 1e-9
 
@@ -102,6 +104,8 @@ def nearest(points: DataFrame, targets: DataFrame, labels: Sequence[str]) -> Dat
     search = spread(points.distinct()).withColumns(start)
     for level in range(1, depth + 1):
         children = tree.where(F.col("_level") == level)
+        if level <= BROADCAST_LEVELS:
+            children = F.broadcast(children)
         search = (
             join_on(search, children, ["_cell"])
             .where(in_reach)
