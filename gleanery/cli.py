@@ -7,12 +7,15 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery import plans, streaming
 from gleanery.sources.fetch import download
 
+Queries = dict[str, Callable[..., DataFrame]]
+
 DATE_FORM = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 # How an option is read, by the annotation of the query's parameter.
 OPTION_FORMS = {
@@ -27,16 +30,22 @@ OPTION_FORMS = {
 }
 
 
-def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The ready-made queries: public functions of a session and a data folder, readers aside."""
+def queries_of(module: ModuleType) -> Queries:
+    """A module's public functions of a session and a data folder, readers aside."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and not name.startswith(("_", "read_"))
+    }
+
+
+def find_queries() -> Queries:
+    """The ready-made queries of all jobs."""
     queries = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in members:
-                takes = list(inspect.signature(function).parameters)[:2]
-                if takes == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
-                    queries[name] = function
+            queries |= queries_of(importlib.import_module(module.name))
     return dict(sorted(queries.items()))
 
 
@@ -52,11 +61,11 @@ def _add_arguments(command: argparse.ArgumentParser, query: Callable[..., DataFr
     command.add_argument("--save", help="write the result to this new folder, as Parquet")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Queries) -> argparse.ArgumentParser:
     """One command per query, with options taken from its signature."""
     parser = argparse.ArgumentParser(prog="gleanery", description="Run a query on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in {"download": download, **find_queries()}.items():
+    for name, query in queries.items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)
@@ -64,9 +73,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, queries: Queries | None = None) -> None:
+    """Run one of `queries`, by default the ready-made ones, and show or save its result."""
+    parser = build_parser(queries or {"download": download, **find_queries()})
+    options = vars(parser.parse_args(arguments))
     query, target = options.pop("query"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gleanery").setLevel(logging.INFO)

@@ -59,4 +59,7 @@ class OwnFolder(Folder):
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder, which is made now if need be, removed when the application ends."""
+        if not self.exists():
+            self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
