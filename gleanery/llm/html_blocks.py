@@ -15,6 +15,8 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Classes such as `has-sidebar` or `tag-social` say nothing about the element itself.
+INCIDENTAL = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -47,6 +49,9 @@ FURNITURE_HINTS = _words(
     "signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 ARTICLE_HINTS = _words("article content entry main post story")
+# How surely the markup says that an element holds the article.
+UNMARKED, HINTED, MAIN, ARTICLE = range(4)
+TAG_MARKS = {"main": MAIN, "article": ARTICLE}
 
 
 @dataclass(slots=True, eq=False)
@@ -57,7 +62,7 @@ class Element:
     parent: "Element | None" = None
     block: "Element | None" = None
     furniture: "Element | None" = None
-    in_article: bool = False
+    mark: int = UNMARKED
     in_link: bool = False
     is_hidden: bool = False
 
@@ -73,12 +78,12 @@ def _child(parent: Element, name: str, attributes: str) -> Element:
     for key, *forms in ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), "".join(forms)
         if key in ("class", "id", "role", "itemprop") and name not in ("html", "body", "main"):
-            hints.update(map(str.lower, NAME_PART.findall(value)))
+            hints.update(map(str.lower, NAME_PART.findall(INCIDENTAL.sub("", value))))
         is_hidden |= key == "hidden" or key == "style" and bool(INVISIBLE_STYLE.search(value))
     is_furniture = name in FURNITURE or not hints.isdisjoint(FURNITURE_HINTS)
-    is_article = name in ("article", "main") or not hints.isdisjoint(ARTICLE_HINTS)
+    mark = TAG_MARKS.get(name, UNMARKED if hints.isdisjoint(ARTICLE_HINTS) else HINTED)
     child = Element(name, parent, parent.block, None if name == "main" else parent.furniture)
-    child.in_article = parent.in_article or is_article and not is_furniture
+    child.mark = parent.mark if is_furniture else max(parent.mark, mark)
     child.in_link, child.is_hidden = parent.in_link or name == "a", parent.is_hidden or is_hidden
     if is_furniture:
         child.furniture = child

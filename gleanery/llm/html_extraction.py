@@ -7,6 +7,7 @@ keeps a short line within an article, and drops a fluent sentence among menus.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -14,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.html_blocks import Block, Element, text_blocks
+from gleanery.llm.html_blocks import ARTICLE, HINTED, MAIN, UNMARKED, Block, Element, text_blocks
 from gleanery.llm.min_cut import source_side
 from gleanery.llm.tasks import annotate, over_all_cores, scan, whole_text
 
 # Log-odds that the page's own markup adds. They are fixed, as they also label the training blocks.
 LANDMARK_WEIGHTS = {"article": 7.0, "unmarked": 0.0, "beside_article": -7.0, "furniture": -14.0}
+FAIR_SHARE = 1 / 3
 # Log-odds by the look of a block, before any training.
 PRIOR_WEIGHTS = {
     "bias": -3.0,
@@ -45,28 +47,47 @@ SIBLING_COST = 110
 COUSIN_COST = 40
 
 
-def _landmarks(blocks: Sequence[Block]) -> list[str]:
-    """Where the markup puts each block.
+def _in_furniture(blocks: Sequence[Block]) -> list[bool]:
+    """Whether the markup puts each block in a menu, a footer or the like.
 
     Furniture that holds the headline and most of the text is a wrapper around the page, such as a
     form, and counts for nothing. The headline in an article's own header is part of the article.
     """
-    sizes: dict[Element | None, int] = {}
+    sizes = Counter()
     for block in blocks:
-        sizes[block.element.furniture] = sizes.get(block.element.furniture, 0) + len(block.text)
-    half = sum(sizes.values()) / 2
+        sizes[block.element.furniture] += len(block.text)
+    half = sizes.total() / 2
     headed = {block.element.furniture for block in blocks if block.element.name == "h1"} - {None}
     harmless = {None, *(it for it in headed if sizes[it] > half and it.name != "header")}
 
+    def is_own_headline(element: Element) -> bool:
+        return element.name == "h1" and element.mark > HINTED and element.furniture.mark > HINTED
+
+    elements = (block.element for block in blocks)
+    return [it.furniture not in harmless and not is_own_headline(it) for it in elements]
+
+
+def _landmarks(blocks: Sequence[Block]) -> list[str]:
+    """Where the markup puts each block.
+
+    The article is what bears the surest mark that covers a fair share of all marked text. Unmarked
+    text then lies beside it, unless the only mark is a class name on a small part of the page.
+    """
+    in_furniture, sizes = _in_furniture(blocks), [0] * (ARTICLE + 1)
+    for block, is_furniture in zip(blocks, in_furniture):
+        sizes[block.element.mark] += 0 if is_furniture else len(block.text)
+    marked = sum(sizes[HINTED:])
+    fair = (mark for mark in (ARTICLE, MAIN) if sum(sizes[mark:]) > FAIR_SHARE * marked)
+    surest = next(fair, HINTED)
+    is_trusted = surest > HINTED or marked > FAIR_SHARE * sum(sizes)
+
     def landmark(element: Element) -> str:
-        is_headline = element.name == "h1" and element.in_article
-        if element.furniture in harmless or is_headline and element.furniture.name == "header":
-            return "article" if element.in_article else "unmarked"
-        return "furniture"
-
-    found = [landmark(block.element) for block in blocks]
-    rest = "beside_article" if "article" in found else "unmarked"
-    return [rest if place == "unmarked" else place for place in found]
+        if element.mark >= surest or element.mark and element.name == "h1":
+            return "article"
+        return "beside_article" if is_trusted and element.mark == UNMARKED else "unmarked"
+
+    placed = zip(blocks, in_furniture)
+    return ["furniture" if is_furniture else landmark(it.element) for it, is_furniture in placed]
 
 
 def _features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:

@@ -61,13 +61,19 @@ def test_blocks(markup, blocks):
         f"<form>{MENU}<div>{STORY}</div><footer>{CHATTER}</footer></form>",
         f"<article><header><h1>Title</h1>By someone</header><p>{FIRST}<p>Yes<p>{SECOND}</article>",
         f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}<div>&copy; All rights kept.</div></div>",
+        f"<main>{MENU}<h1>Title</h1><article><p>{FIRST}<p>Yes<p>{SECOND}</article>{MENU}</main>",
+        f"<main><h1>Title</h1><div class='with-sidebar'><p>{FIRST}<p>Yes<p>{SECOND}</div></main>",
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_layouts(page):
     assert main_text(page) == STORY_TEXT
 
 
+def test_a_stray_class_name_does_not_cost_the_article():
+    assert STORY_TEXT in main_text(f"<div class='post'>Code 1234</div><div>{STORY}</div>")
+
+
 def test_neighbours_decide_a_doubtful_block():
     doubtful = "<div>See also these</div>"
     assert "See also" in main_text(f"<div><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></div>")
