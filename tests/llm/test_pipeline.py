@@ -1,19 +1,13 @@
-import inspect
-
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from gleanery.cli import queries_of
 from gleanery.llm import queries
 from gleanery.workspace import materialize
 from tests.llm.samples import prose
 
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    and name != "read_corpus"
-]
+QUERIES = queries_of(queries).values()
 
 
 @pytest.fixture(scope="module")
