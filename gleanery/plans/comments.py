@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gleanery.functions import prose, urls
 from gleanery.functions.prose import STOP_WORDS
 from gleanery.operators import terms
-from gleanery.operators.joins import join_on
 from gleanery.operators.rows import compute_once, explode_numbered
 from gleanery.operators.topics import topic_mix
 from gleanery.plans.filings import FILE, download_letters, letter_archive
