@@ -6,6 +6,7 @@ Ids are packed as little-endian unsigned 32-bit integers, ready for `numpy.fromb
 import heapq
 from base64 import b64decode
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -17,7 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import from_bytes, offsets_of, owners, places, text_bytes
-from gleanery.llm.segments import ID_TYPE, SLICE_BYTES, SegmentCache
+from gleanery.llm.segments import (
+    ID_TYPE,
+    SLICE_BYTES,
+    SegmentCache,
+    encode_distinct,
+    split_segments,
+)
 from gleanery.llm.tasks import annotate, column, over_all_cores, per_worker, slices, whole_text
 
 # The words of GPT-2 style vocabularies: contractions, letters, digits, other signs, white space.
@@ -160,7 +167,8 @@ class Codec:
         return [b"".join(map(ids_of.get, words)) for words in split]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self.cache.encode(texts, self._encode_segments)
+        remembering = partial(self.cache.look_up, encode=self._encode_segments)
+        return encode_distinct(*split_segments(texts), remembering)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         data, offsets = text_bytes(packed)

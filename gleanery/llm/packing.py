@@ -5,7 +5,6 @@ out nearly full are final. The others become the items of the next round, which
 and so on up a tree. Only lengths take part; the tokens stay where they are.
 """
 
-import os
 from bisect import bisect_left, insort
 from pathlib import Path
 
@@ -13,42 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from gleanery.llm import arrays
-from gleanery.llm.segments import ID_TYPE, SLICE_BYTES, SegmentCache
+from gleanery.llm.segments import ID_TYPE, SLICE_BYTES
 from gleanery.llm.tasks import annotate, column, ids_and_texts, over_all_cores, per_worker
+from gleanery.llm.word_tokenizer import WordTokenizer
 from gleanery.workspace import materialize, stepwise
 
 GROUP_ITEMS = 8192
 NEARLY_FULL = 0.995
-SEGMENTS_PER_CALL = 512
-# A tokenizer that looks across white space encodes this text differently whole and in segments.
-PROBE = "It's a  test of\n\nsplitting, isn't it? 1 2\t3 "
-
-
-class WordTokenizer:
-    """A `tokenizers` definition that is applied to each distinct word once."""
-
-    def __init__(self, definition: str):
-        self.definition, self.cache, self._tokenizer = definition, SegmentCache(), None
-
-    def encode_each(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark has given the other cores to other tasks.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        packed = []
-        for start in range(0, len(texts), SEGMENTS_PER_CALL):
-            batch = texts[start : start + SEGMENTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            packed += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return packed
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        return self.cache.encode(texts, self.encode_each)
 
 
 def cut_pieces(
@@ -67,9 +39,6 @@ def cut_pieces(
     ValueError if that tokenizer merges across the end of a word.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    trial = WordTokenizer(definition)
-    if trial.encode(pa.array([PROBE])).to_pylist() != trial.encode_each([PROBE]):
-        raise ValueError(f"{tokenizer_path} does not encode words one by one")
     tokenizer = per_worker(docs.sparkSession, WordTokenizer(definition))
 
     def cut(texts: pa.Array):

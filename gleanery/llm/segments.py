@@ -34,6 +34,15 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return from_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def encode_distinct(
+    parts: pa.Array, offsets: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """The packed ids of texts that consist of `parts`; `encode` sees each distinct part once."""
+    coded = parts.dictionary_encode()
+    data, part_offsets = text_bytes(encode(coded.dictionary).take(coded.indices))
+    return from_bytes(data, part_offsets[offsets], pa.large_binary())
+
+
 class SegmentCache:
     """Remembers segments' ids until it is full. The first segments seen include the common ones."""
 
@@ -41,17 +50,14 @@ class SegmentCache:
         self.known: dict[str, bytes] = {}
         self.size = 0
 
-    def encode(self, texts: pa.Array, encode_new: Callable[[list[str]], list[bytes]]) -> pa.Array:
-        """The packed ids of each text. `encode_new` gives those of the segments not seen before."""
-        segments, text_segments = split_segments(texts)
-        coded = segments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self.known.get, distinct))
+    def look_up(self, distinct: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The packed ids of each segment. `encode` gives those of the ones not seen before."""
+        segments = distinct.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self.known.get, segments))
         missing = [n for n, ids in enumerate(packed) if ids is None]
-        for n, ids in zip(missing, encode_new([distinct[n] for n in missing]), strict=True):
+        for n, ids in zip(missing, encode([segments[n] for n in missing]), strict=True):
             packed[n] = ids
             if self.size < CACHE_BYTES:
-                self.known[distinct[n]] = ids
-                self.size += CACHE_ENTRY_BYTES + len(distinct[n]) + len(ids)
-        data, offsets = text_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
-        return from_bytes(data, offsets[text_segments], pa.large_binary())
+                self.known[segments[n]] = ids
+                self.size += CACHE_ENTRY_BYTES + len(segments[n]) + len(ids)
+        return pa.array(packed, pa.large_binary())

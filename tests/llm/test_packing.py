@@ -1,12 +1,16 @@
 import math
+import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from gleanery.llm import packing, queries
+from gleanery.llm.word_tokenizer import WordTokenizer
 from tests.helpers import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, table_rows
 
@@ -35,6 +39,18 @@ def with_lengths(spark, lengths):
     return spark.createDataFrame([(length,) for length in lengths], "length int")
 
 
+def test_words_merged_in_arrays_get_the_ids_of_the_library():
+    path, draw = queries.tokenizer_file(queries.WORD_TOKENIZER), random.Random(0)
+    own, library = WordTokenizer(Path(path).read_text()), Tokenizer.from_file(path)
+    stems = [token.removesuffix("</w>") for token in sorted(library.get_vocab())[::40]]
+    pieces = [*map(chr, range(0x500)), *stems, *" \n'.-1aa" * 150, "<|endoftext|>"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(3000)]
+    assert own.merges is not None
+    for some in (texts, [""], ["'"], ["a"]):
+        ids = [np.frombuffer(it, "<u4").tolist() for it in own.encode(pa.array(some)).to_pylist()]
+        assert ids == [library.encode(text, add_special_tokens=False).ids for text in some]
+
+
 def test_an_item_takes_the_tightest_bin():
     placed = packing.best_fit(np.arange(4), np.array([12, 9, 9, 2]), capacity=20)
     assert placed["bin"].tolist() == [0, 1, 1, 1]
