@@ -28,6 +28,7 @@ from gleanery.llm.tasks import (
     sum_over_tasks,
 )
 from gleanery.operators.joins import join_on
+from gleanery.operators.rows import compute_once
 from gleanery.workspace import materialize, stepwise
 
 # A shingle is a number that sorts by how common it is, then by its shortness, then by its hash.
@@ -37,6 +38,8 @@ MAX_LEVEL = 7
 MATCH_CHOICES = (1, 2, 3, 4, 6, 8, 16, 32, 64, 256, 1024)
 # Verifying a pair costs about as much as joining one pair of postings for each of its shingles.
 VERIFY_COST_PER_SHINGLE = 1
+# Lists whose lengths are within this factor count as alike.
+LIKE_LENGTH = 4
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,47 +117,61 @@ def _prefixes(texts: DataFrame, width: int, threshold: Fraction, levels: np.ndar
     return annotate(texts, F.col("text"), describe, schema).drop("text")
 
 
+def _least_overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:
+    """The shingles that two sets of these sizes must have in common."""
+    part, whole = threshold.numerator, threshold.numerator + threshold.denominator
+    return F.call_function("div", (size + other_size) * part + whole - 1, F.lit(whole))
+
+
 def _cost(matches: Column) -> Column:
     """The postings that a prefix meets, and the verifications that are expected to remain.
 
-    Documents that share one rare shingle mostly share others, so the lists are taken to be nested:
-    as many documents match `k` times as the `k`-th longest list holds.
+    Documents that share one rare shingle mostly share others, so lists of like length are taken to
+    hold the same documents. Those of a list stay candidates if it is like the `k`-th longest.
     """
-    posted = F.filter("shared", lambda it: it.place < F.col("shortest") + matches - 1)
+    posted = F.filter("shared", lambda entry: entry.needs <= matches)
 
     def cost_of(lists: Column) -> Column:
         meetings = F.aggregate(lists, F.lit(0.0), lambda total, others: total + others)
-        candidates = F.coalesce(F.try_element_at(lists, matches), F.lit(0.0))
-        return meetings + candidates * F.col("size") * VERIFY_COST_PER_SHINGLE
+        alike = F.filter(lists, lambda n: n <= LIKE_LENGTH * F.try_element_at(lists, matches))
+        return meetings + F.zeroifnull(F.array_max(alike)) * F.col("size") * VERIFY_COST_PER_SHINGLE
 
     return let(F.sort_array(posted.others, asc=False), cost_of)
 
 
 @stepwise
-def adaptive_postings(sets: DataFrame) -> DataFrame:
-    """Post the prefix that each set chooses, but for the shingles that no other prefix has.
+def adaptive_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Post the prefix that each set chooses, but for the shingles that can match no other.
 
     `about` holds the shingle's `place`, the set's `size` and the `matches` that it asks for.
     """
-    posted = sets.select("node", F.posexplode("prefix").alias("place", "bucket"))
-    lists = posted.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where("others > 0")
-    entries = F.collect_list(F.struct("place", "bucket", "others")).alias("shared")
-    shared = posted.join(materialize(lists), "bucket").groupBy("node").agg(entries)
+
+    def with_needs(entry: Column) -> Column:
+        """Add the `k` from which the shingle counts, given the smallest set that shares it."""
+        spare = F.col("size") - _least_overlap(F.col("size"), entry.smallest, threshold)
+        return entry.withField("needs", entry.place + 1 - F.least(spare, F.col("shortest") - 1))
+
+    posted = sets.select("node", "size", F.posexplode("prefix").alias("place", "bucket"))
+    figures = (F.count("*") - 1).alias("others"), F.min("size").alias("smallest")
+    lists = materialize(posted.groupBy("bucket").agg(*figures).where("others > 0"))
+    entries = F.collect_list(F.struct("place", *lists.columns)).alias("entries")
+    by_node = posted.join(lists, "bucket").groupBy("node").agg(entries)
     most = (F.size("prefix") - F.col("shortest") + 1).alias("most")
-    contenders = shared.join(sets.select("node", "size", "shortest", most), "node")
+    sized = by_node.join(sets.select("node", "size", "shortest", most), "node")
+    useful = F.filter(F.transform("entries", with_needs), lambda it: it.needs <= F.col("most"))
+    contenders = compute_once(sized, shared=useful).where("size(shared) >= most")
+
     choices = F.filter(F.lit(list(MATCH_CHOICES)), lambda k: k <= F.col("most"))
     cheapest = F.array_min(F.transform(choices, lambda k: F.struct(_cost(k), k.alias("k")))).k
-    chosen = contenders.where("size(shared) >= most").withColumn("matches", cheapest)
-    postings = chosen.select("node", "size", "shortest", "matches", F.inline("shared"))
-    return postings.where("place < shortest + matches - 1").select(
-        "bucket", "node", F.struct("place", "size", "matches").alias("about")
-    )
+    chosen = compute_once(contenders, matches=cheapest)
+    postings = chosen.select("node", "size", "matches", F.inline("shared"))
+    about = F.struct("place", "size", "matches").alias("about")
+    return postings.where("needs <= matches").select("bucket", "node", about)
 
 
 def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs with enough matches within the prefixes that their two sizes call for."""
-    part, whole = threshold.numerator, threshold.numerator + threshold.denominator
-    overlap = F.expr(f"((a.size + b.size) * {part} + {whole - 1}) DIV {whole}")
+    overlap = _least_overlap(F.col("a.size"), F.col("b.size"), threshold)
     matches = F.least("a.matches", "b.matches")
     room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     in_time = meetings.where((F.least("a.size", "b.size") >= overlap) & (room + matches > overlap))
@@ -212,7 +229,7 @@ def jaccard_groups(
     digest = ["size", "sum", "mixed_sum"]
     nodes = materialize(described.where("size > 0").groupBy(*digest).agg(F.min("id").alias("node")))
     sets = described.withColumnRenamed("id", "node").join(nodes, "node", "left_semi")
-    postings = adaptive_postings(sets)
+    postings = adaptive_postings(sets, exact)
     wanted = materialize(postings.select("node").distinct())
     groups = connected_groups(
         postings,

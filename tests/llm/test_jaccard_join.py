@@ -56,9 +56,9 @@ def test_a_longer_prefix_is_chosen_only_where_it_pays(spark):
     prefixes += [[0, *range(100 * n, 100 * n + 4)] for n in range(1, 3)]
     rows = [(node, 25, 3, prefix) for node, prefix in enumerate(prefixes)]
     sets = spark.createDataFrame(rows, "node long, size long, shortest int, prefix array<long>")
-    chosen = adaptive_postings(sets).groupBy("node", "about.matches").count().where("node < 2")
-    assert_same_rows(chosen, [(0, 2, 4), (1, 2, 4)])
-    alike = adaptive_postings(sets.where("node BETWEEN 2 AND 21"))
+    chosen = adaptive_postings(sets, Fraction("0.83")).groupBy("node", "about.matches").count()
+    assert_same_rows(chosen.where("node < 2"), [(0, 2, 4), (1, 2, 4)])
+    alike = adaptive_postings(sets.where("node BETWEEN 2 AND 21"), Fraction("0.83"))
     assert_same_rows(alike.groupBy("about.matches").count(), [(1, 60)])
 
 
