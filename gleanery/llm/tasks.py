@@ -19,7 +19,8 @@ from gleanery.workspace import spread
 T = TypeVar("T")
 SLICE_BYTES = 1 << 20
 SMALL_CORPUS_BYTES_PER_CORE = 8 << 20
-SUM_FAN_IN = 8
+SUM_FAN_IN = 64
+SUM_BLOCK = 1 << 16
 
 
 def column(name: str) -> Column:
@@ -125,27 +126,28 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up the vectors of `size` numbers that `tally` makes of each task's rows.
 
-    The executors take the sum in a tree, so none meets more than a few vectors however many tasks
-    there are, and only the total is collected.
+    The executors take the sum block by block in a tree, so none holds more than a few megabytes
+    however many tasks there are, and only the total is collected.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, rows.rdd.getNumPartitions() // splits_per_task)
 
-    def as_row(vector):
-        return pa.record_batch([[vector.astype(dtype, copy=False).tobytes()]], ["vector"])
-
     def tally_task(batches):
-        yield as_row(tally(batches))
-
-    def add_task(batches):
-        total = np.zeros(size, dtype)
-        for vector in (vector for batch in batches for vector in batch[0]):
-            total += np.frombuffer(vector.as_buffer(), dtype)
-        yield as_row(total)
-
-    vectors = rows.coalesce(tasks).mapInArrow(tally_task, "vector binary")
+        vector, starts = tally(batches).astype(dtype, copy=False), range(0, size, SUM_BLOCK)
+        blocks = [vector[start : start + SUM_BLOCK].tobytes() for start in starts]
+        yield pa.record_batch({"start": list(starts), "block": blocks})
+
+    def add_blocks(group):
+        blocks = group.sort_by("lane")["block"]
+        total = sum(np.frombuffer(block.as_buffer(), dtype) for block in blocks).tobytes()
+        lane = group["lane"][0].as_py() // SUM_FAN_IN
+        return pa.table({"start": group["start"][:1], "block": [total], "lane": [lane]})
+
+    sums = rows.coalesce(tasks).mapInArrow(tally_task, "start long, block binary")
+    sums = sums.withColumn("lane", F.spark_partition_id())
     while tasks > 1:
         tasks = -(-tasks // SUM_FAN_IN)
-        vectors = vectors.repartition(tasks).mapInArrow(add_task, "vector binary")
-    totals = vectors.collect()
-    return np.frombuffer(totals[0].vector, dtype) if totals else np.zeros(size, dtype)
+        groups = sums.withColumn("team", F.expr(f"lane DIV {SUM_FAN_IN}")).groupBy("start", "team")
+        sums = groups.applyInArrow(add_blocks, "start long, block binary, lane long")
+    blocks = [row.block for row in sorted(sums.collect())]
+    return np.frombuffer(b"".join(blocks), dtype) if blocks else np.zeros(size, dtype)
