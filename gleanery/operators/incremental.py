@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.joins import join_on, unmatched
 from gleanery.operators.rows import align_types
-from gleanery.workspace import materialize
+from gleanery.workspace import materialize, materialize_and_measure
 
 # Scopes are broadcast as 8-byte hashes, so this many take a few tens of megabytes.
 MOST_BROADCAST_SCOPES = 1_000_000
@@ -26,8 +26,9 @@ def narrowed_to(
     fingerprints = {"_finer": F.xxhash64(*scope, *finer), "_scope": F.xxhash64(*scope)}
     # Equal values hash alike only if their types are equal too.
     alike = align_types(incoming, stored.select(*dict.fromkeys([*scope, *finer])).schema)
-    scopes = materialize(alike.withColumns(fingerprints).select(period, *fingerprints).distinct())
-    low, high, count = scopes.agg(F.min(period), F.max(period), F.count("*")).first()
+    scopes = alike.withColumns(fingerprints).select(period, *fingerprints).distinct()
+    figures = F.min(period), F.max(period), F.count("*")
+    scopes, (low, high, count) = materialize_and_measure(scopes, *figures)
     stored = stored.where(period.between(low, high) | period.isNull())
     name, wanted = "_finer", scopes.select("_finer")
     if count > MOST_BROADCAST_SCOPES:

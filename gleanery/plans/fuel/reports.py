@@ -26,7 +26,7 @@ from gleanery.sources.html_tables import html_table
 from gleanery.sources.tables import FUEL_PRICES, read_table
 from gleanery.sources.workbooks import sheet_grid
 from gleanery.stores import PartitionedStore, RunLog, Store
-from gleanery.workspace import RowCounter, cached, materialize, spread
+from gleanery.workspace import RowCounter, cached, materialize_and_measure, spread
 
 # How the reports have been published over the years.
 FIRST_YEAR = 2000
@@ -160,13 +160,14 @@ def backfill_prices(fetches: DataFrame, target: Store, log: RunLog) -> None:
 def due_fetches(fetches: DataFrame, stored_sites: DataFrame, year: int) -> DataFrame:
     """The best fetch of each report of `year`, and of every report of a site that is not stored.
 
-    A fetch of another year may supersede a due one, so all fetches of their addresses compete.
+    `stored_sites` lists each stored site once. A fetch of another year may supersede a due one, so
+    all fetches of their addresses compete.
     """
-    is_due = (F.col("report_year") == year) | ~F.col("is_stored")
-    narrow = fetches.select("fetch_id", *ADDRESS, "report_year")
-    flagged = flag_matched(narrow, stored_sites, ["site_id"], "is_stored")
-    addresses = flagged.where(is_due).select(*ADDRESS, "is_stored").distinct()
-    chosen = join_on(narrow, addresses, ADDRESS).select("fetch_id", "is_stored")
+    is_due = (F.col("report_year") == year) | F.col("is_stored").isNull()
+    known = stored_sites.select("site_id", F.lit(True).alias("is_stored"))
+    narrow = fetches.select("fetch_id", *ADDRESS, "report_year").join(known, "site_id", "left")
+    competing = join_on(narrow, narrow.where(is_due).select(*ADDRESS), ADDRESS, "left_semi")
+    chosen = competing.select("fetch_id", "is_stored")
     return fetch_log.current_or_failed(fetch_log.picked(fetches, chosen)).where(is_due)
 
 
@@ -176,18 +177,19 @@ def update_prices(fetches: DataFrame, store: Store, run_date: date, log: RunLog)
     Reports of other years are neither shuffled nor parsed, and only the stored rows of the
     reports that were read are compared.
     """
-    sites = materialize(store.read_or_empty().groupBy("site_id").count())
+    by_site = store.read_or_empty().groupBy("site_id").count()
+    sites, (n_stored,) = materialize_and_measure(by_site, F.sum("count"))
     with cached(read_reports(due_fetches(fetches, sites, run_date.year))) as reports:
         log.write_list("rejects", fetch_log.rejects(reports))
         stored = narrowed_to(store.read_where("report_year", run_date.year), reports, REPORT_SCOPE)
         rows = price_rows(reports).select(*PRICE_COLUMNS)
         scraped = RowCounter(rows)
-        added = materialize(new_rows(scraped.rows, stored))
+        added, n_added = store.append_and_read(new_rows(scraped.rows, stored))
         log.record(
             "update",
             rows_scraped=scraped.total(rows.count),
-            rows_stored=sites.agg(F.zeroifnull(F.sum("count"))).first()[0],
-            rows_added=store.append(added),
+            rows_stored=n_stored or 0,
+            rows_added=n_added,
         )
     return added
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import urls
 from gleanery.operators.rows import latest_per_key
-from gleanery.workspace import materialize
+from gleanery.workspace import materialize_and_measure
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 ADDRESS = ("site_id", "url")
@@ -93,8 +93,7 @@ def picked(log: DataFrame, chosen: DataFrame) -> DataFrame:
     Choose on narrow columns and then call this. Ids rise with arrival, so their range lets the
     scan skip older bodies, and they are unique, so the join has no hot key.
     """
-    chosen = materialize(chosen)
-    low, high = chosen.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    chosen, (low, high) = materialize_and_measure(chosen, F.min("fetch_id"), F.max("fetch_id"))
     return log.where(F.col("fetch_id").between(low, high)).join(chosen, "fetch_id")
 
 

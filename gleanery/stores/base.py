@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from gleanery.functions.columns import quoted
 from gleanery.operators.incremental import new_rows
 from gleanery.operators.rows import align_types
+from gleanery.workspace import materialize
 
 
 class Store(ABC):
@@ -52,6 +53,11 @@ class Store(ABC):
         """Add the rows that equal no stored row; see `incremental.new_rows`."""
         return self.append(new_rows(rows, self.read(), scope) if self.exists() else rows)
 
+    def append_and_read(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Add rows, and return them with their number; they stay as they are whatever is added."""
+        added = materialize(self._conform(rows))
+        return added, self.append(added)
+
     def write(self, rows: DataFrame, mode: str = "append", new_only: bool = False) -> int:
         """`append`, `append_new` or `replace`, for callers that take the choice from a setting."""
         if mode == "append":

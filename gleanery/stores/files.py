@@ -86,6 +86,11 @@ class FileStore(Store):
         """Add rows. Of several writes with the same non-empty `tag`, only the first counts."""
         return 0 if self._has_tag(tag) else self._commit(rows, APPEND, tag)
 
+    def append_and_read(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        before = set(self._paths())
+        count = self._commit(rows, APPEND)
+        return self._scan([path for path in self._paths() if path not in before]), count
+
     def replace(self, rows: DataFrame) -> int:
         return self._commit(rows, REPLACE)
 
@@ -270,6 +275,7 @@ class KeyedStore(ParquetStore):
         return merged
 
     append = merge
+    append_and_read = Store.append_and_read
 
     def read_written(self) -> DataFrame:
         settled = self._scan(self._paths(lambda pieces: pieces == 1))

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.folder import Folder, OwnFolder
@@ -95,6 +95,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _observed(observation: Observation) -> tuple | None:
+    """The figures taken during an action, or None if they do not arrive.
+
+    Spark reports them by an event that a busy cluster may drop, and has none if the optimizer
+    found that it did not need the rows.
+    """
+    deadline = time.monotonic() + COUNT_PATIENCE_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return tuple(observation.get.values()) if observation._jo.getRow().length() else None
+        time.sleep(0.005)
+    return None
+
+
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """`materialize`, with some aggregates over all the rows that are taken while writing them."""
+    observation = Observation()
+    named = [aggregate.alias(f"figure_{n}") for n, aggregate in enumerate(aggregates)]
+    table = materialize(rows.observe(observation, *named))
+    return table, _observed(observation) or tuple(table.agg(*named).first())
+
+
 class RowCounter:
     """Counts `rows` while some action consumes them, which saves computing them a second time."""
 
@@ -103,15 +125,9 @@ class RowCounter:
         self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
 
     def total(self, recount: Callable[[], int]) -> int:
-        """The count. Spark reports it by an event that a busy cluster may drop; then `recount`."""
-        deadline = time.monotonic() + COUNT_PATIENCE_SECONDS
-        while time.monotonic() < deadline:
-            if self._observation._jo.future().isCompleted():
-                # There are no figures if the optimizer found that it did not need the rows.
-                figures = self._observation._jo.getRow()
-                return figures.getLong(0) if figures.length() else recount()
-            time.sleep(0.005)
-        return recount()
+        """The count, or what `recount` gives if Spark does not report it."""
+        figures = _observed(self._observation)
+        return figures[0] if figures else recount()
 
 
 def spread(rows: DataFrame, bytes_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:
