@@ -24,12 +24,12 @@ def edit_distance(a: str, b: str) -> int:
     return len(b) + rises.bit_count() - falls.bit_count()
 
 
-def _common_prefix(a: str, b: str) -> int:
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
-    return low
+def _common_suffix(a: str, b: str) -> int:
+    """Read as numbers with the last character highest, equal ends cancel out."""
+    length = min(len(a), len(b))
+    x = int.from_bytes(a[len(a) - length :].encode("utf-32-le"), "little")
+    y = int.from_bytes(b[len(b) - length :].encode("utf-32-le"), "little")
+    return (32 * length - (x ^ y).bit_length()) // 32
 
 
 def _edits(a: str, b: str, budget: int, size: int, price: Callable[[str, str], int]) -> int:
@@ -39,8 +39,8 @@ def _edits(a: str, b: str, budget: int, size: int, price: Callable[[str, str], i
     texts have, and `price` tells the edits within each part.
     """
     for _ in range(2):
-        shared = _common_prefix(a, b)
-        a, b = a[shared:][::-1], b[shared:][::-1]
+        shared = _common_suffix(a, b) if a[-1:] == b[-1:] else 0
+        a, b = a[::-1][shared:], b[::-1][shared:]
     b, a = sorted((a, b), key=len)
     if len(a) <= size or not b:
         return price(a, b) if b else len(a)

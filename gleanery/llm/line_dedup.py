@@ -19,12 +19,13 @@ from gleanery.llm.tasks import annotate, column, over_all_cores, whole_text
 from gleanery.operators.joins import join_on
 from gleanery.workspace import materialize, stepwise
 
-FORM = ["node", "front", "back"]
-LINES = "lines array<struct<line:int, node:long, front:long, back:long>>"
+MAX_DIGIT_SHARE = 0.2
+FORM = ["node", "checksum"]
+LINES = "lines array<struct<line:int, node:long, checksum:long, prints:binary>>"
 
 
-def _words(lines: pa.Array) -> tuple[np.ndarray, arrays.Words]:
-    """The lower-cased bytes and the words of lines.
+def _words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, arrays.Words]:
+    """The lower-cased bytes of lines, which of them lie in a word, and the words.
 
     Words end at the signs and spaces of ASCII, of Latin-1 (lead byte C2), and of the blocks of
     general and CJK punctuation (E2 80 and E3 80).
@@ -35,27 +36,41 @@ def _words(lines: pa.Array) -> tuple[np.ndarray, arrays.Words]:
     in_word[np.flatnonzero(data == 0xC2)[:, None] + np.arange(2)] = False
     leads = np.flatnonzero(data | 1 == 0xE3)
     in_word[leads[data[leads + 1] == 0x80, None] + np.arange(3)] = False
-    return data, arrays.find_words(in_word, offsets)
+    return data, in_word, arrays.find_words(in_word, offsets)
 
 
 def normalise(lines: pa.Array) -> pa.Array:
     """The words of each line, joined by one space."""
-    data, words = _words(lines)
-    letters = data[arrays.ranges(words.starts, words.lengths)]
-    each = arrays.from_bytes(letters, arrays.offsets_of(words.lengths)).cast(pa.string())
+    data, in_word, words = _words(lines)
+    each = arrays.from_bytes(data[in_word], arrays.offsets_of(words.lengths)).cast(pa.string())
     return pc.binary_join(arrays.list_array(each, words.offsets), " ")
 
 
+def _features(data: np.ndarray, words: arrays.Words, hashes: np.ndarray) -> np.ndarray:
+    """The hashes of the words, with all numbers alike in lines that have few digits.
+
+    Lines that differ only in a date or a count then get equal fingerprints, and rows of figures
+    do not.
+    """
+    is_number = (data[words.starts] <= 0x39) & (data[words.starts + words.lengths - 1] <= 0x39)
+    digits = arrays.row_sums(words.lengths * is_number, words.offsets)
+    has_few = digits <= MAX_DIGIT_SHARE * arrays.row_sums(words.lengths, words.offsets)
+    return np.where(is_number & np.repeat(has_few, np.diff(words.offsets)), 0, hashes)
+
+
 def _describe_lines(texts: pa.Array):
-    """For each line with a word: its number, a hash of its form and its fingerprint."""
+    """For each line with a word: its number, two hashes of its form and its fingerprints."""
     split = pc.split_pattern(texts, "\n")
     text_lines = split.offsets.to_numpy()
-    data, words = _words(split.flatten())
+    data, _, words = _words(split.flatten())
     filled = np.flatnonzero(np.diff(words.offsets))
     hashes, offsets = arrays.hash_words(data, words), np.append(0, words.offsets[filled + 1])
-    forms = arrays.row_sums(arrays.combine(hashes, arrays.places(offsets)).view(np.int64), offsets)
-    fields = [arrays.places(text_lines)[filled], forms, *simhash.fingerprints(hashes, offsets)]
-    lines = pa.StructArray.from_arrays(fields, ["line", *FORM])
+    placed = arrays.combine(hashes, arrays.places(offsets))
+    form = [arrays.row_sums(it.view(np.int64), offsets) for it in (placed, arrays.mix(placed))]
+    halves, line_prints = simhash.fingerprints(_features(data, words, hashes), offsets)
+    prints = arrays.from_bytes(halves, line_prints * simhash.PRINT_BYTES, pa.large_binary())
+    fields = [arrays.places(text_lines)[filled], *form, prints]
+    lines = pa.StructArray.from_arrays(fields, ["line", *FORM, "prints"])
     return [arrays.list_array(lines, np.searchsorted(filled, text_lines))]
 
 
@@ -112,8 +127,8 @@ def _surplus_lines(
     described = annotate(over_all_cores(texts), F.col("text"), _describe_lines, LINES)
     lines = materialize(described.select("id", "version", F.inline("lines")))
     occurrence = F.struct("id", "version", "line")
-    forms = lines.groupBy(*FORM).agg(F.min(occurrence).alias("first"), F.count("*").alias("n"))
-    forms = materialize(forms)
+    by_form = lines.groupBy(*FORM, "prints")
+    forms = materialize(by_form.agg(F.min(occurrence).alias("first"), F.count("*").alias("n")))
     repeats = lines.join(forms.where("n > 1"), FORM).where(occurrence != F.col("first"))
 
     postings = materialize(simhash.pigeonhole_postings(forms, max_slot_rows))
@@ -139,8 +154,8 @@ def dedup_lines(
 
     Lines end at a line feed. Of each group, the line with the least id and then the least number
     stays, as it was written. Lines of equal form are always grouped. Others are linked if 1 - edit
-    distance / longer length is `similarity` or more and their fingerprints meet, which is the
-    likelier the greater the share of words that they have in common.
+    distance / longer length is `similarity` or more and their fingerprints meet. With one word
+    changed, they do nine times in ten from 20 words on, and about half the time at 10 words.
 
     Lines without a word always stay, and a null text stays null and has no lines. Rows with the
     same id and text are one document, and lose the same lines. A null id comes before all others.

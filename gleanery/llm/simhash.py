@@ -6,6 +6,7 @@ Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). Fingerprints are shu
 and sorted by a second within the task, so seven copies of each serve for all 28 pairs of blocks.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,11 +22,15 @@ BLOCK_VALUES = 1 << 16
 SLOTS = (BLOCKS - 1) * BLOCK_VALUES
 # Unrelated fingerprints that happen to agree in two blocks still differ in about 48 bits.
 MAX_DIFFERING_BITS = 26
-MAX_SCREENED_BUCKET = 16
-PART_ROWS = 1 << 18
+# The fewer features a row has, the more bits one change flips. So it gets an independent
+# fingerprint for each of these limits that it is within.
+MOST_FEATURES = (math.inf, 56, 28, 20)
+MAX_SCREENED_BUCKET = 256
+PART_ROWS = 1 << 16
 MAX_SLOT_ROWS = 1 << 20
 LOWEST_BITS = np.uint64(0x0101010101010101)
-RECORD_BYTES = 24
+PRINT_BYTES = 16
+RECORD_BYTES = 8 + PRINT_BYTES
 POSTINGS = "bucket long, node long, front long, back long"
 
 
@@ -36,23 +41,41 @@ def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     part_offsets, row_parts = arrays.cut_rows(offsets, 255)
     sums = [np.add.reduceat(hashes >> bit & LOWEST_BITS, part_offsets[:-1]) for bit in range(8)]
-    firsts = [hashes[offsets[:-1]] >> bit & LOWEST_BITS for bit in range(8)]
-    votes = arrays.row_sums(np.column_stack(sums).view(np.uint8), row_parts, np.int32)
-    is_set = 2 * votes + np.column_stack(firsts).view(np.uint8) > np.diff(offsets)[:, None]
-    return np.packbits(is_set, axis=1).view(np.int64).ravel()
+    counts = np.column_stack(sums).view(np.uint8).astype(np.int32)
+    votes, later = counts[row_parts[:-1]], np.flatnonzero(arrays.places(row_parts))
+    np.add.at(votes, arrays.owners(row_parts)[later], counts[later])
+    firsts = hashes[offsets[:-1], None] >> np.arange(8, dtype=np.uint64) & LOWEST_BITS
+    is_set = 2 * votes + firsts.view(np.uint8) > np.diff(offsets).astype(np.int32)[:, None]
+    return np.packbits(is_set).view(np.int64)
+
+
+def _feature_sets(features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each row, cut to 32 bits, and their number."""
+    ordered = np.sort(arrays.owners(offsets).view(np.uint64) << 32 | features >> 32)
+    firsts = arrays.run_offsets(ordered)
+    return ordered[firsts[:-1]] & 0xFFFFFFFF, np.diff(np.searchsorted(firsts, offsets))
 
 
 def fingerprints(features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The front and back 64 bits for each row of feature hashes. No row may be empty.
+    """The front and back of each fingerprint of each row of feature hashes, and their offsets.
 
-    A feature votes once in its row, so that common words do not make all rows alike.
+    No row may be empty. A feature votes once in its row, so that common words do not make all
+    rows alike. Rows that are mostly repeats would still be, so there each three in a run vote.
     """
-    rows = arrays.owners(offsets).view(np.uint64)
-    ordered = np.sort(rows << 32 | features >> 32)
-    firsts = arrays.run_offsets(ordered)
-    front = arrays.mix((ordered[firsts[:-1]] & 0xFFFFFFFF) + arrays.GOLDEN_GAMMA)
-    offsets = np.searchsorted(firsts, offsets)
-    return _majority_bits(front, offsets), _majority_bits(arrays.mix(front), offsets)
+    (hashes, sizes), lengths = _feature_sets(features, offsets), np.diff(offsets)
+    if len(repetitive := np.flatnonzero(2 * sizes < lengths)):
+        at, runs = arrays.ranges(offsets[repetitive] + 2, lengths[repetitive] - 2), features.copy()
+        runs[at] = arrays.combine(arrays.combine(features[at], features[at - 1]), features[at - 2])
+        hashes, sizes = _feature_sets(runs, offsets)
+    row_prints = arrays.offsets_of(sum(sizes <= most for most in MOST_FEATURES))
+    prints, rows = np.zeros((row_prints[-1], 2), np.int64), np.arange(len(sizes))
+    for number, most in enumerate(MOST_FEATURES):
+        is_due = sizes <= most
+        hashes, rows, sizes = hashes[np.repeat(is_due, sizes)], rows[is_due], sizes[is_due]
+        for half in prints.T:
+            hashes = arrays.mix(hashes + arrays.GOLDEN_GAMMA)
+            half[row_prints[rows] + number] = _majority_bits(hashes, arrays.offsets_of(sizes))
+    return prints, row_prints
 
 
 def differing_bits(a: Column, b: Column) -> Column:
@@ -60,7 +83,10 @@ def differing_bits(a: Column, b: Column) -> Column:
 
 
 def _records(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([batch[name].to_numpy() for name in ("node", "front", "back")])
+    """A row of node, front and back for each fingerprint."""
+    data, offsets = arrays.text_bytes(batch["prints"])
+    nodes = np.repeat(batch["node"].to_numpy(), np.diff(offsets) // PRINT_BYTES)
+    return np.column_stack([nodes, data.view(np.int64).reshape(-1, 2)])
 
 
 def _blocks(records: np.ndarray) -> np.ndarray:
@@ -91,14 +117,19 @@ def _close_buckets(records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     sizes = np.repeat(sizes, sizes)
     order, sizes = order[sizes > 1], sizes[sizes > 1]
     records, keys, is_wanted = records[order], keys[order], sizes > MAX_SCREENED_BUCKET
-    for gap in range(1, min(sizes.max(initial=0), MAX_SCREENED_BUCKET)):
-        pairs = np.flatnonzero(keys[gap:] == keys[:-gap])
+    later = sizes - 1 - arrays.places(arrays.run_offsets(keys))
+    pairs = np.flatnonzero(~is_wanted)
+    for gap in range(1, sizes[pairs].max(initial=0)):
+        pairs = pairs[later[pairs] >= gap]
         differences = (records[pairs, 1:] ^ records[pairs + gap, 1:]).view(np.uint64)
         close = pairs[np.bitwise_count(differences).sum(axis=1) <= MAX_DIFFERING_BITS]
         is_wanted[close] = is_wanted[close + gap] = True
     records, offsets = records[is_wanted], arrays.run_offsets(keys[is_wanted])
     names = arrays.row_sums(arrays.mix(records[:, 0].view(np.uint64)).view(np.int64), offsets)
-    return _postings(np.repeat(names, np.diff(offsets)), records)
+    members = np.diff(offsets)
+    # Two that are alone are known to be close, whichever of their fingerprints showed it.
+    records[np.repeat(members == 2, members), 1:] = 0
+    return _postings(np.repeat(names, members), records)
 
 
 def _screen_part(part: pa.Table) -> pa.Table:
@@ -112,10 +143,10 @@ def _screen_part(part: pa.Table) -> pa.Table:
 def pigeonhole_postings(prints: DataFrame, max_slot_rows: int = MAX_SLOT_ROWS) -> DataFrame:
     """Postings that put any two close fingerprints with two equal blocks into a common `bucket`.
 
-    `prints` has `node`, `front` and `back`. Nearly all of them have no partner, and are weeded out
-    in packed parts of a counted size. A slot too crowded for a part skips that step.
+    Each row has a `node` and the bytes of its `prints`. Nearly all have no partner, and are weeded
+    out in packed parts of a counted size. A slot too crowded for a part skips that step.
     """
-    prints = prints.select("node", "front", "back")
+    prints = prints.select("node", "prints")
 
     def count_slots(batches) -> np.ndarray:
         counts = np.zeros(SLOTS, np.int64)
@@ -150,4 +181,5 @@ def pigeonhole_postings(prints: DataFrame, max_slot_rows: int = MAX_SLOT_ROWS) -
     postings = packed.groupBy("first", "part").applyInArrow(_screen_part, POSTINGS).distinct()
     if is_crowded.any():
         postings = postings.union(prints.mapInArrow(post_crowded, POSTINGS))
-    return postings.select("bucket", "node", F.struct("front", "back").alias("about"))
+    # With the node in front, a group has the same leader in most of its buckets.
+    return postings.select("bucket", "node", F.struct("node", "front", "back").alias("about"))

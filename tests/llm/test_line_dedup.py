@@ -16,15 +16,18 @@ from tests.llm.samples import by_id, documents, edited, least_reachable, prose,
 def close_pairs(prints):
     """All pairs of fingerprints that agree in two blocks and differ in few bits."""
     for n in range(len(prints)):
-        differences = (prints[n + 1 :] ^ prints[n]).view(np.uint16)
-        is_close = np.bitwise_count(differences).sum(axis=1) <= simhash.MAX_DIFFERING_BITS
-        for other in np.flatnonzero(is_close & ((differences == 0).sum(axis=1) >= 2)):
-            yield n, n + 1 + int(other)
+        differences = (prints[n + 1 :] ^ prints[n]).view(np.uint64)
+        bits = np.add(*np.bitwise_count(differences).T)
+        for other in np.flatnonzero(bits <= simhash.MAX_DIFFERING_BITS):
+            if np.count_nonzero(differences[other].view(np.uint16)) <= 6:
+                yield n, n + 1 + int(other)
 
 
-def fingerprints(lines):
-    described = line_dedup._describe_lines(pa.array(lines))[0].flatten()
-    return np.column_stack([described.field("front"), described.field("back")])
+def meeting_lines(lines):
+    packed = line_dedup._describe_lines(pa.array(lines))[0].flatten().field("prints").to_pylist()
+    owners = [n for n, prints in enumerate(packed) for _ in prints[:: simhash.PRINT_BYTES]]
+    prints = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2)
+    return {(owners[m], owners[n]) for m, n in close_pairs(prints)}
 
 
 def deduplicated_slowly(texts):
@@ -33,7 +36,7 @@ def deduplicated_slowly(texts):
     distinct = list(dict.fromkeys(filter(None, forms)))
     links = [
         (m, n)
-        for m, n in close_pairs(fingerprints(distinct))
+        for m, n in meeting_lines(distinct)
         for a, b in [(distinct[m], distinct[n])]
         if 5 * edit_distance.edit_distance(a, b) <= max(len(a), len(b))
     ]
@@ -68,20 +71,31 @@ def test_normalising():
     assert line_dedup.normalise(lines).to_pylist() == ["hello world", "ça va x 2", "", "", "日本 語"]
 
 
-@pytest.mark.parametrize("words, least_share", [(40, 0.7), (100, 0.9)])
+@pytest.mark.parametrize("words, least_share", [(10, 0.4), (20, 0.85), (40, 0.9), (100, 0.9)])
 def test_most_lines_with_one_changed_word_meet(words, least_share):
     lines = [prose(n, words) for n in range(300)]
-    found = set(close_pairs(fingerprints(lines + [edited(line, line, 1) for line in lines])))
+    found = meeting_lines(lines + [edited(line, line, 1) for line in lines])
     assert found <= {(n, n + 300) for n in range(300)} and len(found) > 300 * least_share
 
 
+def test_long_lines_over_a_small_vocabulary_do_not_all_meet():
+    draw, vocabulary = random.Random(0), prose(0, 30).split()
+    lines = [" ".join(draw.choices(vocabulary, k=400)) for _ in range(100)]
+    assert meeting_lines([*lines, edited(lines[0], 0, 1)]) == {(0, 100)}
+
+
+def test_numbers_matter_only_in_lines_that_are_full_of_them():
+    notices = [f"Copyright {year} Some Press, all rights kept" for year in (2019, 2020)]
+    assert meeting_lines([*notices, "total 12 345 6789", "total 98 765 4321"]) == {(0, 1)}
+
+
 @pytest.mark.parametrize("max_slot_rows", [3, simhash.MAX_SLOT_ROWS])
 def test_every_close_pair_shares_a_bucket(spark, max_slot_rows):
     draw = np.random.default_rng(0)
     bits = draw.integers(2, size=(150, 128))[[*range(150), *range(150), *[0] * 60]]
     prints = np.packbits(bits ^ (draw.random(bits.shape) < 0.03), axis=1).view(np.int64)
-    rows = [(node, *halves) for node, halves in enumerate(prints.tolist())]
-    table = spark.createDataFrame(rows, "node long, front long, back long")
+    rows = [(node, halves.tobytes()) for node, halves in enumerate(prints)]
+    table = spark.createDataFrame(rows, "node long, prints binary")
     members = defaultdict(set)
     for posting in simhash.pigeonhole_postings(table, max_slot_rows).collect():
         members[posting.bucket].add(posting.node)
