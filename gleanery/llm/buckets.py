@@ -18,7 +18,10 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Each `node` of the links `source` to `target`, with the least node of its `component`."""
+    """Each `node` of the links `source` to `target`, with the least node of its `component`.
+
+    The links are counted first. More than one task may be given are contracted by joins.
+    """
     return connected_components(links.withColumn("graph", F.lit(0)), ["graph"]).drop("graph")
 
 
@@ -41,20 +44,22 @@ def tiles(postings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     by_label = postings.groupBy("bucket", "label").agg(F.count("*").alias("n"))
     largest = F.max(F.when(F.col("label").isNotNull(), F.struct("n", "label")))
     sizes = by_label.groupBy("bucket").agg(F.sum("n").alias("total"), largest.alias("largest"))
-    is_crowded = F.col("total") > block_rows
-    apart = F.coalesce(F.when(is_crowded, F.col("largest.n")), F.lit(0))
-    layouts = sizes.where(F.col("total") > F.coalesce("largest.n", F.lit(1))).select(
+    total, apart = F.col("total"), F.zeroifnull("largest.n")
+    is_settled = total <= F.greatest(apart, F.lit(1))
+    # Other buckets are one tile each. Leaving them out often makes the layouts few enough to
+    # broadcast, which spares the postings a shuffle.
+    layouts = sizes.where(is_settled | (total > 2 * block_rows)).select(
         "bucket",
-        F.when(is_crowded, F.col("largest.label")).alias("label_apart"),
-        F.ceil((F.col("total") - apart) / block_rows).alias("mixed_blocks"),
+        F.col("largest.label").alias("label_apart"),
+        F.when(is_settled, 0).otherwise(F.ceil((total - apart) / block_rows)).alias("mixed_blocks"),
         F.ceil(apart / block_rows).alias("blocks_apart"),
     )
-    draw, mixed = F.xxhash64("node"), F.col("mixed_blocks")
+    draw, mixed = F.xxhash64("node"), F.coalesce("mixed_blocks", F.lit(1))
     is_apart = F.col("label") == F.col("label_apart")
     block = F.when(is_apart, mixed + F.pmod(draw, "blocks_apart")).otherwise(F.pmod(draw, mixed))
-    partners = F.when(is_apart, mixed).otherwise(mixed + F.col("blocks_apart"))
-    partner = F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))
-    copies = join_on(postings, layouts, ["bucket"]).select(
+    partners = F.when(is_apart, mixed).otherwise(mixed + F.zeroifnull("blocks_apart"))
+    partner = F.explode(F.when(partners > 0, F.sequence(F.lit(0).cast("long"), partners - 1)))
+    copies = postings.join(materialize(layouts), "bucket", "left").select(
         *postings.columns, block.alias("block"), partner.alias("partner")
     )
     corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import list_array
@@ -19,11 +19,12 @@ from gleanery.llm.lattice import LatticeIndex, meet, tune_index
 from gleanery.llm.tasks import column
 from gleanery.operators.graphs import least_reachable
 from gleanery.operators.joins import join_on
+from gleanery.operators.rows import explode_numbered
 from gleanery.workspace import materialize, stepwise
 
 CELL_ROWS = 128
 CENTRE_SAMPLE = 2048
-VECTORS_PER_STEP = 2048
+TABLES_PER_PASS = 4
 # Keeps rounding from admitting a vector that lies on the very rim of a ball.
 RIM_MARGIN = 1e-9
 
@@ -33,13 +34,13 @@ def _normalized(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, the rows that have it and their unit vectors as doubles."""
+def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the rows that have it and their vectors as doubles."""
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
         values = vectors.take(rows).flatten().to_numpy().astype(np.float64)
-        yield rows, _normalized(values.reshape(-1, length))
+        yield rows, values.reshape(-1, length)
 
 
 def _crowd_centres(
@@ -53,7 +54,8 @@ def _crowd_centres(
     drawn = distinct.where(F.pmod(F.xxhash64("node"), F.lit(max(count, 1))) < CENTRE_SAMPLE)
     sample = drawn.orderBy("node").limit(CENTRE_SAMPLE).toArrow()["vector"].combine_chunks()
     enough, centres = max(3, 2 * block_rows * len(sample) / max(count, 1)), {}
-    for _, units in _units_by_length(sample):
+    for _, matrix in _matrices(sample):
+        units = _normalized(matrix)
         near, found = units @ units.T >= rim, []
         while (crowd := near[near.sum(axis=1).argmax()].copy()).sum() >= enough:
             found.append(units[crowd].mean(axis=0))
@@ -63,67 +65,78 @@ def _crowd_centres(
     return centres
 
 
-def _hashed(
-    distinct: DataFrame, index: LatticeIndex, centres: dict[int, np.ndarray], rim: float
-) -> DataFrame:
-    """Add each vector's `cells`, table after table, and as `label` the ball that it lies in."""
-    width = index.tables * (1 + index.probes)
-
-    def hash_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
-        cells, labels = np.zeros((len(batch), width), np.int64), np.full(len(batch), -1)
-        for rows, units in _units_by_length(batch["vector"]):
-            cells[rows], length = index.cells(units).reshape(-1, width), units.shape[1]
-            if length in centres:
-                inside = units @ centres[length].T >= rim
+def _ball_label(centres: dict[int, np.ndarray], rim: float) -> Column:
+    """A number for the first ball that `vector` lies in; null if there is none."""
+
+    def label(vectors: pa.Array) -> pa.Array:
+        labels = np.full(len(vectors), -1)
+        for rows, matrix in _matrices(vectors):
+            if (length := matrix.shape[1]) in centres:
+                inside = _normalized(matrix) @ centres[length].T >= rim
                 ball = length * CENTRE_SAMPLE + inside.argmax(axis=1)
                 labels[rows] = np.where(inside.any(axis=1), ball, -1)
-        lists = list_array(cells.ravel(), np.arange(len(batch) + 1) * width)
-        labelled = batch.append_column("label", pa.array(labels, mask=labels < 0))
-        return labelled.append_column("cells", lists)
+        return pa.array(labels, mask=labels < 0)
+
+    return F.arrow_udf(label, "long")("vector") if centres else F.lit(None).cast("long")
+
 
-    def hash_all(batches):
-        for batch in batches:
-            for start in range(0, len(batch), VECTORS_PER_STEP):
-                yield hash_vectors(batch.slice(start, VECTORS_PER_STEP))
+def _postings(vectors: DataFrame, index: LatticeIndex, tables: range) -> DataFrame:
+    """Each vector in every `bucket` of each `table` that it looks into; one of them `is_home`."""
+    per_table = 1 + index.probes
+    width = len(tables) * per_table
 
-    added = {"label": F.lit(None).cast("long"), "cells": F.lit(None).cast("array<long>")}
-    return distinct.mapInArrow(hash_all, distinct.withColumns(added).schema)
+    def cells(batch: pa.Array) -> pa.Array:
+        keys = np.zeros((len(batch), width), np.int64)
+        for rows, matrix in _matrices(batch):
+            keys[rows] = index.cells(matrix, tables).reshape(-1, width)
+        return list_array(keys.ravel(), np.arange(len(batch) + 1) * width)
 
+    posted = explode_numbered(vectors, F.arrow_udf(cells, "array<long>")("vector"), "at", "bucket")
+    place = f"{tables.start} + at DIV {per_table} AS table", f"at % {per_table} = 0 AS is_home"
+    return posted.selectExpr(*vectors.columns, "bucket", *place)
 
-def _link_tile(tile: pa.Table, threshold: float, cells_per_table: int) -> pa.Table:
+
+def _link_tile(tile: pa.Table, index: LatticeIndex, threshold: float) -> pa.Table:
     """Each `node` that has links to be counted here, their number `n`, and a `root` it reaches."""
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    label = tile["label"].fill_null(-1).to_numpy()
-    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1, cells_per_table)
-    here = cells[:, -1]
-    residents = np.flatnonzero(here[:, 0] == tile["bucket"][0].as_py())
-    (_, units), *_ = _units_by_length(tile["vector"].combine_chunks())
+    label, residents = tile["label"].fill_null(-1).to_numpy(), np.flatnonzero(tile["is_home"])
+    values = pc.list_flatten(tile["vector"]).to_numpy()
+    matrix = values.astype(np.float64).reshape(len(tile), -1)
+    units = _normalized(matrix)
     a, b = np.nonzero(units @ units[residents].T >= threshold)
     b = residents[b]
     in_tile = (block[a] != block[b]) | (tile["low"][0] == tile["high"][0])
-    # If each looks into the other's home, the pair meets twice, and the lesser visitor counts.
-    is_mutual = (here[b] == here[a, :1]).any(axis=1)
-    in_one_ball = (label[a] == label[b]) & (label[a] >= 0)
-    counts = in_tile & (~is_mutual | (node[a] < node[b])) & ~in_one_ball
-    a, b = a[counts], b[counts]
-    for earlier in range(cells.shape[1] - 1):
-        is_new = ~meet(cells[a, earlier], cells[b, earlier])
-        a, b = a[is_new], b[is_new]
-    n = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-    root = node[least_reachable(len(tile), a, b)]
+    is_open = (a != b) & in_tile & ((label[a] != label[b]) | (label[a] < 0))
+    linked, ends = np.unique([a[is_open], b[is_open]], return_inverse=True)
+    (a, b), node, copies = ends.reshape(2, -1), node[linked], copies[linked]
+    if len(linked):
+        cells = index.cells(matrix[linked], range(tile["table"][0].as_py() + 1))
+        for earlier in range(cells.shape[1] - 1):
+            is_new = ~meet(cells[a, earlier], cells[b, earlier])
+            a, b = a[is_new], b[is_new]
+        # If each looks into the other's home, the pair meets twice, and the lesser visitor counts.
+        counts = (node[a] < node[b]) | (cells[b, -1] != cells[a, -1, :1]).all(axis=1)
+        a, b = a[counts], b[counts]
+    n = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+    root = node[least_reachable(len(node), a, b)]
     return pa.table({"node": node[n > 0], "n": n[n > 0].astype(np.int64), "root": root[n > 0]})
 
 
-def _tile_reports(
-    hashed: DataFrame, index: LatticeIndex, threshold: float, block_rows: int
+def _link_reports(
+    vectors: DataFrame, index: LatticeIndex, threshold: float, block_rows: int
 ) -> DataFrame:
-    width = 1 + index.probes
-    postings = hashed.select("*", F.posexplode("cells").alias("place", "bucket"))
-    so_far = F.expr(f"slice(cells, 1, CAST(place DIV {width} + 1 AS INT) * {width})")
-    tiled = tiles(postings.withColumn("cells", so_far).drop("place"), block_rows)
-    return tiled.groupBy("bucket", "low", "high").applyInArrow(
-        lambda tile: _link_tile(tile, threshold, width), "node long, n long, root long"
-    )
+    """The reports of all balls and tiles. Tables go a few at a time, which bounds the disk used."""
+    in_balls = vectors.where("label IS NOT NULL").select("label", "node", "copies")
+    balls = in_balls.groupBy("label").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
+    reports = join_on(in_balls, balls, ["label"]).selectExpr("node", "n - copies AS n", "root")
+    for first in range(0, index.tables, TABLES_PER_PASS):
+        tables = range(index.tables)[first : first + TABLES_PER_PASS]
+        tiled = tiles(_postings(vectors, index, tables), block_rows)
+        found = tiled.groupBy("bucket", "low", "high").applyInArrow(
+            lambda tile: _link_tile(tile, index, threshold), "node long, n long, root long"
+        )
+        reports = reports.union(materialize(found))
+    return reports
 
 
 @stepwise
@@ -157,11 +170,8 @@ def embedding_groups(
     count, rim = distinct.count(), math.cos(math.acos(threshold) / 2) + RIM_MARGIN
     index = tune_index(count, threshold, recall, CELL_ROWS)
     centres = _crowd_centres(distinct, count, rim, block_rows)
-    hashed = materialize(_hashed(distinct, index, centres, rim))
-    in_balls = hashed.where("label IS NOT NULL").select("label", "node", "copies")
-    balls = in_balls.groupBy("label").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
-    ball_reports = join_on(in_balls, balls, ["label"]).selectExpr("node", "n - copies", "root")
-    reports = materialize(_tile_reports(hashed, index, threshold, block_rows).union(ball_reports))
+    labelled = materialize(distinct.withColumn("label", _ball_label(centres, rim)))
+    reports = _link_reports(labelled, index, threshold, block_rows)
 
     groups = components(reports.selectExpr("node AS source", "root AS target").distinct())
     linked = reports.groupBy("node").agg(F.sum("n").alias("n")).join(groups, "node", "left")

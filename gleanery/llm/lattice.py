@@ -1,4 +1,4 @@
-"""Locality-sensitive hashing of unit vectors to points of the E8 lattice.
+"""Locality-sensitive hashing of directions to points of the E8 lattice.
 
 A table projects a vector onto a few random spaces of eight dimensions, and takes the nearest
 lattice point in each (Conway and Sloane, "Fast Quantizing and Decoding Algorithms for Lattice
@@ -6,6 +6,7 @@ Quantizers and Codes", 1982). Together these points name the vector's home cell.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -20,6 +21,7 @@ ROOTS = np.array(
 )
 # The variance of one coordinate within a cell of E8.
 CELL_VARIANCE = 929 / 12960
+PRECISION = 1 << 16
 MIN_CELLS = 32
 MAX_CELLS_PER_LATTICE = 1000
 TRIAL_PAIRS = 500
@@ -54,16 +56,23 @@ class LatticeIndex:
     probes: int = 2
     seed: int = 0
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """For each vector and table, the key of its home cell and of the nearest cells around."""
-        keys = [self._table_cells(units, table) for table in range(self.tables)]
-        return np.stack(keys, axis=1).view(np.int64)
+    def cells(self, vectors: np.ndarray, tables: Iterable[int] | None = None) -> np.ndarray:
+        """For each vector and table, the key of its home cell and of the nearest cells around.
 
-    def _table_cells(self, units: np.ndarray, table: int) -> np.ndarray:
-        count, dimensions = units.shape
+        All sums are of numbers short enough to be exact, so every machine gets the same keys
+        whatever the order in which it adds.
+        """
+        whole = np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * PRECISION)
+        wanted = range(self.tables) if tables is None else tables
+        return np.stack([self._table_cells(whole, table) for table in wanted], 1).view(np.int64)
+
+    def _table_cells(self, whole: np.ndarray, table: int) -> np.ndarray:
+        count, dimensions = whole.shape
         random, width = np.random.default_rng([self.seed, table]), 8 * self.lattices
-        shifts = random.uniform(0, 2, width)
-        points = (units @ random.normal(0, self.scale, (dimensions, width)) + shifts).reshape(-1, 8)
+        shifts = random.integers(2 * PRECISION, size=width)
+        projection = np.rint(random.normal(0, self.scale * PRECISION, (dimensions, width)))
+        projected = whole @ projection / np.sqrt((whole * whole).sum(axis=1, keepdims=True))
+        points = ((np.rint(projected) + shifts) / PRECISION).reshape(-1, 8)
         home = nearest_point(points)
         leanings = ((points - home) @ ROOTS.T).reshape(count, -1)
         cells = np.repeat(home.reshape(count, 1, self.lattices, 8), 1 + self.probes, axis=1)

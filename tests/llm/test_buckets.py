@@ -35,6 +35,11 @@ def test_links_that_bypass_the_leader_are_found(spark):
     assert_same_rows(groups, [(node, node % 3) for node in range(60)])
 
 
+def test_links_too_many_for_a_task_are_connected_by_joins(spark, tiny_groups):
+    links = spark.range(6).selectExpr("id + 2 AS source", "id AS target")
+    assert_same_rows(buckets.components(links), [(node, node % 2) for node in range(8)])
+
+
 def test_too_many_keys_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(buckets, "MAX_BROADCAST_KEYS", 2)
     for count in (2, 3):
