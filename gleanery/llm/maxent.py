@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from gleanery.llm.arrays import combine, places
+from gleanery.llm.arrays import combine
 
 CLASSES = 16
 CELLS_PER_CLASS = 32
@@ -21,19 +21,31 @@ TEMPLATES = ((1,), (1, 2), (2,))
 # Trigram contexts far outnumber their rows, so they learn more cautiously.
 LEARNING_RATES = (0.8, 0.15, 0.5)
 ROWS_PER_TEMPLATE = 1 << 14
+ROW_MASK = ROWS_PER_TEMPLATE - 1
 BATCH_TOKENS = 2048
 PRIOR_VISITS = 16
 MAX_BATCH_STEP = 2.0
 MAX_LOGIT = 60
 
 
+def _context_hashes(cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each template, a 16-bit tabulation hash of the cells that it sees before each token."""
+    hashes, earlier = np.zeros((len(TEMPLATES), len(cells)), np.uint16), cells
+    for back in range(1, max(map(max, TEMPLATES)) + 1):
+        earlier = np.roll(earlier, 1)
+        earlier[offsets[:-1]] = BEFORE_TEXT
+        table = combine(np.full(CELLS + 1, back, np.uint64), np.arange(CELLS + 1)).astype(np.uint16)
+        hashes[[back in template for template in TEMPLATES]] ^= table.take(earlier)
+    return hashes
+
+
 class Softmax:
     """One factor of the model. A token's features pick rows of weights, which add to a bias."""
 
     def __init__(self, shares: np.ndarray):
         self.bias = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
         self.weights = np.zeros((len(TEMPLATES), ROWS_PER_TEMPLATE, shares.shape[1]), np.float32)
-        self.visits = np.zeros(self.weights.shape[:2], np.float32)
+        self.visits = np.zeros(self.weights.shape[:2])
 
     def chances(self, given: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self.bias.take(given, axis=0)
@@ -47,15 +59,18 @@ class Softmax:
         """One step of gradient descent. A row's steps shrink as it is visited more often."""
         gradient = self.chances(given, rows)
         gradient[np.arange(len(outcomes)), outcomes] -= 1
-        pairs = np.arange(gradient.shape[1] // 2)
+        # Seen as complex numbers, weights are scattered two at a time. With the tokens along the
+        # last axis, the arithmetic on them runs in long loops.
+        pairs = np.ascontiguousarray(gradient.view(np.complex64).T).view(np.float32)
+        columns = np.arange(len(pairs))[:, None]
         for table, visits, picked, rate in zip(self.weights, self.visits, rows, LEARNING_RATES):
-            in_batch = np.bincount(picked)[picked].astype(np.float32)
-            visits[picked] += in_batch
-            step = rate / np.sqrt(visits[picked] + PRIOR_VISITS)
-            step = np.minimum(step, MAX_BATCH_STEP / in_batch)
-            # Seen as complex numbers, the weights are scattered two at a time.
-            change = (gradient * -step[:, None]).view(np.complex64)
-            targets = picked[:, None] * len(pairs) + pairs
+            before = visits.take(picked)
+            np.add.at(visits, picked, 1.0)
+            after = visits.take(picked)
+            step = rate / np.sqrt(after + PRIOR_VISITS)
+            step = np.minimum(step, MAX_BATCH_STEP / (after - before))
+            change = (pairs * np.repeat(-step.astype(np.float32), 2)).view(np.complex64)
+            targets = columns + picked * len(pairs)
             np.add.at(table.view(np.complex64).ravel(), targets.ravel(), change.ravel())
 
 
@@ -69,22 +84,18 @@ class MaxEnt:
 
     def _batches(self, cells: np.ndarray, offsets: np.ndarray, is_mixed: bool) -> Iterator[tuple]:
         """For each batch and factor: the tokens, their bias rows, feature rows and outcomes."""
-        place = places(offsets)
-        contexts = np.ones((len(TEMPLATES), len(cells)), np.uint64)
-        for context, template in zip(contexts, TEMPLATES):
-            for back in template:
-                earlier = np.where(place >= back, np.roll(cells, back), BEFORE_TEXT)
-                context[:] = combine(context, earlier)
-        rows = (contexts % ROWS_PER_TEMPLATE).astype(np.intp)
-        classes, members = np.divmod(cells, CELLS_PER_CLASS)
+        cells = cells.astype(np.uint16)
+        hashes = _context_hashes(cells, offsets)
         of_class, of_member = self.factors
         count = -(-len(cells) // BATCH_TOKENS)
         for n in range(count):
             run = slice(n * BATCH_TOKENS, (n + 1) * BATCH_TOKENS)
             tokens = slice(n, None, count) if is_mixed else run
-            picked, given = rows[:, tokens].copy(), classes[tokens].copy()
-            yield of_class, tokens, np.zeros_like(given), picked, given
-            yield of_member, tokens, given, (picked + given) % ROWS_PER_TEMPLATE, members[tokens]
+            contexts, outcomes = hashes[:, tokens].astype(np.intp), cells[tokens].astype(np.intp)
+            classes = outcomes // CELLS_PER_CLASS
+            members = outcomes - classes * CELLS_PER_CLASS
+            yield of_class, tokens, np.zeros_like(classes), contexts & ROW_MASK, classes
+            yield of_member, tokens, classes, (contexts + classes) & ROW_MASK, members
 
     def log10_chances(self, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each cell, given those before it in its sequence."""
@@ -102,7 +113,7 @@ class MaxEnt:
         """What this copy has learned, as a vector that can be added to those of other copies."""
         parts = []
         for now, then in zip(self.factors, start.factors):
-            visits = now.visits - then.visits
+            visits = (now.visits - then.visits).astype(np.float32)
             parts += [visits, (now.weights - then.weights) * visits[..., None]]
         return np.concatenate([part.ravel() for part in parts])
 
