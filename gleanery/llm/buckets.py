@@ -34,21 +34,22 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if is_few else keys, keys.columns, "left_semi")
 
 
-def tiles(postings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def tiles(postings: DataFrame, block_rows: int = BLOCK_ROWS, prune: bool = True) -> DataFrame:
     """Copy postings into tiles of about two blocks at most, however crowded their bucket is.
 
     Postings with the same non-null `label` need not meet. Any other two of a bucket meet in the
     tile whose `low` and `high` are their two values of `block`. The bucket's largest label gets
     blocks of its own, which never meet each other, so a flood of copies costs linear work.
+
+    `prune` also drops small buckets in which nothing must meet. Without it only crowded buckets
+    need a layout, and these are often few enough for Spark to broadcast.
     """
     by_label = postings.groupBy("bucket", "label").agg(F.count("*").alias("n"))
     largest = F.max(F.when(F.col("label").isNotNull(), F.struct("n", "label")))
     sizes = by_label.groupBy("bucket").agg(F.sum("n").alias("total"), largest.alias("largest"))
     total, apart = F.col("total"), F.zeroifnull("largest.n")
     is_settled = total <= F.greatest(apart, F.lit(1))
-    # Other buckets are one tile each. Leaving them out often makes the layouts few enough to
-    # broadcast, which spares the postings a shuffle.
-    layouts = sizes.where(is_settled | (total > 2 * block_rows)).select(
+    layouts = sizes.where((is_settled & F.lit(prune)) | (total > 2 * block_rows)).select(
         "bucket",
         F.col("largest.label").alias("label_apart"),
         F.when(is_settled, 0).otherwise(F.ceil((total - apart) / block_rows)).alias("mixed_blocks"),
@@ -59,7 +60,8 @@ def tiles(postings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     block = F.when(is_apart, mixed + F.pmod(draw, "blocks_apart")).otherwise(F.pmod(draw, mixed))
     partners = F.when(is_apart, mixed).otherwise(mixed + F.zeroifnull("blocks_apart"))
     partner = F.explode(F.when(partners > 0, F.sequence(F.lit(0).cast("long"), partners - 1)))
-    copies = postings.join(materialize(layouts), "bucket", "left").select(
+    # After a plain join on `bucket`, Spark would leave all the tiles of a bucket in one task.
+    copies = join_on(postings, materialize(layouts), ["bucket"], "left").select(
         *postings.columns, block.alias("block"), partner.alias("partner")
     )
     corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}

@@ -131,7 +131,7 @@ def _link_reports(
     reports = join_on(in_balls, balls, ["label"]).selectExpr("node", "n - copies AS n", "root")
     for first in range(0, index.tables, TABLES_PER_PASS):
         tables = range(index.tables)[first : first + TABLES_PER_PASS]
-        tiled = tiles(_postings(vectors, index, tables), block_rows)
+        tiled = tiles(_postings(vectors, index, tables), block_rows, prune=False)
         found = tiled.groupBy("bucket", "low", "high").applyInArrow(
             lambda tile: _link_tile(tile, index, threshold), "node long, n long, root long"
         )

@@ -1,7 +1,10 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from gleanery.llm import buckets
+from gleanery.session import settings
 from tests.helpers import assert_same_rows
 
 
@@ -23,6 +26,13 @@ def test_postings_that_must_meet_do_so_in_one_small_tile(spark):
     assert max(map(len, tiles.values())) < 70 and {bucket for bucket, _, _ in tiles} == {1}
 
 
+def test_the_tiles_of_one_bucket_go_to_many_tasks(spark, tiny_groups):
+    postings = spark.range(200).selectExpr("id DIV 200 AS bucket", "id AS node", "int(NULL) label")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        tiles = buckets.tiles(postings, block_rows=20).groupBy("bucket", "low", "high").count()
+        assert len(set(tiles.select(F.spark_partition_id()).collect())) > 4
+
+
 def test_links_that_bypass_the_leader_are_found(spark):
     postings = spark.range(60).selectExpr("0L AS bucket", "id AS node", "struct(id) AS about")
     groups = buckets.connected_groups(
