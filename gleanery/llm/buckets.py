@@ -74,6 +74,16 @@ def _meetings_with_leaders(postings: DataFrame) -> DataFrame:
     return led.selectExpr("leader.node AS source", "node AS target", "leader.about a", "about b")
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Fewer links that connect as much: a node and its other leaders go to its least leader.
+
+    A node has at most one leader for each of its own postings, which bounds the set.
+    """
+    by_node = links.groupBy("target").agg(F.collect_set("source").alias("leaders"))
+    others = F.explode(F.array_append("leaders", F.col("target")))
+    return by_node.select(F.array_min("leaders").alias("source"), others.alias("target")).distinct()
+
+
 def _meetings_across_labels(postings: DataFrame, block_rows: int) -> DataFrame:
     tiled, tile = materialize(tiles(postings, block_rows)), ["bucket", "low", "high"]
     left = tiled.where("block = low").selectExpr(*tile, "node x", "label x_label", "about a")
@@ -107,7 +117,7 @@ def connected_groups(
         pairs = candidates(meetings).join(sources, "source").join(targets, "target")
         return verify(pairs).select("source", "target")
 
-    groups = materialize(components(links(_meetings_with_leaders(postings))))
+    groups = materialize(components(_thinned(links(_meetings_with_leaders(postings)))))
     labelled = postings.join(groups.withColumnRenamed("component", "label"), "node", "left")
     further = materialize(links(_meetings_across_labels(materialize(labelled), block_rows)))
     return groups if further.isEmpty() else components(further.union(groups))
