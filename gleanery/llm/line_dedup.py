@@ -3,6 +3,9 @@
 A line is normalised to its words, in lower case and without punctuation. Lines of equal form are
 one node. Nodes whose SimHash fingerprints meet are linked if their edit similarity is high enough,
 and of each connected group only the first occurrence stays.
+
+One word sways too many bits of a short line's fingerprint, so short lines also meet when leaving
+out a word makes them equal.
 """
 
 import numpy as np
@@ -13,15 +16,18 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.columns import let
 from gleanery.llm import arrays, simhash
-from gleanery.llm.buckets import BLOCK_ROWS, MAX_BROADCAST_KEYS, connected_groups
+from gleanery.llm.buckets import BLOCK_ROWS, MAX_BROADCAST_KEYS, connected_groups, rows_with_keys
 from gleanery.llm.edit_distance import is_similar
 from gleanery.llm.tasks import annotate, column, over_all_cores, whole_text
 from gleanery.operators.joins import join_on
 from gleanery.workspace import materialize, stepwise
 
 MAX_DIGIT_SHARE = 0.2
+SHORT_LINE_WORDS = 16
+MAX_GAP_SHARE = 0.2
 FORM = ["node", "checksum"]
-LINES = "lines array<struct<line:int, node:long, checksum:long, prints:binary>>"
+SKETCH = ["prints", "gap_keys"]
+LINES = "lines array<struct<line:int,node:long,checksum:long,prints:binary,gap_keys:array<long>>>"
 
 
 def _words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, arrays.Words]:
@@ -58,8 +64,25 @@ def _features(data: np.ndarray, words: arrays.Words, hashes: np.ndarray) -> np.n
     return np.where(is_number & np.repeat(has_few, np.diff(words.offsets)), 0, hashes)
 
 
+def _gap_keys(hashes: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each short line, the sum of its words' hashes, and that sum without each word in turn.
+
+    A word that makes up much of its line is never left out. So lines that share a key are nearly
+    always linked, and a template around unrelated values fills no bucket.
+    """
+    counts = np.diff(offsets)
+    is_short = counts <= SHORT_LINE_WORDS
+    at, offsets = np.repeat(is_short, counts), arrays.offsets_of(counts * is_short)
+    hashes, lengths, line = hashes[at].view(np.int64), lengths[at], arrays.owners(offsets)
+    sums, line_bytes = arrays.row_sums(hashes, offsets), arrays.row_sums(lengths + 1, offsets) - 1
+    gaps = np.flatnonzero(lengths <= MAX_GAP_SHARE * line_bytes[line])
+    line_gaps = np.searchsorted(gaps, offsets)
+    keys = np.insert(sums[line[gaps]] - hashes[gaps], line_gaps[:-1][is_short], sums[is_short])
+    return arrays.list_array(keys, line_gaps + arrays.offsets_of(is_short))
+
+
 def _describe_lines(texts: pa.Array):
-    """For each line with a word: its number, two hashes of its form and its fingerprints."""
+    """For each line with a word: its number, two hashes of its form and its `SKETCH`."""
     split = pc.split_pattern(texts, "\n")
     text_lines = split.offsets.to_numpy()
     data, _, words = _words(split.flatten())
@@ -69,8 +92,9 @@ def _describe_lines(texts: pa.Array):
     form = [arrays.row_sums(it.view(np.int64), offsets) for it in (placed, arrays.mix(placed))]
     halves, line_prints = simhash.fingerprints(_features(data, words, hashes), offsets)
     prints = arrays.from_bytes(halves, line_prints * simhash.PRINT_BYTES, pa.large_binary())
-    fields = [arrays.places(text_lines)[filled], *form, prints]
-    lines = pa.StructArray.from_arrays(fields, ["line", *FORM, "prints"])
+    gap_keys = _gap_keys(hashes, words.lengths, offsets)
+    fields = [arrays.places(text_lines)[filled], *form, prints, gap_keys]
+    lines = pa.StructArray.from_arrays(fields, ["line", *FORM, *SKETCH])
     return [arrays.list_array(lines, np.searchsorted(filled, text_lines))]
 
 
@@ -93,6 +117,14 @@ def _with_entries(
     return joined.withColumn(name, found["entries"])
 
 
+def _gap_postings(forms: DataFrame) -> DataFrame:
+    """A bucket for each gap key that several forms have, in which all count as close."""
+    keyed = forms.select(F.explode(F.array_distinct("gap_keys")).alias("bucket"), "node")
+    shared = materialize(keyed.groupBy("bucket").count().where("count > 1").select("bucket"))
+    about = F.expr("struct(node, 0L AS front, 0L AS back)")
+    return rows_with_keys(keyed, shared).withColumn("about", about)
+
+
 def _close_pairs(meetings: DataFrame) -> DataFrame:
     is_close = simhash.differing_bits(F.col("a"), F.col("b")) <= simhash.MAX_DIFFERING_BITS
     return meetings.where(is_close).select("source", "target").distinct()
@@ -127,11 +159,12 @@ def _surplus_lines(
     described = annotate(over_all_cores(texts), F.col("text"), _describe_lines, LINES)
     lines = materialize(described.select("id", "version", F.inline("lines")))
     occurrence = F.struct("id", "version", "line")
-    by_form = lines.groupBy(*FORM, "prints")
+    by_form = lines.groupBy(*FORM, *SKETCH)
     forms = materialize(by_form.agg(F.min(occurrence).alias("first"), F.count("*").alias("n")))
     repeats = lines.join(forms.where("n > 1"), FORM).where(occurrence != F.col("first"))
 
-    postings = materialize(simhash.pigeonhole_postings(forms, max_slot_rows))
+    by_print = simhash.pigeonhole_postings(forms, max_slot_rows)
+    postings = materialize(by_print.unionByName(_gap_postings(forms)))
     contents = materialize(_first_texts(texts, forms.join(postings, "node", "left_semi")))
     groups = connected_groups(
         postings, contents, _close_pairs, lambda it: _similar_pairs(it, similarity), block_rows
@@ -154,8 +187,9 @@ def dedup_lines(
 
     Lines end at a line feed. Of each group, the line with the least id and then the least number
     stays, as it was written. Lines of equal form are always grouped. Others are linked if 1 - edit
-    distance / longer length is `similarity` or more and their fingerprints meet. With one word
-    changed, they do nine times in ten from 20 words on, and about half the time at 10 words.
+    distance / longer length is `similarity` or more and they meet. Lines of up to 16 words always
+    meet if one word, of at most a fifth of its line's bytes, is changed, added or dropped. Longer
+    lines with one word changed meet about nine times in ten.
 
     Lines without a word always stay, and a null text stays null and has no lines. Rows with the
     same id and text are one document, and lose the same lines. A null id comes before all others.

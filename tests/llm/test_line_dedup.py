@@ -24,10 +24,15 @@ def close_pairs(prints):
 
 
 def meeting_lines(lines):
-    packed = line_dedup._describe_lines(pa.array(lines))[0].flatten().field("prints").to_pylist()
+    described = line_dedup._describe_lines(pa.array(lines))[0].flatten()
+    packed, members = described.field("prints").to_pylist(), defaultdict(set)
+    for n, keys in enumerate(described.field("gap_keys").to_pylist()):
+        for key in keys:
+            members[key].add(n)
+    by_gap = {pair for nodes in members.values() for pair in combinations(sorted(nodes), 2)}
     owners = [n for n, prints in enumerate(packed) for _ in prints[:: simhash.PRINT_BYTES]]
     prints = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2)
-    return {(owners[m], owners[n]) for m, n in close_pairs(prints)}
+    return by_gap | {(owners[m], owners[n]) for m, n in close_pairs(prints)}
 
 
 def deduplicated_slowly(texts):
@@ -71,13 +76,33 @@ def test_normalising():
     assert line_dedup.normalise(lines).to_pylist() == ["hello world", "ça va x 2", "", "", "日本 語"]
 
 
-@pytest.mark.parametrize("words, least_share", [(10, 0.4), (20, 0.85), (40, 0.9), (100, 0.9)])
+@pytest.mark.parametrize(
+    "words, least_share", [(5, 0.5), (10, 0.95), (16, 0.99), (20, 0.85), (40, 0.9), (100, 0.9)]
+)
 def test_most_lines_with_one_changed_word_meet(words, least_share):
     lines = [prose(n, words) for n in range(300)]
     found = meeting_lines(lines + [edited(line, line, 1) for line in lines])
     assert found <= {(n, n + 300) for n in range(300)} and len(found) > 300 * least_share
 
 
+def test_short_lines_that_differ_in_one_word_are_always_found(spark):
+    draw, originals, variants = random.Random(0), [], []
+    for words in [*range(5, 16)] * 30:
+        *line, other = ("".join(draw.choices("abcdefghij", k=6)) for _ in range(words + 1))
+        originals.append(" ".join(line))
+        at = draw.randrange(words)
+        line[at : at + draw.randrange(2)] = [other]
+        variants.append(" ".join(line))
+    found = by_id(line_dedup.dedup_lines(documents(spark, originals + variants)), "text")
+    assert found == originals + [""] * len(variants)
+
+
+def test_a_template_around_long_values_shares_no_gap_key():
+    lines = pa.array([f"your order number is {n:x>30}" for n in range(200)])
+    keys = line_dedup._describe_lines(lines)[0].flatten().field("gap_keys").flatten()
+    assert len(keys.unique()) == len(keys) == 5 * len(lines)
+
+
 def test_long_lines_over_a_small_vocabulary_do_not_all_meet():
     draw, vocabulary = random.Random(0), prose(0, 30).split()
     lines = [" ".join(draw.choices(vocabulary, k=400)) for _ in range(100)]
