@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -53,3 +55,40 @@ def test_each_stage_takes_effect(spark):
     pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
     assert sorted(piece.doc_id for piece in pieces) == list(final)
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Nulls in each column, an empty and a very long text, a repeated row and clashing names."""
+    texts = {1: None, 2: "", 3: prose(3, 60_000), 4: prose(4, 60), None: prose(5, 60)}
+    rows = [(n, text, "north", "web", len(text) if text else None) for n, text in texts.items()]
+    rows += [rows[3], (6, prose(6, 60), None, None, len(prose(6, 60)))]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    clashing = "row id kept score lang_pred n_lines component_id length ids offset a.b".split()
+    extras = [f"'own' AS `{name}`" for name in clashing]
+    return materialize(spark.createDataFrame(rows, schema).selectExpr("*", *extras))
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [3, 4, 4, None, 6]),
+        ("quality_rules", [3, 4, 4, None, 6]),
+        ("line_dedup", [3, 4, 4, None, 6]),
+        ("jaccard_join", [1, 2, 3, 4, 6]),
+    ],
+)
+def test_filtering_stages_on_odd_rows(spark, odd_docs, name, kept):
+    given = {row.doc_id: row for row in odd_docs.collect()}
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "")
+    assert result.dtypes == odd_docs.dtypes
+    assert Counter(result.collect()) == Counter(given[doc_id] for doc_id in kept)
+
+
+def test_the_packing_stage_on_odd_rows(spark, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()
+    firsts = [piece for piece in pieces if piece.piece == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter([1, 2, 3, 4, 4, None, 6])
+    assert [piece.length for piece in pieces if piece.doc_id in (1, 2)] == [1, 1]
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+    assert max(piece.offset + piece.length for piece in pieces) == queries.SEQUENCE_TOKENS
