@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return the columns that they were given, and no documents give no rows.
+the last return the columns that they were given, whatever their names and with their nulls. Texts of
+any length are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without a letter, and those that are not mostly in one labelled language.
 
     The network learns from the documents' own `lang`. If none has one, only the first test applies.
+    Null and empty texts go. Repeated rows are judged each, and a score at the limit passes.
     """
     network = train_network(docs)
     if not network.languages:
@@ -36,12 +38,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do."""
+    """Drop the documents that break a quality rule, as null and empty texts do.
+
+    Repeated rows are judged each, and a text exactly at a limit passes.
+    """
     return apply_cascade(_wrapped(docs), plan_cascade(docs)).where("kept").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of like lines, and drop documents that have only white space left."""
+    """Keep one of each group of like lines, and drop documents that have only white space left.
+
+    Null and empty texts go too. A line stays with the least id, and a null id is least of all.
+    Repeated rows are one document, so they all stay or all go.
+    """
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -50,7 +59,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the least id of each group of near duplicates; rows without an id go."""
+    """Keep one row with the least id of each group of near duplicates; rows without an id go.
+
+    Null and empty texts resemble nothing, and stay. Of repeated rows, one stays.
+    """
     groups = jaccard_groups(docs, shingle_words=5, threshold=0.8)
     keepers = groups.where("doc_id = component_id").select("doc_id")
     kept = _wrapped(docs).drop("text").join(keepers, "doc_id", "left_semi")
@@ -58,7 +70,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids and their places in the sequences."""
+    """The pieces of all documents, with their token ids and their places in the sequences.
+
+    A null or empty text is the end token alone. Rows with a null or repeated id are packed each.
+    """
     return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
