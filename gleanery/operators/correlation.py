@@ -1,8 +1,8 @@
 """Correlation matrices of daily series, computed in tiles.
 
 Joining series on their days would make a row for every pair and every day. Instead a group's
-series are dealt into blocks of bounded size, and each two blocks meet once, in a task that gets
-their whole tile of the matrix from a few matrix products. Only wanted coefficients become rows.
+series are dealt into blocks of bounded size, and two blocks that overlap in time meet once, in a
+task that gets their tile of the matrix from a few products. Only wanted coefficients become rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from gleanery.operators.graphs import least_reachable
 from gleanery.operators.joins import join_on
+from gleanery.operators.ordered import OrderedGroups
 from gleanery.workspace import materialize
 
 SERIES_PER_BLOCK = 256
@@ -136,19 +137,31 @@ class Correlations:
         return self._from_tiles(spanning, "n_links bigint")
 
     def _tiled_series(self) -> DataFrame:
-        point = F.struct(F.unix_date(self.day).alias("day"), F.col(self.value).alias("value"))
+        """Each series in the tiles whose other block it may share enough days with.
+
+        A block holds series that begin at about the same time, so different eras never meet.
+        """
+        day, key = F.unix_date(self.day), [*self.group, "name"]
+        point = F.struct(day.alias("day"), F.col(self.value).alias("value"))
+        span = F.min(day).alias("begins"), F.max(day).alias("ends")
         packed = materialize(
             self.rows.where(F.col(self.value).isNotNull())
             .groupBy(*self.group, F.col(self.series).alias("name"))
-            .agg(F.collect_list(point).alias("points"))
+            .agg(F.collect_list(point).alias("points"), *span)
             .where(F.size("points") >= self.min_days)
         )
-        blocks = F.ceil(F.count("*") / self.block_size).alias("blocks")
+        by_age = OrderedGroups.of(packed.drop("points"), self.group, ["begins", "name"])
+        placed = by_age.with_total_before("place", F.lit(1)).rows()
+        placed = placed.withColumn("block", F.expr(f"place DIV {self.block_size}"))
+        others = placed.groupBy(*self.group, F.col("block").alias("other")).agg(
+            F.min("begins").alias("other_begins"), F.max("ends").alias("other_ends")
+        )
+        overlap = F.least("ends", "other_ends") - F.greatest("begins", "other_begins") + 1
         return (
-            join_on(packed, packed.groupBy(*self.group).agg(blocks), self.group)
-            .withColumn("block", F.pmod(F.xxhash64("name"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            join_on(join_on(packed, placed.select(*key, "block"), key), others, self.group)
+            .where(overlap >= self.min_days)
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .select(*key, "points", "block", "low", "high")
         )
 
     def _from_tiles(self, report: Callable[[Tile], Sequence], figures: str) -> DataFrame:

@@ -66,6 +66,17 @@ def test_correlations_do_not_depend_on_the_tiling(spark, block_size):
     assert_same_rows(counted, [entry for entry in degrees.items() if entry[1]])
 
 
+def test_series_meet_only_if_their_dates_overlap_enough(spark, tiny_groups):
+    # Each series lasts 20 days and shares exactly 10 with the next, and none with any other.
+    draw, first = random.Random(7).random, date(2019, 1, 1)
+    rows = [(1, n, first + timedelta(10 * n + d), draw()) for n in range(40) for d in range(20)]
+    table = spark.createDataFrame(rows, "site int, name int, day date, value double")
+    found = Correlations(table, ["site"], "name", "day", "value", 10, block_size=2)
+    neighbours = [(n, n + 1, 10) for n in range(39)]
+    assert_same_rows(found.pairs().select("source", "target", "n_days"), neighbours)
+    assert found._tiled_series().count() == 40 + 2 * 19
+
+
 def test_k_means_finds_clusters_of_very_different_size(spark):
     noise = random.Random(6).random
     sizes = {1: 3000, 2: 40, 3: 400, 4: 40}
