@@ -1,7 +1,7 @@
 """Removing lines that occur elsewhere in the corpus, exactly or nearly.
 
 A line is normalised to its words, in lower case and without punctuation. Lines of equal form are
-one node. Nodes whose SimHash fingerprints meet are linked if their edit similarity is high enough,
+one node. Nodes whose fingerprints meet are linked if their edit similarity is high enough,
 and of each connected group only the first occurrence stays.
 
 One word sways too many bits of a short line's fingerprint, so short lines also meet when leaving
@@ -90,7 +90,8 @@ def _describe_lines(texts: pa.Array):
     hashes, offsets = arrays.hash_words(data, words), np.append(0, words.offsets[filled + 1])
     placed = arrays.combine(hashes, arrays.places(offsets))
     form = [arrays.row_sums(it.view(np.int64), offsets) for it in (placed, arrays.mix(placed))]
-    halves, line_prints = simhash.fingerprints(_features(data, words, hashes), offsets)
+    features = _features(data, words, hashes)
+    halves, line_prints = simhash.fingerprints(features, words.lengths * (features != 0), offsets)
     prints = arrays.from_bytes(halves, line_prints * simhash.PRINT_BYTES, pa.large_binary())
     gap_keys = _gap_keys(hashes, words.lengths, offsets)
     fields = [arrays.places(text_lines)[filled], *form, prints, gap_keys]
@@ -163,7 +164,7 @@ def _surplus_lines(
     forms = materialize(by_form.agg(F.min(occurrence).alias("first"), F.count("*").alias("n")))
     repeats = lines.join(forms.where("n > 1"), FORM).where(occurrence != F.col("first"))
 
-    by_print = simhash.pigeonhole_postings(forms, max_slot_rows)
+    by_print = simhash.pigeonhole_postings(forms, max_slot_rows, materialize)
     postings = materialize(by_print.unionByName(_gap_postings(forms)))
     contents = materialize(_first_texts(texts, forms.join(postings, "node", "left_semi")))
     groups = connected_groups(
@@ -188,8 +189,9 @@ def dedup_lines(
     Lines end at a line feed. Of each group, the line with the least id and then the least number
     stays, as it was written. Lines of equal form are always grouped. Others are linked if 1 - edit
     distance / longer length is `similarity` or more and they meet. Lines of up to 16 words always
-    meet if one word, of at most a fifth of its line's bytes, is changed, added or dropped. Longer
-    lines with one word changed meet about nine times in ten.
+    meet if one word, of at most a fifth of its line's bytes, is changed, added or dropped. Lines
+    of any length meet more than nine times in ten if up to a fifth of their words are changed, and
+    less often beyond that, whatever `similarity` is.
 
     Lines without a word always stay, and a null text stays null and has no lines. Rows with the
     same id and text are one document, and lose the same lines. A null id comes before all others.

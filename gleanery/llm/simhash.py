@@ -1,4 +1,8 @@
-"""SimHash fingerprints of 128 bits, and the buckets in which close ones meet.
+"""Similarity hashes of 128 bits, and the buckets in which close ones meet.
+
+Each field of a few bits names one feature of a row, drawn by min-wise hashing (Li and König, "b-Bit
+Minwise Hashing", 2010). A change then spoils whole fields and spares the others, whereas bits that
+are voted on by all features flip everywhere and leave hardly a block intact.
 
 A fingerprint is eight blocks of 16 bits. By the pigeonhole principle, two that differ in at most
 six bits agree in two whole blocks, and many that differ in more do as well (Manku, Jain and Das
@@ -7,7 +11,8 @@ and sorted by a second within the task, so seven copies of each serve for all 28
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,59 +27,92 @@ BLOCK_VALUES = 1 << 16
 SLOTS = (BLOCKS - 1) * BLOCK_VALUES
 # Unrelated fingerprints that happen to agree in two blocks still differ in about 48 bits.
 MAX_DIFFERING_BITS = 26
-# The fewer features a row has, the more bits one change flips. So it gets an independent
-# fingerprint for each of these limits that it is within.
-MOST_FEATURES = (math.inf, 56, 28, 20)
+# A row gets as many fingerprints as it takes to meet, this often, one with this share of its words.
+RECALL = 0.98
+KEPT_SHARE = 0.8
+# The bits of a block's fields. Runs are rarer than words and break sooner, so one fills a block.
+WORD_FIELDS = (5, 5, 6)
+RUN_FIELDS = (16,)
+RUN_WORDS = 3
+MAX_WEIGHT = 10
+WEIGHT_BITS = 4
+# The first blocks whose copies are on disk at one time.
+TURNS = ((0, 1, 2, 3), (4, 5, 6))
 MAX_SCREENED_BUCKET = 256
 PART_ROWS = 1 << 16
 MAX_SLOT_ROWS = 1 << 20
-LOWEST_BITS = np.uint64(0x0101010101010101)
 PRINT_BYTES = 16
 RECORD_BYTES = 8 + PRINT_BYTES
 POSTINGS = "bucket long, node long, front long, back long"
 
 
-def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bits that most hashes of each row have; in a tie, those of its first hash.
-
-    Each byte of a sum counts one bit, so rows are added up in parts of 255 hashes.
+def _prints_needed(kept_share: float, fields: tuple[int, ...]) -> int:
+    """How many fingerprints give `RECALL` for rows that have `kept_share` of features in common."""
+    jaccard, block = kept_share / (2 - kept_share), np.ones(1)
+    for bits in fields:
+        field = np.array([(1 - jaccard) * math.comb(bits, n) / 2**bits for n in range(bits + 1)])
+        field[0] += jaccard
+        block = np.convolve(block, field)
+    # Each array holds the chances of 0, 1, 2 and more differing bits.
+    chance, spoiled = 0.0, np.ones(1)
+    for equal in range(BLOCKS, 1, -1):
+        is_close = spoiled[: MAX_DIFFERING_BITS + 1].sum()
+        chance += math.comb(BLOCKS, equal) * block[0] ** equal * is_close
+        spoiled = np.convolve(spoiled, np.append(0, block[1:]))
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - chance))
+
+
+def _sampled_prints(
+    features: np.ndarray, weights: np.ndarray, lengths: np.ndarray, fields: tuple, count: int
+) -> np.ndarray:
+    """`count` fingerprints for each row. Its distinct features are drawn about by their weights."""
+    offsets = arrays.offsets_of(lengths)
+    weighted = features >> 32 + WEIGHT_BITS << WEIGHT_BITS | weights.astype(np.uint64)
+    ordered = np.sort(arrays.owners(offsets).view(np.uint64) << 32 | weighted)
+    firsts = arrays.run_offsets(ordered)[:-1]
+    distinct, starts = ordered[firsts] & 0xFFFFFFFF, np.searchsorted(firsts, offsets[:-1])
+    hashes = arrays.mix(distinct).astype(np.uint32)
+    handicaps = (127 // (distinct % (1 << WEIGHT_BITS))).astype(np.uint32)
+    seeds = np.arange(1, count * BLOCKS * len(fields) + 1, dtype=np.uint64) * arrays.GOLDEN_GAMMA
+    factors = iter(arrays.mix(seeds).astype(np.uint32) | 1)
+    blocks, draws = np.zeros((count * BLOCKS, len(lengths)), np.uint64), np.empty_like(hashes)
+    for block in blocks:
+        for bits in fields:
+            np.multiply(hashes, next(factors), out=draws)
+            draws >>= 7
+            draws *= handicaps
+            least = np.minimum.reduceat(draws, starts).astype(np.uint64)
+            block[:] = block << bits | arrays.mix(least) >> 64 - bits
+    return blocks.T.astype(np.uint16, order="C").reshape(-1, BLOCKS).view(np.int64)
+
+
+def fingerprints(
+    features: np.ndarray, sizes: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The front and back of each fingerprint of each row of word hashes, and their offsets.
+
+    No row may be empty. A word counts once in its row and by its size, so that common words do not
+    make all rows alike. Rows that are mostly repeats would still be, so there runs of words count.
     """
-    part_offsets, row_parts = arrays.cut_rows(offsets, 255)
-    sums = [np.add.reduceat(hashes >> bit & LOWEST_BITS, part_offsets[:-1]) for bit in range(8)]
-    counts = np.column_stack(sums).view(np.uint8).astype(np.int32)
-    votes, later = counts[row_parts[:-1]], np.flatnonzero(arrays.places(row_parts))
-    np.add.at(votes, arrays.owners(row_parts)[later], counts[later])
-    firsts = hashes[offsets[:-1], None] >> np.arange(8, dtype=np.uint64) & LOWEST_BITS
-    is_set = 2 * votes + firsts.view(np.uint8) > np.diff(offsets).astype(np.int32)[:, None]
-    return np.packbits(is_set).view(np.int64)
-
-
-def _feature_sets(features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each row, cut to 32 bits, and their number."""
+    lengths = np.diff(offsets)
     ordered = np.sort(arrays.owners(offsets).view(np.uint64) << 32 | features >> 32)
-    firsts = arrays.run_offsets(ordered)
-    return ordered[firsts[:-1]] & 0xFFFFFFFF, np.diff(np.searchsorted(firsts, offsets))
-
-
-def fingerprints(features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The front and back of each fingerprint of each row of feature hashes, and their offsets.
-
-    No row may be empty. A feature votes once in its row, so that common words do not make all
-    rows alike. Rows that are mostly repeats would still be, so there each three in a run vote.
-    """
-    (hashes, sizes), lengths = _feature_sets(features, offsets), np.diff(offsets)
-    if len(repetitive := np.flatnonzero(2 * sizes < lengths)):
-        at, runs = arrays.ranges(offsets[repetitive] + 2, lengths[repetitive] - 2), features.copy()
-        runs[at] = arrays.combine(arrays.combine(features[at], features[at - 1]), features[at - 2])
-        hashes, sizes = _feature_sets(runs, offsets)
-    row_prints = arrays.offsets_of(sum(sizes <= most for most in MOST_FEATURES))
-    prints, rows = np.zeros((row_prints[-1], 2), np.int64), np.arange(len(sizes))
-    for number, most in enumerate(MOST_FEATURES):
-        is_due = sizes <= most
-        hashes, rows, sizes = hashes[np.repeat(is_due, sizes)], rows[is_due], sizes[is_due]
-        for half in prints.T:
-            hashes = arrays.mix(hashes + arrays.GOLDEN_GAMMA)
-            half[row_prints[rows] + number] = _majority_bits(hashes, arrays.offsets_of(sizes))
+    variety = np.diff(np.searchsorted(arrays.run_offsets(ordered), offsets)) / lengths
+    by_words, by_runs = variety >= 0.5, variety < 0.5
+    kinds = [(by_words, 1, WORD_FIELDS), (by_runs, RUN_WORDS, RUN_FIELDS)]
+    counts = [_prints_needed(KEPT_SHARE**span, fields) for _, span, fields in kinds]
+    row_prints = arrays.offsets_of(by_words * counts[0] + by_runs * counts[1])
+    prints, free = np.zeros((row_prints[-1], 2), np.int64), row_prints[:-1].copy()
+    for (is_due, span, fields), count in zip(kinds, counts):
+        if not is_due.any():
+            continue
+        at = arrays.ranges(offsets[:-1][is_due], lengths[is_due])
+        runs, first = features[at], np.repeat(offsets[:-1][is_due], lengths[is_due])
+        for back in range(1, span):
+            runs = arrays.combine(runs, features[np.maximum(at - back, first)])
+        weights = sizes[at].clip(1, MAX_WEIGHT)
+        made = _sampled_prints(runs, weights, lengths[is_due], fields, count)
+        prints[(free[is_due, None] + np.arange(count)).ravel()] = made
+        free[is_due] += count
     return prints, row_prints
 
 
@@ -140,11 +178,16 @@ def _screen_part(part: pa.Table) -> pa.Table:
     return pa.Table.from_batches(found)
 
 
-def pigeonhole_postings(prints: DataFrame, max_slot_rows: int = MAX_SLOT_ROWS) -> DataFrame:
+def pigeonhole_postings(
+    prints: DataFrame,
+    max_slot_rows: int = MAX_SLOT_ROWS,
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Postings that put any two close fingerprints with two equal blocks into a common `bucket`.
 
     Each row has a `node` and the bytes of its `prints`. Nearly all have no partner, and are weeded
     out in packed parts of a counted size. A slot too crowded for a part skips that step.
+    `store` may write out what each turn has found, so that its shuffle is freed before the next.
     """
     prints = prints.select("node", "prints")
 
@@ -159,13 +202,14 @@ def pigeonhole_postings(prints: DataFrame, max_slot_rows: int = MAX_SLOT_ROWS) -
     filled = np.where(is_crowded, 0, sizes).reshape(BLOCKS - 1, -1).cumsum(axis=1)
     part_of = np.where(is_crowded, -1, filled.ravel() // PART_ROWS).astype(np.int32)
 
-    def routes(batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def routes(batches, firsts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for records in map(_records, batches):
-            for first, parts in enumerate(part_of[_slots(records)].T):
-                yield first, parts, records
+            slots = _slots(records)
+            for first in firsts:
+                yield first, part_of[slots[:, first]], records
 
-    def pack_parts(batches):
-        for first, parts, records in routes(batches):
+    def pack_parts(firsts, batches):
+        for first, parts, records in routes(batches, firsts):
             order = np.argsort(parts)[np.count_nonzero(parts < 0) :]
             offsets = arrays.run_offsets(parts[order])
             packed = arrays.from_bytes(records[order], offsets * RECORD_BYTES, pa.large_binary())
@@ -173,12 +217,16 @@ def pigeonhole_postings(prints: DataFrame, max_slot_rows: int = MAX_SLOT_ROWS) -
             yield pa.record_batch({**keys, "records": packed.cast(pa.binary())})
 
     def post_crowded(batches):
-        for first, parts, records in routes(batches):
+        for first, parts, records in routes(batches, range(BLOCKS - 1)):
             crowd = records[parts < 0]
             yield from (_postings(_keys(crowd, first, n), crowd) for n in range(first + 1, BLOCKS))
 
-    packed = prints.mapInArrow(pack_parts, "first long, part int, records binary")
-    postings = packed.groupBy("first", "part").applyInArrow(_screen_part, POSTINGS).distinct()
+    def screen(firsts) -> DataFrame:
+        schema = "first long, part int, records binary"
+        parts = prints.mapInArrow(partial(pack_parts, firsts), schema).groupBy("first", "part")
+        return store(parts.applyInArrow(_screen_part, POSTINGS).distinct())
+
+    postings = reduce(DataFrame.union, map(screen, TURNS)).distinct()
     if is_crowded.any():
         postings = postings.union(prints.mapInArrow(post_crowded, POSTINGS))
     # With the node in front, a group has the same leader in most of its buckets.

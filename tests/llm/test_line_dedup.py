@@ -1,7 +1,7 @@
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import numpy as np
@@ -85,6 +85,28 @@ def test_most_lines_with_one_changed_word_meet(words, least_share):
     assert found <= {(n, n + 300) for n in range(300)} and len(found) > 300 * least_share
 
 
+def similar_by_brute_force(pairs):
+    """The pairs of ASCII lines that are within the edit similarity, whatever their fingerprints."""
+    table = duckdb.from_arrow(pa.table(list(map(list, zip(*pairs))), ["a", "b"]))
+    return table.filter("5 * levenshtein(a, b) <= greatest(length(a), length(b))").fetchall()
+
+
+def random_words(draw, count):
+    return ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 10))) for _ in range(count)]
+
+
+def test_lines_with_up_to_a_fifth_of_their_words_changed_are_found(spark):
+    draw, cases = random.Random(0), {}
+    for words, share in product([10, 20, 40, 60, 150], [0.03, 0.1, 0.2]):
+        lines = [" ".join(random_words(draw, words)) for _ in range(100)]
+        pairs = [(line, edited(line, line, max(1, round(share * words)))) for line in lines]
+        cases[words, share] = similar_by_brute_force(pairs)
+    texts = ["\n".join(pair) for pairs in cases.values() for pair in pairs]
+    removed = iter(by_id(line_dedup.dedup_lines(documents(spark, texts)), "n_removed"))
+    recalls = {case: np.mean([next(removed) for _ in pairs]) for case, pairs in cases.items()}
+    assert all(recall >= 0.9 for recall in recalls.values()), recalls
+
+
 def test_short_lines_that_differ_in_one_word_are_always_found(spark):
     draw, originals, variants = random.Random(0), [], []
     for words in [*range(5, 16)] * 30:
