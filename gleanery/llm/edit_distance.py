@@ -55,13 +55,18 @@ def _edits(a: str, b: str, budget: int, size: int, price: Callable[[str, str], i
     return spent + _edits(a[cut:], b[other_cut:], budget - spent, size, price)
 
 
+def edit_budget(length: int, similarity: float) -> int:
+    """The most edits between similar texts of which the longer has `length` characters."""
+    return int((1 - similarity) * length + 1e-9)
+
+
 def is_similar(a: str, b: str, similarity: float) -> bool:
     """Whether 1 - distance / longer length is at least `similarity`.
 
     A yes is always right. So is a no, unless the texts differ over more than `EXACT_CHARS`
     characters: those are aligned in parts, since the exact distance takes quadratic time.
     """
-    budget = int((1 - similarity) * max(len(a), len(b)) + 1e-9)
+    budget = edit_budget(max(len(a), len(b)), similarity)
     return abs(len(a) - len(b)) <= budget and (
         _edits(a, b, budget, ROUGH_CHARS, lambda longer, _: len(longer)) <= budget
         or _edits(a, b, budget, EXACT_CHARS, edit_distance) <= budget

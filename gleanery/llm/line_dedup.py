@@ -5,9 +5,11 @@ one node. Nodes whose fingerprints meet are linked if their edit similarity is h
 and of each connected group only the first occurrence stays.
 
 One word sways too many bits of a short line's fingerprint, so short lines also meet when leaving
-out a word makes them equal.
+out a word, of whatever length, makes them equal.
 """
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.columns import let
 from gleanery.llm import arrays, simhash
 from gleanery.llm.buckets import BLOCK_ROWS, MAX_BROADCAST_KEYS, connected_groups, rows_with_keys
-from gleanery.llm.edit_distance import is_similar
+from gleanery.llm.edit_distance import edit_budget, is_similar
 from gleanery.llm.tasks import annotate, column, over_all_cores, whole_text
 from gleanery.operators.joins import join_on
 from gleanery.workspace import materialize, stepwise
@@ -25,9 +27,16 @@ from gleanery.workspace import materialize, stepwise
 MAX_DIGIT_SHARE = 0.2
 SHORT_LINE_WORDS = 16
 MAX_GAP_SHARE = 0.2
+# More lines than this around one long gap are a crowd, whose tiny lines are sorted by their letters.
+CROWD_LINES = 16
+TINY_LINE_CHARS = 19
+TINY_LINE_EDITS = 3
 FORM = ["node", "checksum"]
-SKETCH = ["prints", "gap_keys"]
-LINES = "lines array<struct<line:int,node:long,checksum:long,prints:binary,gap_keys:array<long>>>"
+SKETCH = ["prints", "gap_keys", "long_gap_keys"]
+LINES = (
+    "lines array<struct<line:int,node:long,checksum:long,prints:binary,"
+    "gap_keys:array<long>,long_gap_keys:array<long>>>"
+)
 
 
 def _words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, arrays.Words]:
@@ -64,21 +73,38 @@ def _features(data: np.ndarray, words: arrays.Words, hashes: np.ndarray) -> np.n
     return np.where(is_number & np.repeat(has_few, np.diff(words.offsets)), 0, hashes)
 
 
-def _gap_keys(hashes: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def _gap_keys(hashes: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
     """For each short line, the sum of its words' hashes, and that sum without each word in turn.
 
-    A word that makes up much of its line is never left out. So lines that share a key are nearly
-    always linked, and a template around unrelated values fills no bucket.
+    Lines that share a key of the first list are nearly always linked. The second has the keys that
+    leave out much of a line, which a template around unrelated values shares as well.
     """
     counts = np.diff(offsets)
     is_short = counts <= SHORT_LINE_WORDS
     at, offsets = np.repeat(is_short, counts), arrays.offsets_of(counts * is_short)
     hashes, lengths, line = hashes[at].view(np.int64), lengths[at], arrays.owners(offsets)
     sums, line_bytes = arrays.row_sums(hashes, offsets), arrays.row_sums(lengths + 1, offsets) - 1
-    gaps = np.flatnonzero(lengths <= MAX_GAP_SHARE * line_bytes[line])
+    is_long = lengths > MAX_GAP_SHARE * line_bytes[line]
+    gaps, long_gaps, rests = np.flatnonzero(~is_long), np.flatnonzero(is_long), sums[line] - hashes
     line_gaps = np.searchsorted(gaps, offsets)
-    keys = np.insert(sums[line[gaps]] - hashes[gaps], line_gaps[:-1][is_short], sums[is_short])
-    return arrays.list_array(keys, line_gaps + arrays.offsets_of(is_short))
+    keys = np.insert(rests[gaps], line_gaps[:-1][is_short], sums[is_short])
+    return [
+        arrays.list_array(keys, line_gaps + arrays.offsets_of(is_short)),
+        arrays.list_array(rests[long_gaps], np.searchsorted(long_gaps, offsets)),
+    ]
+
+
+def _remnants(line: str, similarity: float) -> list[str]:
+    """The letters of a line, in every way of spending its edits on deletions within one word.
+
+    Similar lines that differ in one word have a remnant in common: the letters that no edit touches.
+    """
+    words, edits, found = line.split(" "), edit_budget(len(line), similarity), set()
+    for place, word in enumerate(words):
+        before, after = "".join(words[:place]), "".join(words[place + 1 :])
+        for size in range(max(len(word) - edits, 0), len(word) + 1):
+            found.update(before + "".join(kept) + after for kept in combinations(word, size))
+    return list(found)
 
 
 def _describe_lines(texts: pa.Array):
@@ -94,7 +120,7 @@ def _describe_lines(texts: pa.Array):
     halves, line_prints = simhash.fingerprints(features, words.lengths * (features != 0), offsets)
     prints = arrays.from_bytes(halves, line_prints * simhash.PRINT_BYTES, pa.large_binary())
     gap_keys = _gap_keys(hashes, words.lengths, offsets)
-    fields = [arrays.places(text_lines)[filled], *form, prints, gap_keys]
+    fields = [arrays.places(text_lines)[filled], *form, prints, *gap_keys]
     lines = pa.StructArray.from_arrays(fields, ["line", *FORM, *SKETCH])
     return [arrays.list_array(lines, np.searchsorted(filled, text_lines))]
 
@@ -118,12 +144,46 @@ def _with_entries(
     return joined.withColumn(name, found["entries"])
 
 
-def _gap_postings(forms: DataFrame) -> DataFrame:
-    """A bucket for each gap key that several forms have, in which all count as close."""
-    keyed = forms.select(F.explode(F.array_distinct("gap_keys")).alias("bucket"), "node")
+def _shared_gaps(forms: DataFrame) -> DataFrame:
+    """Each `node` of each gap key that several forms have, and whether it is `in_crowd` there."""
+
+    def keyed(name: str, is_long: bool) -> DataFrame:
+        bucket = F.explode(F.array_distinct(name)).alias("bucket")
+        return forms.select(bucket, "node", F.lit(is_long).alias("is_long"))
+
+    gaps = keyed("gap_keys", False).union(keyed("long_gap_keys", True))
+    sizes = gaps.groupBy("bucket").agg(F.count("*").alias("n"), F.max("is_long").alias("has_long"))
+    shared = materialize(sizes.where("n > 1"))
+    members = rows_with_keys(gaps, shared.select("bucket")).join(shared, "bucket")
+    in_crowd = F.col("has_long") & (F.col("n") > CROWD_LINES)
+    return members.select(*gaps.columns, in_crowd.alias("in_crowd"))
+
+
+def _gap_postings(gaps: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """Buckets in which all count as close, and similar lines that differ in one word always meet.
+
+    Tiny lines have little left beside a long gap, and those of one word nothing, so in a crowd they
+    meet by their remnants. Those that could be similar to a longer line also stay in the crowd.
+    """
+    lengths = range(TINY_LINE_CHARS + 1)
+    tiny = max(n for n in lengths if edit_budget(n, similarity) <= TINY_LINE_EDITS)
+    length = F.length("content")
+
+    def remnants(lines: pa.Array):
+        return [(_remnants(line, similarity) for line in lines.to_pylist())]
+
+    crowded = contents.where(length <= tiny).join(gaps.where("in_crowd"), "node", "left_semi")
+    listed = annotate(
+        over_all_cores(crowded), F.col("content"), remnants, "remnants array<string>", 1 << 13
+    )
+    keyed = listed.select(F.explode("remnants").alias("remnant"), "node")
+    keyed = materialize(keyed.select(F.xxhash64("remnant").alias("bucket"), "node"))
     shared = materialize(keyed.groupBy("bucket").count().where("count > 1").select("bucket"))
-    about = F.expr("struct(node, 0L AS front, 0L AS back)")
-    return rows_with_keys(keyed, shared).withColumn("about", about)
+    leavers = contents.where(length <= tiny - edit_budget(tiny + 1, similarity))
+    leaves = (F.col("node") == F.col("leaver")) & F.col("in_crowd") & F.col("is_long")
+    staying = gaps.join(leavers.selectExpr("node AS leaver"), leaves, "left_anti")
+    postings = staying.select("bucket", "node").union(rows_with_keys(keyed, shared))
+    return postings.withColumn("about", F.expr("struct(node, 0L AS front, 0L AS back)"))
 
 
 def _close_pairs(meetings: DataFrame) -> DataFrame:
@@ -164,9 +224,11 @@ def _surplus_lines(
     forms = materialize(by_form.agg(F.min(occurrence).alias("first"), F.count("*").alias("n")))
     repeats = lines.join(forms.where("n > 1"), FORM).where(occurrence != F.col("first"))
 
-    by_print = simhash.pigeonhole_postings(forms, max_slot_rows, materialize)
-    postings = materialize(by_print.unionByName(_gap_postings(forms)))
-    contents = materialize(_first_texts(texts, forms.join(postings, "node", "left_semi")))
+    by_print = materialize(simhash.pigeonhole_postings(forms, max_slot_rows, materialize))
+    gaps = materialize(_shared_gaps(forms))
+    posted = by_print.select("node").union(gaps.select("node"))
+    contents = materialize(_first_texts(texts, forms.join(posted, "node", "left_semi")))
+    postings = materialize(by_print.unionByName(_gap_postings(gaps, contents, similarity)))
     groups = connected_groups(
         postings, contents, _close_pairs, lambda it: _similar_pairs(it, similarity), block_rows
     )
@@ -189,9 +251,9 @@ def dedup_lines(
     Lines end at a line feed. Of each group, the line with the least id and then the least number
     stays, as it was written. Lines of equal form are always grouped. Others are linked if 1 - edit
     distance / longer length is `similarity` or more and they meet. Lines of up to 16 words always
-    meet if one word, of at most a fifth of its line's bytes, is changed, added or dropped. Lines
-    of any length meet more than nine times in ten if up to a fifth of their words are changed, and
-    less often beyond that, whatever `similarity` is.
+    meet if they are that similar and one word is changed, added or dropped. Lines of any length
+    meet more than nine times in ten if up to a fifth of their words are changed, and less often
+    beyond that, whatever `similarity` is.
 
     Lines without a word always stay, and a null text stays null and has no lines. Rows with the
     same id and text are one document, and lose the same lines. A null id comes before all others.

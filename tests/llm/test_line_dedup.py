@@ -26,8 +26,8 @@ def close_pairs(prints):
 def meeting_lines(lines):
     described = line_dedup._describe_lines(pa.array(lines))[0].flatten()
     packed, members = described.field("prints").to_pylist(), defaultdict(set)
-    for n, keys in enumerate(described.field("gap_keys").to_pylist()):
-        for key in keys:
+    for n, line in enumerate(described.to_pylist()):
+        for key in line["gap_keys"] + line["long_gap_keys"]:
             members[key].add(n)
     by_gap = {pair for nodes in members.values() for pair in combinations(sorted(nodes), 2)}
     owners = [n for n, prints in enumerate(packed) for _ in prints[:: simhash.PRINT_BYTES]]
@@ -119,6 +119,22 @@ def test_short_lines_that_differ_in_one_word_are_always_found(spark):
     assert found == originals + [""] * len(variants)
 
 
+def test_small_edits_in_long_words_are_always_found(spark):
+    draw, lines = random.Random(0), ["subscribe to our newsletter", "subscribe to our newsletters"]
+    for template, size in product(["{}", "the {}", "your order {} is here"], [*range(4, 30)] * 2):
+        word = "".join(draw.choices("abcdefghijklmnop", k=size))
+        lines.append(template.format(word))
+        for _ in range(draw.choice([1, max(1, size // 5)])):
+            at = draw.randrange(len(word))
+            word = word[:at] + draw.choice(["", "z", word[at] + "z"]) + word[at + 1 :]
+        lines.append(template.format(word))
+    lines = list(dict.fromkeys(lines))
+    links = [map(lines.index, pair) for pair in similar_by_brute_force(combinations(lines, 2))]
+    firsts = set(least_reachable(len(lines), links))
+    found = by_id(line_dedup.dedup_lines(documents(spark, lines), block_rows=16), "text")
+    assert found == [line if n in firsts else "" for n, line in enumerate(lines)]
+
+
 def test_a_template_around_long_values_shares_no_gap_key():
     lines = pa.array([f"your order number is {n:x>30}" for n in range(200)])
     keys = line_dedup._describe_lines(lines)[0].flatten().field("gap_keys").flatten()
