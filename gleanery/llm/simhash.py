@@ -34,6 +34,10 @@ KEPT_SHARE = 0.8
 WORD_FIELDS = (5, 5, 6)
 RUN_FIELDS = (16,)
 RUN_WORDS = 3
+# Shares of distinct words, between which a row gets both kinds of fingerprint. Changing a fifth of
+# the words cannot carry a row across this band, so near copies have a kind in common.
+MIN_WORD_VARIETY = 0.4
+MAX_RUN_VARIETY = 0.6
 MAX_WEIGHT = 10
 WEIGHT_BITS = 4
 # The first blocks whose copies are on disk at one time.
@@ -97,7 +101,7 @@ def fingerprints(
     lengths = np.diff(offsets)
     ordered = np.sort(arrays.owners(offsets).view(np.uint64) << 32 | features >> 32)
     variety = np.diff(np.searchsorted(arrays.run_offsets(ordered), offsets)) / lengths
-    by_words, by_runs = variety >= 0.5, variety < 0.5
+    by_words, by_runs = variety >= MIN_WORD_VARIETY, variety < MAX_RUN_VARIETY
     kinds = [(by_words, 1, WORD_FIELDS), (by_runs, RUN_WORDS, RUN_FIELDS)]
     counts = [_prints_needed(KEPT_SHARE**span, fields) for _, span, fields in kinds]
     row_prints = arrays.offsets_of(by_words * counts[0] + by_runs * counts[1])

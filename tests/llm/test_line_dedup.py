@@ -147,6 +147,17 @@ def test_long_lines_over_a_small_vocabulary_do_not_all_meet():
     assert meeting_lines([*lines, edited(lines[0], 0, 1)]) == {(0, 100)}
 
 
+@pytest.mark.parametrize("distinct, changes", [(49, 1), (39, 1), (59, 1), (45, 10), (39, 15)])
+def test_near_copies_meet_however_many_of_their_words_repeat(distinct, changes):
+    draw, met = random.Random(0), []
+    for _ in range(100):
+        words = random_words(draw, distinct)
+        repeats = " ".join(draw.choices(words, k=100 - distinct))
+        pair = [" ".join([*words, end]) for end in (repeats, edited(repeats, repeats, changes))]
+        met.append((0, 1) in meeting_lines(pair))
+    assert np.mean(met) >= 0.95
+
+
 def test_numbers_matter_only_in_lines_that_are_full_of_them():
     notices = [f"Copyright {year} Some Press, all rights kept" for year in (2019, 2020)]
     assert meeting_lines([*notices, "total 12 345 6789", "total 98 765 4321"]) == {(0, 1)}
