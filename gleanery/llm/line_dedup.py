@@ -27,7 +27,7 @@ from gleanery.workspace import materialize, stepwise
 MAX_DIGIT_SHARE = 0.2
 SHORT_LINE_WORDS = 16
 MAX_GAP_SHARE = 0.2
-# More lines than this around one long gap are a crowd, whose tiny lines are sorted by their letters.
+# More lines than this around one long gap are a crowd, whose tiny lines meet by their remnants.
 CROWD_LINES = 16
 TINY_LINE_CHARS = 19
 TINY_LINE_EDITS = 3
@@ -97,7 +97,7 @@ def _gap_keys(hashes: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> l
 def _remnants(line: str, similarity: float) -> list[str]:
     """The letters of a line, in every way of spending its edits on deletions within one word.
 
-    Similar lines that differ in one word have a remnant in common: the letters that no edit touches.
+    Similar lines that differ in one word have a remnant in common: their unedited letters.
     """
     words, edits, found = line.split(" "), edit_budget(len(line), similarity), set()
     for place, word in enumerate(words):
