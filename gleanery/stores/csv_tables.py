@@ -1,17 +1,55 @@
 """Many CSV tables, each with columns of its own, written by one job."""
 
-from collections.abc import Sequence
-
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.folder import Folder
 from gleanery.operators import grids
 from gleanery.operators.joins import join_on
 from gleanery.operators.rows import compute_once
 from gleanery.stores.files import PART, CsvStore, FileStore
 from gleanery.workspace import materialize
 
+# How Spark names the folder of a partition.
+ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_name(key: str, value: str | None) -> str:
+    name, value = (
+        ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", text)
+        for text in (key, value or NO_VALUE)
+    )
+    return f"{name}={value}"
+
+
+def _write_lines(root: str, keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Write rows of key values, part and line, which come file by file; yield the number of files.
+
+    A file gets its name only once it is whole, so a task may be run again, even at the same time.
+    """
+    rows = (row for batch in batches for row in zip(*(it.to_pylist() for it in batch.columns)))
+    files = 0
+    for (*values, part), lines in groupby(rows, lambda row: row[:-1]):
+        folder = Path(root, *map(_folder_name, keys, values))
+        folder.mkdir(parents=True, exist_ok=True)
+        draft = folder / f"_{uuid.uuid4().hex}"
+        with draft.open("x", encoding="utf-8", newline="") as file:
+            file.writelines(f"{row[-1]}\n" for row in lines)
+        draft.replace(folder / f"{PART}-{part}.csv")
+        files += 1
+    yield pa.record_batch({"files": [files]})
+
 
 def _csv_line(fields: Column) -> Column:
     def quote(field: Column) -> Column:
@@ -35,6 +73,9 @@ class CsvTables(FileStore):
 
     Spark's CSV writer gives all partitions the same columns, and a write for each table would be a
     job for each. So the lines are made by expressions, and written as partitioned text.
+
+    On a mounted file system each task writes its files itself. There, Hadoop can start a process to
+    set the permissions of every file and folder, which for small tables outweighs all other work.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str):
@@ -55,8 +96,7 @@ class CsvTables(FileStore):
 
     def table(self, *key: object) -> DataFrame:
         """The table with these values of the key columns; all its columns are text."""
-        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        steps = map(naming.getPartitionPathString, self.keys, map(str, key))
+        steps = map(_folder_name, self.keys, map(str, key))
         reader = self.spark.read.options(**CsvStore.OPTIONS, recursiveFileLookup=True)
         return reader.csv("/".join([*self._paths(), *steps]), multiLine=True)
 
@@ -66,4 +106,11 @@ class CsvTables(FileStore):
     def _save(self, rows: DataFrame, path: str) -> None:
         file = [*self.keys, PART]
         ordered = rows.repartition(*file).sortWithinPartitions(*file, "is_record")
-        ordered.drop("is_record").write.partitionBy(*file).text(path)
+        address = urlsplit(Folder(self.spark, path).uri())
+        if address.scheme != "file":
+            ordered.drop("is_record").write.partitionBy(*file).text(path)
+            return
+        texts = [F.make_valid_utf8(F.col(it).cast("string")).alias(it) for it in [*file, "line"]]
+        write = partial(_write_lines, unquote(address.path), self.keys)
+        ordered.select(*texts).mapInArrow(write, "files long").collect()
+        Folder(self.spark, path).create_file("_SUCCESS")
