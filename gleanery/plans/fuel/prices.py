@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import finite
 from gleanery.sources.tables import read_table
+from gleanery.workspace import deal_by_key
 
 # The fuels, kinds of price and frequencies for which reports are published.
 PRODUCTS = ("Unleaded", "Midgrade", "Premium", "Diesel")
@@ -31,5 +32,10 @@ def usable(prices: DataFrame) -> DataFrame:
 
 
 def observations(prices: DataFrame) -> DataFrame:
-    """One price per series and date: the greatest, since revisions lie beside older values."""
-    return usable(prices).groupBy(*SERIES_DAY).agg(F.max("price").alias("price"))
+    """One price per series and date: the greatest, since revisions lie beside older values.
+
+    They come in tasks of bounded size. The calendar bounds the series of a market and report, which
+    stay together, so grouping them again takes no shuffle.
+    """
+    dated = deal_by_key(usable(prices).select(*SERIES_DAY, "price"), [*MARKET, "report"])
+    return dated.groupBy(*SERIES_DAY).agg(F.max("price").alias("price"))
