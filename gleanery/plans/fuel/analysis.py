@@ -40,9 +40,9 @@ def side_by_side(stored: DataFrame) -> DataFrame:
 
 def rank_latest(stored: DataFrame) -> DataFrame:
     """Each series' latest price, and how many of its region's prices have ever been lower."""
-    dated = prices.usable(stored).select(*SERIES, "price_date", "price")
-    latest = latest_per_key(dated, SERIES, ["price_date", "price"])
-    ranks = value_ranks(observations(stored), PEER_GROUP, ["price"])
+    observed = observations(stored)
+    latest = latest_per_key(observed, SERIES, ["price_date", "price"])
+    ranks = value_ranks(observed, PEER_GROUP, ["price"])
     return join_on(latest, ranks, [*PEER_GROUP, "price"]).selectExpr(
         *latest.columns,
         "n_rows AS n_peers",
