@@ -12,7 +12,7 @@ from gleanery.sources import fetch_log
 from gleanery.sources.tables import FUEL_PRICES, read_table
 from gleanery.stores import KeyedStore, ParquetStore, RunLog
 from gleanery.streaming.runner import process_available, read_landing
-from gleanery.workspace import cached
+from gleanery.workspace import cached, deal_by_key
 
 BATCH_PRICES = f"batch_id bigint, {FUEL_PRICES}"
 SEEN_PRICES = (
@@ -52,7 +52,9 @@ def _combine_sightings(sightings: DataFrame) -> DataFrame:
 
 def seen_price_store(spark: SparkSession, path: str) -> KeyedStore:
     """A table of distinct price rows, with when and how often each was seen."""
-    return KeyedStore(spark, path, SEEN_PRICES, _combine_sightings, partition="report_year")
+    return KeyedStore(
+        spark, path, SEEN_PRICES, _combine_sightings, partition="report_year", together=REPORT_SCOPE
+    )
 
 
 def follow_reports(
@@ -63,8 +65,10 @@ def follow_reports(
     def merge_reports(delivery: DataFrame, tag: str) -> None:
         with cached(read_reports(fetch_log.good(delivery))) as reports:
             rejects.append(fetch_log.rejects(reports), tag)
-            # Grids are far smaller than their rows, so shuffling them spares `distinct` a shuffle.
-            rows = price_rows(reports.repartition("fetch_id")).distinct()
+            n_cells = reports.agg(F.sum(F.array_size(F.flatten("grid")))).first()[0] or 0
+            # Grids are far smaller than their rows, and equal rows come from the same report, so
+            # shuffling the grids spares a shuffle both to `distinct` and to combining the fetches.
+            rows = price_rows(deal_by_key(reports, REPORT_SCOPE, n_cells)).distinct()
             seen = ["fetched_at AS first_seen_at", "fetched_at AS last_seen_at", "1 AS n_fetches"]
             store.merge(rows.selectExpr("*", *seen), tag)
 
