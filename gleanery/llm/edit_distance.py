@@ -1,10 +1,24 @@
 """Deciding whether two texts are within a number of edits, quickly if they are near copies."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from gleanery.llm import arrays
 
 ANCHOR_CHARS = 12
 ROUGH_CHARS = 24
 EXACT_CHARS = 1 << 16
+ROUNDING = 1e-9
+WORD_BITS = 64
+NARROW_BAND = 16
+BIN_BITS = 10
+# Fewer pairs than this are compared faster one by one than side by side.
+FEW_PAIRS = 48
+SLICE_PAIRS = 1 << 12
+SLICE_CHARS = 1 << 22
+MAX_TABLE_CELLS = 1 << 20
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -55,9 +69,144 @@ def _edits(a: str, b: str, budget: int, size: int, price: Callable[[str, str], i
     return spent + _edits(a[cut:], b[other_cut:], budget - spent, size, price)
 
 
+def _windows(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """A column of `width` symbols for each start, with 0 from its end on."""
+    found = sliding_window_view(symbols, width)[starts]
+    found *= np.arange(width, dtype=np.int32) < (ends - starts).astype(np.int32)[:, None]
+    return np.ascontiguousarray(found.T)
+
+
+def _advance(equal: np.ndarray, ups: np.ndarray, downs: np.ndarray) -> None:
+    """Carry the steps between neighbouring cells down through one word's worth of rows."""
+    rises, falls = ~np.zeros_like(ups[0]), np.zeros_like(ups[0])
+    for matches, up, down in zip(equal | downs, ups, downs):
+        level = ((matches & rises) + rises ^ rises) | matches | falls
+        across_rises, across_falls = falls | ~(level | rises), rises & level
+        next_rises, next_falls = across_rises << 1 | up, across_falls << 1 | down
+        np.right_shift(across_rises, WORD_BITS - 1, out=up)
+        np.right_shift(across_falls, WORD_BITS - 1, out=down)
+        rises, falls = next_falls | ~(level | next_rises), next_rises & level
+
+
+def _banded_edits(
+    symbols: np.ndarray, letters: int, spans: np.ndarray, limits: np.ndarray, band: int
+) -> np.ndarray:
+    """`edit_distance` for many pairs side by side, along `band` diagonals and 64 rows at a time.
+
+    `spans` holds the start and end of each longer text and of each shorter one. A pair is given up
+    once it is past its limit. A result within the limit is never too low, and a distance within
+    both limit and band is found exactly. The last few pairs are left unfinished, as -1.
+    """
+    start, end, other_start, other_end = spans
+    surplus = (end - start) - (other_end - other_start)
+    lead, width = (band + surplus) // 2, WORD_BITS + band
+    steps, bits = np.arange(width)[:, None], 1 << np.arange(WORD_BITS, dtype=np.uint64)
+    # The band begins left of the text, where the cells of the top row fall towards 0.
+    ups, downs = (steps >= lead).astype(np.uint64), (steps < lead).astype(np.uint64)
+    edge, goal = lead.copy(), WORD_BITS + lead - surplus
+    found, live = np.full(len(start), -1), np.arange(len(start))
+    table, row = np.zeros(len(start) * letters, np.uint64), 0
+    while len(live) >= FEW_PAIRS:
+        cells = _windows(symbols, start[live] + row, end[live], WORD_BITS) + live * letters
+        for bit, at in zip(bits, cells):
+            table[at] |= bit
+        others = _windows(symbols, (other_start - lead)[live] + row, other_end[live], width)
+        _advance(table[others + live * letters], ups, downs)
+        table[:], row = 0, row + WORD_BITS
+        changes = (ups - downs).view(np.int64)
+        edits = edge[live] + row + (changes * (steps < goal[live])).sum(axis=0)
+        edge[live] += changes[:WORD_BITS].sum(axis=0)
+        for carried, fresh in ((ups, 1), (downs, 0)):
+            carried[:band], carried[band:] = carried[WORD_BITS:], fresh
+        if (is_done := (row >= (end - start)[live]) | (edits > limits[live])).any():
+            found[live[is_done]] = edits[is_done]
+            live, ups, downs = (it.compress(~is_done, axis=-1) for it in (live, ups, downs))
+    return found
+
+
+def _edits_by_counts(symbols: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """A lower bound from what a shorter text lacks: an edit makes one letter or two bigrams."""
+
+    def counts(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        letters = symbols[arrays.ranges(starts, ends - starts)]
+        rows = np.repeat(np.arange(len(starts)) << BIN_BITS, ends - starts)
+        size, mask = len(starts) << BIN_BITS, (1 << BIN_BITS) - 1
+        bigrams = (rows[1:] | letters[:-1] * 37 + letters[1:] & mask)[rows[1:] == rows[:-1]]
+        found = [np.bincount(bins, minlength=size) for bins in (rows | letters & mask, bigrams)]
+        return np.array(found, np.int32).reshape(2, -1, mask + 1)
+
+    letters, bigrams = (counts(*spans[:2]) - counts(*spans[2:])).clip(0).sum(axis=2)
+    return np.maximum(letters, (bigrams + 1) // 2)
+
+
+def _bounds_side_by_side(texts: Sequence[str], limits: np.ndarray, tight: bool):
+    """The bounds that array code can give for the first half of `texts` against the second."""
+    offsets = arrays.offsets_of(np.fromiter(map(len, texts), np.int64))
+    lengths = np.diff(offsets).reshape(2, -1)
+    surplus, most = abs(lengths[0] - lengths[1]), lengths.max(axis=0)
+    least = surplus.copy()
+    if not len(limits):
+        return least, most
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.int32)
+    is_used = np.zeros(codes.max(initial=0) + 1, bool)
+    is_used[codes] = True
+    numbers, margin = is_used.cumsum(dtype=np.int32), 2 * (most.max() + WORD_BITS)
+    symbols, letters = np.pad(numbers.take(codes), margin), int(numbers[-1]) + 1
+    spans = np.stack([offsets[:-1], offsets[1:]]).reshape(2, 2, -1).swapaxes(0, 1) + margin
+    spans = np.where(lengths[0] >= lengths[1], spans, spans[::-1]).reshape(4, -1)
+
+    def align(pairs: np.ndarray, wanted: np.ndarray) -> None:
+        bands = 2 ** np.ceil(np.log2(wanted[pairs].clip(2 * NARROW_BAND))).astype(int)
+        for band in np.unique(bands).tolist():
+            alike, size = pairs[bands == band], max(MAX_TABLE_CELLS // max(letters, band), 1)
+            for some in np.array_split(alike, -(-len(alike) // size)):
+                edits = _banded_edits(symbols, letters, spans[:, some], limits[some], band)
+                some, edits = some[edits >= 0], edits[edits >= 0]
+                certain = np.minimum(edits, np.minimum(limits[some], band) + 1)
+                least[some] = np.maximum(least[some], certain)
+                most[some] = np.where(edits <= limits[some], edits, most[some])
+
+    if not tight:
+        align(np.flatnonzero(least <= limits), surplus + NARROW_BAND)
+    pairs = np.flatnonzero(_is_open(least, most, limits, tight))
+    least[pairs] = np.maximum(least[pairs], _edits_by_counts(symbols, spans[:, pairs]))
+    align(np.flatnonzero(_is_open(least, most, limits, tight)), np.minimum(limits, most))
+    return least, most
+
+
+def _is_open(least: np.ndarray, most: np.ndarray, limits: np.ndarray, tight: bool) -> np.ndarray:
+    return (least <= limits) & (most > (least if tight else limits))
+
+
+def distance_bounds(
+    a: Sequence[str], b: Sequence[str], limits: np.ndarray, tight: bool = False
+) -> list[np.ndarray]:
+    """The least and the most edits that can lie between the texts of each pair.
+
+    Either the least is above the pair's limit or the most is within it, and if `tight` then both
+    are equal. Only texts of over `EXACT_CHARS` characters can be left with wider bounds.
+    """
+    sizes = np.fromiter((len(x) + len(y) for x, y in zip(a, b)), np.int64)
+    least, most, order = np.empty_like(sizes), np.empty_like(sizes), np.argsort(sizes)
+    slices = sizes[order].clip(SLICE_CHARS // SLICE_PAIRS).cumsum() // SLICE_CHARS
+    for some in np.split(order, arrays.run_offsets(slices)[1:-1]):
+        texts = [side[n] for side in (a, b) for n in some.tolist()]
+        least[some], most[some] = _bounds_side_by_side(texts, limits[some], tight)
+    for n in np.flatnonzero(_is_open(least, most, limits, tight)).tolist():
+        limit, is_exact = int(limits[n]), max(len(a[n]), len(b[n])) <= EXACT_CHARS
+        if not (tight and is_exact):
+            rough = _edits(a[n], b[n], limit, ROUGH_CHARS, lambda longer, _: len(longer))
+            if rough <= limit:
+                most[n] = rough
+                continue
+        edits = _edits(a[n], b[n], limit, EXACT_CHARS, edit_distance)
+        least[n], most[n] = edits if is_exact else least[n], edits if edits <= limit else most[n]
+    return [least, most]
+
+
 def edit_budget(length: int, similarity: float) -> int:
     """The most edits between similar texts of which the longer has `length` characters."""
-    return int((1 - similarity) * length + 1e-9)
+    return int((1 - similarity) * length + ROUNDING)
 
 
 def is_similar(a: str, b: str, similarity: float) -> bool:
@@ -67,7 +216,4 @@ def is_similar(a: str, b: str, similarity: float) -> bool:
     characters: those are aligned in parts, since the exact distance takes quadratic time.
     """
     budget = edit_budget(max(len(a), len(b)), similarity)
-    return abs(len(a) - len(b)) <= budget and (
-        _edits(a, b, budget, ROUGH_CHARS, lambda longer, _: len(longer)) <= budget
-        or _edits(a, b, budget, EXACT_CHARS, edit_distance) <= budget
-    )
+    return bool(distance_bounds([a], [b], np.array([budget]))[1][0] <= budget)

@@ -149,23 +149,37 @@ def _postings(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([buckets, *records.T], ["bucket", "node", "front", "back"])
 
 
+def _maybe_repeated(keys: np.ndarray) -> np.ndarray:
+    """The places of all repeated keys and of a few others, found by hashing and without a sort."""
+    bits, places = len(keys).bit_length() + 2, np.arange(len(keys), dtype=np.int32)
+    cells = (keys.view(np.uint64) * arrays.GOLDEN_GAMMA >> 64 - bits).view(np.int64)
+    holders = np.empty(1 << bits, np.int32)
+    holders[cells] = places
+    holders[cells[holders[cells] != places]] = -1
+    return np.flatnonzero(holders[cells] < 0)
+
+
 def _close_buckets(records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     """Post the records that share their key with a close one; in a large bucket, post them all.
 
     A bucket is named after its members, so that lines which agree in many blocks meet only once.
     """
-    order = np.argsort(keys)
+    order = _maybe_repeated(keys)
+    order = order[np.argsort(keys[order])]
     sizes = np.diff(arrays.run_offsets(keys[order]))
     sizes = np.repeat(sizes, sizes)
     order, sizes = order[sizes > 1], sizes[sizes > 1]
     records, keys, is_wanted = records[order], keys[order], sizes > MAX_SCREENED_BUCKET
     later = sizes - 1 - arrays.places(arrays.run_offsets(keys))
-    pairs = np.flatnonzero(~is_wanted)
-    for gap in range(1, sizes[pairs].max(initial=0)):
-        pairs = pairs[later[pairs] >= gap]
-        differences = (records[pairs, 1:] ^ records[pairs + gap, 1:]).view(np.uint64)
-        close = pairs[np.bitwise_count(differences).sum(axis=1) <= MAX_DIFFERING_BITS]
-        is_wanted[close] = is_wanted[close + gap] = True
+    front, back = np.ascontiguousarray(records[:, 1:].T).view(np.uint64)
+    seeking = np.flatnonzero(~is_wanted)
+    for gap in range(1, sizes[seeking].max(initial=0)):
+        seeking = seeking[~is_wanted[seeking] & (sizes[seeking] > gap)]
+        if not len(seeking):
+            break
+        others = seeking + gap - sizes[seeking] * (later[seeking] < gap)
+        bits = sum(np.bitwise_count(half[seeking] ^ half[others]) for half in (front, back))
+        is_wanted[seeking[bits <= MAX_DIFFERING_BITS]] = True
     records, offsets = records[is_wanted], arrays.run_offsets(keys[is_wanted])
     names = arrays.row_sums(arrays.mix(records[:, 0].view(np.uint64)).view(np.int64), offsets)
     members = np.diff(offsets)
@@ -179,7 +193,8 @@ def _screen_part(part: pa.Table) -> pa.Table:
     records, first = data.view(np.int64).reshape(-1, 3), part["first"][0].as_py()
     seconds = range(first + 1, BLOCKS)
     found = [_close_buckets(records, _keys(records, first, second)) for second in seconds]
-    return pa.Table.from_batches(found)
+    postings = pa.Table.from_batches(found)
+    return postings.group_by(postings.column_names, use_threads=False).aggregate([])
 
 
 def pigeonhole_postings(
@@ -192,6 +207,7 @@ def pigeonhole_postings(
     Each row has a `node` and the bytes of its `prints`. Nearly all have no partner, and are weeded
     out in packed parts of a counted size. A slot too crowded for a part skips that step.
     `store` may write out what each turn has found, so that its shuffle is freed before the next.
+    A posting may come more than once.
     """
     prints = prints.select("node", "prints")
 
@@ -228,10 +244,10 @@ def pigeonhole_postings(
     def screen(firsts) -> DataFrame:
         schema = "first long, part int, records binary"
         parts = prints.mapInArrow(partial(pack_parts, firsts), schema).groupBy("first", "part")
-        return store(parts.applyInArrow(_screen_part, POSTINGS).distinct())
+        return store(parts.applyInArrow(_screen_part, POSTINGS))
 
-    postings = reduce(DataFrame.union, map(screen, TURNS)).distinct()
+    postings = reduce(DataFrame.union, map(screen, TURNS))
     if is_crowded.any():
-        postings = postings.union(prints.mapInArrow(post_crowded, POSTINGS))
+        postings = postings.union(store(prints.mapInArrow(post_crowded, POSTINGS)))
     # With the node in front, a group has the same leader in most of its buckets.
     return postings.select("bucket", "node", F.struct("node", "front", "back").alias("about"))
