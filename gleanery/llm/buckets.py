@@ -25,13 +25,24 @@ def components(links: DataFrame) -> DataFrame:
     return connected_components(links.withColumn("graph", F.lit(0)), ["graph"]).drop("graph")
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, if it has up to a counted number."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_KEYS else table
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in `keys`, a stored table of one column of fixed width.
 
     Up to a counted number of keys are broadcast, which spares the rows a shuffle.
     """
-    is_few = keys.count() <= MAX_BROADCAST_KEYS
-    return rows.join(F.broadcast(keys) if is_few else keys, keys.columns, "left_semi")
+    return rows.join(broadcast_if_few(keys), keys.columns, "left_semi")
+
+
+def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add the `content` of the nodes `source` and `target` as `a` and `b`."""
+    sources = contents.selectExpr("node AS source", "content AS a")
+    targets = contents.selectExpr("node AS target", "content AS b")
+    return pairs.join(sources, "source").join(targets, "target")
 
 
 def tiles(postings: DataFrame, block_rows: int = BLOCK_ROWS, prune: bool = True) -> DataFrame:
@@ -74,7 +85,7 @@ def _meetings_with_leaders(postings: DataFrame) -> DataFrame:
     return led.selectExpr("leader.node AS source", "node AS target", "leader.about a", "about b")
 
 
-def _thinned(links: DataFrame) -> DataFrame:
+def thinned(links: DataFrame) -> DataFrame:
     """Fewer links that connect as much: a node and its other leaders go to its least leader.
 
     A node has at most one leader for each of its own postings, which bounds the set.
@@ -84,12 +95,13 @@ def _thinned(links: DataFrame) -> DataFrame:
     return by_node.select(F.array_min("leaders").alias("source"), others.alias("target")).distinct()
 
 
-def _meetings_across_labels(postings: DataFrame, block_rows: int) -> DataFrame:
+def meetings_across_labels(postings: DataFrame, block_rows: int) -> DataFrame:
+    """The postings of a bucket in pairs, unless they share a label; `a` and `b` are unordered."""
     tiled, tile = materialize(tiles(postings, block_rows)), ["bucket", "low", "high"]
     left = tiled.where("block = low").selectExpr(*tile, "node x", "label x_label", "about a")
     right = tiled.where("block = high").selectExpr(*tile, "node y", "label y_label", "about b")
     met = left.join(right, tile).where("(low < high OR x < y) AND (x_label = y_label) IS NOT TRUE")
-    return met.selectExpr("least(x, y) AS source", "greatest(x, y) AS target", "a", "b")
+    return met.selectExpr("bucket", "least(x, y) AS source", "greatest(x, y) AS target", "a", "b")
 
 
 @stepwise
@@ -112,12 +124,9 @@ def connected_groups(
     """
 
     def links(meetings: DataFrame) -> DataFrame:
-        sources = contents.selectExpr("node AS source", "content AS a")
-        targets = contents.selectExpr("node AS target", "content AS b")
-        pairs = candidates(meetings).join(sources, "source").join(targets, "target")
-        return verify(pairs).select("source", "target")
+        return verify(with_contents(candidates(meetings), contents)).select("source", "target")
 
-    groups = materialize(components(_thinned(links(_meetings_with_leaders(postings)))))
+    groups = materialize(components(thinned(links(_meetings_with_leaders(postings)))))
     labelled = postings.join(groups.withColumnRenamed("component", "label"), "node", "left")
-    further = materialize(links(_meetings_across_labels(materialize(labelled), block_rows)))
+    further = materialize(links(meetings_across_labels(materialize(labelled), block_rows)))
     return groups if further.isEmpty() else components(further.union(groups))
