@@ -1,6 +1,6 @@
 """From buckets of texts to the groups that edit similarity connects.
 
-Two large groups of near copies can share buckets without being similar. Each text is therefore tied
+Two large groups of near copies can share buckets without being similar. Each of their texts is tied
 to a *pivot*, a leader from which it is a known number of edits away, its *radius*. By the triangle
 inequality, the distance between two pivots rules out all pairs of their texts at once, except for
 those that are far enough from their pivots to bridge it. No link is lost that way.
@@ -19,6 +19,7 @@ from gleanery.operators.joins import join_on
 from gleanery.workspace import materialize, stepwise
 
 Closeness = Callable[[Column, Column], Column]
+MetBefore = Callable[[Column, Column, Column], Column]
 
 PAIR = ["source", "target"]
 # More postings than this that a leader leaves over get a leader of their own.
@@ -85,34 +86,50 @@ def _leader_links(
 
 
 def _places(contents: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """The `length`, `label`, `pivot` and `radius` of each node. Without a leader it is a pivot."""
+    """The `length`, `label`, `pivot` and `radius` of each node, and whether it is `in_crowd`.
+
+    Outside a crowd a node is its own pivot, since its postings rule out more than a radius would.
+    """
     pivots = links.groupBy(F.col("target").alias("node")).agg(
         F.min("source").alias("pivot"), F.min_by("most", "source").alias("radius")
     )
     nodes = contents.select("node", F.length("content").alias("length"))
-    return nodes.join(pivots, "node", "left").join(groups, "node", "left").selectExpr(
+    crowds = materialize(pivots.groupBy("pivot").count().where(F.col("count") > CROWD_POSTINGS))
+    placed = nodes.join(pivots, "node", "left").join(groups, "node", "left")
+    placed = placed.withColumn("pivot", F.coalesce("pivot", "node"))
+    return placed.join(broadcast_if_few(crowds), "pivot", "left").selectExpr(
         "node",
         "length",
         "component AS label",
-        "coalesce(pivot, node) AS pivot",
-        "zeroifnull(radius) AS radius",
+        "count IS NOT NULL AS in_crowd",
+        "nvl2(count, pivot, node) AS pivot",
+        "nvl2(count, zeroifnull(radius), 0) AS radius",
     )
 
 
 def _pivot_meetings(
-    members: DataFrame, is_close: Closeness, similarity: float, block_rows: int
+    members: DataFrame,
+    is_close: Closeness,
+    met_before: MetBefore,
+    similarity: float,
+    block_rows: int,
 ) -> DataFrame:
-    """The pivots of different groups that share a bucket, with the extent of their texts there."""
-    alone = F.when(F.col("label").isNull(), F.col("about")).alias("alone")
+    """The pivots of different groups that share a bucket, with the extent of their texts there.
+
+    Two postings that stand `alone`, outside any crowd, meet only if close and new to each other.
+    """
+    alone = F.when(~F.col("in_crowd"), F.col("about")).alias("alone")
     cells = members.groupBy("bucket", F.col("pivot").alias("node"), "label", alone).agg(
+        F.min("rank").alias("rank"),
         F.min("length").alias("shortest"),
         F.max("length").alias("longest"),
         F.max("radius").alias("radius"),
     )
-    about = F.struct("node", "shortest", "longest", "radius", "alone").alias("about")
+    about = F.struct("node", "shortest", "longest", "radius", "alone", "rank").alias("about")
     cells = materialize(cells.select("bucket", "node", "label", about))
     a, b = F.col("a"), F.col("b")
-    may_link = _lengths_fit(a, b, similarity) & F.coalesce(is_close(a.alone, b.alone), F.lit(True))
+    is_due = is_close(a.alone, b.alone) & ~met_before(a.alone, b.alone, F.greatest(a.rank, b.rank))
+    may_link = _lengths_fit(a, b, similarity) & F.coalesce(is_due, F.lit(True))
     return buckets.meetings_across_labels(cells, block_rows).where(may_link)
 
 
@@ -122,7 +139,7 @@ def _open_postings(members: DataFrame, meetings: DataFrame, similarity: float) -
     sides = meetings.select("bucket", F.xxhash64("bucket", "source", "target"), "least", ways)
     sides = sides.toDF("bucket", "meeting", "least", "own", "other")
     sides = materialize(sides.withColumn("pivot", F.col("own.node")).drop("own"))
-    own = F.expr("struct(length AS shortest, length AS longest, radius, least, about)")
+    own = F.expr("struct(length AS shortest, length AS longest, radius, least, about, rank)")
     placed = join_on(members, broadcast_if_few(sides), ["bucket", "pivot"])
     bridging = placed.where(_can_bridge(own, F.col("other"), similarity))
     return bridging.select(F.col("meeting").alias("bucket"), "node", "label", own.alias("about"))
@@ -140,11 +157,13 @@ def similar_groups(
     is_close: Closeness,
     similarity: float,
     block_rows: int = buckets.BLOCK_ROWS,
+    met_before: MetBefore = lambda a, b, rank: F.lit(False),
 ) -> DataFrame:
     """The components that verifying every close pair of every bucket would give.
 
     `postings` put a `node` into a `bucket`, once or more, and `is_close` judges two of their
     structs `about`. `contents` has the text of each node as `content`. Both are read several times.
+    If postings have a `rank`, `met_before` tells whether two structs share a bucket at a lower one.
     """
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -153,16 +172,18 @@ def similar_groups(
 
     led = _leader_links(postings, is_close, links)
     groups = materialize(buckets.components(buckets.thinned(led)))
-    members = postings.join(broadcast_if_few(materialize(_places(contents, led, groups))), "node")
+    ranked = postings if "rank" in postings.columns else postings.withColumn("rank", F.lit(0))
+    members = ranked.join(broadcast_if_few(materialize(_places(contents, led, groups))), "node")
 
     a, b = F.col("a"), F.col("b")
-    meetings = materialize(_pivot_meetings(members, is_close, similarity, block_rows))
+    meetings = materialize(_pivot_meetings(members, is_close, met_before, similarity, block_rows))
     reach = _budget(similarity, a.longest, b.longest) + a.radius + b.radius
     pivots = meetings.groupBy(*PAIR).agg(F.max(reach).alias("reach"))
     near = _measured(pivots, contents, F.col("reach"), tight=True).where("least <= limit")
 
     undecided = _open_postings(members, meetings.join(near, PAIR), similarity)
     met = buckets.meetings_across_labels(materialize(undecided.distinct()), block_rows)
-    close = met.where(_can_bridge(a, b, similarity) & is_close(a.about, b.about))
+    is_new = ~met_before(a.about, b.about, F.greatest(a.rank, b.rank))
+    close = met.where(_can_bridge(a, b, similarity) & is_close(a.about, b.about) & is_new)
     further = links(close.select(*PAIR).distinct()).select(*PAIR)
     return groups if further.isEmpty() else buckets.components(further.union(groups))

@@ -47,7 +47,7 @@ PART_ROWS = 1 << 16
 MAX_SLOT_ROWS = 1 << 20
 PRINT_BYTES = 16
 RECORD_BYTES = 8 + PRINT_BYTES
-POSTINGS = "bucket long, node long, front long, back long"
+POSTINGS = "bucket long, node long, front long, back long, rank long"
 
 
 def _prints_needed(kept_share: float, fields: tuple[int, ...]) -> int:
@@ -124,6 +124,14 @@ def differing_bits(a: Column, b: Column) -> Column:
     return F.bit_count(a.front.bitwiseXOR(b.front)) + F.bit_count(a.back.bitwiseXOR(b.back))
 
 
+def met_before(a: Column, b: Column, rank: Column) -> Column:
+    """Whether two fingerprints share a bucket of a lower `rank`: two blocks before that one."""
+    halves = a.front.bitwiseXOR(b.front), a.back.bitwiseXOR(b.back)
+    blocks = [F.shiftright(half, bit) for half in halves for bit in range(0, 64, 16)]
+    equal = [(it.bitwiseAND(BLOCK_VALUES - 1) == 0) & (rank > n) for n, it in enumerate(blocks)]
+    return sum(it.cast("int") for it in equal[:-1]) >= 2
+
+
 def _records(batch: pa.RecordBatch) -> np.ndarray:
     """A row of node, front and back for each fingerprint."""
     data, offsets = arrays.text_bytes(batch["prints"])
@@ -145,8 +153,9 @@ def _keys(records: np.ndarray, first: int, second: int) -> np.ndarray:
     return pair << 32 | blocks[:, first].astype(np.int64) << 16 | blocks[:, second]
 
 
-def _postings(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([buckets, *records.T], ["bucket", "node", "front", "back"])
+def _postings(buckets: np.ndarray, records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    columns = [buckets, *records.T, (keys >> 32) % BLOCKS]
+    return pa.record_batch(columns, ["bucket", "node", "front", "back", "rank"])
 
 
 def _maybe_repeated(keys: np.ndarray) -> np.ndarray:
@@ -184,8 +193,9 @@ def _close_buckets(records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     names = arrays.row_sums(arrays.mix(records[:, 0].view(np.uint64)).view(np.int64), offsets)
     members = np.diff(offsets)
     # Two that are alone are known to be close, whichever of their fingerprints showed it.
-    records[np.repeat(members == 2, members), 1:] = 0
-    return _postings(np.repeat(names, members), records)
+    are_alone = np.repeat(members == 2, members)
+    records[are_alone, 1:] = 0
+    return _postings(np.repeat(names, members), records, np.where(are_alone, 0, keys[is_wanted]))
 
 
 def _screen_part(part: pa.Table) -> pa.Table:
@@ -194,7 +204,8 @@ def _screen_part(part: pa.Table) -> pa.Table:
     seconds = range(first + 1, BLOCKS)
     found = [_close_buckets(records, _keys(records, first, second)) for second in seconds]
     postings = pa.Table.from_batches(found)
-    return postings.group_by(postings.column_names, use_threads=False).aggregate([])
+    alike = postings.group_by(postings.column_names[:-1], use_threads=False)
+    return alike.aggregate([("rank", "min")]).rename_columns({"rank_min": "rank"})
 
 
 def pigeonhole_postings(
@@ -207,7 +218,7 @@ def pigeonhole_postings(
     Each row has a `node` and the bytes of its `prints`. Nearly all have no partner, and are weeded
     out in packed parts of a counted size. A slot too crowded for a part skips that step.
     `store` may write out what each turn has found, so that its shuffle is freed before the next.
-    A posting may come more than once.
+    A posting may come more than once. Its `rank` is the later of the two blocks that made it.
     """
     prints = prints.select("node", "prints")
 
@@ -239,7 +250,9 @@ def pigeonhole_postings(
     def post_crowded(batches):
         for first, parts, records in routes(batches, range(BLOCKS - 1)):
             crowd = records[parts < 0]
-            yield from (_postings(_keys(crowd, first, n), crowd) for n in range(first + 1, BLOCKS))
+            for second in range(first + 1, BLOCKS):
+                keys = _keys(crowd, first, second)
+                yield _postings(keys, crowd, keys)
 
     def screen(firsts) -> DataFrame:
         schema = "first long, part int, records binary"
@@ -250,4 +263,5 @@ def pigeonhole_postings(
     if is_crowded.any():
         postings = postings.union(store(prints.mapInArrow(post_crowded, POSTINGS)))
     # With the node in front, a group has the same leader in most of its buckets.
-    return postings.select("bucket", "node", F.struct("node", "front", "back").alias("about"))
+    about = F.struct("node", "front", "back").alias("about")
+    return postings.select("bucket", "node", about, "rank")

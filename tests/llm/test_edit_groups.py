@@ -1,11 +1,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from gleanery.llm import buckets, line_dedup
+from gleanery.llm import buckets, edit_groups, line_dedup, simhash
 from gleanery.llm.edit_distance import edit_distance
 from gleanery.llm.edit_groups import similar_groups
+from gleanery.workspace import materialize
 from tests.llm.samples import by_id, documents, edited, least_reachable, prose
 
 
@@ -45,3 +48,22 @@ def test_pivots_lose_no_link(spark):
     postings = contents.selectExpr("node DIV 8 AS bucket", "node", "struct(node) AS about")
     found = dict(similar_groups(postings, contents, lambda a, b: F.lit(True), 0.8, 2).collect())
     assert [found.get(n, n) for n in range(len(texts))] == least_reachable(len(texts), links)
+
+
+@pytest.mark.parametrize("max_slot_rows", [1, simhash.MAX_SLOT_ROWS])
+def test_fingerprints_that_share_many_buckets_meet_once(spark, monkeypatch, max_slot_rows):
+    met, pivot_meetings = [], edit_groups._pivot_meetings
+
+    def note_meetings(*arguments):
+        meetings = pivot_meetings(*arguments)
+        met.extend(map(tuple, meetings.select("source", "target").collect()))
+        return meetings
+
+    monkeypatch.setattr(edit_groups, "_pivot_meetings", note_meetings)
+    blocks = np.random.default_rng(0).choice([1, 0x8000], (40, simhash.BLOCKS)).astype(np.uint16)
+    rows = [(n, it.tobytes(), chr(0x100 + n) * 20) for n, it in enumerate(blocks)]
+    lines = spark.createDataFrame(rows, "node long, prints binary, content string")
+    postings = materialize(simhash.pigeonhole_postings(lines, max_slot_rows))
+    similar_groups(postings, lines, line_dedup._is_close, 0.8, met_before=simhash.met_before)
+    pairs = combinations(range(len(blocks)), 2)
+    assert sorted(met) == [(m, n) for m, n in pairs if (blocks[m] == blocks[n]).sum() >= 2]
