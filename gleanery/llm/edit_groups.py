@@ -4,8 +4,11 @@ Two large groups of near copies can share buckets without being similar. Each of
 to a *pivot*, a leader from which it is a known number of edits away, its *radius*. By the triangle
 inequality, the distance between two pivots rules out all pairs of their texts at once, except for
 those that are far enough from their pivots to bridge it. No link is lost that way.
+
+Those texts, and many unlinked ones in one bucket, are left to `edit_tiles`.
 """
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from gleanery.llm import buckets
 from gleanery.llm.buckets import broadcast_if_few
 from gleanery.llm.edit_distance import ROUNDING, distance_bounds
+from gleanery.llm.edit_tiles import Screen, links_in_tiles
 from gleanery.operators.joins import join_on
 from gleanery.workspace import materialize, stepwise
 
@@ -47,7 +51,7 @@ def _measured(pairs: DataFrame, contents: DataFrame, limit: Column, tight: bool)
     measure = F.arrow_udf(edit_bounds, "least long, most long").asNondeterministic()
     texts = buckets.with_contents(pairs, contents).withColumn("limit", limit)
     measured = texts.withColumn("bounds", measure("a", "b", "limit"))
-    return measured.select("source", "target", "limit", "bounds.*")
+    return measured.select(*pairs.columns, "limit", "bounds.*")
 
 
 def _with_leaders(postings: DataFrame, more_than: int) -> DataFrame:
@@ -85,7 +89,7 @@ def _leader_links(
             return found
 
 
-def _places(contents: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+def _places(contents: DataFrame, links: DataFrame, groups: DataFrame, crowd: float) -> DataFrame:
     """The `length`, `label`, `pivot` and `radius` of each node, and whether it is `in_crowd`.
 
     Outside a crowd a node is its own pivot, since its postings rule out more than a radius would.
@@ -94,7 +98,7 @@ def _places(contents: DataFrame, links: DataFrame, groups: DataFrame) -> DataFra
         F.min("source").alias("pivot"), F.min_by("most", "source").alias("radius")
     )
     nodes = contents.select("node", F.length("content").alias("length"))
-    crowds = materialize(pivots.groupBy("pivot").count().where(F.col("count") > CROWD_POSTINGS))
+    crowds = materialize(pivots.groupBy("pivot").count().where(F.col("count") > crowd))
     placed = nodes.join(pivots, "node", "left").join(groups, "node", "left")
     placed = placed.withColumn("pivot", F.coalesce("pivot", "node"))
     return placed.join(broadcast_if_few(crowds), "pivot", "left").selectExpr(
@@ -107,6 +111,36 @@ def _places(contents: DataFrame, links: DataFrame, groups: DataFrame) -> DataFra
     )
 
 
+def _cells(members: DataFrame) -> DataFrame:
+    """The extent of each pivot's texts in each bucket. A posting outside any crowd is `alone`."""
+    alone = F.when(~F.col("in_crowd"), F.col("about")).alias("alone")
+    cells = members.groupBy("bucket", F.col("pivot").alias("node"), "label", "is_tiled", alone).agg(
+        F.min("rank").alias("rank"),
+        F.min("length").alias("shortest"),
+        F.max("length").alias("longest"),
+        F.max("radius").alias("radius"),
+    )
+    about = F.struct("node", "label", "shortest", "longest", "radius", "alone", "rank")
+    # Those that will meet in tiles get a label in common, and so meet only crowds until then.
+    label = F.when(F.col("is_tiled"), F.lit("tiled")).otherwise(F.col("label").cast("string"))
+    return cells.select("bucket", "node", label.alias("label"), about.alias("about"))
+
+
+def _unsettled(members: DataFrame, crowd: float) -> DataFrame:
+    """The members of crowds, and the others of those buckets that hold several groups.
+
+    Where a bucket has more than `crowd` of those others, each of them `is_tiled`.
+    """
+    group = F.coalesce("label", "node")
+    sizes = members.groupBy("bucket").agg(
+        (F.min(group) < F.max(group)).alias("is_mixed"),
+        (F.count_if(~F.col("in_crowd")) > crowd).alias("is_tiled"),
+    )
+    mixed = broadcast_if_few(materialize(sizes.where("is_mixed").drop("is_mixed")))
+    others = materialize(members.where("NOT in_crowd").join(mixed, "bucket"))
+    return others.unionByName(members.where("in_crowd").withColumn("is_tiled", F.lit(False)))
+
+
 def _pivot_meetings(
     members: DataFrame,
     is_close: Closeness,
@@ -116,38 +150,25 @@ def _pivot_meetings(
 ) -> DataFrame:
     """The pivots of different groups that share a bucket, with the extent of their texts there.
 
-    Two postings that stand `alone`, outside any crowd, meet only if close and new to each other.
+    Two postings that stand `alone` meet only if close, new to each other and not left to tiles.
     """
-    alone = F.when(~F.col("in_crowd"), F.col("about")).alias("alone")
-    cells = members.groupBy("bucket", F.col("pivot").alias("node"), "label", alone).agg(
-        F.min("rank").alias("rank"),
-        F.min("length").alias("shortest"),
-        F.max("length").alias("longest"),
-        F.max("radius").alias("radius"),
-    )
-    about = F.struct("node", "shortest", "longest", "radius", "alone", "rank").alias("about")
-    cells = materialize(cells.select("bucket", "node", "label", about))
     a, b = F.col("a"), F.col("b")
     is_due = is_close(a.alone, b.alone) & ~met_before(a.alone, b.alone, F.greatest(a.rank, b.rank))
-    may_link = _lengths_fit(a, b, similarity) & F.coalesce(is_due, F.lit(True))
-    return buckets.meetings_across_labels(cells, block_rows).where(may_link)
+    may_link = _lengths_fit(a, b, similarity) & (a.alone.isNull() | b.alone.isNull() | is_due)
+    met = buckets.meetings_across_labels(materialize(_cells(members)), block_rows)
+    return met.where(may_link).where("(a.label = b.label) IS NOT TRUE")
 
 
-def _open_postings(members: DataFrame, meetings: DataFrame, similarity: float) -> DataFrame:
-    """A bucket for each meeting of pivots, with the texts that could bridge their `least` edits."""
+def _bridging(members: DataFrame, meetings: DataFrame, similarity: float) -> DataFrame:
+    """Each member, once, that could bridge the `least` edits of some meeting of its pivot."""
     ways = F.expr("inline(array(struct(a AS own, b AS other), struct(b AS own, a AS other)))")
-    sides = meetings.select("bucket", F.xxhash64("bucket", "source", "target"), "least", ways)
-    sides = sides.toDF("bucket", "meeting", "least", "own", "other")
-    sides = materialize(sides.withColumn("pivot", F.col("own.node")).drop("own"))
-    own = F.expr("struct(length AS shortest, length AS longest, radius, least, about, rank)")
-    placed = join_on(members, broadcast_if_few(sides), ["bucket", "pivot"])
-    bridging = placed.where(_can_bridge(own, F.col("other"), similarity))
-    return bridging.select(F.col("meeting").alias("bucket"), "node", "label", own.alias("about"))
-
-
-def _can_bridge(a: Column, b: Column, similarity: float) -> Column:
-    is_near = a.least - a.radius - b.radius <= _budget(similarity, a.longest, b.longest)
-    return is_near & _lengths_fit(a, b, similarity)
+    sides = meetings.select("bucket", "least", ways)
+    reaches = sides.groupBy("bucket", F.col("own.node").alias("pivot")).agg(
+        F.min(F.col("least") - F.col("other.radius")).alias("gap"),
+        F.max("other.longest").alias("longest"),
+    )
+    is_near = F.col("gap") - F.col("radius") <= _budget(similarity, "length", "longest")
+    return join_on(members, reaches, ["bucket", "pivot"]).where(is_near).select(*members.columns)
 
 
 @stepwise
@@ -158,32 +179,42 @@ def similar_groups(
     similarity: float,
     block_rows: int = buckets.BLOCK_ROWS,
     met_before: MetBefore = lambda a, b, rank: F.lit(False),
+    screen: Screen | None = None,
 ) -> DataFrame:
     """The components that verifying every close pair of every bucket would give.
 
     `postings` put a `node` into a `bucket`, once or more, and `is_close` judges two of their
     structs `about`. `contents` has the text of each node as `content`. Both are read several times.
     If postings have a `rank`, `met_before` tells whether two structs share a bucket at a lower one.
+
+    `screen` tells within a task which postings are close and have not met before. Crowds need it:
+    without it, every pair that the leaders leave open becomes a row.
     """
 
     def links(pairs: DataFrame) -> DataFrame:
         budget = _budget(similarity, F.length("a"), F.length("b"))
         return materialize(_measured(pairs, contents, budget, tight=False).where("most <= limit"))
 
+    crowd = CROWD_POSTINGS if screen else math.inf
     led = _leader_links(postings, is_close, links)
     groups = materialize(buckets.components(buckets.thinned(led)))
     ranked = postings if "rank" in postings.columns else postings.withColumn("rank", F.lit(0))
-    members = ranked.join(broadcast_if_few(materialize(_places(contents, led, groups))), "node")
+    places = broadcast_if_few(materialize(_places(contents, led, groups, crowd)))
+    members = _unsettled(ranked.join(places, "node"), crowd)
 
     a, b = F.col("a"), F.col("b")
     meetings = materialize(_pivot_meetings(members, is_close, met_before, similarity, block_rows))
     reach = _budget(similarity, a.longest, b.longest) + a.radius + b.radius
-    pivots = meetings.groupBy(*PAIR).agg(F.max(reach).alias("reach"))
-    near = _measured(pivots, contents, F.col("reach"), tight=True).where("least <= limit")
-
-    undecided = _open_postings(members, meetings.join(near, PAIR), similarity)
-    met = buckets.meetings_across_labels(materialize(undecided.distinct()), block_rows)
-    is_new = ~met_before(a.about, b.about, F.greatest(a.rank, b.rank))
-    close = met.where(_can_bridge(a, b, similarity) & is_close(a.about, b.about) & is_new)
-    further = links(close.select(*PAIR).distinct()).select(*PAIR)
+    has_crowd = F.max(a.alone.isNull() | b.alone.isNull()).alias("has_crowd")
+    pivots = meetings.groupBy(*PAIR).agg(F.max(reach).alias("reach"), has_crowd)
+    near = _measured(pivots, contents, F.col("reach"), tight=True)
+    near = materialize(near.where("least <= limit"))
+    further = near.where("NOT has_crowd AND most <= limit").select(*PAIR)
+
+    with_crowds = meetings.join(near.where("has_crowd"), PAIR)
+    bridging = _bridging(members.where("NOT is_tiled"), with_crowds, similarity)
+    undecided = materialize(members.where("is_tiled").union(bridging))
+    if not undecided.isEmpty():
+        tiled = links_in_tiles(undecided, contents, screen, similarity, block_rows)
+        further = further.union(materialize(tiled))
     return groups if further.isEmpty() else buckets.components(further.union(groups))

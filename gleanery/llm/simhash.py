@@ -132,6 +132,17 @@ def met_before(a: Column, b: Column, rank: Column) -> Column:
     return sum(it.cast("int") for it in equal[:-1]) >= 2
 
 
+def close_and_new(about: pa.StructArray, ranks: np.ndarray) -> np.ndarray:
+    """Within a task: a matrix of the postings of a bucket that are close and not `met_before`."""
+    halves = np.column_stack([about.field(name).to_numpy() for name in ("front", "back")])
+    bits = sum(np.bitwise_count(half[:, None] ^ half) for half in halves.view(np.uint64).T)
+    ranks, earlier = ranks.astype(np.uint8), np.zeros_like(bits)
+    rank = np.maximum(ranks[:, None], ranks)
+    for n, block in enumerate(np.ascontiguousarray(_blocks(halves).T[:-1])):
+        earlier += (block[:, None] == block) & (rank > n)
+    return (bits <= MAX_DIFFERING_BITS) & (earlier < 2)
+
+
 def _records(batch: pa.RecordBatch) -> np.ndarray:
     """A row of node, front and back for each fingerprint."""
     data, offsets = arrays.text_bytes(batch["prints"])
