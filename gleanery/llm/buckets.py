@@ -6,15 +6,19 @@ all alike, so pairs are formed only between nodes that are not yet known to belo
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.llm import arrays
 from gleanery.operators.graphs import connected_components
 from gleanery.operators.joins import join_on
 from gleanery.workspace import materialize, stepwise
 
 BLOCK_ROWS = 512
 MAX_BROADCAST_KEYS = 1_000_000
+PART_KEYS = 1 << 20
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -38,6 +42,30 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_few(keys), keys.columns, "left_semi")
 
 
+def repeated_hashes(rows: DataFrame, lists: Column, at_most: int) -> DataFrame:
+    """Each `hash` that occurs more than once in `lists`, which hold `at_most` so many in all.
+
+    Hashes are shuffled in packed parts. A batch sends none more than twice, however common it is.
+    """
+    parts = at_most // PART_KEYS + 1
+
+    def pack(batches):
+        for batch in batches:
+            hashes = np.sort(batch[0].flatten().to_numpy().view(np.uint64))
+            hashes = np.append(hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]])
+            part = ((hashes >> 32) * parts >> 32).view(np.int64)
+            offsets = arrays.run_offsets(part)
+            packed = arrays.from_bytes(hashes, offsets * hashes.itemsize, pa.large_binary())
+            yield pa.record_batch({"part": part[offsets[:-1]], "hashes": packed.cast(pa.binary())})
+
+    def repeats(part: pa.Table) -> pa.Table:
+        hashes = np.sort(arrays.text_bytes(part["hashes"].combine_chunks())[0].view(np.int64))
+        return pa.table({"hash": np.unique(hashes[1:][hashes[1:] == hashes[:-1]])})
+
+    packed = rows.select(lists.alias("hashes")).mapInArrow(pack, "part long, hashes binary")
+    return packed.groupBy("part").applyInArrow(repeats, "hash long")
+
+
 def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Add the `content` of the nodes `source` and `target` as `a` and `b`."""
     sources = contents.selectExpr("node AS source", "content AS a")

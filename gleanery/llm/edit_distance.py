@@ -14,6 +14,8 @@ ROUNDING = 1e-9
 WORD_BITS = 64
 NARROW_BAND = 16
 BIN_BITS = 10
+# Bounds within the limit are narrowed only if they are further apart than this.
+LOOSE_EDITS = 12
 # Fewer pairs than this are compared faster one by one than side by side.
 FEW_PAIRS = 48
 SLICE_PAIRS = 1 << 12
@@ -139,6 +141,20 @@ def _edits_by_counts(symbols: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.maximum(letters, (bigrams + 1) // 2)
 
 
+def _trim(symbols: np.ndarray, spans: np.ndarray) -> None:
+    """Cut the equal beginnings and ends off `spans`, which leaves their distances as they are."""
+    windows = sliding_window_view(symbols, WORD_BITS)
+    for side, step in enumerate((1, -1)):
+        live = np.arange(spans.shape[1])
+        while len(live) >= FEW_PAIRS:
+            longer, shorter = spans[side::2, live] - side * WORD_BITS
+            differs = (windows[longer] != windows[shorter])[:, ::step]
+            shared = np.where(differs.any(axis=1), differs.argmax(axis=1), WORD_BITS)
+            shared = np.minimum(shared, spans[3, live] - spans[2, live])
+            spans[side::2, live] += step * shared
+            live = live[shared == WORD_BITS]
+
+
 def _bounds_side_by_side(texts: Sequence[str], limits: np.ndarray, tight: bool):
     """The bounds that array code can give for the first half of `texts` against the second."""
     offsets = arrays.offsets_of(np.fromiter(map(len, texts), np.int64))
@@ -154,6 +170,8 @@ def _bounds_side_by_side(texts: Sequence[str], limits: np.ndarray, tight: bool):
     symbols, letters = np.pad(numbers.take(codes), margin), int(numbers[-1]) + 1
     spans = np.stack([offsets[:-1], offsets[1:]]).reshape(2, 2, -1).swapaxes(0, 1) + margin
     spans = np.where(lengths[0] >= lengths[1], spans, spans[::-1]).reshape(4, -1)
+    _trim(symbols, spans)
+    most = spans[1] - spans[0]
 
     def align(pairs: np.ndarray, wanted: np.ndarray) -> None:
         bands = 2 ** np.ceil(np.log2(wanted[pairs].clip(2 * NARROW_BAND))).astype(int)
@@ -167,7 +185,8 @@ def _bounds_side_by_side(texts: Sequence[str], limits: np.ndarray, tight: bool):
                 most[some] = np.where(edits <= limits[some], edits, most[some])
 
     if not tight:
-        align(np.flatnonzero(least <= limits), surplus + NARROW_BAND)
+        is_loose = most > np.minimum(limits, least + LOOSE_EDITS)
+        align(np.flatnonzero((least <= limits) & is_loose), surplus + NARROW_BAND)
     pairs = np.flatnonzero(_is_open(least, most, limits, tight))
     least[pairs] = np.maximum(least[pairs], _edits_by_counts(symbols, spans[:, pairs]))
     align(np.flatnonzero(_is_open(least, most, limits, tight)), np.minimum(limits, most))

@@ -43,6 +43,8 @@ WEIGHT_BITS = 4
 # The first blocks whose copies are on disk at one time.
 TURNS = ((0, 1, 2, 3), (4, 5, 6))
 MAX_SCREENED_BUCKET = 256
+# A larger bucket is posted even if its pairs all meet elsewhere, as its leader can gather a crowd.
+MAX_COVERED_BUCKET = 32
 PART_ROWS = 1 << 16
 MAX_SLOT_ROWS = 1 << 20
 PRINT_BYTES = 16
@@ -179,6 +181,16 @@ def _maybe_repeated(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(holders[cells] < 0)
 
 
+def _is_covered(records: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which records, sorted by key, are in a small bucket that lies whole within an earlier one."""
+    offsets, blocks = arrays.run_offsets(keys), _blocks(records)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    differences = np.bitwise_or.reduceat(blocks ^ np.repeat(blocks[starts], sizes, axis=0), starts)
+    (first, second), block = np.divmod(keys[starts, None] >> 32, BLOCKS), np.arange(BLOCKS)
+    agrees_earlier = ((differences == 0) & (block < second) & (block != first)).any(axis=1)
+    return np.repeat(agrees_earlier & (sizes <= MAX_COVERED_BUCKET), sizes)
+
+
 def _close_buckets(records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     """Post the records that share their key with a close one; in a large bucket, post them all.
 
@@ -189,6 +201,8 @@ def _close_buckets(records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     sizes = np.diff(arrays.run_offsets(keys[order]))
     sizes = np.repeat(sizes, sizes)
     order, sizes = order[sizes > 1], sizes[sizes > 1]
+    is_new = ~_is_covered(records.take(order, axis=0), keys[order])
+    order, sizes = order[is_new], sizes[is_new]
     records, keys, is_wanted = records[order], keys[order], sizes > MAX_SCREENED_BUCKET
     later = sizes - 1 - arrays.places(arrays.run_offsets(keys))
     front, back = np.ascontiguousarray(records[:, 1:].T).view(np.uint64)
@@ -254,7 +268,8 @@ def pigeonhole_postings(
         for first, parts, records in routes(batches, firsts):
             order = np.argsort(parts)[np.count_nonzero(parts < 0) :]
             offsets = arrays.run_offsets(parts[order])
-            packed = arrays.from_bytes(records[order], offsets * RECORD_BYTES, pa.large_binary())
+            ordered = records.take(order, axis=0)
+            packed = arrays.from_bytes(ordered, offsets * RECORD_BYTES, pa.large_binary())
             keys = {"first": np.full(len(packed), first), "part": parts[order[offsets[:-1]]]}
             yield pa.record_batch({**keys, "records": packed.cast(pa.binary())})
 
