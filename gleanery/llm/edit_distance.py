@@ -18,9 +18,13 @@ BIN_BITS = 10
 LOOSE_EDITS = 12
 # Fewer pairs than this are compared faster one by one than side by side.
 FEW_PAIRS = 48
+# Up to the first length nothing is tried ahead of a whole matrix, beyond the second none is filled.
+SHORT_CHARS = 256
+WHOLE_MATRIX_CHARS = 1 << 12
 SLICE_PAIRS = 1 << 12
 SLICE_CHARS = 1 << 22
 MAX_TABLE_CELLS = 1 << 20
+MAX_LANES = 1 << 12
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -126,6 +130,50 @@ def _banded_edits(
     return found
 
 
+def _whole_edits(symbols: np.ndarray, letters: int, spans: np.ndarray) -> np.ndarray:
+    """`edit_distance` for many pairs of `spans`, in falling order of their shorter texts' lengths.
+
+    Every 64 rows of a pair are a lane, which runs one column behind the lane above it, so that all
+    lanes advance at once. Shorter pairs begin later, and all end together.
+    """
+    start, end, other_start, other_end = spans
+    widths = other_end - other_start
+    row_offsets, pair_lanes = arrays.cut_rows(arrays.offsets_of(end - start), WORD_BITS)
+    pair, depth = arrays.owners(pair_lanes), arrays.places(pair_lanes)
+    lanes, table = np.arange(len(pair)), np.zeros(letters * len(pair), np.uint64)
+    rows = _windows(symbols, start[pair] + depth * WORD_BITS, end[pair], WORD_BITS)
+    for bit, row in zip(1 << np.arange(WORD_BITS, dtype=np.uint64), rows):
+        table[row * len(lanes) + lanes] |= bit
+    # A lane waits for its turn on columns of 0, which match nothing and leave it as it is.
+    table[: len(lanes)] = 0
+    ends, width = (widths + np.diff(pair_lanes)).cumsum(), widths[0]
+    columns = np.zeros(ends[-1] + depth.max() + 1, np.int64)
+    columns[arrays.ranges(ends - widths, widths)] = symbols[arrays.ranges(other_start, widths)]
+    columns *= len(lanes)
+    places, is_top = ends[pair] - width - depth, (depth == 0).astype(np.uint64)
+    one, last = np.array(1, np.uint64), np.array(WORD_BITS - 1, np.uint64)
+    state, final = np.zeros((4, len(lanes) + 1), np.uint64), np.zeros((2, len(lanes)), np.uint64)
+    state[0], is_below = ~state[0], is_top ^ one
+    begun = np.searchsorted(width - widths, np.arange(width + depth.max()), "right")
+    for step, n in enumerate(pair_lanes[begun].tolist()):
+        rises, falls, ups, downs = state[:, :n]
+        up, down = ups | is_top[:n], downs & is_below[:n]
+        matches = table.take(columns[step:].take(places[:n]) + lanes[:n]) | down
+        level = ((matches & rises) + rises ^ rises) | matches | falls
+        across_rises, across_falls = falls | ~(level | rises), rises & level
+        np.right_shift(across_rises, last, out=state[2, 1 : n + 1])
+        np.right_shift(across_falls, last, out=state[3, 1 : n + 1])
+        up |= across_rises << one
+        down |= across_falls << one
+        np.bitwise_or(down, ~(level | up), out=rises)
+        np.bitwise_and(up, level, out=falls)
+        if step + 1 >= width:
+            np.copyto(final, state[:2, :-1], where=depth == step + 1 - width)
+    unused = (WORD_BITS - np.diff(row_offsets)).astype(np.uint64)
+    rises, falls = np.bitwise_count(final << unused).astype(np.int64)
+    return widths + arrays.row_sums(rises - falls, pair_lanes)
+
+
 def _edits_by_counts(symbols: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """A lower bound from what a shorter text lacks: an edit makes one letter or two bigrams."""
 
@@ -184,11 +232,22 @@ def _bounds_side_by_side(texts: Sequence[str], limits: np.ndarray, tight: bool):
                 least[some] = np.maximum(least[some], certain)
                 most[some] = np.where(edits <= limits[some], edits, most[some])
 
+    def fill(pairs: np.ndarray) -> None:
+        pairs = pairs[np.argsort(spans[2, pairs] - spans[3, pairs])]
+        lanes = (spans[1, pairs] - spans[0, pairs]) // WORD_BITS + 1
+        size = min(MAX_LANES, max(MAX_TABLE_CELLS // letters, 1))
+        for some in np.split(pairs, arrays.run_offsets(lanes.cumsum() // size)[1:-1]):
+            if len(some) > FEW_PAIRS // 4:
+                least[some] = most[some] = _whole_edits(symbols, letters, spans[:, some])
+
+    is_short, fits_matrix = most <= SHORT_CHARS, most <= WHOLE_MATRIX_CHARS
+    is_loose = (least <= limits) & (most > np.minimum(limits, least + LOOSE_EDITS))
     if not tight:
-        is_loose = most > np.minimum(limits, least + LOOSE_EDITS)
-        align(np.flatnonzero((least <= limits) & is_loose), surplus + NARROW_BAND)
-    pairs = np.flatnonzero(_is_open(least, most, limits, tight))
+        is_narrow = ~is_short & (surplus <= NARROW_BAND) | ~fits_matrix
+        align(np.flatnonzero(is_loose & is_narrow), surplus + NARROW_BAND)
+    pairs = np.flatnonzero(_is_open(least, most, limits, tight) & ~is_short)
     least[pairs] = np.maximum(least[pairs], _edits_by_counts(symbols, spans[:, pairs]))
+    fill(np.flatnonzero(_is_open(least, most, limits, tight) & fits_matrix | is_loose & is_short))
     align(np.flatnonzero(_is_open(least, most, limits, tight)), np.minimum(limits, most))
     return least, most
 

@@ -28,6 +28,9 @@ MetBefore = Callable[[Column, Column, Column], Column]
 PAIR = ["source", "target"]
 # More postings than this that a leader leaves over get a leader of their own.
 CROWD_POSTINGS = 32
+# A later leader is followed by another only if it gathers one in this many of the nodes it meets.
+# All rounds together then cost a fixed multiple of the first, however many crowds share a bucket.
+MAX_MET_PER_LINK = 16
 
 
 def _budget(similarity: float, *lengths: Column | str) -> Column:
@@ -54,8 +57,11 @@ def _measured(pairs: DataFrame, contents: DataFrame, limit: Column, tight: bool)
     return measured.select(*pairs.columns, "limit", "bounds.*")
 
 
-def _with_leaders(postings: DataFrame, more_than: int) -> DataFrame:
-    """The postings of buckets above a size as `target`, with their least node as `source`."""
+def _with_leaders(postings: DataFrame, is_close: Closeness, more_than: int) -> DataFrame:
+    """The nodes of buckets above a size as `target`, with their least node as `source`.
+
+    A pair comes once, with the `postings` of the target and whether one of them `is_close`.
+    """
     # Field by field, since Spark would sort the postings to aggregate a struct.
     names = postings.schema["about"].dataType.names
     about = F.struct(*[F.min_by(F.col("about")[name], "node").alias(name) for name in names])
@@ -64,29 +70,33 @@ def _with_leaders(postings: DataFrame, more_than: int) -> DataFrame:
     )
     leaders = materialize(leaders.where(F.col("n") > more_than).drop("n"))
     led = postings.join(broadcast_if_few(leaders), "bucket").where("node != source")
-    return led.withColumn("target", F.col("node"))
+    return led.groupBy("source", F.col("node").alias("target")).agg(
+        F.bool_or(is_close(F.col("leader"), F.col("about"))).alias("is_close"),
+        F.collect_list(F.struct(*postings.columns)).alias("postings"),
+    )
 
 
 def _leader_links(
     postings: DataFrame, is_close: Closeness, links: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Links to the leader of each bucket, and to further leaders while those gather crowds."""
-
-    def close_pairs(led: DataFrame) -> DataFrame:
-        return led.where(is_close(F.col("leader"), F.col("about"))).select(*PAIR).distinct()
-
-    led = _with_leaders(postings, 1)
-    found = links(close_pairs(led))
+    """Links to the first two leaders of each bucket, and to more while those gather crowds."""
+    led = materialize(_with_leaders(postings, is_close, 1))
+    found = more = links(led.where("is_close").select(*PAIR))
     while True:
-        linked = broadcast_if_few(found.select(*PAIR))
-        rest = materialize(led.join(linked, PAIR, "left_anti").select(*postings.columns))
-        led = _with_leaders(rest, CROWD_POSTINGS)
+        rest = materialize(led.join(broadcast_if_few(more.select(*PAIR)), PAIR, "left_anti"))
+        unled = rest.select(F.inline("postings"))
+        led = materialize(_with_leaders(unled, is_close, CROWD_POSTINGS))
         if led.isEmpty():
             return found
-        more = links(close_pairs(led).join(linked, PAIR, "left_anti"))
+        more = links(led.where("is_close").select(*PAIR))
         found = found.union(more)
-        if more.groupBy("source").count().where(F.col("count") > CROWD_POSTINGS).isEmpty():
+        met = led.groupBy("source").agg(F.count("*").alias("met"))
+        crowds = more.groupBy("source").count().where(F.col("count") > CROWD_POSTINGS)
+        crowds = crowds.join(met, "source").where(F.col("count") * MAX_MET_PER_LINK >= F.col("met"))
+        crowds = materialize(crowds.select("source"))
+        if crowds.isEmpty():
             return found
+        led = buckets.rows_with_keys(led, crowds)
 
 
 def _places(contents: DataFrame, links: DataFrame, groups: DataFrame, crowd: float) -> DataFrame:
@@ -126,19 +136,25 @@ def _cells(members: DataFrame) -> DataFrame:
     return cells.select("bucket", "node", label.alias("label"), about.alias("about"))
 
 
-def _unsettled(members: DataFrame, crowd: float) -> DataFrame:
-    """The members of crowds, and the others of those buckets that hold several groups.
+def _mixed_buckets(members: DataFrame, crowd: float) -> DataFrame:
+    """The buckets that hold several groups, with their least node as `home`.
 
-    Where a bucket has more than `crowd` of those others, each of them `is_tiled`.
+    A bucket `is_tiled` if it has more than `crowd` members outside crowds.
     """
     group = F.coalesce("label", "node")
     sizes = members.groupBy("bucket").agg(
         (F.min(group) < F.max(group)).alias("is_mixed"),
         (F.count_if(~F.col("in_crowd")) > crowd).alias("is_tiled"),
+        F.min("node").alias("home"),
     )
-    mixed = broadcast_if_few(materialize(sizes.where("is_mixed").drop("is_mixed")))
+    return sizes.where("is_mixed").drop("is_mixed")
+
+
+def _unsettled(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The members of crowds, and the others of the `mixed` buckets, with the columns of those."""
     others = materialize(members.where("NOT in_crowd").join(mixed, "bucket"))
-    return others.unionByName(members.where("in_crowd").withColumn("is_tiled", F.lit(False)))
+    crowds = members.where("in_crowd").withColumn("is_tiled", F.lit(False))
+    return others.unionByName(crowds, allowMissingColumns=True)
 
 
 def _pivot_meetings(
@@ -162,13 +178,14 @@ def _pivot_meetings(
 def _bridging(members: DataFrame, meetings: DataFrame, similarity: float) -> DataFrame:
     """Each member, once, that could bridge the `least` edits of some meeting of its pivot."""
     ways = F.expr("inline(array(struct(a AS own, b AS other), struct(b AS own, a AS other)))")
-    sides = meetings.select("bucket", "least", ways)
-    reaches = sides.groupBy("bucket", F.col("own.node").alias("pivot")).agg(
+    sides = meetings.select("bucket", "home", "least", ways)
+    reaches = sides.groupBy("bucket", "home", F.col("own.node").alias("pivot")).agg(
         F.min(F.col("least") - F.col("other.radius")).alias("gap"),
         F.max("other.longest").alias("longest"),
     )
     is_near = F.col("gap") - F.col("radius") <= _budget(similarity, "length", "longest")
-    return join_on(members, reaches, ["bucket", "pivot"]).where(is_near).select(*members.columns)
+    reached = join_on(members.drop("home"), reaches, ["bucket", "pivot"])
+    return reached.where(is_near).select(*members.columns)
 
 
 @stepwise
@@ -200,7 +217,11 @@ def similar_groups(
     groups = materialize(buckets.components(buckets.thinned(led)))
     ranked = postings if "rank" in postings.columns else postings.withColumn("rank", F.lit(0))
     places = broadcast_if_few(materialize(_places(contents, led, groups, crowd)))
-    members = _unsettled(ranked.join(places, "node"), crowd)
+    own = F.collect_list(F.struct(*ranked.drop("node").columns)).alias("postings")
+    placed = materialize(ranked.groupBy("node").agg(own).join(places, "node"))
+    placed = placed.select(*places.columns, F.inline("postings"))
+    mixed = broadcast_if_few(materialize(_mixed_buckets(placed, crowd)))
+    members = _unsettled(placed, mixed)
 
     a, b = F.col("a"), F.col("b")
     meetings = materialize(_pivot_meetings(members, is_close, met_before, similarity, block_rows))
@@ -211,7 +232,7 @@ def similar_groups(
     near = materialize(near.where("least <= limit"))
     further = near.where("NOT has_crowd AND most <= limit").select(*PAIR)
 
-    with_crowds = meetings.join(near.where("has_crowd"), PAIR)
+    with_crowds = meetings.join(near.where("has_crowd"), PAIR).join(mixed, "bucket")
     bridging = _bridging(members.where("NOT is_tiled"), with_crowds, similarity)
     undecided = materialize(members.where("is_tiled").union(bridging))
     if not undecided.isEmpty():

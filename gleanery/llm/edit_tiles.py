@@ -80,12 +80,10 @@ def links_in_tiles(
     """Links from `source` to `target` that connect the similar texts of each bucket.
 
     `members` are stored postings with the `label`, `pivot` and `radius` of their nodes. A label is
-    a node of the same group, or null. Buckets with the same least node mostly hold the same texts,
-    so they share their tiles.
+    a node of the same group, or null. Buckets with the same least node, their `home`, mostly hold
+    the same texts, so they share their tiles.
     """
-    homes = members.groupBy("bucket").agg(F.min("node").alias("home"))
-    housed = join_on(members, homes, ["bucket"])
-    by_node = housed.groupBy("home", "node", "label", "pivot", "radius")
+    by_node = members.groupBy("home", "node", "label", "pivot", "radius")
     nodes = by_node.agg(F.collect_set(F.struct("bucket", "about", "rank")).alias("postings"))
     named = contents.selectExpr("node AS pivot", "content AS pivot_content")
     pivots = named.join(members.where("pivot != node").select("pivot").distinct(), "pivot")

@@ -40,6 +40,9 @@ MIN_WORD_VARIETY = 0.4
 MAX_RUN_VARIETY = 0.6
 MAX_WEIGHT = 10
 WEIGHT_BITS = 4
+# Rows are drawn from in parts of this many features, with as many draws at a time as fit a cache.
+PART_FEATURES = 32
+MAX_DRAWS = 1 << 16
 # The first blocks whose copies are on disk at one time.
 TURNS = ((0, 1, 2, 3), (4, 5, 6))
 MAX_SCREENED_BUCKET = 256
@@ -49,7 +52,10 @@ PART_ROWS = 1 << 16
 MAX_SLOT_ROWS = 1 << 20
 PRINT_BYTES = 16
 RECORD_BYTES = 8 + PRINT_BYTES
-POSTINGS = "bucket long, node long, front long, back long, rank long"
+BUCKETS = (
+    "bucket long, leader long, size long,"
+    "postings array<struct<node:long,front:long,back:long,rank:long>>"
+)
 
 
 def _prints_needed(kept_share: float, fields: tuple[int, ...]) -> int:
@@ -68,28 +74,44 @@ def _prints_needed(kept_share: float, fields: tuple[int, ...]) -> int:
     return math.ceil(math.log(1 - RECALL) / math.log(1 - chance))
 
 
-def _sampled_prints(
-    features: np.ndarray, weights: np.ndarray, lengths: np.ndarray, fields: tuple, count: int
-) -> np.ndarray:
+def _distinct_features(features: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sorted and distinct numbers that hold a row, 32 bits of a feature and its weight."""
+    weights = sizes.clip(1, MAX_WEIGHT).astype(np.uint64)
+    ordered = np.sort((rows.view(np.uint64) << 32 | features >> 32) << WEIGHT_BITS | weights)
+    return ordered[arrays.run_offsets(ordered)[:-1]]
+
+
+def _sampled_prints(distinct: np.ndarray, fields: tuple, count: int) -> np.ndarray:
     """`count` fingerprints for each row. Its distinct features are drawn about by their weights."""
-    offsets = arrays.offsets_of(lengths)
-    weighted = features >> 32 + WEIGHT_BITS << WEIGHT_BITS | weights.astype(np.uint64)
-    ordered = np.sort(arrays.owners(offsets).view(np.uint64) << 32 | weighted)
-    firsts = arrays.run_offsets(ordered)[:-1]
-    distinct, starts = ordered[firsts] & 0xFFFFFFFF, np.searchsorted(firsts, offsets[:-1])
-    hashes = arrays.mix(distinct).astype(np.uint32)
-    handicaps = (127 // (distinct % (1 << WEIGHT_BITS))).astype(np.uint32)
-    seeds = np.arange(1, count * BLOCKS * len(fields) + 1, dtype=np.uint64) * arrays.GOLDEN_GAMMA
-    factors = iter(arrays.mix(seeds).astype(np.uint32) | 1)
-    blocks, draws = np.zeros((count * BLOCKS, len(lengths)), np.uint64), np.empty_like(hashes)
-    for block in blocks:
-        for bits in fields:
-            np.multiply(hashes, next(factors), out=draws)
+    offsets = arrays.run_offsets(distinct >> 32 + WEIGHT_BITS)
+    weights = distinct & (1 << WEIGHT_BITS) - 1
+    hashes = arrays.mix((distinct >> 2 * WEIGHT_BITS << WEIGHT_BITS | weights) & 0xFFFFFFFF)
+    hashes, handicaps = hashes.astype(np.uint32), 127 // weights.astype(np.uint32)
+    # With the longest parts first, their n-th features form one dense column.
+    part_offsets, row_parts = arrays.cut_rows(offsets, PART_FEATURES)
+    order = np.argsort(-np.diff(part_offsets))
+    starts, sizes, places = part_offsets[order], np.diff(part_offsets)[order], np.argsort(order)
+    columns = [starts[sizes > n] + n for n in range(sizes[0])]
+    columns = [(hashes[at], handicaps[at]) for at in columns]
+
+    def least_draws(factors: np.ndarray) -> np.ndarray:
+        least = ~np.zeros((len(factors), len(order)), np.uint32)
+        for own_hashes, own_handicaps in columns:
+            draws, held = factors[:, None] * own_hashes, least[:, : len(own_hashes)]
             draws >>= 7
-            draws *= handicaps
-            least = np.minimum.reduceat(draws, starts).astype(np.uint64)
-            block[:] = block << bits | arrays.mix(least) >> 64 - bits
-    return blocks.T.astype(np.uint16, order="C").reshape(-1, BLOCKS).view(np.int64)
+            draws *= own_handicaps
+            np.minimum(held, draws, out=held)
+        return np.minimum.reduceat(least.take(places, axis=1), row_parts[:-1], axis=1)
+
+    seeds = np.arange(1, count * BLOCKS * len(fields) + 1, dtype=np.uint64) * arrays.GOLDEN_GAMMA
+    factors = (arrays.mix(seeds).astype(np.uint32) | 1).reshape(-1, len(fields))
+    blocks = np.zeros((len(factors), len(offsets) - 1), np.uint16)
+    step = MAX_DRAWS // len(order) + 1
+    for some in (slice(start, start + step) for start in range(0, len(blocks), step)):
+        for bits, own in zip(fields, factors[some].T):
+            least = least_draws(own).astype(np.uint64)
+            blocks[some] = blocks[some] << bits | (arrays.mix(least) >> 64 - bits).astype(np.uint16)
+    return np.ascontiguousarray(blocks.T).reshape(-1, BLOCKS).view(np.int64)
 
 
 def fingerprints(
@@ -100,9 +122,11 @@ def fingerprints(
     No row may be empty. A word counts once in its row and by its size, so that common words do not
     make all rows alike. Rows that are mostly repeats would still be, so there runs of words count.
     """
-    lengths = np.diff(offsets)
-    ordered = np.sort(arrays.owners(offsets).view(np.uint64) << 32 | features >> 32)
-    variety = np.diff(np.searchsorted(arrays.run_offsets(ordered), offsets)) / lengths
+    lengths, rows = np.diff(offsets), arrays.owners(offsets)
+    words = _distinct_features(features, sizes, rows)
+    word_rows = (words >> 32 + WEIGHT_BITS).view(np.int64)
+    unweighted = arrays.run_offsets(words >> WEIGHT_BITS)[:-1]
+    variety = np.bincount(word_rows[unweighted], minlength=len(lengths)) / lengths
     by_words, by_runs = variety >= MIN_WORD_VARIETY, variety < MAX_RUN_VARIETY
     kinds = [(by_words, 1, WORD_FIELDS), (by_runs, RUN_WORDS, RUN_FIELDS)]
     counts = [_prints_needed(KEPT_SHARE**span, fields) for _, span, fields in kinds]
@@ -111,12 +135,15 @@ def fingerprints(
     for (is_due, span, fields), count in zip(kinds, counts):
         if not is_due.any():
             continue
-        at = arrays.ranges(offsets[:-1][is_due], lengths[is_due])
-        runs, first = features[at], np.repeat(offsets[:-1][is_due], lengths[is_due])
-        for back in range(1, span):
-            runs = arrays.combine(runs, features[np.maximum(at - back, first)])
-        weights = sizes[at].clip(1, MAX_WEIGHT)
-        made = _sampled_prints(runs, weights, lengths[is_due], fields, count)
+        if span == 1:
+            distinct = words[is_due[word_rows]]
+        else:
+            at = arrays.ranges(offsets[:-1][is_due], lengths[is_due])
+            runs, first = features[at], offsets[rows[at]]
+            for back in range(1, span):
+                runs = arrays.combine(runs, features[np.maximum(at - back, first)])
+            distinct = _distinct_features(runs, sizes[at], rows[at])
+        made = _sampled_prints(distinct, fields, count)
         prints[(free[is_due, None] + np.arange(count)).ravel()] = made
         free[is_due] += count
     return prints, row_prints
@@ -145,6 +172,25 @@ def close_and_new(about: pa.StructArray, ranks: np.ndarray) -> np.ndarray:
     return (bits <= MAX_DIFFERING_BITS) & (earlier < 2)
 
 
+def _differences(postings: pa.StructArray, a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
+    halves = (postings.field(name).to_numpy().view(np.uint64) for name in ("front", "back"))
+    return [half[a] ^ half[b] for half in halves]
+
+
+def are_close(postings: pa.StructArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: which of the postings at `a` are close to those at `b`."""
+    return sum(map(np.bitwise_count, _differences(postings, a, b))) <= MAX_DIFFERING_BITS
+
+
+def are_new(postings: pa.StructArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: which of the postings at `a` have not `met_before` with those at `b`."""
+    ranks, earlier = postings.field("rank").to_numpy(), np.zeros(len(a), np.uint8)
+    rank = np.maximum(ranks[a], ranks[b]).astype(np.uint8)
+    for n, block in enumerate(_blocks(np.column_stack(_differences(postings, a, b))).T[:-1]):
+        earlier += (block == 0) & (rank > n)
+    return earlier < 2
+
+
 def _records(batch: pa.RecordBatch) -> np.ndarray:
     """A row of node, front and back for each fingerprint."""
     data, offsets = arrays.text_bytes(batch["prints"])
@@ -171,6 +217,18 @@ def _postings(buckets: np.ndarray, records: np.ndarray, keys: np.ndarray) -> pa.
     return pa.record_batch(columns, ["bucket", "node", "front", "back", "rank"])
 
 
+def _packed(postings: pa.RecordBatch, offsets: np.ndarray, are_whole: bool) -> pa.RecordBatch:
+    """A row of `BUCKETS` for each run of postings."""
+    starts = offsets[:-1]
+    columns = {
+        "bucket": postings["bucket"].take(starts),
+        "leader": np.minimum.reduceat(postings["node"].to_numpy(), starts),
+        "size": np.diff(offsets) if are_whole else pa.nulls(len(starts), pa.int64()),
+        "postings": arrays.list_array(postings.drop_columns("bucket").to_struct_array(), offsets),
+    }
+    return pa.record_batch(columns)
+
+
 def _maybe_repeated(keys: np.ndarray) -> np.ndarray:
     """The places of all repeated keys and of a few others, found by hashing and without a sort."""
     bits, places = len(keys).bit_length() + 2, np.arange(len(keys), dtype=np.int32)
@@ -203,7 +261,7 @@ def _close_buckets(records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     order, sizes = order[sizes > 1], sizes[sizes > 1]
     is_new = ~_is_covered(records.take(order, axis=0), keys[order])
     order, sizes = order[is_new], sizes[is_new]
-    records, keys, is_wanted = records[order], keys[order], sizes > MAX_SCREENED_BUCKET
+    records, keys, is_wanted = records.take(order, axis=0), keys[order], sizes > MAX_SCREENED_BUCKET
     later = sizes - 1 - arrays.places(arrays.run_offsets(keys))
     front, back = np.ascontiguousarray(records[:, 1:].T).view(np.uint64)
     seeking = np.flatnonzero(~is_wanted)
@@ -230,18 +288,21 @@ def _screen_part(part: pa.Table) -> pa.Table:
     found = [_close_buckets(records, _keys(records, first, second)) for second in seconds]
     postings = pa.Table.from_batches(found)
     alike = postings.group_by(postings.column_names[:-1], use_threads=False)
-    return alike.aggregate([("rank", "min")]).rename_columns({"rank_min": "rank"})
+    distinct = alike.aggregate([("rank", "min")]).sort_by("bucket")
+    batch = pa.record_batch([it.combine_chunks() for it in distinct.columns], postings.column_names)
+    return pa.table(_packed(batch, arrays.run_offsets(batch["bucket"].to_numpy()), are_whole=True))
 
 
-def pigeonhole_postings(
+def pigeonhole_buckets(
     prints: DataFrame,
     max_slot_rows: int = MAX_SLOT_ROWS,
     store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Postings that put any two close fingerprints with two equal blocks into a common `bucket`.
+    """Rows of `BUCKETS`, such that any two close fingerprints with two equal blocks share one.
 
     Each row has a `node` and the bytes of its `prints`. Nearly all have no partner, and are weeded
-    out in packed parts of a counted size. A slot too crowded for a part skips that step.
+    out in packed parts of a counted size. A slot too crowded for a part skips that step, and each
+    of its postings comes in a row of its own, whose `size` is null.
     `store` may write out what each turn has found, so that its shuffle is freed before the next.
     A posting may come more than once. Its `rank` is the later of the two blocks that made it.
     """
@@ -256,7 +317,9 @@ def pigeonhole_postings(
     sizes = sum_over_tasks(prints, count_slots, SLOTS, np.int64)
     is_crowded = sizes > max_slot_rows
     filled = np.where(is_crowded, 0, sizes).reshape(BLOCKS - 1, -1).cumsum(axis=1)
-    part_of = np.where(is_crowded, -1, filled.ravel() // PART_ROWS).astype(np.int32)
+    part_of = np.where(is_crowded, -1, filled.ravel() // PART_ROWS)
+    # NumPy sorts numbers of up to 16 bits in linear time.
+    part_of = part_of.astype(np.min_scalar_type(-2 - part_of.max()))
 
     def routes(batches, firsts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for records in map(_records, batches):
@@ -266,28 +329,44 @@ def pigeonhole_postings(
 
     def pack_parts(firsts, batches):
         for first, parts, records in routes(batches, firsts):
-            order = np.argsort(parts)[np.count_nonzero(parts < 0) :]
+            order = np.argsort(parts, kind="stable")[np.count_nonzero(parts < 0) :]
             offsets = arrays.run_offsets(parts[order])
             ordered = records.take(order, axis=0)
             packed = arrays.from_bytes(ordered, offsets * RECORD_BYTES, pa.large_binary())
-            keys = {"first": np.full(len(packed), first), "part": parts[order[offsets[:-1]]]}
+            part = parts[order[offsets[:-1]]].astype(np.int32)
+            keys = {"first": np.full(len(packed), first), "part": part}
             yield pa.record_batch({**keys, "records": packed.cast(pa.binary())})
 
     def post_crowded(batches):
         for first, parts, records in routes(batches, range(BLOCKS - 1)):
             crowd = records[parts < 0]
+            each = np.arange(len(crowd) + 1)
             for second in range(first + 1, BLOCKS):
                 keys = _keys(crowd, first, second)
-                yield _postings(keys, crowd, keys)
+                yield _packed(_postings(keys, crowd, keys), each, are_whole=False)
 
     def screen(firsts) -> DataFrame:
         schema = "first long, part int, records binary"
         parts = prints.mapInArrow(partial(pack_parts, firsts), schema).groupBy("first", "part")
-        return store(parts.applyInArrow(_screen_part, POSTINGS))
+        return store(parts.applyInArrow(_screen_part, BUCKETS))
 
-    postings = reduce(DataFrame.union, map(screen, TURNS))
+    packed = reduce(DataFrame.union, map(screen, TURNS))
     if is_crowded.any():
-        postings = postings.union(store(prints.mapInArrow(post_crowded, POSTINGS)))
+        packed = packed.union(store(prints.mapInArrow(post_crowded, BUCKETS)))
+    return packed
+
+
+def unpack(packed: DataFrame) -> DataFrame:
+    """Each posting of some `BUCKETS` as a row, with its fingerprint in the struct `about`."""
     # With the node in front, a group has the same leader in most of its buckets.
     about = F.struct("node", "front", "back").alias("about")
-    return postings.select("bucket", "node", about, "rank")
+    return packed.select("bucket", F.inline("postings")).select("bucket", "node", about, "rank")
+
+
+def pigeonhole_postings(
+    prints: DataFrame,
+    max_slot_rows: int = MAX_SLOT_ROWS,
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """`pigeonhole_buckets`, with a row for each posting."""
+    return unpack(pigeonhole_buckets(prints, max_slot_rows, store))
