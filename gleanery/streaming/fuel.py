@@ -12,7 +12,7 @@ from gleanery.sources import fetch_log
 from gleanery.sources.tables import FUEL_PRICES, read_table
 from gleanery.stores import KeyedStore, ParquetStore, RunLog
 from gleanery.streaming.runner import process_available, read_landing
-from gleanery.workspace import cached, deal_by_key
+from gleanery.workspace import cached, deal_wide_rows
 
 BATCH_PRICES = f"batch_id bigint, {FUEL_PRICES}"
 SEEN_PRICES = (
@@ -68,7 +68,7 @@ def follow_reports(
             n_cells = reports.agg(F.sum(F.array_size(F.flatten("grid")))).first()[0] or 0
             # Grids are far smaller than their rows, and equal rows come from the same report, so
             # shuffling the grids spares a shuffle both to `distinct` and to combining the fetches.
-            rows = price_rows(deal_by_key(reports, REPORT_SCOPE, n_cells)).distinct()
+            rows = price_rows(deal_wide_rows(reports, REPORT_SCOPE, n_cells)).distinct()
             seen = ["fetched_at AS first_seen_at", "fetched_at AS last_seen_at", "1 AS n_fetches"]
             store.merge(rows.selectExpr("*", *seen), tag)
 
