fuel_prices_backfill: write price rows as they are made

Symptom: Writing the price table spills to disk, and more so the more reports there are.
Evidence: All price rows were shuffled by year and then sorted by year inside each writing task. Spark sizes those tasks by compressed bytes, so on ten times sf0.1, 73 MB of shuffle over 11 tasks became 201 MB held in one of them.
Fix: Stream the rows from the unpivot into their files. The reports' grids are gathered by year in place of their rows, and a task keeps a file open per year instead of sorting. Keyed stores share that writer and lose their sort too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 817 -> 749 s, shuffle 1.47 -> 1.08 GB, spill 0.50 -> 0.00 GB, read 2.59 -> 2.63 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 805 -> 101 MB; at 6 GB of input CPU 3778 -> 3235 s, shuffle 6.74 -> 4.39 GB, spill 3.36 -> 0.00 GB, read 15.59 -> 16.27 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 604 -> 269 MB; with hot keys, at 1 GB of input CPU 833 -> 758 s, shuffle 1.53 -> 1.12 GB, spill 0.50 -> 0.00 GB, read 2.69 -> 2.74 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 805 -> 101 MB.

@@ -152,7 +152,8 @@ def backfill_prices(fetches: DataFrame, target: Store, log: RunLog) -> None:
     with cached(read_reports(fetch_log.current_or_failed(fetches))) as reports:
         log.write_list("rejects", fetch_log.rejects(reports))
         target.recreate()
-        log.record("backfill", rows_added=target.append(price_rows(reports)))
+        # Grids are far smaller than their rows, so they are what is shuffled for the write.
+        log.record("backfill", rows_added=target.append(price_rows(target.gather(reports))))
     per_report = target.read().groupBy(*ADDRESS).agg(F.count("*").alias("n_rows"))
     log.write_list("rows_per_report", per_report)
 
@@ -194,11 +195,13 @@ def update_prices(fetches: DataFrame, store: Store, run_date: date, log: RunLog)
     return added
 
 
-def _price_store(outputs: Outputs, name: str, history: DataFrame | None = None) -> Store:
+def _price_store(
+    outputs: Outputs, name: str, history: DataFrame | None = None, gather_early: bool = False
+) -> Store:
     """The price table, with a folder per year unless it is in a database; `history` starts it."""
     if not outputs.database:
         path = outputs.path(name)
-        return PartitionedStore(outputs.spark, path, FUEL_PRICES, "report_year", history)
+        return PartitionedStore(outputs.spark, path, FUEL_PRICES, "report_year", history, gather_early)
     table = outputs.table("fuel_prices", FUEL_PRICES, split_by="price_date")
     if history and not table.exists():
         table.append(history)
@@ -210,7 +213,7 @@ def fuel_prices_backfill(
 ) -> DataFrame:
     """Load every landed fuel report into one long typed price table, and return that table."""
     outputs = Outputs(spark, out_dir, database)
-    table = _price_store(outputs, "fuel_prices")
+    table = _price_store(outputs, "fuel_prices", gather_early=True)
     backfill_prices(read_table(spark, data_dir, "fuel_reports"), table, outputs.log)
     return table.read()
 

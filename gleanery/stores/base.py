@@ -43,6 +43,10 @@ class Store(ABC):
     def recreate(self) -> None:
         """Drop the table and create it again, empty, with the declared types."""
 
+    def gather(self, sources: DataFrame) -> DataFrame:
+        """Deal out `sources`, each about to become many rows, as suits the writing of those."""
+        return sources
+
     def overwrite(self, rows: DataFrame) -> int:
         """Like `replace`, for derived tables, where having no rows is a result like any other."""
         if not (count := self.replace(rows)):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.folder import Folder, OwnFolder
+from gleanery.session import settings
 from gleanery.stores.base import Store
 from gleanery.workspace import RowCounter, deal_wide_rows
 
@@ -29,6 +30,8 @@ WHOLE = (REPLACE, COMPACT)
 TAG = r"[\w-]+"
 LOAD_NAME = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>[a-z]+)-[0-9a-f]{{32}}(?:-(?P<tag>{TAG}))?")
 FIRST_LOAD_GLOB = "00000001-[a-z]*-" + "[0-9a-f]" * 32 + "*"
+# A task that may keep a file open for each of its few folders need not hold and sort its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
 
 class _Load(NamedTuple):
@@ -48,10 +51,13 @@ def holds_store(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).has_entry(f"{{{COMMITS},{FIRST_LOAD_GLOB}}}")
 
 
-def _save_partitioned(rows: DataFrame, partition: str, path: str) -> None:
+def _save_partitioned(rows: DataFrame, partition: str, path: str, gathered: bool = False) -> None:
     """Write a folder per value, in few files; Spark splits a value that has many rows."""
     placed = rows.withColumn(PART, F.expr(partition).cast("int"))
-    placed.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+    if not gathered:
+        placed = placed.hint("rebalance", PART)
+    with settings(rows.sparkSession, UNSORTED_WRITES):
+        placed.write.partitionBy(PART).parquet(path)
 
 
 class FileStore(Store):
@@ -186,7 +192,11 @@ class ParquetStore(FileStore):
 
 
 class PartitionedStore(FileStore):
-    """A store of Parquet files with a folder per value of an integer column, such as a year."""
+    """A store of Parquet files with a folder per value of an integer column, such as a year.
+
+    A write shuffles its rows by that column, so that each folder gets few files. With
+    `gather_early` it does not, and the writer passes the rows' sources through `gather` instead.
+    """
 
     def __init__(
         self,
@@ -195,9 +205,14 @@ class PartitionedStore(FileStore):
         schema: str | StructType,
         partition: str,
         origin: DataFrame | None = None,
+        gather_early: bool = False,
     ):
         super().__init__(spark, path, schema, origin)
         self.partition = partition
+        self.gather_early = gather_early
+
+    def gather(self, sources: DataFrame) -> DataFrame:
+        return sources.hint("rebalance", self.partition) if self.gather_early else sources
 
     def read_where(self, name: str, value: object) -> DataFrame:
         if name != self.partition:
@@ -210,7 +225,7 @@ class PartitionedStore(FileStore):
         return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        _save_partitioned(rows, self.partition, path)
+        _save_partitioned(rows, self.partition, path, self.gather_early)
 
 
 class CsvStore(FileStore):

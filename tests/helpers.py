@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -57,6 +58,21 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_run_by(spark, action):
+    """Call `action`, and return the description of every plan that it ran, writes included."""
+    records = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = records.executionsList()
+        return (listed.apply(n) for n in reversed(range(listed.size())))
+
+    last = next((run.executionId() for run in executions()), -1)
+    action()
+    later = takewhile(lambda run: run.executionId() > last, executions())
+    return [run.physicalPlanDescription() for run in later]
+
+
 def run_sql(statement, folder):
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
